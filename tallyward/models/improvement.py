@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.cells import UNKNOWN
+from tallyward.functions.cells import UNKNOWN, or_zero
 from tallyward.functions.measures import sums, varies, weighted_mean
 from tallyward.functions.periods import quarter_index
 from tallyward.operators.joins import attach

@@ -57,6 +57,11 @@ class Folder:
             stream.close()
         self.rename(draft, relative)
 
+    def make(self, relative: str) -> str:
+        """Create a subfolder unless it exists, and return its full path."""
+        self._fs.mkdirs(self._at(relative))
+        return self / relative
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
         if self._fs.exists(self._at(target)):
