@@ -24,7 +24,6 @@ def standing_queries(extracts: Extracts) -> DataFrame:
         .withColumns(
             {
                 "coder_id": person_id("query_author"),
-                "facility": or_unknown("facility"),
                 "queried_id": person_id("queried_provider"),
                 "responding_id": person_id("responding_provider"),
             }
@@ -34,7 +33,7 @@ def standing_queries(extracts: Extracts) -> DataFrame:
 
 def query_counts(extracts: Extracts, owner: str) -> DataFrame:
     """``n_queries`` per quarter and ``owner``, which is ``coder_id`` or ``facility``."""
-    return standing_queries(extracts).groupBy("qtr", owner).agg(F.count("*").alias("n_queries"))
+    return standing_queries(extracts).groupBy("qtr", or_unknown(owner).alias(owner)).agg(F.count("*").alias("n_queries"))
 
 
 def physician_query_lines(extracts: Extracts) -> DataFrame:
@@ -45,7 +44,7 @@ def physician_query_lines(extracts: Extracts) -> DataFrame:
         "coder_id",
         "visit_id",
         "query_date",
-        "facility",
+        or_unknown("facility").alias("facility"),
         *FACILITY_DETAILS,
         or_unknown(before_bracket("queried_provider")).alias("queried_name"),
         "queried_id",

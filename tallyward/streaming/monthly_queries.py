@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.cells import or_unknown
 from tallyward.functions.measures import sums
 from tallyward.functions.periods import month_key
 from tallyward.reports.physician_queries.volumes import AGREED, standing_queries
@@ -21,7 +22,7 @@ class MonthlyQueries(LiveTable):
         dated = standing_queries(Extracts(self.inbox)).where(F.col("query_date").isNotNull())
         return dated.select(
             month_key("query_date").alias("period"),
-            "facility",
+            or_unknown("facility").alias("facility"),
             F.lit(1).alias("n_queries"),
             (F.col("provider_response") == AGREED).cast("int").alias("n_agreed"),
         )
