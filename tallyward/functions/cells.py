@@ -41,18 +41,12 @@ def first_piece(cell: Column | str, separator: str) -> Column:
 
 def second_piece(cell: Column | str, separator: str) -> Column:
     """The text from the first separator to the next one or the end; null if there is none."""
-    piece = F.substring_index(F.substring_index(cell, separator, 2), separator, -1)
-    return F.when(as_column(cell).contains(separator), piece)
+    return F.get(F.split(cell, re.escape(separator), 3), 1)
 
 
 def replace_first(cell: Column | str, old: str, new: str) -> Column:
     """Replace only the first occurrence of the literal text ``old``."""
-    replacement = re.sub(r"([\\$0-9])", r"\\\1", new)
-    return F.regexp_replace(cell, rf"(?s)\A(.*?){re.escape(old)}", f"$1{replacement}")
-
-
-def _one_kind_of_bracket(cell: Column | str) -> Column:
-    return F.replace(cell, F.lit(")"), F.lit("("))
+    return F.array_join(F.split(cell, re.escape(old), 2), new)
 
 
 def before_bracket(cell: Column | str) -> Column:
@@ -62,7 +56,7 @@ def before_bracket(cell: Column | str) -> Column:
 
 def bracketed(cell: Column | str) -> Column:
     """The text from the first parenthesis, opening or closing, to the next one; null if there is none."""
-    return second_piece(_one_kind_of_bracket(cell), "(")
+    return second_piece(F.replace(cell, F.lit(")"), F.lit("(")), "(")
 
 
 def person_id(cell: Column | str) -> Column:

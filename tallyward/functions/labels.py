@@ -25,8 +25,8 @@ MS = "MSDRG"
 # Text that marks a grouper as APR or MS. In a DRG label the first parenthesis may belong to the
 # title, as in the APR title "... (ECMO)", which is why labels have one more APR marker.
 APR_MARKERS = "APR"
-APR_LABEL_MARKERS = "ECMO|APR"
-MS_MARKERS = "Medicare|MS|(?i:TRI)"
+APR_LABEL_MARKERS = "APR|ECMO"
+MS_MARKERS = "MS|Medicare|(?i:TRI)"
 
 
 def report_ip_op(report: Column | str = "report") -> Column:
@@ -46,6 +46,11 @@ def patient_ip_op(pt_type: Column | str) -> Column:
     return replace_first(replace_first(first_piece(pt_type, "/"), "I", INPATIENT), "O", OUTPATIENT)
 
 
+def patient_subtype(pt_type: Column | str) -> Column:
+    """The ``ACUTE`` of ``I/ACUTE``. Some hubs put the facility's code at its start."""
+    return second_piece(pt_type, "/")
+
+
 def leading_code(cell: Column | str) -> Column:
     """The code in ``code-description``, less the one space that reports print before it."""
     return replace_first(first_piece(cell, "-"), " ", "")
@@ -58,7 +63,10 @@ def label_type(label: Column | str) -> Column:
 
 def label_dx_px(label: Column | str) -> Column:
     """The type of a code label in short form: Dx, Px or CPT."""
-    return replace_first(replace_first(label_type(label), "ICD Px", PROCEDURE), "HCPCS Px", "CPT")
+    printed = label_type(label)
+    shortened = replace_first(replace_first(printed, "ICD Px", PROCEDURE), "HCPCS Px", "CPT")
+    # The two commonest types are settled without a search.
+    return F.when(printed == DIAGNOSIS, DIAGNOSIS).when(printed == "ICD Px", PROCEDURE).otherwise(shortened)
 
 
 def label_code(label: Column | str) -> Column:

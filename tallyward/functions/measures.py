@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ FEW_ACCOUNTS = 99
 _ROUNDING_NOISE = 1e-12
 
 
+def named(expressions: Mapping[str, Column], prefix: str = "") -> list[Column]:
+    """The expressions, aliased by their keys."""
+    return [expression.alias(prefix + name) for name, expression in expressions.items()]
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up each column under its own name."""
     return [F.sum(name).alias(name) for name in names]

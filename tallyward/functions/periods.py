@@ -1,4 +1,8 @@
-"""Period keys. They are text (``2018.1``, ``2018.10``), because as numbers those two would be equal."""
+"""Period keys: ``YYYY.Q`` for a quarter or, where hubs report monthly, ``YYYY.MM`` for a month.
+
+Both stand in the ``qtr`` column, one kind per folder. They are text, because as numbers the first
+quarter, 2018.1, and October, 2018.10, would be equal. Text order is time order.
+"""
 
 from __future__ import annotations
 
@@ -9,33 +13,46 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import as_column
 
-QUARTER_PATTERN = r"[0-9]{4}\.[1-4]"
+PERIOD_PATTERN = r"[0-9]{4}\.(?:0[1-9]|1[0-2]|[1-4])"
+_QUARTER_LENGTH = len("2018.1")
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def checked_quarter(text: str) -> str:
-    """Return ``text`` if it is a quarter key; a mistyped one could expire the wrong history."""
-    if not re.fullmatch(QUARTER_PATTERN, text):
-        raise ValueError(f"{text!r} is not a quarter; write it like 2018.1")
-    return text
+def check_periods(*keys: str) -> None:
+    """Refuse anything but period keys of one kind; a mistyped one could expire the wrong history."""
+    for key in keys:
+        if not re.fullmatch(PERIOD_PATTERN, key):
+            raise ValueError(f"{key!r} is not a period; write a quarter like 2018.1 or a month like 2018.01")
+    if len(set(map(len, keys))) > 1:
+        raise ValueError(f"quarters and months can't be compared: {', '.join(keys)}")
 
 
-def quarter_index(qtr: Column | str) -> Column:
-    """Number the quarters so that consecutive ones differ by 1, also across a year's end."""
-    return F.substring(qtr, 1, 4).cast("int") * 4 + F.substring(qtr, 6, 1).cast("int") - 1
+def _per_year(period: Column | str) -> Column:
+    return F.when(F.length(period) == _QUARTER_LENGTH, 4).otherwise(12)
 
 
-def quarter_key(index: Column | str) -> Column:
-    """The inverse of :func:`quarter_index`."""
-    index = as_column(index)
-    return F.concat(F.lpad(F.floor(index / 4).cast("string"), 4, "0"), F.lit("."), (index % 4 + 1).cast("string"))
+def period_index(period: Column | str) -> Column:
+    """Number the periods so that consecutive ones differ by 1, also across a year's end."""
+    return F.substring(period, 1, 4).cast("int") * _per_year(period) + F.substring(period, 6, 2).cast("int") - 1
 
 
-def utc_quarter_index(moment: Column | str) -> Column:
-    """The :func:`quarter_index` of a timestamp in UTC, whatever the session's time zone."""
+def periods_after(period: Column | str, moment: Column | str) -> Column:
+    """How many periods after ``period`` a timestamp falls in UTC, whatever the session's time zone."""
     micros = F.unix_micros(moment)
     day = F.date_from_unix_date(((micros - F.pmod(micros, _MICROS_PER_DAY)) / _MICROS_PER_DAY).cast("int"))
-    return F.year(day) * 4 + F.quarter(day) - 1
+    months = F.year(day) * 12 + F.month(day) - 1
+    return F.floor(months * _per_year(period) / 12) - period_index(period)
+
+
+def period_span(period: str = "qtr") -> list[Column]:
+    """A group's ``first_`` and ``last_`` period. Taken over numbers, because over text Spark would sort the rows."""
+    digits = F.concat(F.lit("1"), F.replace(period, F.lit("."))).cast("int")
+
+    def key(number: Column) -> Column:
+        text = number.cast("string")
+        return F.concat_ws(".", F.substring(text, 2, 4), F.substring(text, 6, 2))
+
+    return [key(F.min(digits)).alias(f"first_{period}"), key(F.max(digits)).alias(f"last_{period}")]
 
 
 def month_key(day: Column | str) -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN, or_zero
 from tallyward.functions.measures import sums, varies, weighted_mean
-from tallyward.functions.periods import quarter_index
+from tallyward.functions.periods import period_index
 from tallyward.operators.joins import attach
 from tallyward.operators.reshape import at_levels, stack
 from tallyward.reports.physician_queries.rates import CONTEXT_COUNTS, coder_context_counts, context_measures
-from tallyward.reports.precision.coders import coder_lead_facility, with_lead_facility
+from tallyward.reports.precision.coders import lead_facilities, with_lead_facility
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
@@ -36,7 +36,7 @@ _NORMAL_95 = 1.959964
 def context_panel(extracts: Extracts) -> DataFrame:
     """Levers and outcomes per quarter for every identified coder, and for the coders of each lead facility."""
     coders = coder_context_counts(extracts).where(F.col("coder_id") != UNKNOWN)
-    placed = with_lead_facility(coders, coder_lead_facility(extracts))
+    placed = with_lead_facility(coders, lead_facilities(extracts))
     units = at_levels(placed, {"coder": "coder_id", "facility": "lead_facility"}).where(F.col("level_value") != UNKNOWN)
     return context_measures(units.groupBy("level", "level_value", "qtr").agg(*sums(*CONTEXT_COUNTS)))
 
@@ -56,7 +56,7 @@ def _observations(panel: DataFrame) -> DataFrame:
     }
     by_quarter = Window.partitionBy(*_QUESTION, "level_value").orderBy("qtr")
     x, y, n = F.col("lever_value"), F.col("outcome_value"), F.col("n_accounts").cast("double")
-    follows_directly = quarter_index("qtr") - quarter_index(F.lag("qtr").over(by_quarter)) == 1
+    follows_directly = period_index("qtr") - period_index(F.lag("qtr").over(by_quarter)) == 1
     compared = stack(panel, "pair", pairs).withColumns(
         {
             "x_change": x - F.lag(x).over(by_quarter),

@@ -10,40 +10,42 @@ from pyspark.sql import functions as F
 # A block is 2**16 consecutive line numbers of one file.
 BLOCK_BITS = 16
 
+_FILE = ("qtr", "hub")
+_BLOCK = (*_FILE, "_block")
+
 
 def line_block(position: str, block_bits: int = BLOCK_BITS) -> Column:
     """The block that a line number falls in."""
     return F.shiftright(position, block_bits)
 
 
+def _open_headings(blocked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per block, with the headings in force where it starts as ``_open_`` columns."""
+    last_in_block = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name in columns]
+    earlier_blocks = Window.partitionBy(*_FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocked.groupBy(*_BLOCK)
+        .agg(*last_in_block)
+        .select(*_BLOCK, *[F.last(name, True).over(earlier_blocks).alias(f"_open_{name}") for name in columns])
+    )
+
+
 def fill_down(
-    lines: DataFrame,
-    columns: Sequence[str],
-    file_keys: Sequence[str] = ("qtr", "hub"),
-    position: str = "line_no",
-    block_bits: int = BLOCK_BITS,
+    lines: DataFrame, columns: Sequence[str], outline: DataFrame | None = None, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
-    """Replace each null in ``columns`` by the last value on an earlier line of the same file.
+    """Replace each null in ``columns`` by the last value on an earlier ``line_no`` of the same ``qtr`` and ``hub``.
 
-    ``file_keys`` and ``position`` must identify a line and hold no null. No task sees a whole file:
-    lines are filled block by block, and the heading that is open at the start of each block comes
-    from a summary with one row per block, which reads the heading columns only.
+    No task sees a whole file: lines are filled block by block, and the headings that are open at the start
+    of each block come from a summary with one row per block. That summary is a second, narrow read of
+    ``lines``, or of ``outline`` if a cheaper table has the same line numbers and headings.
     """
-    block_keys = [*file_keys, "_block"]
-    blocked = lines.withColumn("_block", line_block(position, block_bits))
-
-    last_in_block = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col(position))).alias(name) for name in columns]
-    earlier_blocks = Window.partitionBy(*file_keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    open_headings = (
-        blocked.groupBy(*block_keys)
-        .agg(*last_in_block)
-        .select(*block_keys, *[F.last(name, True).over(earlier_blocks).alias(f"_open_{name}") for name in columns])
-    )
-
-    so_far = Window.partitionBy(*block_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    block = line_block("line_no", block_bits)
+    open_headings = _open_headings((lines if outline is None else outline).withColumn("_block", block), columns)
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.withColumns({name: F.last(name, True).over(so_far) for name in columns})
-        .join(open_headings, block_keys, "left")
+        lines.withColumn("_block", block)
+        .withColumns({name: F.last(name, True).over(so_far) for name in columns})
+        .join(open_headings, list(_BLOCK), "left")
         .withColumns({name: F.coalesce(name, f"_open_{name}") for name in columns})
-        .select(*lines.columns)
+        .drop("_block", *[f"_open_{name}" for name in columns])
     )

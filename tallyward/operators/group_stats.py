@@ -7,49 +7,65 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.measures import named
+from tallyward.operators.fill import line_block
 from tallyward.operators.joins import attach
 
-# A group with more rows than this is hot: too large to hand to one task.
-HOT_GROUP_ROWS = 100_000
-# Bounds the broadcast of hot groups. Any beyond it hold under 1/50,000 of the rows each.
-MAX_HOT_GROUPS = 50_000
+# A group with about this many lines or more is hot: too large to hand to one task.
+HOT_GROUP_LINES = 20_000
+# The statistics of at most this many hot groups are broadcast.
+MAX_BROADCAST_GROUPS = 2_000
+
+# The probe for hot groups is just dense enough to meet this many lines of the smallest one.
+_PROBE_HITS = 25
+# A hot group is split into stretches of 2**10 line numbers of one hub.
+_SALT_BITS = 10
 # Together these have at most four values per quarter, whatever the size of the company.
 _BOUNDED_KEYS = {"qtr", "ip_op", "dx_px"}
 
 
-def named(stats: Mapping[str, Column], prefix: str = "") -> list[Column]:
-    """The expressions of ``stats``, aliased by their keys."""
-    return [stat.alias(prefix + name) for name, stat in stats.items()]
+def _hot_groups(lines: DataFrame, group: Column, hot_lines: int) -> DataFrame:
+    """Estimate which groups are hot. That decides only the route that a group takes, never its result."""
+    hits = min(_PROBE_HITS, hot_lines)
+    return lines.sample(hits / hot_lines, seed=0).groupBy(group.alias("group")).count().where(F.col("count") >= hits)
 
 
 def with_group_stats(
-    rows: DataFrame,
+    lines: DataFrame,
     keys: Sequence[str],
     stats: Mapping[str, Column],
-    row_id: Sequence[str],
-    hot_rows: int = HOT_GROUP_ROWS,
-    max_hot_groups: int = MAX_HOT_GROUPS,
+    probe: DataFrame | None = None,
+    hot_lines: int = HOT_GROUP_LINES,
+    max_broadcast: int = MAX_BROADCAST_GROUPS,
 ) -> DataFrame:
-    """Add each aggregate in ``stats``, taken over the rows with the same ``keys``, as a column.
+    """Add each aggregate in ``stats``, taken over the extract lines with the same ``keys``, as a column.
+
+    The result is always that of a window over ``keys``, but a window would send a hot group to one task:
+
+    * Without hot groups, the window is used, and ``lines`` is computed and shuffled once.
+    * A few hot groups are aggregated map side and their statistics broadcast, while their lines are salted.
+    * With more than ``max_broadcast`` of them, all groups are aggregated and joined back.
 
-    The result is that of a window over ``keys``. A window would send a hot group to one task, so hot
-    groups are aggregated first (map side), their statistics are broadcast, and their rows are salted
-    with ``row_id``, the columns that tell a group's rows apart. All other groups use the window.
-    ``rows`` is read twice.
+    List ``keys`` from coarse to fine. Hot groups are looked for in ``probe``, if a cheaper table has the same keys.
     """
-    hot_groups = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), *named(stats, "_hot_"))
-        .where(F.col("_size") > hot_rows)
-        .orderBy(F.desc("_size"))
-        .limit(max_hot_groups)
-    )
-    is_hot = F.col("_size").isNotNull()
-    salted = attach(rows, F.broadcast(hot_groups), keys).withColumn("_salt", F.when(is_hot, F.xxhash64(*row_id)))
-    group = Window.partitionBy(*keys, "_salt")
-    return salted.withColumns(
-        {name: F.when(is_hot, F.col(f"_hot_{name}")).otherwise(stat.over(group)) for name, stat in stats.items()}
-    ).drop("_size", "_salt", *[f"_hot_{name}" for name in stats])
+    group = F.xxhash64(*keys)
+    hot = [row.group for row in _hot_groups(lines if probe is None else probe, group, hot_lines).take(max_broadcast + 1)]
+    if len(hot) > max_broadcast:
+        joined = attach(lines, lines.groupBy(*keys).agg(*named(stats, "_group_")), keys)
+        values = {name: F.col(f"_group_{name}") for name in stats}
+    elif hot:
+        is_hot = group.isin(hot)
+        joined = attach(lines, F.broadcast(lines.where(is_hot).groupBy(*keys).agg(*named(stats, "_group_"))), keys)
+        salted = Window.partitionBy(*reversed(keys), "_salt")
+        joined = joined.withColumn("_salt", F.when(is_hot, F.xxhash64("hub", line_block("line_no", _SALT_BITS))))
+        values = {
+            name: F.when(F.col("_salt").isNull(), stat.over(salted)).otherwise(F.col(f"_group_{name}"))
+            for name, stat in stats.items()
+        }
+    else:
+        # Sorting by the finest key first settles most comparisons on its leading bytes.
+        joined, values = lines, {name: stat.over(Window.partitionBy(*reversed(keys))) for name, stat in stats.items()}
+    return joined.withColumns(values).drop("_salt", *[f"_group_{name}" for name in stats])
 
 
 def with_quarter_stats(rows: DataFrame, stats: Mapping[str, Column], keys: Sequence[str] = ("qtr",)) -> DataFrame:

@@ -7,60 +7,43 @@ as a whole or not at all, so a run that stops halfway can be resumed or simply r
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyward.functions.periods import checked_quarter
-from tallyward.operators.reshape import union_all
-from tallyward.reports.casemix.hac import coder_hac_rates
-from tallyward.reports.casemix.printed import coder_case_mix, coder_case_mix_by_class
-from tallyward.reports.codes.rates import (
-    ccmcc_code_precision,
-    coder_code_rank,
-    facility_code_precision,
-    hub_code_precision,
-)
-from tallyward.reports.entry.mix import coder_entry_mix, facility_entry_mix
-from tallyward.reports.physician_queries.volumes import coder_query_volume, facility_query_volume
-from tallyward.reports.precision.coders import coder_lead_facility, coder_precision_recall
-from tallyward.reports.precision.facilities import facility_precision_recall
-from tallyward.reports.productivity.minutes import coder_productivity
-from tallyward.reports.quality.completeness import IncompleteQuarterError, extract_completeness, require_complete
-from tallyward.reports.severity.scores import coder_war
+from tallyward.functions.periods import check_periods
+from tallyward.operators.reshape import no_rows, union_all
+from tallyward.reports import casemix, codes, entry, physician_queries, precision, productivity, severity
+from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.files import Folder
-from tallyward.storage.history import History, quarters_of
-from tallyward.storage.scratch import materialise
+from tallyward.storage.history import History
 
 log = logging.getLogger(__name__)
 
 # Each history is named after its report. The reports of a wave run side by side, the slowest first.
 FIRST_WAVE = (
-    facility_precision_recall,
-    coder_precision_recall,
-    coder_lead_facility,
-    coder_query_volume,
-    facility_query_volume,
-)
-SECOND_WAVE = (
-    coder_war,
-    coder_code_rank,
-    coder_entry_mix,
-    facility_entry_mix,
-    facility_code_precision,
-    hub_code_precision,
-    ccmcc_code_precision,
-    coder_hac_rates,
-    coder_case_mix_by_class,
-    coder_case_mix,
-    coder_productivity,
+    codes.coder_code_rank,
+    precision.facility_precision_recall,
+    precision.coder_precision_recall,
+    precision.coder_lead_facility,
+    physician_queries.coder_query_volume,
+    physician_queries.facility_query_volume,
+    codes.facility_code_precision,
+    codes.hub_code_precision,
+    codes.ccmcc_code_precision,
+    casemix.coder_case_mix_by_class,
+    casemix.coder_case_mix,
+    productivity.coder_productivity,
 )
+SECOND_WAVE = (severity.coder_war, casemix.coder_hac_rates, entry.coder_entry_mix, entry.facility_entry_mix)
 # These read the lead facilities that the first wave stored instead of working them out again.
-USE_STORED_LEADS = (coder_war, coder_hac_rates)
+USE_STORED_LEADS = (severity.coder_war, casemix.coder_hac_rates)
 HISTORY_NAMES = tuple(report.__name__ for report in FIRST_WAVE + SECOND_WAVE)
 CONCURRENT_REPORTS = 8
 
@@ -68,91 +51,101 @@ CONCURRENT_REPORTS = 8
 class ReportFailedError(RuntimeError):
     """A run stopped because of ``report``. The cause is chained to this error."""
 
-    def __init__(self, report: str, qtr: str):
-        super().__init__(f"report {report} failed for quarter {qtr}")
+    def __init__(self, report: str, quarters: list[str]):
+        super().__init__(f"report {report} failed for {', '.join(quarters)}")
         self.report = report
 
 
+def _side_by_side(spark: SparkSession, steps: Iterable[Callable[[], None]]) -> None:
+    """Run steps as concurrent Spark jobs. After an error no further step starts, and it is raised once all are idle."""
+    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        wait(runs, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    for run in runs:
+        run.result()
+
+
 class Consolidation:
     """Adds quarters of ``extracts`` to the histories in ``output_dir``, which keep the quarters from ``keep_thru``."""
 
     def __init__(self, spark: SparkSession, extracts: Extracts, output_dir: str, keep_thru: str):
         self.spark = spark
         self.extracts = extracts
+        self.keep_thru = keep_thru
         self.histories = {name: History(spark, f"{output_dir}/{name}", keep_thru) for name in HISTORY_NAMES}
         self._attempts = Folder(spark, f"{output_dir}/_attempts")
 
+    @cached_property
+    def _missing(self) -> dict[str, dict[int, list[str]]]:
+        return missing_files(self.extracts)
+
+    def complete_quarters(self) -> list[str]:
+        """The quarters that every hub has delivered in full, oldest first."""
+        return [qtr for qtr, missing in self._missing.items() if not missing]
+
     def run(self, qtr: str, resume: bool = False) -> None:
         """Consolidate one quarter, replacing any earlier run of it.
 
         With ``resume``, the histories that the quarter's last attempt finished are left as they are.
         Raises :class:`IncompleteQuarterError` or :class:`ReportFailedError`.
         """
-        require_complete(extract_completeness(self.extracts), checked_quarter(qtr))
-        self._consolidate(qtr, resume)
-
-    def backfill(self) -> list[IncompleteQuarterError]:
-        """Run every quarter in the extracts, oldest first, and return the refusals of the incomplete ones."""
-        completeness = materialise(extract_completeness(self.extracts))
-        refusals = []
-        for qtr in quarters_of(completeness):
-            try:
-                require_complete(completeness, qtr)
-            except IncompleteQuarterError as refusal:
-                log.warning("%s", refusal)
-                refusals.append(refusal)
-            else:
-                self._consolidate(qtr, resume=False)
+        check_periods(qtr, self.keep_thru)
+        require_complete(self._missing, qtr)
+        self._consolidate([qtr], resume)
+
+    def backfill(self, resume: bool = False) -> list[IncompleteQuarterError]:
+        """Run every quarter in the extracts, oldest first, and return the refusals of the incomplete ones.
+
+        No report looks beyond its quarter, so each is computed for all accepted quarters in one pass.
+        """
+        refusals = [IncompleteQuarterError(qtr, missing) for qtr, missing in self._missing.items() if missing]
+        for refusal in refusals:
+            log.warning("%s", refusal)
+        if accepted := self.complete_quarters():
+            check_periods(*accepted, self.keep_thru)
+            self._consolidate(accepted, resume)
         return refusals
 
     def stored_counts(self) -> DataFrame:
         """``n_rows`` per ``history`` and ``qtr``, counted from the stored tables."""
-        nothing = self.spark.range(0).select(F.lit("").alias("history"), F.lit("").alias("qtr"))
         stored = [
             history.read().select(F.lit(name).alias("history"), "qtr")
             for name, history in self.histories.items()
             if history.exists()
         ]
-        return union_all([nothing, *stored]).groupBy("history", "qtr").agg(F.count("*").alias("n_rows"))
+        rows = union_all(stored) if stored else no_rows(self.spark, StructType.fromDDL("history string, qtr string"))
+        return rows.groupBy("history", "qtr").agg(F.count("*").alias("n_rows"))
 
-    def _attempt(self, qtr: str, resume: bool) -> str:
-        """The name of the quarter's last attempt if resuming, else of a new one. It tags what the attempt stores."""
-        earlier = self._attempts.glob(f"{qtr}/*.started")
+    def _attempt(self, quarters: list[str], resume: bool) -> str:
+        """The name of the last attempt at these quarters if resuming, else of a new one. It tags what is stored."""
+        run = f"{quarters[0]}-{quarters[-1]}-{len(quarters)}"
+        earlier = self._attempts.glob(f"{run}/*.started")
         if resume and earlier:
             return earlier[-1]
-        attempt = f"{qtr}/{len(earlier) + 1:06d}.started"
+        attempt = f"{run}/{len(earlier) + 1:06d}.started"
         self._attempts.create_text(attempt, "")
         return attempt
 
-    def _consolidate(self, qtr: str, resume: bool) -> None:
-        attempt, extracts = self._attempt(qtr, resume), self.extracts.for_quarter(qtr)
+    def _consolidate(self, quarters: list[str], resume: bool) -> None:
+        attempt, extracts = self._attempt(quarters, resume), self.extracts.for_quarters(quarters)
         for wave in (FIRST_WAVE, SECOND_WAVE):
-            with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-                runs = [
-                    pool.submit(inheritable_thread_target(self.spark)(self._store), report, extracts, qtr, attempt)
-                    for report in wave
-                ]
-                wait(runs, return_when=FIRST_EXCEPTION)
-                pool.shutdown(cancel_futures=True)
-            for run in runs:
-                if not run.cancelled():
-                    run.result()
+            _side_by_side(self.spark, [partial(self._store, report, extracts, quarters, attempt) for report in wave])
         for history in self.histories.values():
             history.sweep()
 
-    def _store(self, report: Callable[..., DataFrame], extracts: Extracts, qtr: str, attempt: str) -> None:
+    def _store(self, report: Callable[..., DataFrame], extracts: Extracts, quarters: list[str], attempt: str) -> None:
         name = report.__name__
         try:
             if self.histories[name].last_tag() == attempt:
-                log.info("%s already holds %s", name, qtr)
+                log.info("%s was finished before the restart", name)
                 return
-            options = {}
             if report in USE_STORED_LEADS:
-                options["leads"] = self.histories["coder_lead_facility"].read(lambda part: part["qtr"] == qtr)
-            self.histories[name].replace_quarters(report(extracts, **options), [qtr], attempt)
-            log.info("stored %s for %s", name, qtr)
+                report = partial(report, leads=self.histories["coder_lead_facility"].read_quarters(quarters))
+            self.histories[name].add_in_turn(report(extracts), quarters, attempt)
+            log.info("stored %s for %s", name, ", ".join(quarters))
         except Exception as error:
-            raise ReportFailedError(name, qtr) from error
+            raise ReportFailedError(name, quarters) from error
 
 
 def run_quarter(

@@ -13,7 +13,7 @@ from tallyward.operators.ranking import top_rows
 from tallyward.operators.reshape import stack
 from tallyward.reports.codes.lines import LINE, coder_code_lines, facility_code_lines
 from tallyward.reports.lookups import with_code_facts
-from tallyward.reports.precision.coders import coder_lead_facility, with_lead_facility
+from tallyward.reports.precision.coders import lead_facilities, with_lead_facility
 from tallyward.sources.extracts import Extracts
 
 # The kinds of diagnosis that the code book flags, each as ``is_<pattern>``.
@@ -27,7 +27,7 @@ _TOP_LIST = ("qtr", "hub", "code_class", "ranked_by")
 
 def coder_code_detail(extracts: Extracts) -> DataFrame:
     """Every coder-and-code line with the code's description and complication flag and the coder's lead facility."""
-    lines = with_lead_facility(coder_code_lines(extracts, min_suggested=0), coder_lead_facility(extracts))
+    lines = with_lead_facility(coder_code_lines(extracts, min_suggested=0), lead_facilities(extracts))
     return with_code_facts(lines, extracts, ["description", "is_ccmcc"]).select(
         *LINE,
         "coder_id",
@@ -94,7 +94,7 @@ def largest_coder_lines(extracts: Extracts, places: int = TOP_CODES) -> DataFram
 
 def top_coder_codes(extracts: Extracts, places: int = TOP_CODES) -> DataFrame:
     """Each hub's largest coder-and-code lines: complications and other diagnoses, by suggested and by coded."""
-    largest = with_lead_facility(largest_coder_lines(extracts, places), coder_lead_facility(extracts))
+    largest = with_lead_facility(largest_coder_lines(extracts, places), lead_facilities(extracts))
     return with_code_facts(largest, extracts, ["description"]).select(
         *_TOP_LIST, "place", "coder_id", "lead_facility", "code", "description", "volume", "accepted", "pct"
     )
@@ -105,7 +105,7 @@ def top_facility_codes(extracts: Extracts, places: int = TOP_CODES, leads: DataF
 
     ``leads`` is the result of ``coder_lead_facility``, if the caller has it already.
     """
-    lines = with_lead_facility(_classed_inpatient_lines(extracts), leads or coder_lead_facility(extracts))
+    lines = with_lead_facility(_classed_inpatient_lines(extracts), leads or lead_facilities(extracts))
     facility = F.when(F.col("code_class") == COMPLICATION, "All").otherwise(F.col("lead_facility"))
     totals = lines.groupBy("qtr", "hub", "code_class", facility.alias("facility"), "code").agg(*sums(*CODE_COUNTS))
     candidates = stack(totals, "ranked_by", {name: {"volume": name} for name in ("suggested", "coded")})

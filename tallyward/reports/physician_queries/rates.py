@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import or_zero
-from tallyward.functions.labels import DIAGNOSIS, INPATIENT
+from tallyward.functions.labels import APR, DIAGNOSIS, INPATIENT
 from tallyward.functions.measures import correlation, sums
 from tallyward.operators.ranking import with_low_rank
 from tallyward.operators.reshape import stack
 from tallyward.reports.physician_queries.volumes import query_counts
-from tallyward.reports.precision.coders import CODER, coder_lead_facility, with_lead_facility
+from tallyward.reports.precision.coders import CODER, lead_facilities, with_lead_facility
 from tallyward.reports.precision.lines import detail_lines
 from tallyward.reports.productivity.minutes import inpatient_pace
-from tallyward.reports.visits.drgs import weighted_apr_results
+from tallyward.reports.visits.drgs import coded_results, with_apr_weights
 from tallyward.reports.visits.facility import visit_facility
 from tallyward.reports.visits.listing import visit_lines
 from tallyward.sources.extracts import Extracts
@@ -71,7 +71,7 @@ def facility_query_spread(extracts: Extracts) -> DataFrame:
     """How widely the query rates of each lead facility's coders differ, and how many of them never query."""
     rates = _query_rates(visit_lines(extracts), extracts, "coder_id")
     return (
-        with_lead_facility(rates, coder_lead_facility(extracts))
+        with_lead_facility(rates, lead_facilities(extracts))
         .groupBy("qtr", "lead_facility")
         .agg(
             F.count("*").alias("n_coders"),
@@ -88,7 +88,7 @@ def coder_context_counts(extracts: Extracts) -> DataFrame:
     """``CONTEXT_COUNTS`` for every coder with visits. Accounts and severities share one pass over the listing."""
     severity = F.when(F.col("scored"), F.col("soi_rom_sum"))
     visits = (
-        weighted_apr_results(extracts, keep_visits_without=True)
+        with_apr_weights(coded_results(extracts, APR, keep_visits_without=True), extracts)
         .groupBy(*CODER)
         .agg(
             F.count_distinct("hub", "visit_id").alias("n_accounts"),

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import or_unknown, or_zero
-from tallyward.functions.measures import CODE_COUNTS, LOW_PERCENT, acceptance_rates, precision_at_most, sums
-from tallyward.functions.periods import quarter_index
+from tallyward.functions.measures import CODE_COUNTS, LOW_PERCENT, acceptance_rates, named, precision_at_most, sums
+from tallyward.functions.periods import period_index
 from tallyward.operators.joins import attach
 from tallyward.reports.lookups import FACILITY_DETAILS, with_facility_details
 from tallyward.reports.precision.lines import detail_lines
@@ -38,15 +38,14 @@ def _lead_columns(lead: Column, all_coded: Column) -> dict[str, Column]:
     return {"lead_facility": lead["facility"], "lead_share": or_zero(F.try_divide(-lead["minus_coded"], all_coded))}
 
 
+def lead_facilities(extracts: Extracts) -> DataFrame:
+    """:func:`coder_lead_facility` without the details from the facility list."""
+    return detail_lines(extracts).groupBy(*CODER).agg(*named(_lead_columns(F.min(lead_order()), F.sum("coded"))))
+
+
 def coder_lead_facility(extracts: Extracts) -> DataFrame:
     """One home facility per coder and quarter: that of their largest line, with its share of their codes."""
-    leads = (
-        detail_lines(extracts)
-        .groupBy(*CODER)
-        .agg(F.min(lead_order()).alias("lead"), *sums("coded"))
-        .withColumns(_lead_columns(F.col("lead"), F.col("coded")))
-    )
-    return with_facility_details(leads, extracts, "lead_facility").select(*CODER, *LEAD_COLUMNS)
+    return with_facility_details(lead_facilities(extracts), extracts, "lead_facility")
 
 
 def with_lead_facility(rows: DataFrame, leads: DataFrame, columns: Sequence[str] = ("lead_facility",)) -> DataFrame:
@@ -55,29 +54,31 @@ def with_lead_facility(rows: DataFrame, leads: DataFrame, columns: Sequence[str]
     return attach(rows, leads.select(*CODER, *columns), CODER).withColumns(filled)
 
 
-def coder_precision_recall(extracts: Extracts) -> DataFrame:
-    """Each coder's counts and rates per setting and code type over all hubs, with their lead facility."""
+def _coder_totals(extracts: Extracts) -> DataFrame:
     # A coder has at most four rows, so the lead facility comes from a window rather than a second scan.
     coder = Window.partitionBy(*CODER)
-    totals = (
+    return (
         detail_lines(extracts)
         .groupBy(*CODER_STRATUM)
         .agg(*sums(*CODE_COUNTS), F.min(lead_order()).alias("lead"))
         .withColumns({**coder_rates(), **_lead_columns(F.min("lead").over(coder), F.sum("coded").over(coder))})
+        .drop("lead")
     )
-    return with_facility_details(totals, extracts, "lead_facility").select(
-        *CODER_STRATUM, *CODE_COUNTS, "precision_rate", "recall_rate", *LEAD_COLUMNS
-    )
+
+
+def coder_precision_recall(extracts: Extracts) -> DataFrame:
+    """Each coder's counts and rates per setting and code type over all hubs, with their lead facility."""
+    return with_facility_details(_coder_totals(extracts), extracts, "lead_facility")
 
 
 def coder_quarter_trend(extracts: Extracts) -> DataFrame:
     """Each coder's volume and rates beside those of the calendar quarter before; null if that one is missing."""
     by_quarter = Window.partitionBy(*_SERIES).orderBy("qtr")
-    follows_directly = quarter_index("qtr") - quarter_index(F.lag("qtr").over(by_quarter)) == 1
+    follows_directly = period_index("qtr") - period_index(F.lag("qtr").over(by_quarter)) == 1
     compared = ("coded", "precision_rate", "recall_rate", "lead_facility")
     previous = {f"prev_{name}": F.when(follows_directly, F.lag(name).over(by_quarter)) for name in compared}
     return (
-        coder_precision_recall(extracts)
+        _coder_totals(extracts)
         .select(*CODER_STRATUM, *compared)
         .withColumns(previous)
         .withColumns(
@@ -95,9 +96,9 @@ def coder_quarter_trend(extracts: Extracts) -> DataFrame:
 def persistent_low_precision(extracts: Extracts, min_quarters: int = 2) -> DataFrame:
     """Runs of consecutive quarters with low precision, which tell a lasting outlier from a one-off dip."""
     # Within a run, quarter and row number rise together, so their difference names the run.
-    run = quarter_index("qtr") - F.row_number().over(Window.partitionBy(*_SERIES).orderBy("qtr"))
+    run = period_index("qtr") - F.row_number().over(Window.partitionBy(*_SERIES).orderBy("qtr"))
     return (
-        coder_precision_recall(extracts)
+        _coder_totals(extracts)
         .where((F.col("suggested") > FEW_SUGGESTIONS) & precision_at_most(LOW_PERCENT))
         .withColumn("run", run)
         .groupBy(*_SERIES, "run")

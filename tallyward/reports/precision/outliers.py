@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN
-from tallyward.functions.measures import CODE_COUNTS, GOAL_PERCENT, LOW_PERCENT, acceptance_percents, sums
-from tallyward.operators.group_stats import named, with_group_stats
+from tallyward.functions.measures import CODE_COUNTS, GOAL_PERCENT, LOW_PERCENT, acceptance_percents, named, sums
+from tallyward.operators.group_stats import with_group_stats
 from tallyward.operators.joins import attach, look_up
 from tallyward.operators.ranking import exact_percentiles, top_with_ties
 from tallyward.operators.reshape import stack
@@ -47,8 +47,8 @@ def coder_goal_distance(extracts: Extracts, goal: float = GOAL_PERCENT) -> DataF
         .withColumns(_from_goal(goal))
     )
     stats = ["mean", "max", "sd"]
-    with_facility = with_group_stats(kept, [*FILE, "facility"], _percent_stats(stats, "_fac"), ["line_no"])
-    return attach(with_facility, kept.groupBy(*FILE).agg(*named(_percent_stats(stats, "_hub"))), FILE)
+    with_facility = with_group_stats(kept, [*FILE, "facility"], _percent_stats(stats, "_fac"))
+    return look_up(with_facility, materialise(kept.groupBy(*FILE).agg(*named(_percent_stats(stats, "_hub")))), FILE)
 
 
 def facility_goal_distance(extracts: Extracts, goal: float = GOAL_PERCENT) -> DataFrame:

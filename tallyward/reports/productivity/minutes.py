@@ -11,7 +11,7 @@ from tallyward.functions.cells import CLOSING_MARK, or_zero, person_id
 from tallyward.functions.labels import INPATIENT, report_ip_op
 from tallyward.functions.measures import sums
 from tallyward.operators.joins import attach
-from tallyward.reports.precision.coders import CODER, coder_lead_facility, with_lead_facility
+from tallyward.reports.precision.coders import CODER, coder_lead_facility, lead_facilities, with_lead_facility
 from tallyward.reports.visits.drgs import visit_drg_wide
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -47,7 +47,7 @@ def facility_productivity(extracts: Extracts) -> DataFrame:
     """Visits, minutes and their ratio over the coders of each lead facility."""
     coders = _timed_lines(extracts).groupBy(*CODER, "ip_op").agg(*sums("total_visits", "total_minutes"))
     return (
-        with_lead_facility(coders, coder_lead_facility(extracts))
+        with_lead_facility(coders, lead_facilities(extracts))
         .groupBy("qtr", "lead_facility", "ip_op")
         .agg(F.count("*").alias("n_coders"), *sums("total_visits", "total_minutes"))
         .withColumn("minutes_per_visit", F.try_divide("total_minutes", "total_visits"))

@@ -49,7 +49,7 @@ def _visit_findings(listing: DataFrame) -> DataFrame:
 
 def _repeated_visits(listing: DataFrame) -> DataFrame:
     lines = listing.where(F.col("visit_id").isNotNull()).select(*_FILE, "line_no", "visit_id")
-    visits = with_group_stats(lines, ["qtr", "hub", "visit_id"], {"first_line": F.min("line_no")}, ["line_no"])
+    visits = with_group_stats(lines, ["qtr", "hub", "visit_id"], {"first_line": F.min("line_no")})
     return _breaches(visits, {"repeated_visit": F.col("line_no") > F.col("first_line")})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.cells import TOTAL_MARK, or_zero
 from tallyward.functions.labels import APR, INPATIENT, label_code
 from tallyward.functions.measures import CODE_COUNTS
-from tallyward.functions.periods import quarter_index, quarter_key
+from tallyward.functions.periods import period_span
 from tallyward.operators.joins import look_up
 from tallyward.operators.reshape import union_all
 from tallyward.reports.lookups import drg_weights
@@ -20,12 +20,6 @@ from tallyward.reports.visits.listing import visit_lines
 from tallyward.sources.extracts import Extracts
 
 
-def _quarter_span() -> list[Column]:
-    """A group's first and last quarter. Taken over numbers, because over text Spark would sort the rows."""
-    index = quarter_index("qtr")
-    return [quarter_key(F.min(index)).alias("first_qtr"), quarter_key(F.max(index)).alias("last_qtr")]
-
-
 def subtotal_check(extracts: Extracts) -> DataFrame:
     """Coders whose total lines differ from the sum of their facility lines: a damaged or wrongly pasted file."""
     is_total = F.col("facility") == TOTAL
@@ -76,14 +70,14 @@ def visit_activity_match(extracts: Extracts) -> DataFrame:
         extracts[table].withColumns(counts).select("hub", "visit_id", "qtr", *counts) for table, counts in counted.items()
     )
     totals = [F.sum(or_zero(name)).alias(name) for counts in counted.values() for name in counts]
-    return rows.where(F.col("visit_id").isNotNull()).groupBy("hub", "visit_id").agg(*totals, *_quarter_span())
+    return rows.where(F.col("visit_id").isNotNull()).groupBy("hub", "visit_id").agg(*totals, *period_span())
 
 
 def lookup_gaps(extracts: Extracts) -> DataFrame:
     """Facility names, codes and APR DRG/severity pairs in use that the lookup tables lack: a to-do list for them."""
 
     def gaps(kind: str, rows: DataFrame, used: Column, table: DataFrame, listed: Column) -> DataFrame:
-        usage = rows.groupBy(used.alias("missing_value")).agg(F.count("*").alias("n_lines"), *_quarter_span())
+        usage = rows.groupBy(used.alias("missing_value")).agg(F.count("*").alias("n_lines"), *period_span())
         unlisted = look_up(usage, table.select(listed.alias("missing_value")), how="anti")
         return unlisted.where(F.col("missing_value").isNotNull()).select(F.lit(kind).alias("kind"), "*")
 

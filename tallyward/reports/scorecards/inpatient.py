@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import person_id
-from tallyward.functions.measures import CODE_COUNTS, GOAL_PERCENT, acceptance_percents, rounded_percent, sums
-from tallyward.operators.group_stats import named
+from tallyward.functions.measures import CODE_COUNTS, GOAL_PERCENT, acceptance_percents, named, rounded_percent, sums
 from tallyward.operators.joins import attach
 from tallyward.reports.entry.mix import retyped_codes
 from tallyward.reports.entry.sheets import FAMILY_PATTERNS, entry_method_families

@@ -9,7 +9,7 @@ from tallyward.functions.cells import or_unknown
 from tallyward.functions.labels import APR
 from tallyward.functions.measures import sums
 from tallyward.operators.reshape import at_levels
-from tallyward.reports.visits.drgs import CASE, drg_results
+from tallyward.reports.visits.drgs import CASE, coded_results
 from tallyward.reports.visits.facility import with_visit_facility
 from tallyward.sources.extracts import Extracts
 
@@ -21,7 +21,7 @@ BASES_FOR_RUN = 2
 def _graded_cases(extracts: Extracts) -> DataFrame:
     soi, long_stay = F.col("soi"), F.col("los") > F.col("glos")
     bases = F.when(soi == 4, soi).when(soi.between(1, 3), soi - long_stay.cast("int"))
-    return drg_results(extracts, APR).withColumns({"long_stay": long_stay, "bases": bases})
+    return coded_results(extracts, APR).withColumns({"long_stay": long_stay, "bases": bases})
 
 
 def visit_outcome_ladder(extracts: Extracts) -> DataFrame:

@@ -51,8 +51,8 @@ def suggestions(extracts: Extracts) -> DataFrame:
 
 def suggested_code_accounts(extracts: Extracts) -> DataFrame:
     """Every suggestion with the number of suggestions on its visit, to research why codes are refused."""
-    visit = ["qtr", "hub", "visit_id"]
-    return with_group_stats(suggestions(extracts), visit, {"codes_on_visit": F.count("*")}, ["line_no"])
+    visit, visit_lines = ["qtr", "hub", "visit_id"], extracts["suggestion_listing"].dropna(subset="visit_id")
+    return with_group_stats(suggestions(extracts), visit, {"codes_on_visit": F.count("*")}, probe=visit_lines)
 
 
 def approx_code_reach(extracts: Extracts) -> DataFrame:

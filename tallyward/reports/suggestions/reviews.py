@@ -10,7 +10,7 @@ from tallyward.operators.joins import look_up
 from tallyward.operators.ranking import sample_per_group
 from tallyward.reports.codes.detail import OTHER_DIAGNOSIS, largest_coder_lines, top_facility_codes
 from tallyward.reports.codes.rates import hub_code_totals
-from tallyward.reports.precision.coders import coder_lead_facility, with_lead_facility
+from tallyward.reports.precision.coders import lead_facilities, with_lead_facility
 from tallyward.reports.suggestions.listing import ACCEPTED, suggestions
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -51,7 +51,7 @@ def coder_review_sample(extracts: Extracts, size: int = SAMPLE_SIZE, seed: int =
 
 def facility_review_candidates(extracts: Extracts) -> DataFrame:
     """Refused suggestions whose code and coder's lead ``facility`` are among the hub's most suggested diagnoses."""
-    leads = materialise(coder_lead_facility(extracts))
+    leads = materialise(lead_facilities(extracts))
     listed = top_facility_codes(extracts, leads=leads).where(
         (F.col("code_class") == OTHER_DIAGNOSIS) & (F.col("ranked_by") == "suggested")
     )

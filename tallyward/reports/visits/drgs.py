@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN, bracketed, number, or_unknown
-from tallyward.functions.labels import APR, APR_LABEL_MARKERS, MS, drg_number, grouper_kind, mortality_risk, severity
-from tallyward.operators.group_stats import named
+from tallyward.functions.labels import (
+    APR,
+    APR_LABEL_MARKERS,
+    MS,
+    drg_number,
+    grouper_kind,
+    mortality_risk,
+    patient_subtype,
+    severity,
+)
 from tallyward.operators.joins import look_up
 from tallyward.reports.lookups import drg_weights
-from tallyward.reports.visits.listing import LINE, visit_lines
+from tallyward.reports.visits.listing import LINE, is_visit, under_coder_headings, visit_cells
 from tallyward.sources.extracts import Extracts
 
 PRIMARY = "primary"
@@ -25,44 +33,45 @@ CASE = (*LINE, "slot", "visit_id", "coder_id")
 _WEIGHT_FACTS = ("mdc", "med_proc", "war")
 _CELLS = ("drg", "wgt", "soi_rom", "alos", "glos")
 _NUMBERS = ("wgt", "alos", "glos")
-_RESULT = ("drg", "grouper_text", "grouper", "wgt", "soi_rom", "alos", "glos", "soi", "rom")
 
 
-def _result(cells: dict[str, Column], grouper_text: Column) -> dict[str, Column]:
-    return {
-        "drg": drg_number(cells["drg"]),
-        "grouper_text": grouper_text,
-        "grouper": grouper_kind(grouper_text, APR_LABEL_MARKERS),
-        "soi_rom": cells["soi_rom"],
-        "soi": severity(cells["soi_rom"]),
-        "rom": mortality_risk(cells["soi_rom"]),
-        **{name: number(cells[name]) for name in _NUMBERS},
-    }
-
-
-def _visits_with_slots(extracts: Extracts) -> DataFrame:
-    """Visit lines with both slots parsed into ``pri_`` and ``sec_`` columns.
+def _with_groupers(lines: DataFrame) -> DataFrame:
+    """Add the ``grouper_text`` and ``grouper`` of both slots, as ``pri_`` and ``sec_`` columns.
 
     Every visit has a primary result, whose blanks read as 0. A secondary slot that is empty or a copy
     of the primary one doesn't count: ``has_secondary`` is false and it has no grouper.
     """
-    primary = {name: or_unknown(f"pri_{name}") for name in _CELLS}
-    secondary = {name: F.col(f"sec_{name}") for name in _CELLS}
-    is_copy = F.array(*secondary.values()) == F.array(*[f"pri_{name}" for name in _CELLS])
-    has_secondary = secondary["drg"].isNotNull() & ~is_copy
-    return visit_lines(
-        extracts,
-        has_secondary.alias("has_secondary"),
-        *named(_result(primary, or_unknown(bracketed("pri_drg"))), "pri_"),
-        *named(_result(secondary, F.when(has_secondary, bracketed("sec_drg"))), "sec_"),
+    primary, secondary = ([f"{slot}_{name}" for name in _CELLS] for slot in ("pri", "sec"))
+    texts = {
+        "pri_grouper_text": or_unknown(bracketed("pri_drg")),
+        "sec_grouper_text": F.when(F.col("has_secondary"), bracketed("sec_drg")),
+    }
+    return (
+        lines.withColumn("has_secondary", F.col("sec_drg").isNotNull() & (F.struct(secondary) != F.struct(primary)))
+        .fillna(UNKNOWN, primary)
+        .withColumns(texts)
+        .withColumns({text.removesuffix("_text"): grouper_kind(text, APR_LABEL_MARKERS) for text in texts})
     )
 
 
-def drg_results(extracts: Extracts, grouper: str | None = None, keep_visits_without: bool = False) -> DataFrame:
-    """One row per visit line and DRG result, of one ``grouper`` or of any, with all the line's columns.
+def _cells_of(is_primary: Column, is_secondary: Column, names: tuple[str, ...], prefix: str = "") -> dict[str, Column]:
+    """The cells of whichever slot is meant. Choosing before parsing spares the work on the other slot."""
+    return {
+        prefix + name: F.when(is_primary, F.col(f"pri_{name}")).when(is_secondary, F.col(f"sec_{name}"))
+        for name in names
+    }
 
-    With ``keep_visits_without``, a line that has no such result gives one row with a null slot and DRG.
-    """
+
+def _numbers(prefix: str = "") -> dict[str, Column]:
+    return {f"{prefix}drg": drg_number(f"{prefix}drg"), **{prefix + name: number(prefix + name) for name in _NUMBERS}}
+
+
+def _severities(soi_rom: str) -> dict[str, Column]:
+    return {"soi": severity(soi_rom), "rom": mortality_risk(soi_rom)}
+
+
+def _results(lines: DataFrame, grouper: str | None) -> DataFrame:
+    """One row per line and result of ``grouper``, or of any; a line without one has a row with a null ``slot``."""
     in_primary = F.col("pri_grouper") == grouper if grouper else F.lit(True)
     in_secondary = F.col("sec_grouper") == grouper if grouper else F.col("has_secondary")
     slots = (
@@ -70,27 +79,42 @@ def drg_results(extracts: Extracts, grouper: str | None = None, keep_visits_with
         .when(in_primary, F.lit([PRIMARY]))
         .when(in_secondary, F.lit([SECONDARY]))
     )
-    explode = F.explode_outer if keep_visits_without else F.explode
     slot = F.col("slot")
-    # Exploding just the slot names, not structs of results, lets Spark skip the cells that a report doesn't use.
-    of_slot = {
-        name: F.when(slot == PRIMARY, F.col(f"pri_{name}")).when(slot == SECONDARY, F.col(f"sec_{name}"))
-        for name in _RESULT
-    }
-    return _visits_with_slots(extracts).withColumn("slot", explode(slots)).withColumns(of_slot)
+    return (
+        _with_groupers(lines)
+        .withColumn("slot", F.explode_outer(slots))
+        .withColumns(_cells_of(slot == PRIMARY, slot == SECONDARY, (*_CELLS, "grouper_text", "grouper")))
+        .withColumns({**_numbers(), **_severities("soi_rom"), "ptype": patient_subtype("pt_type")})
+    )
+
+
+def drg_results(extracts: Extracts, grouper: str | None = None) -> DataFrame:
+    """One row per visit line and DRG result, of one ``grouper`` or of any. Nothing is shuffled."""
+    return _results(extracts["visit_listing"].where(is_visit()), grouper).where(F.col("slot").isNotNull())
+
+
+def coded_results(extracts: Extracts, grouper: str, keep_visits_without: bool = False) -> DataFrame:
+    """:func:`drg_results` with the ``coder_id`` of each.
+
+    With ``keep_visits_without``, a visit line that has no such result gives one row with a null slot and DRG.
+    """
+    results = under_coder_headings(_results(extracts["visit_listing"], grouper), extracts)
+    return results if keep_visits_without else results.where(F.col("slot").isNotNull())
 
 
 def visit_drgs(extracts: Extracts) -> DataFrame:
     """The primary and secondary DRG of each visit line as one long table, with the grouper classed as APR or MS."""
-    return drg_results(extracts).select(*LINE, "slot", "visit_id", *_RESULT).drop("soi", "rom")
+    return drg_results(extracts).select(
+        *LINE, "slot", "visit_id", "drg", "grouper_text", "grouper", "wgt", "soi_rom", "alos", "glos"
+    )
 
 
-def weighted_apr_results(extracts: Extracts, keep_visits_without: bool = False) -> DataFrame:
-    """The APR rows of :func:`drg_results` with the columns that :func:`apr_cases` adds."""
+def with_apr_weights(results: DataFrame, extracts: Extracts) -> DataFrame:
+    """Add to APR results the columns that :func:`apr_cases` describes."""
     weights = drg_weights(extracts, APR).select("drg", "soi", *_WEIGHT_FACTS)
     mdc = F.col("mdc")
     scored = F.col("med_proc").isin(MEDICAL, SURGICAL) & (mdc.isNull() | ~mdc.isin(*BIRTH_CATEGORIES))
-    return look_up(drg_results(extracts, APR, keep_visits_without), weights, ["drg", "soi"]).withColumns(
+    return look_up(results, weights, ["drg", "soi"]).withColumns(
         {"soi_rom_sum": F.col("soi") + F.col("rom"), "scored": F.coalesce(scored, F.lit(False))}
     )
 
@@ -101,57 +125,51 @@ def apr_cases(extracts: Extracts) -> DataFrame:
     ``war``, weight above replacement, is the weight gained over the same DRG at the lowest severity.
     ``scored`` marks the cases that coders are scored on: medical or surgical, and not a birth.
     """
-    return weighted_apr_results(extracts).select(
+    return with_apr_weights(coded_results(extracts, APR), extracts).select(
         *CASE, "drg", "soi", "rom", "soi_rom_sum", "los", *_NUMBERS, *_WEIGHT_FACTS, "scored"
     )
 
 
 def ms_cases(extracts: Extracts) -> DataFrame:
     """Every MS result with its weight and expected stays."""
-    return drg_results(extracts, MS).select(*CASE, "drg", "los", *_NUMBERS)
+    return coded_results(extracts, MS).select(*CASE, "drg", "los", *_NUMBERS)
 
 
 def visit_drg_wide(extracts: Extracts) -> DataFrame:
     """One row per visit line with its APR and MS results side by side. The primary slot wins if both have one."""
 
-    def result(grouper: str, name: str) -> Column:
-        from_primary = F.when(F.col("pri_grouper") == grouper, F.col(f"pri_{name}"))
-        return from_primary.when(F.col("sec_grouper") == grouper, F.col(f"sec_{name}"))
+    def result_of(grouper: str, prefix: str) -> dict[str, Column]:
+        return _cells_of(F.col("pri_grouper") == grouper, F.col("sec_grouper") == grouper, _CELLS, prefix)
 
-    return _visits_with_slots(extracts).select(
+    parsed = (
+        _with_groupers(extracts["visit_listing"])
+        .withColumns({**result_of(APR, "apr_"), **result_of(MS, "ms_"), **visit_cells()})
+        .withColumns({**_numbers("apr_"), **_severities("apr_soi_rom"), **_numbers("ms_")})
+    )
+    return under_coder_headings(parsed, extracts).select(
         *LINE,
-        "visit_id",
-        "coder_id",
-        "ip_op",
-        "dx",
-        "px",
-        "disch_date",
-        "los",
-        result(APR, "drg").alias("apr_drg"),
-        *[result(APR, name).alias(name) for name in ("soi", "rom")],
-        *[result(APR, name).alias(f"apr_{name}") for name in _NUMBERS],
-        *[result(MS, name).alias(f"ms_{name}") for name in ("drg", *_NUMBERS)],
+        *("visit_id", "coder_id", "ip_op", "dx", "px", "disch_date", "los"),
+        *("apr_drg", "soi", "rom", "apr_wgt", "apr_alos", "apr_glos"),
+        *("ms_drg", "ms_wgt", "ms_alos", "ms_glos"),
     )
 
 
 def missing_grouper_audit(extracts: Extracts) -> DataFrame:
     """Visit lines that lack an APR or an MS result, with any grouper name that no rule recognises."""
 
-    def has(grouper: str) -> Column:
-        return F.col("pri_grouper").eqNullSafe(grouper) | F.col("sec_grouper").eqNullSafe(grouper)
-
-    def unmapped(slot: str) -> Column:
-        return F.when(~F.col(f"{slot}_grouper").isin(APR, MS, UNKNOWN), F.col(f"{slot}_grouper"))
+    def unmapped(grouper: str) -> Column:
+        return F.when(~F.col(grouper).isin(APR, MS, UNKNOWN), F.col(grouper))
 
+    groupers = F.array("pri_grouper", "sec_grouper")
     return (
-        _visits_with_slots(extracts)
+        _with_groupers(extracts["visit_listing"].where(is_visit()))
+        .where(F.size(F.array_intersect(groupers, F.lit([APR, MS]))) < 2)
         .select(
             *LINE,
             "visit_id",
-            has(APR).alias("has_apr"),
-            has(MS).alias("has_ms"),
-            unmapped("pri").alias("unmapped_primary"),
-            unmapped("sec").alias("unmapped_secondary"),
+            F.array_contains(groupers, APR).eqNullSafe(True).alias("has_apr"),
+            F.array_contains(groupers, MS).eqNullSafe(True).alias("has_ms"),
+            unmapped("pri_grouper").alias("unmapped_primary"),
+            unmapped("sec_grouper").alias("unmapped_secondary"),
         )
-        .where(~(F.col("has_apr") & F.col("has_ms")))
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.labels import patient_subtype
 from tallyward.operators.joins import look_up
-from tallyward.reports.visits.listing import LINE, visit_lines
+from tallyward.reports.visits.listing import LINE, is_visit
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
@@ -16,6 +17,10 @@ ID_FIELDS = ("visit_id", "ptype")
 FAC_LENGTH = 3
 
 
+def _visit_ids(extracts: Extracts) -> DataFrame:
+    return extracts["visit_listing"].where(is_visit()).withColumn("ptype", patient_subtype("pt_type"))
+
+
 def _prefix_rules(extracts: Extracts) -> DataFrame:
     return (
         extracts["facilities"]
@@ -41,7 +46,7 @@ def with_visit_facility(visits: DataFrame, extracts: Extracts) -> DataFrame:
 
     probes = F.array(*[F.struct(F.lit(field), F.substring(f"{field}_stem", 1, length)) for field, length in shapes])
     probed = (
-        visit_lines(extracts)
+        _visit_ids(extracts)
         .withColumns(stems)
         .select(*stem_key)
         .distinct()
@@ -60,5 +65,5 @@ def with_visit_facility(visits: DataFrame, extracts: Extracts) -> DataFrame:
 
 def visit_facility(extracts: Extracts) -> DataFrame:
     """The facility of every visit line. A new hub or facility needs a row in the facility list and nothing else."""
-    visits = with_visit_facility(visit_lines(extracts), extracts)
+    visits = with_visit_facility(_visit_ids(extracts), extracts)
     return visits.select(*LINE, "visit_id", "facility", "fac", "fac_group")

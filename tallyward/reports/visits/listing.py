@@ -1,41 +1,53 @@
-"""Turn the grouped visit listing into one row per visit."""
+"""Turn the grouped visit listing into one row per visit.
+
+Cells are parsed before the headings are filled in, so that the shuffle moves short codes and numbers
+instead of long labels.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.cells import or_unknown, person_id, second_piece
-from tallyward.functions.labels import leading_code, patient_ip_op
+from tallyward.functions.cells import or_unknown, person_id
+from tallyward.functions.labels import leading_code, patient_ip_op, patient_subtype
 from tallyward.operators.fill import fill_down
 from tallyward.sources.extracts import Extracts
 
 LINE = ("qtr", "hub", "line_no")
 
 
-def visit_lines(extracts: Extracts, *more_columns: Column) -> DataFrame:
-    """One row per visit line, under the coder and payer of the headings above it, without patient name or number.
+def is_visit() -> Column:
+    """Whether a line of a listing stands for a visit, rather than a heading or a total."""
+    return F.col("visit_id").isNotNull()
+
+
+def visit_cells() -> dict[str, Column]:
+    """Setting, principal diagnosis and principal procedure of a line of the listing."""
+    return {"ip_op": patient_ip_op("pt_type"), "dx": leading_code("prin_dx"), "px": leading_code("prin_proc")}
+
 
-    ``more_columns`` are further expressions over the line's own cells. All cells are parsed before the
-    headings are filled in, so the shuffle moves short codes and numbers instead of long labels, and
-    Spark leaves the shuffle out altogether when neither heading is used.
-    """
-    parsed = extracts["visit_listing"].select(
+def under_coder_headings(rows: DataFrame, extracts: Extracts, *more_headings: str) -> DataFrame:
+    """The visits among ``rows``, which cover every line of the listing, with the ``coder_id`` heading them."""
+    coder_id = F.when(F.col("coder").isNotNull(), person_id("coder"))
+    rows, outline = (table.withColumn("coder_id", coder_id) for table in (rows, extracts["visit_listing"]))
+    filled = fill_down(rows, ["coder_id", *more_headings], outline)
+    return filled.where(is_visit()).withColumn("coder_id", or_unknown("coder_id"))
+
+
+def visit_lines(extracts: Extracts) -> DataFrame:
+    """One row per visit line, under the coder and payer of the headings above it, without patient name or number."""
+    parsed = extracts["visit_listing"].withColumns({**visit_cells(), "ptype": patient_subtype("pt_type")})
+    return under_coder_headings(parsed, extracts, "financial_class").select(
         *LINE,
         "visit_id",
-        F.when(F.col("coder").isNotNull(), person_id("coder")).alias("coder_id"),
+        "coder_id",
         "financial_class",
-        patient_ip_op("pt_type").alias("ip_op"),
-        second_piece("pt_type", "/").alias("ptype"),
-        leading_code("prin_dx").alias("dx"),
-        leading_code("prin_proc").alias("px"),
+        "ip_op",
+        "ptype",
+        "dx",
+        "px",
         "disch_date",
         "los",
         "disch_disposition",
-        *more_columns,
-    )
-    return (
-        fill_down(parsed, ["coder_id", "financial_class"])
-        .where(F.col("visit_id").isNotNull())
-        .withColumn("coder_id", or_unknown("coder_id"))
     )

@@ -9,7 +9,7 @@ from tallyward.functions.labels import APR, MS
 from tallyward.functions.measures import strict_mean
 from tallyward.operators.joins import attach, look_up
 from tallyward.reports.lookups import drg_weights
-from tallyward.reports.visits.drgs import BIRTH_CATEGORIES, drg_results, ms_cases
+from tallyward.reports.visits.drgs import BIRTH_CATEGORIES, coded_results, drg_results, ms_cases
 from tallyward.reports.visits.facility import with_visit_facility
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 1000
 
 def coder_ms_mix(extracts: Extracts) -> DataFrame:
     """Each coder's cases per MS DRG. Visits without an MS result are counted under a null DRG."""
-    cases = drg_results(extracts, MS, keep_visits_without=True)
+    cases = coded_results(extracts, MS, keep_visits_without=True)
     return cases.groupBy("qtr", "coder_id", "drg").agg(F.count("*").alias("n_cases"))
 
 
@@ -40,7 +40,7 @@ def facility_drg_patterns(extracts: Extracts) -> DataFrame:
 def coder_drg_severity(extracts: Extracts) -> DataFrame:
     """Each coder's mean severity and stay per APR DRG, beside the mean severity of that DRG over all coders."""
     cells = materialise(
-        drg_results(extracts, APR)
+        coded_results(extracts, APR)
         .groupBy("qtr", "coder_id", "drg")
         .agg(
             F.count("*").alias("n_cases"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,6 @@ class Extracts:
         """These extracts with some tables exchanged."""
         return Extracts(lambda name: tables[name] if name in tables else self[name])
 
-    def for_quarter(self, qtr: str) -> Extracts:
-        """Only one quarter's files. The filter reaches the scans; lookup tables stay whole."""
-        return Extracts(lambda name: self[name].where(F.col("qtr") == qtr) if name in REPORTS else self[name])
+    def for_quarters(self, quarters: Sequence[str]) -> Extracts:
+        """Only the files of some quarters. The filter reaches the scans; lookup tables stay whole."""
+        return Extracts(lambda name: self[name].where(F.col("qtr").isin(*quarters)) if name in REPORTS else self[name])

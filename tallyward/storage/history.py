@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.functions.periods import checked_quarter
+from tallyward.functions.periods import check_periods
 from tallyward.operators.joins import attach
 from tallyward.operators.reshape import union_all
-from tallyward.storage.table import StoredTable
+from tallyward.storage.table import PartitionTest, StoredTable
 
 
 def quarters_of(rows: DataFrame) -> list[str]:
@@ -24,18 +26,36 @@ class History(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, keep_thru: str | None = None):
         super().__init__(spark, path)
-        self.keep_thru = keep_thru and checked_quarter(keep_thru)
+        if keep_thru is not None:
+            check_periods(keep_thru)
+        self.keep_thru = keep_thru
+
+    def _is_expired(self, qtr: str) -> bool:
+        if self.keep_thru is None:
+            return False
+        check_periods(qtr, self.keep_thru)
+        return qtr < self.keep_thru
 
-    def _expired(self, partition: dict[str, str]) -> bool:
-        return bool(self.keep_thru) and partition["qtr"] < self.keep_thru
+    def _expired_or(self, quarters: Sequence[str]) -> PartitionTest:
+        return lambda part: self._is_expired(part["qtr"]) or part["qtr"] in quarters
 
-    def _retained(self, quarters: list[str]) -> list[DataFrame]:
+    def _retained(self, quarters: Sequence[str]) -> list[DataFrame]:
         """The unexpired stored rows of ``quarters``, as a list that is empty before the first write."""
-        return [self.read(lambda part: part["qtr"] in quarters and not self._expired(part))] if self.exists() else []
+        return [self.read_quarters([qtr for qtr in quarters if not self._is_expired(qtr)])] if self.exists() else []
 
-    def replace_quarters(self, rows: DataFrame, quarters: list[str] | None = None, tag: str | None = None) -> None:
+    def read_quarters(self, quarters: Sequence[str]) -> DataFrame:
+        """The stored rows of some quarters."""
+        return self.read(lambda part: part["qtr"] in quarters)
+
+    def replace_quarters(self, rows: DataFrame, quarters: Sequence[str] = ()) -> None:
         """Store whole quarters in place of any earlier run of them. ``quarters`` are replaced even by no rows."""
-        self.publish(rows, lambda part: self._expired(part) or part["qtr"] in (quarters or ()), tag)
+        self.publish(rows, self._expired_or(quarters))
+
+    def add_in_turn(self, rows: DataFrame, quarters: Sequence[str], tag: str) -> None:
+        """Write ``rows`` once, then store their ``quarters`` one by one, as separate runs would. The last is tagged."""
+        load = self.stage(rows)
+        for qtr in quarters:
+            self.commit(load.only(qtr=qtr), self._expired_or([qtr]), tag if qtr == quarters[-1] else None)
 
     def merge(self, delivery: DataFrame) -> None:
         """Add a delivery. Rows equal in all columns are kept once; a corrected row stands beside the old one."""

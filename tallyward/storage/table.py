@@ -1,10 +1,10 @@
 """A partitioned Parquet table whose changes become visible all at once or not at all.
 
 Overwriting partitions in place deletes the old files before the new ones are there, so a crash can
-lose a quarter. Here each write goes to new ``load=`` folders, and counts only when a small version
-file has named them::
+lose a quarter. Here each write goes to a new ``load=`` folder, and counts only when a small version
+file has named it::
 
-    coder_war/qtr=2018.1/load=5f1c.../part-00000.parquet
+    coder_war/load=v5f1c.../qtr=2018.1/part-00000.parquet
     coder_war/_versions/0000000002.json
 """
 
@@ -17,28 +17,41 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyward.operators.reshape import no_rows
 from tallyward.storage.files import Folder
 
 # Chooses partitions by their values as text, such as {"qtr": "2018.1"}.
 PartitionTest = Callable[[dict[str, str]], bool]
 
 
+def _partition(folder: str) -> str:
+    return folder.split("/", 1)[1]
+
+
+def _values(folder: str) -> dict[str, str]:
+    return {name: unquote(value) for name, value in (level.split("=", 1) for level in _partition(folder).split("/"))}
+
+
+@dataclass(frozen=True)
+class Load:
+    """Rows that are written but that no reader sees yet."""
+
+    schema: StructType
+    folders: list[str]
+
+    def only(self, **values: str) -> Load:
+        """The part of the load with the given partition values."""
+        return Load(self.schema, [folder for folder in self.folders if values.items() <= _values(folder).items()])
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
     tag: str | None = None
-    loads: dict[str, str] = field(default_factory=dict)
-
-    def folders(self, wanted: PartitionTest | None = None) -> list[str]:
-        return [f"{part}/{load}" for part, load in self.loads.items() if wanted is None or wanted(_values(part))]
-
-
-def _values(partition: str) -> dict[str, str]:
-    return {name: unquote(value) for name, value in (level.split("=", 1) for level in partition.split("/"))}
+    folders: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -54,12 +67,12 @@ class StoredTable:
         latest = self.folder.last("_versions/*.json")
         return _Version(**json.loads(self.folder.read_text(latest))) if latest else _Version()
 
-    def _load_folders(self, load: str) -> list[str]:
-        return self.folder.glob("/".join([*(f"{name}=*" for name in self.partition_by), f"load={load}"]))
+    def _folders_of(self, load: str) -> list[str]:
+        return self.folder.glob("/".join([load, *(f"{name}=*" for name in self.partition_by)]))
 
     def exists(self) -> bool:
         """Whether anything was ever published, be it no rows."""
-        return self._current().number > 0
+        return self.folder.last("_versions/*.json") is not None
 
     def last_tag(self) -> str | None:
         """The tag of the last change, by which a restarted job sees that its write went through."""
@@ -71,33 +84,39 @@ class StoredTable:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
         schema = StructType.fromJson(version.schema)
-        paths = [self.folder / folder for folder in version.folders(wanted)]
+        paths = [self.folder / folder for folder in version.folders if wanted is None or wanted(_values(folder))]
         if not paths:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).to(schema)
+
+    def stage(self, rows: DataFrame) -> Load:
+        """Write ``rows``, which may be derived from this table, without changing what readers see."""
+        load = f"load=v{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(self.folder / load)
+        folders = self._folders_of(load)
+        self._own_folders.update(folders)
+        return Load(rows.schema.toNullable(), folders)
+
+    def commit(self, load: Load, drop: PartitionTest | None = None, tag: str | None = None) -> None:
+        """In one step, remove the partitions chosen by ``drop`` and replace those that ``load`` has."""
+        before, replaced = self._current(), set(map(_partition, load.folders))
+        kept = [old for old in before.folders if _partition(old) not in replaced and not (drop and drop(_values(old)))]
+        after = _Version(before.number + 1, load.schema.jsonValue(), tag, kept + load.folders)
+        self.folder.create_text(f"_versions/{after.number:010d}.json", json.dumps(asdict(after)))
 
     def publish(self, rows: DataFrame, drop: PartitionTest | None = None, tag: str | None = None) -> None:
-        """Remove the stored partitions chosen by ``drop`` and replace those that ``rows`` has, in one step.
-
-        Other partitions are neither read nor rewritten. ``rows`` may be derived from this table.
-        """
-        before, load = self._current(), uuid.uuid4().hex
-        writer = rows.withColumn("load", F.lit(f"v{load}")).write.mode("append")
-        writer.partitionBy(*self.partition_by, "load").parquet(self.folder.path)
-        written = self._load_folders(f"v{load}")
-        self._own_folders.update(written)
-
-        loads = {part: old for part, old in before.loads.items() if not (drop and drop(_values(part)))}
-        loads.update(folder.rsplit("/", 1) for folder in written)
-        after = _Version(before.number + 1, rows.schema.jsonValue(), tag, loads)
-        self.folder.create_text(f"_versions/{after.number:010d}.json", json.dumps(asdict(after)))
+        """:meth:`stage` and :meth:`commit` rows. Other partitions are neither read nor rewritten."""
+        self.commit(self.stage(rows), drop, tag)
 
     def unused_folders(self) -> list[str]:
         """Folders of expired, replaced or unfinished writes. While nobody writes, they can be deleted."""
-        return [self.folder / name for name in sorted(set(self._load_folders("*")) - set(self._current().folders()))]
+        in_use = set(self._current().folders)
+        loads = {folder.split("/")[0] for folder in in_use}
+        parts = [part for load in loads for part in self._folders_of(load)]
+        return [self.folder / name for name in sorted({*self.folder.glob("load=*"), *parts} - loads - in_use)]
 
     def sweep(self) -> None:
         """Delete the unused folders that this object wrote. Those of earlier runs are left to their owner."""
-        for name in self._own_folders - set(self._current().folders()):
+        for name in self._own_folders - set(self._current().folders):
             self.folder.remove(name)
             self._own_folders.discard(name)

@@ -23,10 +23,20 @@ from tallyward.streaming.live_table import LiveTable, publish_once
 _COUNTS = ("n_suggestions", "n_accepted", "n_refused")
 
 
+def _counts_per_code(runs: DataFrame) -> DataFrame:
+    return (
+        under_code_headings(runs)
+        .where(F.col("n_suggestions") > 0)
+        .groupBy("qtr", "hub", "dx_px", "code")
+        .agg(*sums(*_COUNTS))
+        .withColumn("accept_rate", F.col("n_accepted") / F.col("n_suggestions"))
+    )
+
+
 class CodeRejections(LiveTable):
     """Suggestions per quarter, hub and code. The runs are stored in ``table_dir``, the counts in its ``counts``."""
 
-    partition_by = ("qtr", "hub")
+    partition_by = ("qtr",)
 
     @cached_property
     def counts(self) -> StoredTable:
@@ -61,14 +71,7 @@ class CodeRejections(LiveTable):
 
     def update(self, batch: DataFrame, touched: PartitionTest, tag: str) -> None:
         super().update(batch, touched, tag)
-        counts = (
-            under_code_headings(self.table.read(touched))
-            .where(F.col("n_suggestions") > 0)
-            .groupBy("qtr", "hub", "dx_px", "code")
-            .agg(*sums(*_COUNTS))
-            .withColumn("accept_rate", F.col("n_accepted") / F.col("n_suggestions"))
-        )
-        publish_once(self.counts, counts, touched, tag)
+        publish_once(self.counts, _counts_per_code(self.table.read(touched)), touched, tag)
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read() if self.counts.exists() else _counts_per_code(super().read())

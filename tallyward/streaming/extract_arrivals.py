@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.periods import quarter_index, utc_quarter_index
+from tallyward.functions.periods import periods_after
 from tallyward.operators.reshape import union_all
 from tallyward.sources.schemas import ALL_REPORTS, REPORTS
 from tallyward.streaming.live_table import LiveTable
@@ -27,7 +27,7 @@ class ExtractArrivals(LiveTable):
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        is_late = utc_quarter_index("received_at") - quarter_index("qtr") >= LATE_AFTER_QUARTERS
+        is_late = periods_after("qtr", "received_at") >= LATE_AFTER_QUARTERS
         return (
             rows.select("qtr", "hub", F.inline("files"))
             .groupBy("qtr", "hub", "report")
@@ -43,4 +43,4 @@ class ExtractArrivals(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("files")
+        return super().read().drop("files")

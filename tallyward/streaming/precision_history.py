@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.measures import CODE_COUNTS, sums
-from tallyward.functions.periods import checked_quarter
+from tallyward.functions.periods import check_periods
 from tallyward.reports.precision.coders import CODER, CODER_STRATUM, coder_rates, lead_order
 from tallyward.reports.precision.lines import detail_lines
 from tallyward.sources.extracts import Extracts
@@ -31,7 +31,9 @@ class PrecisionHistory(LiveTable):
         keep_thru: str | None = None,
     ):
         super().__init__(spark, inbox_dir, table_dir, max_files_per_batch)
-        self.keep_thru = checked_quarter(keep_thru) if keep_thru else ""
+        if keep_thru is not None:
+            check_periods(keep_thru)
+        self.keep_thru = keep_thru or ""
 
     def arrivals(self) -> DataFrame:
         lines = detail_lines(Extracts(self.inbox)).where(F.col("qtr") >= self.keep_thru)
@@ -49,4 +51,4 @@ class PrecisionHistory(LiveTable):
         return partition["qtr"] < self.keep_thru
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("lead")
+        return super().read().drop("lead")
