@@ -18,13 +18,17 @@ _QUARTER_LENGTH = len("2018.1")
 _MICROS_PER_DAY = 86_400_000_000
 
 
+class PeriodError(ValueError):
+    """A period key is mistyped, or of the wrong kind."""
+
+
 def check_periods(*keys: str) -> None:
     """Refuse anything but period keys of one kind; a mistyped one could expire the wrong history."""
     for key in keys:
         if not re.fullmatch(PERIOD_PATTERN, key):
-            raise ValueError(f"{key!r} is not a period; write a quarter like 2018.1 or a month like 2018.01")
+            raise PeriodError(f"{key!r} is not a period; write a quarter like 2018.1 or a month like 2018.01")
     if len(set(map(len, keys))) > 1:
-        raise ValueError(f"quarters and months can't be compared: {', '.join(keys)}")
+        raise PeriodError(f"quarters and months can't be compared: {', '.join(keys)}")
 
 
 def _per_year(period: Column | str) -> Column:

@@ -27,6 +27,7 @@ from tallyward.reports import (
     severity,
     suggestions,
     visits,
+    volumes,
 )
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.export import export_by_hub
@@ -395,6 +396,16 @@ def query_rate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return physician_queries.query_rate_correlations(Extracts.in_folder(spark, data_dir))
 
 
+def facility_query_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a facility that seldom queries has its documentation team to thank for it."""
+    return physician_queries.facility_query_context(Extracts.in_folder(spark, data_dir))
+
+
+def query_severity_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each coder's queries raise a visit's severity or mortality risk."""
+    return physician_queries.query_severity_impact(Extracts.in_folder(spark, data_dir))
+
+
 # Suggestions by visit
 
 
@@ -438,6 +449,29 @@ def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.facility_scorecard(Extracts.in_folder(spark, data_dir))
 
 
+def coder_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coder's graded cases, pace and use of evidence as a box score."""
+    return scorecards.coder_box_score(Extracts.in_folder(spark, data_dir))
+
+
+# Volumes
+
+
+def coder_body_of_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coder's codes over all hubs and skills, and whether they ever accept a suggestion."""
+    return volumes.coder_body_of_work(Extracts.in_folder(spark, data_dir))
+
+
+def facility_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's accounts and patient days, and its share of the company's accounts."""
+    return volumes.facility_volumes(Extracts.in_folder(spark, data_dir))
+
+
+def hub_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many coders, accounts, queries and codes each hub and the company have."""
+    return volumes.hub_overview(Extracts.in_folder(spark, data_dir))
+
+
 # Data quality
 
 
@@ -473,6 +507,11 @@ def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lookup_gaps(Extracts.in_folder(spark, data_dir))
 
 
+def grouper_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every grouper name in use, and whether it is classed as APR, as MS or not at all."""
+    return quality.grouper_inventory(Extracts.in_folder(spark, data_dir))
+
+
 # Models
 
 

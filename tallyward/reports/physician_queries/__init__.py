@@ -3,6 +3,7 @@
 from tallyward.reports.physician_queries.rates import (
     coder_query_context,
     coder_query_rate,
+    facility_query_context,
     facility_query_rate,
     facility_query_spread,
     query_rate_correlations,
@@ -12,16 +13,19 @@ from tallyward.reports.physician_queries.volumes import (
     facility_query_volume,
     physician_query_lines,
     provider_query_patterns,
+    query_severity_impact,
 )
 
 __all__ = [
     "coder_query_context",
     "coder_query_rate",
     "coder_query_volume",
+    "facility_query_context",
     "facility_query_rate",
     "facility_query_spread",
     "facility_query_volume",
     "physician_query_lines",
     "provider_query_patterns",
     "query_rate_correlations",
+    "query_severity_impact",
 ]

@@ -5,20 +5,23 @@ Rates start from the visit listing, because the query listing can't show those w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import or_zero
 from tallyward.functions.labels import APR, DIAGNOSIS, INPATIENT
-from tallyward.functions.measures import correlation, sums
+from tallyward.functions.measures import correlation, named, sums
+from tallyward.operators.group_stats import with_quarter_stats
 from tallyward.operators.ranking import with_low_rank
 from tallyward.operators.reshape import stack
+from tallyward.reports.entry.mix import chosen_codes
+from tallyward.reports.entry.sheets import entry_method_families
 from tallyward.reports.physician_queries.volumes import query_counts
 from tallyward.reports.precision.coders import CODER, lead_facilities, with_lead_facility
 from tallyward.reports.precision.lines import detail_lines
 from tallyward.reports.productivity.minutes import inpatient_pace
-from tallyward.reports.visits.drgs import coded_results, with_apr_weights
-from tallyward.reports.visits.facility import visit_facility
+from tallyward.reports.visits.drgs import coded_results, drg_results, with_apr_weights
+from tallyward.reports.visits.facility import visit_facility, with_visit_facility
 from tallyward.reports.visits.listing import visit_lines
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -84,12 +87,15 @@ def facility_query_spread(extracts: Extracts) -> DataFrame:
     )
 
 
-def coder_context_counts(extracts: Extracts) -> DataFrame:
-    """``CONTEXT_COUNTS`` for every coder with visits. Accounts and severities share one pass over the listing."""
+def _context_counts(apr_results: DataFrame, extracts: Extracts, owner: str) -> DataFrame:
+    """Accounts, queries, severities and inpatient diagnosis suggestions per quarter and ``owner``.
+
+    ``apr_results`` also has the visits without an APR result, so that one pass counts accounts and severities.
+    """
     severity = F.when(F.col("scored"), F.col("soi_rom_sum"))
     visits = (
-        with_apr_weights(coded_results(extracts, APR, keep_visits_without=True), extracts)
-        .groupBy(*CODER)
+        with_apr_weights(apr_results, extracts)
+        .groupBy("qtr", owner)
         .agg(
             F.count_distinct("hub", "visit_id").alias("n_accounts"),
             F.sum(severity).alias("severity_sum"),
@@ -99,15 +105,24 @@ def coder_context_counts(extracts: Extracts) -> DataFrame:
     diagnoses = (
         detail_lines(extracts)
         .where((F.col("ip_op") == INPATIENT) & (F.col("dx_px") == DIAGNOSIS))
-        .groupBy(*CODER)
+        .groupBy("qtr", owner)
         .agg(*sums("suggested", "accepted"))
     )
-    return (
-        _with_queries(visits, extracts, "coder_id")
-        .join(diagnoses, list(CODER), "left")
-        .join(inpatient_pace(extracts, CODER), list(CODER), "left")
-        .select(*CODER, *CONTEXT_COUNTS)
-    )
+    return _with_queries(visits, extracts, owner).join(diagnoses, ["qtr", owner], "left")
+
+
+def _context_rates() -> dict[str, Column]:
+    return {
+        "query_rate": F.col("n_queries") / F.col("n_accounts"),
+        "mean_severity": F.try_divide("severity_sum", "n_severities"),
+        "precision_rate": F.try_divide("accepted", "suggested"),
+    }
+
+
+def coder_context_counts(extracts: Extracts) -> DataFrame:
+    """``CONTEXT_COUNTS`` for every coder with visits."""
+    counts = _context_counts(coded_results(extracts, APR, keep_visits_without=True), extracts, "coder_id")
+    return counts.join(inpatient_pace(extracts, CODER), list(CODER), "left").select(*CODER, *CONTEXT_COUNTS)
 
 
 def context_measures(counts: DataFrame) -> DataFrame:
@@ -116,9 +131,7 @@ def context_measures(counts: DataFrame) -> DataFrame:
         *[name for name in counts.columns if name not in CONTEXT_COUNTS],
         "n_accounts",
         "n_queries",
-        (F.col("n_queries") / F.col("n_accounts")).alias("query_rate"),
-        F.try_divide("severity_sum", "n_severities").alias("mean_severity"),
-        F.try_divide("accepted", "suggested").alias("precision_rate"),
+        *named(_context_rates()),
         F.try_divide("total_minutes", "total_visits").alias("minutes_per_visit"),
     )
 
@@ -128,6 +141,35 @@ def coder_query_context(extracts: Extracts) -> DataFrame:
     return context_measures(coder_context_counts(extracts))
 
 
+def facility_query_context(extracts: Extracts) -> DataFrame:
+    """Each facility's query rate beside its severity, precision and the documentation team's share of its diagnoses.
+
+    Few queries may be a habit, or may mean that the documentation team (CDI) has asked already. ``reading``
+    is ``queries`` if the facility reaches the company's query rate, else ``covered_by_cdi`` if its team
+    reaches the company's share, else ``rarely_queries``.
+    """
+    placed = with_visit_facility(drg_results(extracts, APR, keep_visits_without=True), extracts)
+    entered = (
+        entry_method_families(extracts, ["CAC007_ip_dx_fac"])
+        .groupBy("qtr", F.col("owner").alias("facility"))
+        .agg(*sums("n_cdi"), F.sum(chosen_codes()).alias("n_chosen"))
+    )
+    counts = _context_counts(placed.dropna(subset="facility"), extracts, "facility")
+    company = {
+        "company_rate": F.sum("n_queries") / F.sum("n_accounts"),
+        "company_share": F.try_divide(F.sum("n_cdi"), F.sum("n_chosen")),
+    }
+    rates = {**_context_rates(), "cdi_share": F.try_divide("n_cdi", "n_chosen")}
+    reading = (
+        F.when((F.col("n_queries") > 0) & (rates["query_rate"] >= F.col("company_rate")), "queries")
+        .when((F.col("n_cdi") > 0) & (rates["cdi_share"] >= F.col("company_share")), "covered_by_cdi")
+        .otherwise("rarely_queries")
+    )
+    return with_quarter_stats(materialise(counts.join(entered, ["qtr", "facility"], "left")), company).select(
+        "qtr", "facility", "n_accounts", "n_queries", *named(rates), reading.alias("reading")
+    )
+
+
 def query_rate_correlations(extracts: Extracts) -> DataFrame:
     """Per quarter, the correlation over coders for each of ``COMPARISONS``, among coders with both values."""
     pairs = {}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN, before_bracket, or_unknown, person_id
+from tallyward.functions.labels import mortality_risk, severity
 from tallyward.operators.group_stats import with_quarter_stats
 from tallyward.reports.lookups import FACILITY_DETAILS, with_facility_details
 from tallyward.sources.extracts import Extracts
@@ -94,3 +95,25 @@ def provider_query_patterns(extracts: Extracts) -> DataFrame:
         )
         .withColumn("agree_rate", F.col("n_agreed") / F.col("n_queries"))
     )
+
+
+def query_severity_impact(extracts: Extracts) -> DataFrame:
+    """How often each coder's queries raise or lower severity plus mortality risk: whether they ask what matters.
+
+    A query is rated if the listing prints both figures before and after it.
+    """
+    before, after = (severity(cell) + mortality_risk(cell) for cell in ("soi_rom_before", "soi_rom_after"))
+    gain = F.col("gain")
+    return (
+        standing_queries(extracts)
+        .withColumn("gain", after - before)
+        .groupBy("qtr", "coder_id")
+        .agg(
+            F.count("*").alias("n_queries"),
+            F.count(gain).alias("n_rated"),
+            F.count_if(gain > 0).alias("n_raised"),
+            F.count_if(gain < 0).alias("n_lowered"),
+            F.avg(gain).alias("mean_gain"),
+        )
+        .withColumn("raise_rate", F.try_divide("n_raised", "n_rated"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.cells import CLOSING_MARK, TOTAL_MARK, or_unknown, or_zero, person_id, replace_first
+from tallyward.functions.cells import CLOSING_MARK, TOTAL_MARK, or_unknown, person_id, replace_first
 from tallyward.functions.labels import report_dx_px, report_ip_op
 from tallyward.functions.measures import CODE_COUNTS, printed_measures
 from tallyward.sources.extracts import Extracts

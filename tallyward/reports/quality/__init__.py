@@ -2,12 +2,19 @@
 
 from tallyward.reports.quality.completeness import extract_completeness
 from tallyward.reports.quality.format_check import findings_per_file, format_findings
-from tallyward.reports.quality.reconcile import lookup_gaps, subtotal_check, visit_activity_match, volume_reconciliation
+from tallyward.reports.quality.reconcile import (
+    grouper_inventory,
+    lookup_gaps,
+    subtotal_check,
+    visit_activity_match,
+    volume_reconciliation,
+)
 
 __all__ = [
     "extract_completeness",
     "findings_per_file",
     "format_findings",
+    "grouper_inventory",
     "lookup_gaps",
     "subtotal_check",
     "visit_activity_match",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.cells import TOTAL_MARK, or_zero
-from tallyward.functions.labels import APR, INPATIENT, label_code
+from tallyward.functions.cells import TOTAL_MARK, UNKNOWN, or_zero
+from tallyward.functions.labels import APR, INPATIENT, MS, grouper_kind, label_code
 from tallyward.functions.measures import CODE_COUNTS
 from tallyward.functions.periods import period_span
 from tallyward.operators.joins import look_up
@@ -92,3 +92,21 @@ def lookup_gaps(extracts: Extracts) -> DataFrame:
             gaps("apr_drg", drg_results(extracts, APR), drg_soi, drg_weights(extracts, APR), drg_soi),
         ]
     )
+
+
+def grouper_inventory(extracts: Extracts) -> DataFrame:
+    """Every grouper name in use and the ``grouper`` it is classed as, null if no marker fits it.
+
+    Worth a look each quarter: a new name needs a marker, and a word such as "pediatric" passes for a grouper.
+    """
+    listed = drg_results(extracts).select("qtr", "grouper_text", "grouper")
+    printed = extracts["casemix_extract"].where(F.col("coder") != TOTAL_MARK)
+    summed = printed.select("qtr", F.col("grouper").alias("grouper_text"), grouper_kind("grouper").alias("grouper"))
+    mentions = {"visit_listing": listed, "casemix_extract": summed}
+    known_grouper = F.when(F.col("grouper").isin(APR, MS), F.col("grouper"))
+    return (
+        union_all(rows.withColumn("extract_table", F.lit(table)) for table, rows in mentions.items())
+        .where(~F.col("grouper_text").isin(UNKNOWN, TOTAL_MARK))
+        .groupBy("extract_table", "grouper_text", known_grouper.alias("grouper"))
+        .agg(F.count("*").alias("n_lines"), *period_span())
+    )

@@ -18,7 +18,8 @@ OUTCOMES = ("out", "single", "double", "triple", "home_run")
 BASES_FOR_RUN = 2
 
 
-def _graded_cases(extracts: Extracts) -> DataFrame:
+def graded_cases(extracts: Extracts) -> DataFrame:
+    """The APR results with ``long_stay`` and the ``bases`` reached, from 0 to 4 or null."""
     soi, long_stay = F.col("soi"), F.col("los") > F.col("glos")
     bases = F.when(soi == 4, soi).when(soi.between(1, 3), soi - long_stay.cast("int"))
     return coded_results(extracts, APR).withColumns({"long_stay": long_stay, "bases": bases})
@@ -29,7 +30,7 @@ def visit_outcome_ladder(extracts: Extracts) -> DataFrame:
 
     Severity 4 is a home run whatever the stay; other cases without a stay or severity have no outcome.
     """
-    return _graded_cases(extracts).select(
+    return graded_cases(extracts).select(
         *CASE,
         "soi",
         "long_stay",
@@ -42,7 +43,7 @@ def outcome_standings(extracts: Extracts) -> DataFrame:
     """Outcome counts and the share of runs per coder, facility and region and for the company."""
     bases = F.col("bases")
     tallies = [f"{outcome}s" for outcome in OUTCOMES]
-    cases = with_visit_facility(_graded_cases(extracts).where(bases.isNotNull()), extracts)
+    cases = with_visit_facility(graded_cases(extracts).where(bases.isNotNull()), extracts)
     finest = cases.groupBy("qtr", "coder_id", "facility", "fac_group").agg(
         F.count("*").alias("n_cases"), *[F.count_if(bases == index).alias(name) for index, name in enumerate(tallies)]
     )

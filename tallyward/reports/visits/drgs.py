@@ -6,19 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN, bracketed, number, or_unknown
-from tallyward.functions.labels import (
-    APR,
-    APR_LABEL_MARKERS,
-    MS,
-    drg_number,
-    grouper_kind,
-    mortality_risk,
-    patient_subtype,
-    severity,
-)
+from tallyward.functions.labels import APR, APR_LABEL_MARKERS, MS, drg_number, grouper_kind, mortality_risk, severity
 from tallyward.operators.joins import look_up
 from tallyward.reports.lookups import drg_weights
-from tallyward.reports.visits.listing import LINE, is_visit, under_coder_headings, visit_cells
+from tallyward.reports.visits.listing import LINE, listed_visits, under_coder_headings, visit_cells
 from tallyward.sources.extracts import Extracts
 
 PRIMARY = "primary"
@@ -84,20 +75,21 @@ def _results(lines: DataFrame, grouper: str | None) -> DataFrame:
         _with_groupers(lines)
         .withColumn("slot", F.explode_outer(slots))
         .withColumns(_cells_of(slot == PRIMARY, slot == SECONDARY, (*_CELLS, "grouper_text", "grouper")))
-        .withColumns({**_numbers(), **_severities("soi_rom"), "ptype": patient_subtype("pt_type")})
+        .withColumns({**_numbers(), **_severities("soi_rom")})
     )
 
 
-def drg_results(extracts: Extracts, grouper: str | None = None) -> DataFrame:
-    """One row per visit line and DRG result, of one ``grouper`` or of any. Nothing is shuffled."""
-    return _results(extracts["visit_listing"].where(is_visit()), grouper).where(F.col("slot").isNotNull())
-
-
-def coded_results(extracts: Extracts, grouper: str, keep_visits_without: bool = False) -> DataFrame:
-    """:func:`drg_results` with the ``coder_id`` of each.
+def drg_results(extracts: Extracts, grouper: str | None = None, keep_visits_without: bool = False) -> DataFrame:
+    """One row per visit line and DRG result, of one ``grouper`` or of any.
 
     With ``keep_visits_without``, a visit line that has no such result gives one row with a null slot and DRG.
     """
+    results = _results(listed_visits(extracts), grouper)
+    return results if keep_visits_without else results.where(F.col("slot").isNotNull())
+
+
+def coded_results(extracts: Extracts, grouper: str, keep_visits_without: bool = False) -> DataFrame:
+    """:func:`drg_results` with the ``coder_id`` of each, which costs a shuffle."""
     results = under_coder_headings(_results(extracts["visit_listing"], grouper), extracts)
     return results if keep_visits_without else results.where(F.col("slot").isNotNull())
 
@@ -162,7 +154,7 @@ def missing_grouper_audit(extracts: Extracts) -> DataFrame:
 
     groupers = F.array("pri_grouper", "sec_grouper")
     return (
-        _with_groupers(extracts["visit_listing"].where(is_visit()))
+        _with_groupers(listed_visits(extracts))
         .where(F.size(F.array_intersect(groupers, F.lit([APR, MS]))) < 2)
         .select(
             *LINE,

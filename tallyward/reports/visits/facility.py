@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.labels import patient_subtype
 from tallyward.operators.joins import look_up
-from tallyward.reports.visits.listing import LINE, is_visit
+from tallyward.reports.visits.listing import LINE, listed_visits
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
-# The columns of a visit line that a prefix rule can refer to.
+# What a prefix rule can refer to: the visit id, or the second piece of the patient type.
 ID_FIELDS = ("visit_id", "ptype")
 # Without a rule, this many leading characters of the visit id stand in for the facility's short code.
 FAC_LENGTH = 3
 
 
-def _visit_ids(extracts: Extracts) -> DataFrame:
-    return extracts["visit_listing"].where(is_visit()).withColumn("ptype", patient_subtype("pt_type"))
-
-
 def _prefix_rules(extracts: Extracts) -> DataFrame:
     return (
         extracts["facilities"]
@@ -31,7 +27,7 @@ def _prefix_rules(extracts: Extracts) -> DataFrame:
 
 
 def with_visit_facility(visits: DataFrame, extracts: Extracts) -> DataFrame:
-    """Add ``facility``, ``fac`` and ``fac_group`` to rows derived from the visit lines of ``extracts``.
+    """Add ``facility``, ``fac`` and ``fac_group`` to rows with the printed cells of visits in ``extracts``.
 
     The longest matching prefix on the visit's hub wins, then the first facility by name. Visits are
     never compared with all of their hub's rules. They are reduced to their distinct stems, the leading
@@ -41,12 +37,13 @@ def with_visit_facility(visits: DataFrame, extracts: Extracts) -> DataFrame:
     rules = _prefix_rules(extracts)
     shapes = rules.select("id_field", F.length("prefix").alias("length")).distinct().collect()
     reach = {field: max((s.length for s in shapes if s.id_field == field), default=0) for field in ID_FIELDS}
-    stems = {f"{field}_stem": F.substring(field, 1, length) for field, length in reach.items()}
+    cells = {"visit_id": F.col("visit_id"), "ptype": patient_subtype("pt_type")}
+    stems = {f"{field}_stem": F.substring(cells[field], 1, length) for field, length in reach.items()}
     stem_key = ["hub", *stems]
 
     probes = F.array(*[F.struct(F.lit(field), F.substring(f"{field}_stem", 1, length)) for field, length in shapes])
     probed = (
-        _visit_ids(extracts)
+        listed_visits(extracts)
         .withColumns(stems)
         .select(*stem_key)
         .distinct()
@@ -65,5 +62,5 @@ def with_visit_facility(visits: DataFrame, extracts: Extracts) -> DataFrame:
 
 def visit_facility(extracts: Extracts) -> DataFrame:
     """The facility of every visit line. A new hub or facility needs a row in the facility list and nothing else."""
-    visits = with_visit_facility(_visit_ids(extracts), extracts)
+    visits = with_visit_facility(listed_visits(extracts), extracts)
     return visits.select(*LINE, "visit_id", "facility", "fac", "fac_group")

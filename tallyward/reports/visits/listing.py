@@ -22,6 +22,11 @@ def is_visit() -> Column:
     return F.col("visit_id").isNotNull()
 
 
+def listed_visits(extracts: Extracts) -> DataFrame:
+    """The visit lines as printed, for reports that need neither their coder nor their payer."""
+    return extracts["visit_listing"].where(is_visit())
+
+
 def visit_cells() -> dict[str, Column]:
     """Setting, principal diagnosis and principal procedure of a line of the listing."""
     return {"ip_op": patient_ip_op("pt_type"), "dx": leading_code("prin_dx"), "px": leading_code("prin_proc")}

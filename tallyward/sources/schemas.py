@@ -38,6 +38,9 @@ SCHEMAS = {
         is_unspecified string, category string""",
 }
 
+# The columns that identify a row of each lookup table.
+LOOKUP_KEYS = {"facilities": ("facility",), "drg_weights": ("drg", "grouper", "soi"), "code_book": ("code",)}
+
 # The report files that every hub owes for every quarter, by the table that holds their lines.
 REPORTS = {
     "precision_extract": ("CAC001_ip_dx", "CAC001_ip_px", "CAC001_op_dx", "CAC001_op_px"),

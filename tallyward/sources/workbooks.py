@@ -1,0 +1,115 @@
+"""Read the first sheet of Excel workbooks as numbered rows of text cells.
+
+A workbook is a zip archive and can't be split, so each is decoded by one task. The format bounds that
+work: a sheet has at most 1,048,576 rows. Larger listings must be exported as CSV.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zlib
+from collections.abc import Iterator
+from datetime import date, timedelta
+from decimal import Decimal
+from itertools import islice
+from xml.etree import ElementTree
+from zipfile import BadZipFile, ZipFile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyward.sources.csv_rows import file_columns, unreadable
+
+# The built-in number formats that show a date.
+_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+_ROWS_PER_BATCH = 10_000
+_DECODED = pa.schema(
+    {
+        "file": pa.string(),
+        "received_at": pa.timestamp("us", "UTC"),
+        "line_no": pa.int64(),
+        "cells": pa.list_(pa.string()),
+        "problem": pa.string(),
+    }
+)
+
+
+def _column_index(reference: str) -> int:
+    """0 for cell A7, 26 for AA7."""
+    letters = reference.rstrip("0123456789")
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
+
+
+def _text(string: ElementTree.Element) -> str:
+    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in string.iterfind(path))
+
+
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """Dates are stored as numbers; only a cell's style tells them apart."""
+    formats = _DATE_FORMATS | {
+        custom.get("numFmtId")
+        for custom in styles.iterfind("{*}numFmts/*")
+        if re.search("[dDyY]", re.sub(r'".*?"|\[.*?]|\\.', "", custom.get("formatCode")))
+    }
+    return {str(index) for index, style in enumerate(styles.iterfind("{*}cellXfs/*")) if style.get("numFmtId") in formats}
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """Number and cells of each row that isn't blank. Numbers come unformatted, dates as ISO days."""
+    archive = ZipFile(io.BytesIO(content))
+
+    def part(name: str) -> ElementTree.Element:
+        return ElementTree.fromstring(archive.read(f"xl/{name}") if f"xl/{name}" in archive.namelist() else "<none/>")
+
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    [link] = [value for key, value in book.findall("{*}sheets/*")[0].items() if key.endswith("}id")]
+    target = {relation.get("Id"): relation.get("Target") for relation in part("_rels/workbook.xml.rels")}[link]
+    strings, date_styles = [_text(string) for string in part("sharedStrings.xml")], _date_styles(part("styles.xml"))
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
+    day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+
+    def read(cell: ElementTree.Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+        if not value:
+            return "".join(map(_text, cell.iterfind("{*}is")))
+        if kind != "n":
+            return strings[int(value)] if kind == "s" else value
+        if cell.get("s", "0") in date_styles:
+            return (day_zero + timedelta(days=int(float(value)))).isoformat()
+        return format(Decimal(repr(float(value))).normalize(), "f")
+
+    line_no = 0
+    for _, element in ElementTree.iterparse(archive.open(posixpath.join("/xl", target).lstrip("/"))):
+        if element.tag.endswith("}row"):
+            line_no, cells = int(element.get("r", line_no + 1)), []
+            for cell in element.iterfind("{*}c"):
+                skipped = _column_index(cell.get("r", "A")) - len(cells)
+                cells += [*[None] * skipped, read(cell) or None]
+            element.clear()
+            if any(cells):
+                yield line_no, cells
+
+
+def _decoded(file: dict) -> Iterator[dict]:
+    try:
+        for line_no, cells in sheet_rows(file.pop("content")):
+            yield {**file, "line_no": line_no, "cells": cells}
+    except (BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, OverflowError) as error:
+        yield {**file, "problem": f"not a readable workbook ({error})"}
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for file in batch.to_pylist() for row in _decoded(file))
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, _DECODED)
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """``file``, ``received_at``, ``line_no`` and ``cells`` of every row in a ``binaryFile`` scan of workbooks."""
+    rows = files.select(*file_columns(), "content").mapInArrow(_decode, from_arrow_schema(_DECODED))
+    cells = F.when(F.col("problem").isNull(), F.col("cells")).otherwise(unreadable(F.col("problem")))
+    return rows.withColumn("cells", cells).drop("problem")

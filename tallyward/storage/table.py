@@ -27,11 +27,11 @@ PartitionTest = Callable[[dict[str, str]], bool]
 
 
 def _partition(folder: str) -> str:
-    return folder.split("/", 1)[1]
+    return folder.partition("/")[2]
 
 
 def _values(folder: str) -> dict[str, str]:
-    return {name: unquote(value) for name, value in (level.split("=", 1) for level in _partition(folder).split("/"))}
+    return {name: unquote(value) for name, value in (level.split("=", 1) for level in folder.split("/")[1:])}
 
 
 @dataclass(frozen=True)

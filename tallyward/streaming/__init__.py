@@ -1 +1,15 @@
 """Stored tables that Structured Streaming keeps current while extracts arrive."""
+
+from tallyward.streaming.code_rejections import CodeRejections
+from tallyward.streaming.current_visits import CurrentVisits
+from tallyward.streaming.extract_arrivals import ExtractArrivals
+from tallyward.streaming.monthly_queries import MonthlyQueries
+from tallyward.streaming.precision_history import PrecisionHistory
+
+LIVE_TABLES = {
+    "code_rejections": CodeRejections,
+    "current_visits": CurrentVisits,
+    "extract_arrivals": ExtractArrivals,
+    "monthly_queries": MonthlyQueries,
+    "precision_history": PrecisionHistory,
+}
