@@ -69,7 +69,8 @@ def _observations(panel: DataFrame) -> DataFrame:
         "standing": {"x": x, "y": y, "weight": n},
         "change": {"x": "x_change", "y": "y_change", "weight": "change_weight"},
     }
-    return stack(compared, "basis", bases).select(*_QUESTION, "basis", "level_value", "qtr", "x", "y", "weight").dropna()
+    observations = stack(compared, "basis", bases)
+    return observations.select(*_QUESTION, "basis", "level_value", "qtr", "x", "y", "weight").dropna()
 
 
 def _slopes(observations: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ _SETTLED = 0.05
 def _nearest(features: Sequence[str], centres: list[list[float]]) -> Column:
     """The squared ``distance`` to a row's nearest centre, and that centre's ``index``."""
     distances = [sum((F.col(name) - value) ** 2 for name, value in zip(features, centre)) for centre in centres]
-    return F.array_min(F.array(*[F.struct(d.alias("distance"), F.lit(i).alias("index")) for i, d in enumerate(distances)]))
+    choices = [F.struct(distance.alias("distance"), F.lit(i).alias("index")) for i, distance in enumerate(distances)]
+    return F.array_min(F.array(*choices))
 
 
 def _k_means(rows: DataFrame, n_rows: int, features: Sequence[str], k: int, seed: int) -> list[list[float]]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.cells import or_zero
 from tallyward.functions.measures import sums
 from tallyward.operators.joins import look_up
-from tallyward.reports.suggestions.listing import ACCEPTED, suggestions
+from tallyward.reports.suggestions.listing import is_refused, suggestions
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
@@ -78,9 +78,8 @@ def _refit(model: RefusalModel, cells: DataFrame, factor: str, prior_weight: flo
     return RefusalModel(model.base_rate, {**model.effects, factor: materialise(effects)})
 
 
-def fit_refusal_model(training: DataFrame, prior_weight: float = PRIOR_WEIGHT, passes: int = PASSES) -> RefusalModel:
-    """Fit the model to rows with ``FACTORS`` and ``refused``, one factor at a time. Without rows it predicts 0.5."""
-    cells = materialise(training.groupBy(*FACTORS).agg(F.count("*").alias("n"), F.count_if("refused").alias("n_refused")))
+def fit_refusal_model(cells: DataFrame, prior_weight: float = PRIOR_WEIGHT, passes: int = PASSES) -> RefusalModel:
+    """Fit one factor at a time to ``cells`` with ``FACTORS``, ``n`` and ``n_refused``. Without any it predicts 0.5."""
     n, n_refused = cells.agg(or_zero(F.sum("n")), or_zero(F.sum("n_refused"))).first()
     model = RefusalModel((n_refused + 1) / (n + 2), {})
     for factor in FACTORS * passes:
@@ -88,13 +87,15 @@ def fit_refusal_model(training: DataFrame, prior_weight: float = PRIOR_WEIGHT, p
     return model
 
 
+def _decided(extracts: Extracts) -> DataFrame:
+    decided = suggestions(extracts, F.col("code_action").isNotNull())
+    return decided.select("qtr", "hub", "line_no", "coder_id", "code", is_refused().alias("refused"))
+
+
 def suggestion_refusal_model(extracts: Extracts) -> DataFrame:
     """The chance of refusal of each decided suggestion of the latest quarter, learnt from the quarters before it."""
-    decided = materialise(
-        suggestions(extracts)
-        .where(F.col("code_action").isNotNull())
-        .select("qtr", "hub", "line_no", "coder_id", "code", (F.col("code_action") != ACCEPTED).alias("refused"))
-    )
-    latest = F.lit(decided.agg(F.max("qtr")).first()[0])
-    model = fit_refusal_model(decided.where(F.col("qtr") < latest))
+    decided, counts = _decided(extracts), [F.count("*").alias("n"), F.count_if("refused").alias("n_refused")]
+    cells = materialise(decided.groupBy("qtr", *FACTORS).agg(*counts))
+    latest = F.lit(cells.agg(F.max("qtr")).first()[0])
+    model = fit_refusal_model(cells.where(F.col("qtr") < latest))
     return model.score(decided.where(F.col("qtr") == latest)).select(*decided.columns, "p_refused")

@@ -18,7 +18,7 @@ PREDICTORS = ("query_rate", "precision_rate", "minutes_per_visit")
 # Predictors count as collinear if their correlation matrix has an eigenvalue below this.
 COLLINEAR_BELOW = 1e-12
 
-_FIT_SCHEMA = pa.schema({"term": pa.string(), "estimate": pa.float64(), "n_rows": pa.int64(), "r_squared": pa.float64()})
+_FIT = pa.schema({"term": pa.string(), "estimate": pa.float64(), "n_rows": pa.int64(), "r_squared": pa.float64()})
 
 
 def _slopes(covariance: np.ndarray) -> np.ndarray | None:
@@ -61,7 +61,7 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> Da
         {"term": term, "estimate": estimate, "n_rows": n_rows, "r_squared": r_squared}
         for term, estimate in zip(["intercept", *predictors], estimates)
     ]
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(fit, _FIT_SCHEMA))
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(fit, _FIT))
 
 
 def severity_regression(extracts: Extracts) -> DataFrame:

@@ -13,8 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,19 +88,16 @@ def _level_equations(coders: DataFrame, drgs: list[int], shrinkage: float) -> di
                 target = total.sum(axis=0) - absorbed @ total.sum(axis=1)
                 systems[qtr] = systems.get(qtr, 0) + np.column_stack([matrix, target])
         for qtr, system in systems.items():
-            yield pa.record_batch({"qtr": [qtr] * len(drgs), "drg": drgs, "equation": list(system)})
-
-    equations = (
-        coders.select("qtr", "mix")
-        .mapInArrow(add_up, "qtr string, drg bigint, equation array<double>")
-        .groupBy("qtr", "drg")
-        .agg(Summarizer.sum(array_to_vector(F.col("equation"))).alias("equation"))
-        .collect()
-    )
-    by_quarter = {}
-    for row in sorted(equations, key=lambda row: row.drg):
-        by_quarter.setdefault(row.qtr, []).append(row.equation.toArray())
-    return {qtr: np.array(rows) for qtr, rows in by_quarter.items()}
+            used = np.flatnonzero(system)
+            yield pa.record_batch({"qtr": pa.repeat(qtr, len(used)), "index": used, "value": system.flat[used]})
+
+    terms = coders.select("qtr", "mix").mapInArrow(add_up, "qtr string, index bigint, value double")
+    totals = terms.groupBy("qtr", "index").agg(*sums("value")).toArrow()
+    systems = {qtr: np.zeros((len(drgs), len(drgs) + 1)) for qtr in totals["qtr"].unique().to_pylist()}
+    for qtr, system in systems.items():
+        of_quarter = totals.filter(pc.field("qtr") == qtr)
+        system.flat[of_quarter["index"].to_numpy()] = of_quarter["value"].to_numpy()
+    return systems
 
 
 def coder_severity_effects(

@@ -49,7 +49,8 @@ def with_group_stats(
     List ``keys`` from coarse to fine. Hot groups are looked for in ``probe``, if a cheaper table has the same keys.
     """
     group = F.xxhash64(*keys)
-    hot = [row.group for row in _hot_groups(lines if probe is None else probe, group, hot_lines).take(max_broadcast + 1)]
+    hot_groups = _hot_groups(lines if probe is None else probe, group, hot_lines)
+    hot = [row.group for row in hot_groups.take(max_broadcast + 1)]
     if len(hot) > max_broadcast:
         joined = attach(lines, lines.groupBy(*keys).agg(*named(stats, "_group_")), keys)
         values = {name: F.col(f"_group_{name}") for name in stats}

@@ -37,4 +37,5 @@ def stack(rows: DataFrame, name: str, variants: Mapping[str, Mapping[str, Column
 
 def at_levels(rows: DataFrame, levels: Mapping[str, Column | str]) -> DataFrame:
     """Repeat each row once per reporting level, with ``level`` and its ``level_value`` there as text."""
-    return stack(rows, "level", {level: {"level_value": as_column(key).cast("string")} for level, key in levels.items()})
+    values = {level: {"level_value": as_column(key).cast("string")} for level, key in levels.items()}
+    return stack(rows, "level", values)

@@ -34,7 +34,7 @@ def standing_queries(extracts: Extracts) -> DataFrame:
 
 def query_counts(extracts: Extracts, owner: str) -> DataFrame:
     """``n_queries`` per quarter and ``owner``, which is ``coder_id`` or ``facility``."""
-    return standing_queries(extracts).groupBy("qtr", or_unknown(owner).alias(owner)).agg(F.count("*").alias("n_queries"))
+    return standing_queries(extracts).fillna(UNKNOWN, owner).groupBy("qtr", owner).agg(F.count("*").alias("n_queries"))
 
 
 def physician_query_lines(extracts: Extracts) -> DataFrame:

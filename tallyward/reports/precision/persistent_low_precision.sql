@@ -9,7 +9,7 @@ WITH low AS (
     WHERE suggested > 100 AND accepted * 100 <= suggested * 55
 ),
 runs AS (
-    SELECT *, max(CASE WHEN starts_run THEN qtr END) OVER (PARTITION BY coder_id, ip_op, dx_px ORDER BY qtr) AS first_qtr
+    SELECT *, max(qtr) FILTER (starts_run) OVER (PARTITION BY coder_id, ip_op, dx_px ORDER BY qtr) AS first_qtr
     FROM low
 )
 SELECT

@@ -67,7 +67,8 @@ def visit_activity_match(extracts: Extracts) -> DataFrame:
         "query_listing": {"n_queries": one},
     }
     rows = union_all(
-        extracts[table].withColumns(counts).select("hub", "visit_id", "qtr", *counts) for table, counts in counted.items()
+        extracts[table].withColumns(counts).select("hub", "visit_id", "qtr", *counts)
+        for table, counts in counted.items()
     )
     totals = [F.sum(or_zero(name)).alias(name) for counts in counted.values() for name in counts]
     return rows.where(F.col("visit_id").isNotNull()).groupBy("hub", "visit_id").agg(*totals, *period_span())

@@ -1,7 +1,10 @@
 -- Each coder's inpatient accounts in the visit listing against those in the productivity report.
 -- uses: visit_lines, coder_productivity
 WITH listed AS (
-    SELECT qtr, hub, coder_id, count(DISTINCT visit_id) AS listed_accounts FROM visit_lines WHERE ip_op = 'Ip' GROUP BY ALL
+    SELECT qtr, hub, coder_id, count(DISTINCT visit_id) AS listed_accounts
+    FROM visit_lines
+    WHERE ip_op = 'Ip'
+    GROUP BY ALL
 ),
 reported AS (
     SELECT qtr, hub, coder_id, coalesce(sum(total_visits), 0)::BIGINT AS reported_accounts

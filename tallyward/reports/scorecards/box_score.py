@@ -38,7 +38,8 @@ def coder_box_score(extracts: Extracts, goal: float = GOAL_PERCENT) -> DataFrame
         )
     )
     pace = ("minutes_per_day", "group_minutes_per_day")
-    running = coder_normalised_productivity(extracts).select(*CODER, *pace, (~clearly_above(*pace)).alias("stolen_base"))
+    keeps_up = ~clearly_above(*pace)
+    running = coder_normalised_productivity(extracts).select(*CODER, *pace, keeps_up.alias("stolen_base"))
     fielding = (
         method_totals(extracts, _INPATIENT_SHEETS, _METHODS)
         .groupBy("qtr", person_id("owner").alias("coder_id"))

@@ -16,6 +16,8 @@ ACCEPTED = "Accepted"
 # Distinct counts use sketches of 2**13 buckets, whose standard error is about 1 percent.
 SKETCH_BITS = 13
 
+_SUGGESTION = ("qtr", "hub", "line_no", "visit_id", "coder_id", "dx_px", "code", "pt_type", "disch_date", "code_action")
+
 
 def code_heading() -> Column:
     """The ``dx_px`` and ``code`` that a heading line sets for the lines below; null on other lines."""
@@ -29,24 +31,22 @@ def under_code_headings(lines: DataFrame) -> DataFrame:
     return filled.where(F.col("dx_px") != ADMITTING_DIAGNOSIS)
 
 
-def suggestions(extracts: Extracts) -> DataFrame:
-    """One row per suggestion, with its code and what the coder did about it."""
-    lines = extracts["suggestion_listing"].select(
-        "qtr",
-        "hub",
-        "line_no",
-        "visit_id",
-        person_id("coder").alias("coder_id"),
-        code_heading().alias("heading"),
-        "pt_type",
-        printed_date("disch_date").alias("disch_date"),
-        "code_action",
-    )
-    return (
-        under_code_headings(lines)
-        .where(F.col("visit_id").isNotNull())
-        .select("qtr", "hub", "line_no", "visit_id", "coder_id", "dx_px", "code", "pt_type", "disch_date", "code_action")
-    )
+def is_refused() -> Column:
+    """Whether the coder did anything but accept a suggestion; null while they haven't decided."""
+    return F.col("code_action") != ACCEPTED
+
+
+def suggestions(extracts: Extracts, only: Column | None = None) -> DataFrame:
+    """One row per suggestion, with its code and what the coder did about it.
+
+    ``only`` chooses suggestions by their own cells. It applies before the shuffle, where Spark couldn't
+    move a later filter without losing the headings.
+    """
+    is_wanted = F.col("visit_id").isNotNull() & (True if only is None else only)
+    lines = extracts["suggestion_listing"].withColumn("is_wanted", is_wanted)
+    cells = {"heading": code_heading(), "coder_id": person_id("coder"), "disch_date": printed_date("disch_date")}
+    parsed = lines.where(F.col("is_wanted") | F.col("dx_proc").isNotNull()).withColumns(cells)
+    return under_code_headings(parsed).where("is_wanted").select(*_SUGGESTION)
 
 
 def suggested_code_accounts(extracts: Extracts) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyward.operators.ranking import sample_per_group
 from tallyward.reports.codes.detail import OTHER_DIAGNOSIS, largest_coder_lines, top_facility_codes
 from tallyward.reports.codes.rates import hub_code_totals
 from tallyward.reports.precision.coders import lead_facilities, with_lead_facility
-from tallyward.reports.suggestions.listing import ACCEPTED, suggestions
+from tallyward.reports.suggestions.listing import is_refused, suggestions
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
@@ -27,12 +27,9 @@ def low_precision_accounts(extracts: Extracts, low_percent: int = LOW_PERCENT) -
     return look_up(suggestions(extracts), materialise(low.select(*_HUB_CODE)), _HUB_CODE, "semi").drop("pt_type")
 
 
-def _refused(extracts: Extracts) -> DataFrame:
-    return suggestions(extracts).where(F.col("code_action") != ACCEPTED)
-
-
 def _draw(candidates: DataFrame, group: list[str], details: list[str], size: int, seed: int) -> DataFrame:
-    drawn = sample_per_group(materialise(candidates.select(*group, "line_no", *details)), group, ["line_no"], size, seed)
+    stored = materialise(candidates.select(*group, "line_no", *details))
+    drawn = sample_per_group(stored, group, ["line_no"], size, seed)
     return drawn.select(*group, "draw_no", "n_candidates", "line_no", *details)
 
 
@@ -40,7 +37,8 @@ def coder_review_candidates(extracts: Extracts) -> DataFrame:
     """Refused suggestions whose coder and code are among the hub's most suggested, with their ``code_class``."""
     target = [*_HUB_CODE, "coder_id"]
     listed = largest_coder_lines(extracts).where(F.col("ranked_by") == "suggested")
-    return look_up(_refused(extracts), materialise(listed.select(*target, "code_class").distinct()), target, "inner")
+    targets = materialise(listed.select(*target, "code_class").distinct())
+    return look_up(suggestions(extracts, is_refused()), targets, target, "inner")
 
 
 def coder_review_sample(extracts: Extracts, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -57,7 +55,7 @@ def facility_review_candidates(extracts: Extracts) -> DataFrame:
     )
     targets = materialise(listed.select(*_HUB_CODE, "facility"))
     # Narrowing to the listed codes first spares most suggestions the lookup of their coder.
-    of_listed_codes = look_up(_refused(extracts), targets, _HUB_CODE, "semi")
+    of_listed_codes = look_up(suggestions(extracts, is_refused()), targets, _HUB_CODE, "semi")
     placed = with_lead_facility(of_listed_codes, leads).withColumnRenamed("lead_facility", "facility")
     return look_up(placed, targets, [*_HUB_CODE, "facility"], "semi")
 

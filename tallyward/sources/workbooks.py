@@ -45,7 +45,9 @@ def _column_index(reference: str) -> int:
 
 
 def _text(string: ElementTree.Element) -> str:
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in string.iterfind(path))
+    """Plain or formatted text. Characters that XML can't hold are stored like ``_x000D_``."""
+    stored = "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in string.iterfind(path))
+    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), stored)
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -55,7 +57,8 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
         for custom in styles.iterfind("{*}numFmts/*")
         if re.search("[dDyY]", re.sub(r'".*?"|\[.*?]|\\.', "", custom.get("formatCode")))
     }
-    return {str(index) for index, style in enumerate(styles.iterfind("{*}cellXfs/*")) if style.get("numFmtId") in formats}
+    cell_styles = styles.iterfind("{*}cellXfs/*")
+    return {str(index) for index, style in enumerate(cell_styles) if style.get("numFmtId") in formats}
 
 
 def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:

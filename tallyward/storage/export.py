@@ -22,7 +22,7 @@ def current_export(spark: SparkSession, export_dir: str) -> str:
 
 
 def export_by_hub(rows: DataFrame, export_dir: str) -> str:
-    """Write ``rows`` to ``edition-N/qtr=.../hub=...`` and return the edition's folder.
+    """Write ``rows`` to ``edition-N/for_qtr=.../for_hub=...`` and return the edition's folder.
 
     Each export is a new edition that takes the place of the one before as a whole, so nobody picks up
     a half-replaced export or the folder of a hub that has since been withdrawn.
@@ -30,12 +30,14 @@ def export_by_hub(rows: DataFrame, export_dir: str) -> str:
     folder = Folder(rows.sparkSession, export_dir)
     previous = folder.last(_EDITIONS)
     edition = folder / f"edition-{int(previous.split('-')[1]) + 1 if previous else 1:06d}"
+    # Spark leaves folder columns out of the files, so the folders are named by copies of quarter and hub.
+    folders = {"for_qtr": rows["qtr"], "for_hub": rows["hub"]}
     # Rebalancing gathers small hubs into few files and still splits a large hub over many tasks.
-    writer = rows.hint("rebalance", "qtr", "hub").write.options(maxRecordsPerFile=ROWS_PER_FILE, **CSV_WRITE_OPTIONS)
-    writer.partitionBy("qtr", "hub").csv(edition)
+    writer = rows.withColumns(folders).hint("rebalance", *folders).write.partitionBy(*folders)
+    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **CSV_WRITE_OPTIONS).csv(edition)
     return edition
 
 
 def read_export(edition: str, like: DataFrame) -> DataFrame:
     """Read an edition back with the columns and types of ``like``. Empty text reads as null."""
-    return like.sparkSession.read.schema(like.schema).options(**CSV_READ_OPTIONS).csv(edition).select(*like.columns)
+    return like.sparkSession.read.schema(like.schema).options(**CSV_READ_OPTIONS).csv(edition, recursiveFileLookup=True)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.functions.periods import check_periods
-from tallyward.operators.joins import attach
 from tallyward.operators.reshape import union_all
 from tallyward.storage.table import PartitionTest, StoredTable
 
@@ -63,7 +63,6 @@ class History(StoredTable):
 
     def restate(self, files: DataFrame, rows: DataFrame) -> None:
         """Replace everything stored for each ``qtr`` and ``hub`` in ``files`` by ``rows``, which may be none."""
-        quarters = quarters_of(files)
-        resent = files.select("qtr", "hub").distinct()
-        other_hubs = [attach(stored, resent, ["qtr", "hub"], "anti") for stored in self._retained(quarters)]
-        self.replace_quarters(union_all([*other_hubs, rows]), quarters)
+        hubs = dict(files.groupBy("qtr").agg(F.collect_set("hub")).collect())
+        other_hubs = [stored.where(~F.col("hub").isin(hubs[qtr])) for qtr in hubs for stored in self._retained([qtr])]
+        self.replace_quarters(union_all([*other_hubs, rows]), list(hubs))

@@ -17,8 +17,6 @@ LATE_AFTER_QUARTERS = 2
 class ExtractArrivals(LiveTable):
     """The delivery status of every quarter and hub. Each row also stores the arrival of each of its files."""
 
-    partition_by = ("qtr",)
-
     def arrivals(self) -> DataFrame:
         files = F.array(F.struct("report", "received_at")).alias("files")
         return union_all(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -18,13 +18,14 @@ HUBS = (1, 2, 5)
 USUAL_PEOPLE = ("Doe, Jo (ab12)", "DOE, JO (ab12)", "Roe, Al (cd34)", "Poe, Vi (ef56)", "Desk, Shared (pool01)")
 PEOPLE = USUAL_PEOPLE * 6 + (
     *(None, "", "No Id", "Grand Totals", "grand totals", "---", "Doe, Jo (AB12)", "Empty ()", "Zero (0)"),
-    *("Back )x7( y", "Lee (Sam) (ls3)", "Open (q9", "Pad ( p1 )", "Ünal (ü1)", 'Say "hi", you (q"1)', "Two\nRows (a\r\nb)"),
+    *("Back )x7( y", "Lee (Sam) (ls3)", "Open (q9", "Pad ( p1 )", "Ünal (ü1)"),
+    *('Say "hi", you (q"1)', "Two\nRows (a\r\nb)"),
 )
 LISTED_FACILITIES = ("North", "South", "East, Old (Wing)", "Ｚeta", "😀 Kids", "0", "north ", "Far")
 FACILITIES = LISTED_FACILITIES[:5] * 3 + (None, "", "0", "north ", "NORTH", "Total", "a---b---c")
 CODES = ("A01.1", "B02", "C03", "D04", "E05", "0AB12", "99213")
 CODE_LABELS = tuple(f"Dx: {code}-Some-text: more" for code in CODES[:5]) * 3 + (
-    *("ICD Px: 0AB12-Insert", "HCPCS Px: 99213-Visit", "ICD Px: A01.1-Shared", "Admit Dx: B02-Early", "admit dx: B02-x"),
+    *("ICD Px: 0AB12-Insert", "HCPCS Px: 99213-Visit", "ICD Px: A01.1-Shared", "Admit Dx: B02-x", "admit dx: B02-x"),
     *("Dx:  A01.1-Two spaces", "Dx:A01.1 -Late space", "Dx A01.1-No colon", "Dx:", "Dx: C03: x-y", "Dx: Z99-Unlisted"),
     *("ICD Px ICD Px HCPCS Px: 1 2 3", "Admit Dx", "Admit Dx : B02", ": E05", "", "---", "Dx: É\n1-é"),
 )
@@ -43,17 +44,18 @@ DRG_LABELS = tuple(f"{drg}-Title ({grouper})" for drg in ("001", "2", " 3 ", "4"
 SOI_ROM = tuple(f"{soi}/{rom}" for soi in range(1, 5) for rom in range(1, 5)) * 3 + (
     *(None, "", "2", "2/", "/3", " 3 / 1 ", "5/1", "0/0", "1/2/3", "x/1", "02/01", "-1/2", "999999999/999999999"),
 )
-VISIT_IDS = (*(f"{prefix}{number:03d}" for prefix in ("AB", "ABC", "00", "É😀", "zz") for number in range(12)), "", "A", " AB1")
-PT_TYPES = ("I/ACUTE",) * 8 + ("O/OBS", "I/SOU 1", "O/SOUTH/2", None, "", "I", "II/OO", "IO/", "i/acute", "/SOU", "Ip/x")
+VISIT_IDS = (*(f"{start}{n:03d}" for start in ("AB", "ABC", "00", "É😀", "zz") for n in range(12)), "", "A", " AB1")
+PT_TYPES = ("I/ACUTE",) * 8 + ("O/OBS", "I/SOU 1", "O/SOUTH/2", None, "", "I", "II/OO", "IO/", "i/x", "/SOU", "Ip/x")
 PRINTED_DATES = ("1/2/2018", "03/14/2018", "12/31/2017", "2/29/2016") * 2 + (
     *(None, "", "2/29/2018", "13/1/2018", "0/1/2018", "2018-01-02", "1/2/18", " 1/2/2018", "1/2/2018\n", "001/2/2018"),
+    *("1/1/0001", "10/10/1582", "12/31/9999", "1/1/0000"),
 )
 DAYS = (None, date(2017, 12, 31), date(2018, 1, 1), date(2018, 10, 5), date(2016, 2, 29))
 CLASSES = ("---", "---", "Self Pay", "self pay", "Medicare", " Padded ", "", None)
-RESPONSES = ("Agreed", "Agreed", "agreed", "Disagreed", "No Response", "Withdrawn/Not Applicable", "withdrawn", "", None)
+RESPONSES = ("Agreed", "agreed", "Disagreed", "No Response", "Withdrawn/Not Applicable", "withdrawn", "", None)
 METHODS = ("CRS (S)", "Drct Code (S)", "Annot", "Worksheet", "Interface", "Auto-suggest") * 2 + (
-    *("Annot/CRS", "Doc Evidence", "Validate Manually", "Codes Codes", "Under REC", "Transfer", "Anatomy", "Anesthesia"),
-    *("new method", "Xtra", "xtra cac", "CRS (S) ", "", None),
+    *("Annot/CRS", "Doc Evidence", "Validate Manually", "Codes Codes", "Under REC", "Transfer", "Anatomy"),
+    *("Anesthesia", "new method", "Xtra", "xtra cac", "CRS (S) ", "", None),
 )
 
 _ACCEPTANCE = {
@@ -105,7 +107,7 @@ _LINES = {
             "los": (1, 2, 3, 4, 9) * 4 + (0, -1, None),
             "pt_type": PT_TYPES,
             "disch_disposition": ("Home", "", None),
-            **dict.fromkeys(("prin_dx", "prin_proc"), ("A01-x", "A01 - x", " A 1-x-y", "B02", "-", "", None, '#\\"x\\')),
+            **dict.fromkeys(("prin_dx", "prin_proc"), ("A01-x", "A01 - x", " A 1-x-y", "B02", "-", "", None, '#\\"\\')),
             **{f"{slot}_{name}": cells for slot in ("sec", "pri") for name, cells in _SLOT.items()},
         },
     ),
@@ -115,7 +117,7 @@ _LINES = {
             "coder": PEOPLE,
             "hac_status": ("0-None", "0-None", "0", "1-Kept", "2-Changed", "20", "3-Other", " 1", "---", "", None),
             "total_visits": COUNTS,
-            **{f"{stage}_{name}": NUMBERS for stage in ("pre", "post") for name in ("case_mix", "exp_reim", "avg_reim")},
+            **{f"{when}_{name}": NUMBERS for when in ("pre", "post") for name in ("case_mix", "exp_reim", "avg_reim")},
         },
     ),
     "casemix_extract": (
