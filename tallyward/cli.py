@@ -23,6 +23,7 @@ from tallyward.sources.schemas import LOOKUP_KEYS, REPORTS
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
+from tallyward.storage.table import StoredTable
 from tallyward.streaming import LIVE_TABLES
 
 JOBS = {
@@ -37,6 +38,7 @@ _ARGUMENTS = {
     "history": {"choices": HISTORY_NAMES, "metavar": "history", "help": "one of: %(choices)s"},
     "table": {"choices": LIVE_TABLES},
     "files": {"help": "the folder with the hubs' report files and any of facilities, drg_weights and code_book .csv"},
+    "folder": {"help": "a data or output folder"},
     "feeds": {"nargs": "+", "help": "the billing system's CSV files, or folders of them"},
     "--data": {"required": True, "help": "the folder of extract and lookup tables"},
     "--inbox": {"required": True, "help": "the folder with a subfolder of Parquet files per extract table"},
@@ -98,11 +100,13 @@ def _history(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """List the folders of expired, replaced or unfinished quarters, which no history reads any more."""
+    """List the folders of expired, replaced or unfinished writes, which no stored table reads any more."""
     spark = build_session(args.master)
-    for name in HISTORY_NAMES:
-        for folder in History(spark, f"{args.output}/{name}").unused_folders():
-            print(folder)
+    root = Folder(spark, args.folder)
+    for versions in root.glob("*/_versions") + root.glob("*/*/_versions"):
+        table = StoredTable(spark, root / versions.removesuffix("/_versions"))
+        for folder in table.unused_folders():
+            print(table.folder / folder)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -140,7 +144,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     _quarter: ("qtr", "--data", "--output", "--keep-thru", "--resume"),
     _backfill: ("--data", "--output", "--keep-thru", "--resume"),
     _history: ("history", "--output", "--to", "--format"),
-    _unused: ("--output",),
+    _unused: ("folder",),
     _list: (),
     _report: ("job", "--data", "--store", "--to", "--format"),
     _billing: ("feeds", "--data", "--to", "--format"),

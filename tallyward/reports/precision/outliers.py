@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN
 from tallyward.functions.measures import CODE_COUNTS, GOAL_PERCENT, LOW_PERCENT, acceptance_percents, named, sums
-from tallyward.operators.group_stats import with_group_stats
 from tallyward.operators.joins import attach, look_up
 from tallyward.operators.ranking import exact_percentiles, top_with_ties
 from tallyward.operators.reshape import stack
@@ -30,8 +29,8 @@ def _with_cut(lines: DataFrame, volume: str, percent: int) -> DataFrame:
     return look_up(lines, materialise(exact_percentiles(lines, FILE, volume, {"cut": percent})), FILE)
 
 
-def _percent_stats(stats: list[str], suffix: str = "") -> dict[str, Column]:
-    return {f"{metric}_{stat}{suffix}": _STATS[stat](f"{metric}_pct") for metric in _METRICS for stat in stats}
+def _percent_stats(*stats: str) -> dict[str, Column]:
+    return {f"{metric}_{stat}": _STATS[stat](f"{metric}_pct") for metric in _METRICS for stat in stats}
 
 
 def _from_goal(goal: float) -> dict[str, Column]:
@@ -46,14 +45,19 @@ def coder_goal_distance(extracts: Extracts, goal: float = GOAL_PERCENT) -> DataF
         .select(*FILE, "line_no", "coder_id", "facility", "precision_pct", "recall_pct")
         .withColumns(_from_goal(goal))
     )
-    stats = ["mean", "max", "sd"]
-    with_facility = with_group_stats(kept, [*FILE, "facility"], _percent_stats(stats, "_fac"))
-    return look_up(with_facility, materialise(kept.groupBy(*FILE).agg(*named(_percent_stats(stats, "_hub")))), FILE)
+    stats, facility = _percent_stats("mean", "max", "sd"), (*FILE, "facility")
+    # One pass gives both levels. Lines always have a facility, so the rows without one are the files'.
+    figures = materialise(kept.groupingSets([facility, FILE], *facility).agg(*named(stats)))
+    levels = {"fac": (facility, F.col("facility").isNotNull()), "hub": (FILE, F.col("facility").isNull())}
+    for suffix, (keys, is_level) in levels.items():
+        of_level = figures.where(is_level).select(*keys, *[F.col(name).alias(f"{name}_{suffix}") for name in stats])
+        kept = look_up(kept, of_level, keys)
+    return kept
 
 
 def facility_goal_distance(extracts: Extracts, goal: float = GOAL_PERCENT) -> DataFrame:
     """Each facility's percentages per file, their distance from the goal, and the range among its coders."""
-    among_coders = _percent_stats(["min", "max", "sd"])
+    among_coders = _percent_stats("min", "max", "sd")
     distances = _from_goal(goal)
     return (
         _with_cut(printed_lines(extracts), "accepted", GOAL_TRIM_PERCENT)

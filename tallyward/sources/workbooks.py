@@ -38,9 +38,9 @@ _DECODED = pa.schema(
 )
 
 
-def _column_index(reference: str) -> int:
+def _column_index(address: str) -> int:
     """0 for cell A7, 26 for AA7."""
-    letters = reference.rstrip("0123456789")
+    letters = address.rstrip("0123456789")
     return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
 
 

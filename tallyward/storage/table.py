@@ -26,6 +26,10 @@ from tallyward.storage.files import Folder
 PartitionTest = Callable[[dict[str, str]], bool]
 
 
+def _load(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -61,15 +65,12 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = tuple(partition_by)
-        self._own_folders: set[str] = set()
+        self._own_loads: set[str] = set()
 
     def _current(self) -> _Version:
         latest = self.folder.last("_versions/*.json")
         return _Version(**json.loads(self.folder.read_text(latest))) if latest else _Version()
 
-    def _folders_of(self, load: str) -> list[str]:
-        return self.folder.glob("/".join([load, *(f"{name}=*" for name in self.partition_by)]))
-
     def exists(self) -> bool:
         """Whether anything was ever published, be it no rows."""
         return self.folder.last("_versions/*.json") is not None
@@ -92,10 +93,9 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> Load:
         """Write ``rows``, which may be derived from this table, without changing what readers see."""
         load = f"load=v{uuid.uuid4().hex}"
+        self._own_loads.add(load)
         rows.write.partitionBy(*self.partition_by).parquet(self.folder / load)
-        folders = self._folders_of(load)
-        self._own_folders.update(folders)
-        return Load(rows.schema.toNullable(), folders)
+        return Load(rows.schema.toNullable(), self.folder.glob(load + "/*=*" * len(self.partition_by)))
 
     def commit(self, load: Load, drop: PartitionTest | None = None, tag: str | None = None) -> None:
         """In one step, remove the partitions chosen by ``drop`` and replace those that ``load`` has."""
@@ -109,14 +109,14 @@ class StoredTable:
         self.commit(self.stage(rows), drop, tag)
 
     def unused_folders(self) -> list[str]:
-        """Folders of expired, replaced or unfinished writes. While nobody writes, they can be deleted."""
-        in_use = set(self._current().folders)
-        loads = {folder.split("/")[0] for folder in in_use}
-        parts = [part for load in loads for part in self._folders_of(load)]
-        return [self.folder / name for name in sorted({*self.folder.glob("load=*"), *parts} - loads - in_use)]
+        """The subfolders with expired, replaced or unfinished writes. While nobody writes, they can be deleted."""
+        in_use = self._current().folders
+        depths = {_load(folder): folder.count("/") for folder in in_use}
+        parts = [part for load, depth in depths.items() for part in self.folder.glob(load + "/*=*" * depth)]
+        return sorted({*self.folder.glob("load=*"), *parts} - {*depths, *in_use})
 
     def sweep(self) -> None:
         """Delete the unused folders that this object wrote. Those of earlier runs are left to their owner."""
-        for name in self._own_folders - set(self._current().folders):
-            self.folder.remove(name)
-            self._own_folders.discard(name)
+        for folder in self.unused_folders():
+            if _load(folder) in self._own_loads:
+                self.folder.remove(folder)

@@ -26,4 +26,6 @@ class CurrentVisits(LiveTable):
             rows.groupBy("hub", "visit_id")
             .agg(F.max(F.struct(*_VERSION)).alias("current"), *sums("n_versions"))
             .select("hub", "visit_id", "current.*", "n_versions")
+            # Otherwise every task would write a small file for every hub.
+            .hint("rebalance", "hub")
         )

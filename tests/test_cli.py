@@ -32,7 +32,7 @@ def test_a_quarters_files_become_the_stated_histories(spark, small_dir, tmp_path
         assert_same_table(History(spark, f"{output}/{name}").read(), expected)
 
     capsys.readouterr()
-    assert main(["unused", "--output", output]) == 0
+    assert main(["unused", output]) == 0
     assert capsys.readouterr().out == ""
     assert main(["history", "coder_war", "--output", output]) == 0
     assert "war_surg" in capsys.readouterr().out
@@ -49,11 +49,16 @@ def test_the_gate_fails_with_the_missing_files(spark, awkward_dir, capsys):
     assert "quarter 2018.4 is incomplete: hub " in capsys.readouterr().err
 
 
-def test_following_an_inbox_shows_the_live_table(spark, tmp_path, capsys):
+def test_following_an_inbox_shows_the_live_table_and_leaves_its_old_version(spark, tmp_path, capsys):
     (tmp_path / "visit_listing").mkdir()
-    pq.write_table(arrow_table("visit_listing", [{"visit_id": "00123"}]), tmp_path / "visit_listing" / "a.parquet")
-    assert main(["follow", "current_visits", "--inbox", str(tmp_path), "--output", f"{tmp_path}/output"]) == 0
-    assert "00123" in capsys.readouterr().out
+    for visit_id in ("00123", "00124"):
+        listing = arrow_table("visit_listing", [{"visit_id": visit_id}])
+        pq.write_table(listing, tmp_path / "visit_listing" / f"{visit_id}.parquet")
+        assert main(["follow", "current_visits", "--inbox", str(tmp_path), "--output", f"{tmp_path}/output"]) == 0
+        assert visit_id in capsys.readouterr().out
+    assert main(["unused", f"{tmp_path}/output"]) == 0
+    [unused] = capsys.readouterr().out.splitlines()
+    assert pq.read_table(unused)["visit_id"].to_pylist() == ["00123"]
 
 
 def test_every_job_is_listed_with_its_purpose_and_others_are_refused(capsys):

@@ -73,7 +73,7 @@ def test_sweeping_deletes_only_what_the_same_run_wrote(spark, rows, path):
     history.sweep()
     assert earlier_files < set(Path(path).rglob("*.parquet"))
     assert len(list(Path(path).glob("*/qtr=2018.3"))) == 1
-    unused_files = {file for folder in history.unused_folders() for file in Path(folder).rglob("*.parquet")}
+    unused_files = {file for folder in history.unused_folders() for file in Path(path, folder).rglob("*.parquet")}
     assert unused_files == {file for file in earlier_files if file.parent.name == "qtr=2017.4"}
 
 
