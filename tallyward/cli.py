@@ -18,7 +18,8 @@ from tallyward.reports.visits.billing import coder_feed_severity, read_billing_f
 from tallyward.session import build_session
 from tallyward.sources.extracts import Extracts
 from tallyward.sources.lookup_files import load_lookup
-from tallyward.sources.report_files import ReportFiles, UnreadableFileError
+from tallyward.sources.printed_tables import UnreadableFileError
+from tallyward.sources.report_files import load_report_files, report_files
 from tallyward.sources.schemas import LOOKUP_KEYS, REPORTS
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS
 from tallyward.storage.files import Folder
@@ -37,7 +38,7 @@ _ARGUMENTS = {
     "job": {"choices": JOBS, "metavar": "job", "help": "a name from the list command"},
     "history": {"choices": HISTORY_NAMES, "metavar": "history", "help": "one of: %(choices)s"},
     "table": {"choices": LIVE_TABLES},
-    "files": {"help": "the folder with the hubs' report files and any of facilities, drg_weights and code_book .csv"},
+    "files": {"help": "the folder with the hubs' report files and any new lookup tables"},
     "folder": {"help": "a data or output folder"},
     "feeds": {"nargs": "+", "help": "the billing system's CSV files, or folders of them"},
     "--data": {"required": True, "help": "the folder of extract and lookup tables"},
@@ -47,12 +48,18 @@ _ARGUMENTS = {
     "--keep-thru": {"required": True, "help": "the oldest quarter to keep"},
     "--resume": {"action": "store_true", "help": "skip the reports that the last attempt finished"},
     "--every": {"help": "keep running, and look for files at this interval, such as '10 minutes'"},
+    "--where": {"default": "true", "help": "keep only the rows that meet this SQL condition"},
+    "--largest-first": {"metavar": "COLUMN", "help": "sort the rows by this column, descending"},
     "--to": {"help": "write the result to this new folder instead of showing its first rows"},
     "--format": {"choices": ("csv", "parquet"), "default": "csv"},
 }
+_DELIVERY = ("--where", "--largest-first", "--to", "--format")
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    rows = rows.where(args.where)
+    if args.largest_first:
+        rows = rows.orderBy(args.largest_first, ascending=False)
     if args.to is None:
         rows.show(_SHOWN_ROWS, truncate=False)
     else:
@@ -62,16 +69,12 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load report files and lookup tables into the data folder."""
     spark = build_session(args.master)
-    folder = Folder(spark, args.files)
     for table in LOOKUP_KEYS:
-        for name in folder.glob(f"{table}.csv"):
-            load_lookup(spark, folder / name, table, args.data)
+        if load_lookup(spark, args.files, table, args.data):
             print(f"{table}: replaced")
     for table in REPORTS:
-        delivery = ReportFiles(spark, args.files, table)
-        if delivery.files:
-            delivery.load(args.data)
-            print(f"{table}: {len(delivery.files)} loaded")
+        load_report_files(spark, args.files, table, args.data)
+        print(f"{table}: {len(report_files(spark, args.files, table))} files")
 
 
 def _check(args: argparse.Namespace) -> None:
@@ -143,12 +146,12 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     _check: ("qtr", "--data"),
     _quarter: ("qtr", "--data", "--output", "--keep-thru", "--resume"),
     _backfill: ("--data", "--output", "--keep-thru", "--resume"),
-    _history: ("history", "--output", "--to", "--format"),
+    _history: ("history", "--output", *_DELIVERY),
     _unused: ("folder",),
     _list: (),
-    _report: ("job", "--data", "--store", "--to", "--format"),
-    _billing: ("feeds", "--data", "--to", "--format"),
-    _follow: ("table", "--inbox", "--output", "--every", "--to", "--format"),
+    _report: ("job", "--data", "--store", *_DELIVERY),
+    _billing: ("feeds", "--data", *_DELIVERY),
+    _follow: ("table", "--inbox", "--output", "--every", *_DELIVERY),
 }
 
 

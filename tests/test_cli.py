@@ -43,6 +43,13 @@ def test_a_report_is_written_where_asked(spark, small_dir, tmp_path):
     assert_same_table(pq.read_table(tmp_path / "out"), stated("visit_lines", small_dir))
 
 
+def test_a_report_can_be_narrowed_and_sorted(spark, small_dir, capsys):
+    options = ["--where", "hub IS NULL", "--largest-first", "qtr"]
+    assert main(["report", "hub_overview", "--data", small_dir, *options]) == 0
+    shown = [line.split("|")[1] for line in capsys.readouterr().out.splitlines() if line.startswith("|20")]
+    assert shown == sorted(set(stated("hub_overview", small_dir)["qtr"].to_pylist()), reverse=True)
+
+
 def test_the_gate_fails_with_the_missing_files(spark, awkward_dir, capsys):
     assert main(["check", "2018.1", "--data", awkward_dir]) == 0
     assert main(["check", "2018.4", "--data", awkward_dir]) == 1

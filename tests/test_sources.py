@@ -11,7 +11,8 @@ from tallyward.sources.csv_rows import numbered_lines, whole_rows, with_cells
 from tallyward.sources.extracts import Extracts, read_table
 from tallyward.sources.layouts import LAYOUTS
 from tallyward.sources.lookup_files import load_lookup
-from tallyward.sources.report_files import ReportFiles, UnreadableFileError
+from tallyward.sources.printed_tables import UnreadableFileError
+from tallyward.sources.report_files import load_report_files
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS, read_typed_csv
 from tallyward.sources.workbooks import sheet_rows
 from tests.support.awkward import awkward_tables
@@ -36,7 +37,7 @@ def files(tmp_path):
 
 @pytest.fixture
 def load(spark, files, tmp_path):
-    return lambda table: ReportFiles(spark, str(files), table).load(str(tmp_path / "data"))
+    return lambda table: load_report_files(spark, str(files), table, str(tmp_path / "data"))
 
 
 def test_one_file_is_read_in_many_splits_with_its_rows_intact(spark, files):
@@ -92,6 +93,7 @@ def test_a_file_sent_again_replaces_its_rows_even_by_none(files, load):
         ("2018.1_2_CDI09d.xlsx", b"no archive", "not a readable workbook"),
         ("2018.1_1_CDI09d.xlsx", b"a second copy", "more than one file"),
         ("Q1_2_CDI09d.csv", b"Visit ID\n", "not named"),
+        ("2018.1_2_old_CDI09d.csv", b"Visit ID\n", "not named"),
     ],
 )
 def test_an_unreadable_file_is_named_and_nothing_is_stored(files, load, tmp_path, name, content, reason):
@@ -152,16 +154,16 @@ def test_typed_csv_refuses_other_headings(spark, files):
 
 @pytest.mark.parametrize(
     ("second_row", "problem"),
-    [(["North"], "more than one row"), (["", "SOU"], "incomplete"), (["South", "SOU", "two"], "unreadable cell")],
+    [(["North"], "more than one row"), (["", "S"], "incomplete"), (["South", "S", "two"], "row 3 has no bigint")],
 )
-def test_a_faulty_lookup_file_leaves_the_loaded_one(spark, tmp_path, second_row, problem):
-    headings = arrow_table("facilities", []).column_names
-    north = ["North", "NOR", 1, "Hills", "large", "", "visit_id", "007|N"]
-    write_csv(tmp_path / "good.csv", [headings, north])
-    write_csv(tmp_path / "bad.csv", [headings, north, second_row])
-    load_lookup(spark, str(tmp_path / "good.csv"), "facilities", str(tmp_path))
-    with pytest.raises(UnreadableFileError, match=f"bad.csv: .*{problem}"):
-        load_lookup(spark, str(tmp_path / "bad.csv"), "facilities", str(tmp_path))
+def test_a_faulty_lookup_file_leaves_the_loaded_one(spark, files, tmp_path, second_row, problem):
+    rows = [["facility", "id_prefixes", "hub", "phone"], ["North", "007|N", 1, "none"]]
+    assert not load_lookup(spark, str(files), "facilities", str(tmp_path))
+    write_workbook(files / "facilities.xlsx", rows)
+    assert load_lookup(spark, str(files), "facilities", str(tmp_path))
+    write_csv(tmp_path / "facilities.csv", [*rows, second_row])
+    with pytest.raises(UnreadableFileError, match=f"facilities.csv: .*{problem}"):
+        load_lookup(spark, str(tmp_path), "facilities", str(tmp_path))
     assert rows_of(read_table(spark, str(tmp_path), "facilities"), "hub", "id_prefixes") == [(1, ["007", "N"])]
 
 
