@@ -69,12 +69,14 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load report files and lookup tables into the data folder."""
     spark = build_session(args.master)
-    for table in LOOKUP_KEYS:
-        if load_lookup(spark, args.files, table, args.data):
-            print(f"{table}: replaced")
+    loaded = [table for table in LOOKUP_KEYS if load_lookup(spark, args.files, table, args.data)]
     for table in REPORTS:
-        load_report_files(spark, args.files, table, args.data)
-        print(f"{table}: {len(report_files(spark, args.files, table))} files")
+        if report_files(spark, args.files, table):
+            load_report_files(spark, args.files, table, args.data)
+            loaded.append(table)
+    if not loaded:
+        raise FileNotFoundError(f"no report file or lookup table in {args.files}")
+    print(f"loaded {', '.join(loaded)}")
 
 
 def _check(args: argparse.Namespace) -> None:

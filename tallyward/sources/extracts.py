@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     loaded = StoredTable(spark, f"{data_dir}/{name}")
     if loaded.exists():
         return loaded.read()
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no table {name} in {data_dir}") from error
 
 
 class Extracts:

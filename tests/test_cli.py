@@ -56,6 +56,14 @@ def test_the_gate_fails_with_the_missing_files(spark, awkward_dir, capsys):
     assert "quarter 2018.4 is incomplete: hub " in capsys.readouterr().err
 
 
+def test_a_mistyped_folder_is_reported_and_nothing_is_written(spark, tmp_path, capsys):
+    assert main(["load", f"{tmp_path}/nowhere", "--data", str(tmp_path)]) == 1
+    assert main(["report", "visit_lines", "--data", str(tmp_path)]) == 1
+    errors = capsys.readouterr().err
+    assert "no report file or lookup table in" in errors and "no table visit_listing in" in errors
+    assert not list(tmp_path.iterdir())
+
+
 def test_following_an_inbox_shows_the_live_table_and_leaves_its_old_version(spark, tmp_path, capsys):
     (tmp_path / "visit_listing").mkdir()
     for visit_id in ("00123", "00124"):
