@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame
 
 from tallyward import jobs
 from tallyward.functions.periods import PeriodError
+from tallyward.plans.delivery import load_delivery
 from tallyward.plans.quarterly import HISTORY_NAMES, Consolidation, ReportFailedError, run_quarter
 from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
 from tallyward.reports.visits.billing import coder_feed_severity, read_billing_feeds
 from tallyward.session import build_session
 from tallyward.sources.extracts import Extracts
-from tallyward.sources.lookup_files import load_lookup
 from tallyward.sources.printed_tables import UnreadableFileError
-from tallyward.sources.report_files import load_report_files, report_files
-from tallyward.sources.schemas import LOOKUP_KEYS, REPORTS
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
@@ -68,15 +66,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Load report files and lookup tables into the data folder."""
-    spark = build_session(args.master)
-    loaded = [table for table in LOOKUP_KEYS if load_lookup(spark, args.files, table, args.data)]
-    for table in REPORTS:
-        if report_files(spark, args.files, table):
-            load_report_files(spark, args.files, table, args.data)
-            loaded.append(table)
-    if not loaded:
-        raise FileNotFoundError(f"no report file or lookup table in {args.files}")
-    print(f"loaded {', '.join(loaded)}")
+    print("loaded", ", ".join(load_delivery(build_session(args.master), args.files, args.data)))
 
 
 def _check(args: argparse.Namespace) -> None:

@@ -7,17 +7,16 @@ as a whole or not at all, so a run that stops halfway can be resumed or simply r
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from collections.abc import Callable
 from functools import cached_property, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.functions.periods import check_periods
 from tallyward.operators.reshape import no_rows, union_all
+from tallyward.plans.steps import side_by_side
 from tallyward.reports import casemix, codes, entry, physician_queries, precision, productivity, severity
 from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
 from tallyward.sources.extracts import Extracts
@@ -45,7 +44,6 @@ SECOND_WAVE = (severity.coder_war, casemix.coder_hac_rates, entry.coder_entry_mi
 # These read the lead facilities that the first wave stored instead of working them out again.
 USE_STORED_LEADS = (severity.coder_war, casemix.coder_hac_rates)
 HISTORY_NAMES = tuple(report.__name__ for report in FIRST_WAVE + SECOND_WAVE)
-CONCURRENT_REPORTS = 8
 
 
 class ReportFailedError(RuntimeError):
@@ -56,16 +54,6 @@ class ReportFailedError(RuntimeError):
         self.report = report
 
 
-def _side_by_side(spark: SparkSession, steps: Iterable[Callable[[], None]]) -> None:
-    """Run steps as concurrent Spark jobs. After an error no further step starts, and it is raised once all are idle."""
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        wait(runs, return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
-    for run in runs:
-        run.result()
-
-
 class Consolidation:
     """Adds quarters of ``extracts`` to the histories in ``output_dir``, which keep the quarters from ``keep_thru``."""
 
@@ -130,7 +118,7 @@ class Consolidation:
     def _consolidate(self, quarters: list[str], resume: bool) -> None:
         attempt, extracts = self._attempt(quarters, resume), self.extracts.for_quarters(quarters)
         for wave in (FIRST_WAVE, SECOND_WAVE):
-            _side_by_side(self.spark, [partial(self._store, report, extracts, quarters, attempt) for report in wave])
+            side_by_side(self.spark, [partial(self._store, report, extracts, quarters, attempt) for report in wave])
         for history in self.histories.values():
             history.sweep()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.labels import patient_subtype
+from tallyward.functions.measures import named
 from tallyward.operators.joins import look_up
 from tallyward.reports.visits.listing import LINE, listed_visits
 from tallyward.sources.extracts import Extracts
@@ -16,51 +17,49 @@ ID_FIELDS = ("visit_id", "ptype")
 # Without a rule, this many leading characters of the visit id stand in for the facility's short code.
 FAC_LENGTH = 3
 
+_RULE = ("hub", "id_field", "prefix")
+_FOUND = ("facility", "fac", "fac_group")
+
 
 def _prefix_rules(extracts: Extracts) -> DataFrame:
+    """One row per hub, field and prefix, with the ``claim`` of its facility. The least claim on a visit wins."""
+    claim = F.struct((-F.length("prefix")).alias("minus_length"), *_FOUND)
     return (
         extracts["facilities"]
-        .where(F.col("id_field").isin(*ID_FIELDS))
-        .select("hub", "id_field", F.explode("id_prefixes").alias("prefix"), "facility", "fac", "fac_group")
-        .where(F.col("prefix") != "")
+        .withColumn("prefix", F.explode("id_prefixes"))
+        .where(F.col("id_field").isin(*ID_FIELDS) & (F.col("prefix") != ""))
+        .groupBy(*_RULE)
+        .agg(F.min(claim).alias("claim"))
     )
 
 
+def _facility_per_stem(stems: DataFrame, rules: DataFrame, lengths: dict[str, list[int]]) -> DataFrame:
+    """Look each stem up once per prefix length in use. Stems that no rule claims are left out."""
+    prefixes = [F.struct(F.lit(field), F.substring(f"{field}_stem", 1, n)) for field in lengths for n in lengths[field]]
+    probes = stems.select("*", F.inline(F.array(*prefixes).cast("array<struct<id_field: string, prefix: string>>")))
+    claimed = look_up(probes, rules, _RULE, "inner").groupBy(*stems.columns)
+    return claimed.agg(*[F.min("claim")[name].alias(name) for name in _FOUND])
+
+
 def with_visit_facility(visits: DataFrame, extracts: Extracts) -> DataFrame:
     """Add ``facility``, ``fac`` and ``fac_group`` to rows with the printed cells of visits in ``extracts``.
 
     The longest matching prefix on the visit's hub wins, then the first facility by name. Visits are
     never compared with all of their hub's rules. They are reduced to their distinct stems, the leading
-    characters that any rule could look at; each stem is looked up once per prefix length in use; and
-    the winners are joined back by stem.
+    characters that any rule could look at, and the facility of each stem is joined back.
     """
     rules = _prefix_rules(extracts)
-    shapes = rules.select("id_field", F.length("prefix").alias("length")).distinct().collect()
-    reach = {field: max((s.length for s in shapes if s.id_field == field), default=0) for field in ID_FIELDS}
+    lengths = dict(rules.groupBy("id_field").agg(F.collect_set(F.length("prefix"))).collect())
     cells = {"visit_id": F.col("visit_id"), "ptype": patient_subtype("pt_type")}
-    stems = {f"{field}_stem": F.substring(cells[field], 1, length) for field, length in reach.items()}
-    stem_key = ["hub", *stems]
+    stems = {f"{field}_stem": F.substring(cells[field], 1, max(lengths[field])) for field in lengths}
 
-    probes = F.array(*[F.struct(F.lit(field), F.substring(f"{field}_stem", 1, length)) for field, length in shapes])
-    probed = (
-        listed_visits(extracts)
-        .withColumns(stems)
-        .select(*stem_key)
-        .distinct()
-        .select(*stem_key, F.inline(probes.cast("array<struct<id_field: string, prefix: string>>")))
-    )
-    claim = F.struct(-F.length("prefix"), "facility", "fac", "fac_group")
-    winners = (
-        look_up(probed, rules, ["hub", "id_field", "prefix"], "inner")
-        .groupBy(*stem_key)
-        .agg(F.min(claim).alias("winner"))
-        .select(*stem_key, "winner.facility", "winner.fac", "winner.fac_group")
-    )
+    distinct_stems = listed_visits(extracts).select("hub", *named(stems)).distinct()
+    facilities = materialise(_facility_per_stem(distinct_stems, rules, lengths))
     fac = F.when(F.col("facility").isNull(), F.substring("visit_id", 1, FAC_LENGTH)).otherwise(F.col("fac"))
-    return look_up(visits.withColumns(stems), materialise(winners), stem_key).withColumn("fac", fac).drop(*stems)
+    return look_up(visits.withColumns(stems), facilities, ["hub", *stems]).withColumn("fac", fac).drop(*stems)
 
 
 def visit_facility(extracts: Extracts) -> DataFrame:
     """The facility of every visit line. A new hub or facility needs a row in the facility list and nothing else."""
     visits = with_visit_facility(listed_visits(extracts), extracts)
-    return visits.select(*LINE, "visit_id", "facility", "fac", "fac_group")
+    return visits.select(*LINE, "visit_id", *_FOUND)

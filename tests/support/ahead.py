@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-_CONCURRENT_JOBS = 4
+_CONCURRENT_JOBS = 6
 
 
 def started_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:

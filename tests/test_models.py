@@ -17,6 +17,11 @@ from tests.support.compare import rows_of, stated
 from tests.support.tables import extracts_of, frame
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def filled_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def test_severity_effects_solve_the_penalised_least_squares_problem(spark, data_dir):
     cases = stated("apr_cases", data_dir).to_pandas().query("scored").dropna(subset="soi_rom_sum")
     expected = {}
@@ -35,12 +40,12 @@ def test_an_unfinished_severity_fit_is_an_error(spark, small_dir):
         models.coder_severity_effects(Extracts.in_folder(spark, small_dir), max_iterations=1)
 
 
-def test_regression_equals_a_dense_fit(spark, sample_dir):
-    coders = stated("coder_query_context", sample_dir).to_pandas().dropna()
+def test_regression_equals_a_dense_fit(spark, filled_dir):
+    coders = stated("coder_query_context", filled_dir).to_pandas().dropna()
     design, severity = np.column_stack([np.ones(len(coders)), coders[list(PREDICTORS)]]), coders["mean_severity"]
     estimates, [residual], *_ = np.linalg.lstsq(design, severity)
     r_squared = 1 - residual / ((severity - severity.mean()) ** 2).sum()
-    assert {term: fit for term, *fit in rows_of(jobs.severity_regression(spark, sample_dir))} == {
+    assert {term: fit for term, *fit in rows_of(jobs.severity_regression(spark, filled_dir))} == {
         term: pytest.approx([estimate, len(coders), r_squared], rel=1e-8)
         for term, estimate in zip(["intercept", *PREDICTORS], estimates)
     }
@@ -84,16 +89,29 @@ def test_refusal_model_beats_the_base_rate_without_seeing_the_latest_actions(spa
     assert rows_of(models.suggestion_refusal_model(altered), *columns) == rows_of(scored, *columns)
 
 
+def test_refusal_model_scores_unseen_and_missing_codes_and_coders(spark):
+    def listing(qtr: str, actions: dict[str, str], coder: str | None) -> list[dict]:
+        line = {"qtr": qtr, "visit_id": "1", "coder": coder}
+        return [{**line, "dx_proc": label, "code_action": action} for label, action in actions.items()]
+
+    past = listing("2018.1", {"Dx: GOOD-a": "Accepted", "Dx: BAD-b": "Rejected"}, "Doe (a)") * 50
+    latest = listing("2018.2", dict.fromkeys(["Dx: GOOD-a", "Dx: BAD-b", "Dx: NEW-c", "no colon"], "Accepted"), None)
+    scored = models.suggestion_refusal_model(extracts_of(spark, suggestion_listing=past + latest))
+    chances = dict(rows_of(scored, "code", "p_refused"))
+    assert 0 < chances["GOOD"] < 0.1 and 0.9 < chances["BAD"] < 1
+    assert chances["NEW"] == chances[None] == 0.5
+
+
 def test_refusal_model_is_undecided_without_an_earlier_quarter(spark):
     listing = [{"dx_proc": "Dx: A-a"}, {"visit_id": "1", "code_action": "Rejected"}, {"visit_id": "2"}]
     scored = models.suggestion_refusal_model(extracts_of(spark, suggestion_listing=listing))
     assert rows_of(scored) == [("2018.1", 1, 2, "0", "A", True, 0.5)]
 
 
-def test_peer_groups_are_tight_and_ordered_by_precision(spark, sample_dir):
-    grouped = jobs.coder_peer_groups(spark, sample_dir)
+def test_peer_groups_are_tight_and_ordered_by_precision(spark, filled_dir):
+    grouped = jobs.coder_peer_groups(spark, filled_dir)
     coders = grouped.toArrow().to_pandas()
-    assert len(coders) == len(stated("coder_scorecard", sample_dir).to_pandas().dropna(subset=list(HABITS)))
+    assert len(coders) == len(stated("coder_scorecard", filled_dir).to_pandas().dropna(subset=list(HABITS)))
     points, means = coders[list(HABITS)].to_numpy(), coders.groupby("peer_group")[list(HABITS)].mean()
     assert list(means.index) == [1, 2, 3, 4] and means["precision_pct"].is_monotonic_increasing
 
@@ -130,7 +148,12 @@ def test_improvement_finds_a_planted_effect_and_not_a_confounded_one(spark):
     assert confounded.verdict == "unclear" and confounded.naive_effect < -5
 
 
-def test_improvement_answers_every_question_for_coders_and_facilities(spark, sample_dir):
-    effects = jobs.improvement_effect(spark, sample_dir).collect()
+def test_improvement_answers_every_question_for_coders_and_facilities(spark, filled_dir):
+    effects = jobs.improvement_effect(spark, filled_dir).collect()
     assert len({(row.level, row.lever, row.outcome) for row in effects}) == len(effects) == 8
     assert all(row.ci_low < row.effect < row.ci_high for row in effects)
+
+
+@pytest.mark.parametrize("job", [jobs.suggestion_refusal_model, jobs.coder_peer_groups, jobs.improvement_effect])
+def test_empty_extracts_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()

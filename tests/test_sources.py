@@ -158,9 +158,10 @@ def test_typed_csv_refuses_other_headings(spark, files):
 )
 def test_a_faulty_lookup_file_leaves_the_loaded_one(spark, files, tmp_path, second_row, problem):
     rows = [["facility", "id_prefixes", "hub", "phone"], ["North", "007|N", 1, "none"]]
-    assert not load_lookup(spark, str(files), "facilities", str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        load_lookup(spark, str(files), "facilities", str(tmp_path))
     write_workbook(files / "facilities.xlsx", rows)
-    assert load_lookup(spark, str(files), "facilities", str(tmp_path))
+    load_lookup(spark, str(files), "facilities", str(tmp_path))
     write_csv(tmp_path / "facilities.csv", [*rows, second_row])
     with pytest.raises(UnreadableFileError, match=f"facilities.csv: .*{problem}"):
         load_lookup(spark, str(tmp_path), "facilities", str(tmp_path))
