@@ -9,8 +9,6 @@ The rules of each report are described with its function in :mod:`tallyward.repo
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward import models
@@ -29,7 +27,7 @@ from tallyward.reports import (
     visits,
     volumes,
 )
-from tallyward.sources.extracts import Extracts
+from tallyward.sources.extracts import Extracts, Report
 from tallyward.storage.export import export_by_hub
 from tallyward.storage.history import History
 from tallyward.storage.scratch import new_folder
@@ -43,9 +41,7 @@ def _output_folder(spark: SparkSession, output_dir: str | None, name: str) -> st
     return f"{output_dir or new_folder(spark, 'output')}/{name}"
 
 
-def _add_to_history(
-    report: Callable[[Extracts], DataFrame], spark: SparkSession, data_dir: str, output_dir: str | None
-) -> DataFrame:
+def _add_to_history(report: Report, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     history = History(spark, _output_folder(spark, output_dir, report.__name__))
     history.replace_quarters(report(Extracts.in_folder(spark, data_dir)))
     return history.read()

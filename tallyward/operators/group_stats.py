@@ -69,8 +69,13 @@ def with_group_stats(
     return joined.withColumns(values).drop("_salt", *[f"_group_{name}" for name in stats])
 
 
-def with_quarter_stats(rows: DataFrame, stats: Mapping[str, Column], keys: Sequence[str] = ("qtr",)) -> DataFrame:
-    """Add company-wide aggregates per quarter, or per setting and code type in it, without shuffling ``rows``."""
+def quarter_stats(rows: DataFrame, stats: Mapping[str, Column], keys: Sequence[str] = ("qtr",)) -> DataFrame:
+    """Company-wide aggregates per quarter, or per setting and code type in it, marked for broadcast."""
     if not set(keys) <= _BOUNDED_KEYS:
         raise ValueError(f"only groups by {sorted(_BOUNDED_KEYS)} are few enough to broadcast, not by {keys}")
-    return attach(rows, F.broadcast(rows.groupBy(*keys).agg(*named(stats))), keys)
+    return F.broadcast(rows.groupBy(*keys).agg(*named(stats)))
+
+
+def with_quarter_stats(rows: DataFrame, stats: Mapping[str, Column], keys: Sequence[str] = ("qtr",)) -> DataFrame:
+    """Add :func:`quarter_stats` to every row, without shuffling ``rows``."""
+    return attach(rows, quarter_stats(rows, stats, keys), keys)

@@ -7,7 +7,6 @@ as a whole or not at all, so a run that stops halfway can be resumed or simply r
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +18,32 @@ from tallyward.operators.reshape import no_rows, union_all
 from tallyward.plans.steps import side_by_side
 from tallyward.reports import casemix, codes, entry, physician_queries, precision, productivity, severity
 from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
-from tallyward.sources.extracts import Extracts
+from tallyward.sources.extracts import Extracts, Report
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
 
 log = logging.getLogger(__name__)
 
-# Each history is named after its report. The reports of a wave run side by side, the slowest first.
-FIRST_WAVE = (
+# Each history is named after its report. They start in this order, the slowest early, and run side by side.
+HISTORY_REPORTS = (
+    severity.coder_war,
     codes.coder_code_rank,
     precision.facility_precision_recall,
     precision.coder_precision_recall,
     precision.coder_lead_facility,
     physician_queries.coder_query_volume,
     physician_queries.facility_query_volume,
+    entry.coder_entry_mix,
+    entry.facility_entry_mix,
     codes.facility_code_precision,
     codes.hub_code_precision,
     codes.ccmcc_code_precision,
+    casemix.coder_hac_rates,
     casemix.coder_case_mix_by_class,
     casemix.coder_case_mix,
     productivity.coder_productivity,
 )
-SECOND_WAVE = (severity.coder_war, casemix.coder_hac_rates, entry.coder_entry_mix, entry.facility_entry_mix)
-# These read the lead facilities that the first wave stored instead of working them out again.
-USE_STORED_LEADS = (severity.coder_war, casemix.coder_hac_rates)
-HISTORY_NAMES = tuple(report.__name__ for report in FIRST_WAVE + SECOND_WAVE)
+HISTORY_NAMES = tuple(report.__name__ for report in HISTORY_REPORTS)
 
 
 class ReportFailedError(RuntimeError):
@@ -117,20 +117,17 @@ class Consolidation:
 
     def _consolidate(self, quarters: list[str], resume: bool) -> None:
         attempt, extracts = self._attempt(quarters, resume), self.extracts.for_quarters(quarters)
-        for wave in (FIRST_WAVE, SECOND_WAVE):
-            side_by_side(self.spark, [partial(self._store, report, extracts, quarters, attempt) for report in wave])
-        for history in self.histories.values():
-            history.sweep()
+        steps = [partial(self._store, report, extracts, quarters, attempt) for report in HISTORY_REPORTS]
+        side_by_side(self.spark, steps)
 
-    def _store(self, report: Callable[..., DataFrame], extracts: Extracts, quarters: list[str], attempt: str) -> None:
-        name = report.__name__
+    def _store(self, report: Report, extracts: Extracts, quarters: list[str], attempt: str) -> None:
+        name, history = report.__name__, self.histories[report.__name__]
         try:
-            if self.histories[name].last_tag() == attempt:
+            if history.last_tag() == attempt:
                 log.info("%s was finished before the restart", name)
                 return
-            if report in USE_STORED_LEADS:
-                report = partial(report, leads=self.histories["coder_lead_facility"].read_quarters(quarters))
-            self.histories[name].add_in_turn(report(extracts), quarters, attempt)
+            history.add_in_turn(report(extracts), quarters, attempt)
+            history.sweep()
             log.info("stored %s for %s", name, ", ".join(quarters))
         except Exception as error:
             raise ReportFailedError(name, quarters) from error

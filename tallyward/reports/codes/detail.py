@@ -103,9 +103,10 @@ def top_coder_codes(extracts: Extracts, places: int = TOP_CODES) -> DataFrame:
 def top_facility_codes(extracts: Extracts, places: int = TOP_CODES, leads: DataFrame | None = None) -> DataFrame:
     """Each hub's largest complication codes, and its largest pairs of lead facility and other diagnosis.
 
-    ``leads`` is the result of ``coder_lead_facility``, if the caller has it already.
+    ``leads`` is the result of ``lead_facilities``, if the caller has it already.
     """
-    lines = with_lead_facility(_classed_inpatient_lines(extracts), leads or lead_facilities(extracts))
+    leads = lead_facilities(extracts) if leads is None else leads
+    lines = with_lead_facility(_classed_inpatient_lines(extracts), leads)
     facility = F.when(F.col("code_class") == COMPLICATION, "All").otherwise(F.col("lead_facility"))
     totals = lines.groupBy("qtr", "hub", "code_class", facility.alias("facility"), "code").agg(*sums(*CODE_COUNTS))
     candidates = stack(totals, "ranked_by", {name: {"volume": name} for name in ("suggested", "coded")})

@@ -55,3 +55,6 @@ class Extracts:
     def for_quarters(self, quarters: Sequence[str]) -> Extracts:
         """Only the files of some quarters. The filter reaches the scans; lookup tables stay whole."""
         return Extracts(lambda name: self[name].where(F.col("qtr").isin(*quarters)) if name in REPORTS else self[name])
+
+
+Report = Callable[[Extracts], DataFrame]
