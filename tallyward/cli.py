@@ -43,7 +43,7 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "the folder with a subfolder of Parquet files per extract table"},
     "--output": {"required": True, "help": "the folder of stored tables"},
     "--store": {"help": "where a job that stores a history or an export puts it"},
-    "--keep-thru": {"required": True, "help": "the oldest quarter to keep"},
+    "--keep-thru": {"help": "the oldest quarter that a history keeps; by default it keeps all"},
     "--resume": {"action": "store_true", "help": "skip the reports that the last attempt finished"},
     "--every": {"help": "keep running, and look for files at this interval, such as '10 minutes'"},
     "--where": {"default": "true", "help": "keep only the rows that meet this SQL condition"},
@@ -125,7 +125,10 @@ def _billing(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     """Bring a live table up to date with its inbox, once or continually."""
-    table = LIVE_TABLES[args.table](build_session(args.master), args.inbox, f"{args.output}/{args.table}")
+    retention = {"keep_thru": args.keep_thru} if args.keep_thru else {}
+    if retention and args.table != "precision_history":
+        sys.exit(f"{args.table} keeps all quarters; --keep-thru applies to precision_history")
+    table = LIVE_TABLES[args.table](build_session(args.master), args.inbox, f"{args.output}/{args.table}", **retention)
     if args.every:
         table.start(processingTime=args.every).awaitTermination()
     else:
@@ -143,7 +146,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     _list: (),
     _report: ("job", "--data", "--store", *_DELIVERY),
     _billing: ("feeds", "--data", *_DELIVERY),
-    _follow: ("table", "--inbox", "--output", "--every", *_DELIVERY),
+    _follow: ("table", "--inbox", "--output", "--keep-thru", "--every", *_DELIVERY),
 }
 
 

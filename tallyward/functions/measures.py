@@ -59,8 +59,9 @@ def rounded_percent(part: Column | str, whole: Column | str) -> Column:
     """
     part, whole = (as_column(count).cast("decimal(20,0)") for count in (part, whole))
     divisor = F.nullif(F.abs(whole) * 2, F.lit(0))
-    hundredths = F.call_function("div", F.abs(part) * 20_000 + F.abs(whole), divisor)
-    return F.when((part < 0) != (whole < 0), -hundredths).otherwise(hundredths) / 100
+    dividend = F.abs(part) * 20_000 + F.abs(whole)
+    hundredths = (dividend - dividend % divisor) / divisor
+    return F.when((part < 0) != (whole < 0), -hundredths).otherwise(hundredths).cast("double") / 100
 
 
 def acceptance_percents() -> dict[str, Column]:

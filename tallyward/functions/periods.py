@@ -22,8 +22,9 @@ class PeriodError(ValueError):
     """A period key is mistyped, or of the wrong kind."""
 
 
-def check_periods(*keys: str) -> None:
-    """Refuse anything but period keys of one kind; a mistyped one could expire the wrong history."""
+def check_periods(*given: str | None) -> None:
+    """Refuse any text but period keys of one kind; a mistyped one could expire the wrong history."""
+    keys = [key for key in given if key is not None]
     for key in keys:
         if not re.fullmatch(PERIOD_PATTERN, key):
             raise PeriodError(f"{key!r} is not a period; write a quarter like 2018.1 or a month like 2018.01")

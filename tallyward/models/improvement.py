@@ -22,14 +22,15 @@ from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
 LEVERS = ("query_rate", "precision_rate")
-# The outcomes, and the direction in which each one improves.
-OUTCOMES = {"mean_severity": 1, "minutes_per_visit": -1}
+# The outcomes, the direction in which each one improves, and the unit of its effects. Time is compared in
+# percent, on a log scale, so that the few reported times that are far too high don't decide the result.
+OUTCOMES = {"mean_severity": (1, "points"), "minutes_per_visit": (-1, "percent")}
 # Effects are stated for a rise of the lever by ten percentage points.
 STEP = 0.1
 # With fewer coders or facilities than this, the standard error is itself too uncertain for a verdict.
 MIN_UNITS = 10
 
-_QUESTION = ("level", "lever", "outcome", "direction")
+_QUESTION = ("level", "lever", "outcome", "effect_unit", "direction")
 _NORMAL_95 = 1.959964
 
 
@@ -47,12 +48,13 @@ def _observations(panel: DataFrame) -> DataFrame:
         f"{lever} {outcome}": {
             "lever": F.lit(lever),
             "outcome": F.lit(outcome),
+            "effect_unit": F.lit(unit),
             "direction": F.lit(direction),
             "lever_value": lever,
-            "outcome_value": outcome,
+            "outcome_value": 100 * F.log(outcome) if unit == "percent" else outcome,
         }
         for lever in LEVERS
-        for outcome, direction in OUTCOMES.items()
+        for outcome, (direction, unit) in OUTCOMES.items()
     }
     by_quarter = Window.partitionBy(*_QUESTION, "level_value").orderBy("qtr")
     x, y, n = F.col("lever_value"), F.col("outcome_value"), F.col("n_accounts").cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.measures import named
@@ -30,6 +30,27 @@ def _hot_groups(lines: DataFrame, group: Column, hot_lines: int) -> DataFrame:
     return lines.sample(hits / hot_lines, seed=0).groupBy(group.alias("group")).count().where(F.col("count") >= hits)
 
 
+def _window(keys: Sequence[str], *salt: str) -> WindowSpec:
+    # Sorting by the finest key first settles most comparisons on its leading bytes.
+    return Window.partitionBy(*reversed(keys), *salt)
+
+
+def _by_salting(lines: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], is_hot: Column) -> DataFrame:
+    hot_stats = lines.where(is_hot).groupBy(*keys).agg(F.struct(*named(stats)).alias("_stats"))
+    salt = F.when(is_hot, F.xxhash64("hub", line_block("line_no", _SALT_BITS)))
+    values = {
+        name: F.when(F.col("_salt").isNull(), stat.over(_window(keys, "_salt"))).otherwise(F.col("_stats")[name])
+        for name, stat in stats.items()
+    }
+    salted = attach(lines, F.broadcast(hot_stats), keys).withColumn("_salt", salt)
+    return salted.withColumns(values).drop("_salt", "_stats")
+
+
+def _by_joining(lines: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
+    all_stats = lines.groupBy(*keys).agg(*named(stats))
+    return attach(lines.drop(*stats), all_stats, keys).select(*dict.fromkeys([*lines.columns, *stats]))
+
+
 def with_group_stats(
     lines: DataFrame,
     keys: Sequence[str],
@@ -51,22 +72,11 @@ def with_group_stats(
     group = F.xxhash64(*keys)
     hot_groups = _hot_groups(lines if probe is None else probe, group, hot_lines)
     hot = [row.group for row in hot_groups.take(max_broadcast + 1)]
-    if len(hot) > max_broadcast:
-        joined = attach(lines, lines.groupBy(*keys).agg(*named(stats, "_group_")), keys)
-        values = {name: F.col(f"_group_{name}") for name in stats}
-    elif hot:
-        is_hot = group.isin(hot)
-        joined = attach(lines, F.broadcast(lines.where(is_hot).groupBy(*keys).agg(*named(stats, "_group_"))), keys)
-        salted = Window.partitionBy(*reversed(keys), "_salt")
-        joined = joined.withColumn("_salt", F.when(is_hot, F.xxhash64("hub", line_block("line_no", _SALT_BITS))))
-        values = {
-            name: F.when(F.col("_salt").isNull(), stat.over(salted)).otherwise(F.col(f"_group_{name}"))
-            for name, stat in stats.items()
-        }
-    else:
-        # Sorting by the finest key first settles most comparisons on its leading bytes.
-        joined, values = lines, {name: stat.over(Window.partitionBy(*reversed(keys))) for name, stat in stats.items()}
-    return joined.withColumns(values).drop("_salt", *[f"_group_{name}" for name in stats])
+    if not hot:
+        return lines.withColumns({name: stat.over(_window(keys)) for name, stat in stats.items()})
+    if len(hot) <= max_broadcast:
+        return _by_salting(lines, keys, stats, group.isin(hot))
+    return _by_joining(lines, keys, stats)
 
 
 def quarter_stats(rows: DataFrame, stats: Mapping[str, Column], keys: Sequence[str] = ("qtr",)) -> DataFrame:

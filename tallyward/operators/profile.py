@@ -16,7 +16,7 @@ QUARTILES = {"p0": 0, "p25": 25, "p50": 50, "p75": 75, "p100": 100}
 
 
 def _cells(table: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per cell, with its value in ``number`` or in ``text`` according to the column's type."""
+    """One row per cell, with its value in ``_number`` or in ``_text`` according to the column's type."""
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
 
     def cell(field: StructField) -> dict[str, Column]:

@@ -57,7 +57,7 @@ class ReportFailedError(RuntimeError):
 class Consolidation:
     """Adds quarters of ``extracts`` to the histories in ``output_dir``, which keep the quarters from ``keep_thru``."""
 
-    def __init__(self, spark: SparkSession, extracts: Extracts, output_dir: str, keep_thru: str):
+    def __init__(self, spark: SparkSession, extracts: Extracts, output_dir: str, keep_thru: str | None = None):
         self.spark = spark
         self.extracts = extracts
         self.keep_thru = keep_thru
@@ -134,7 +134,7 @@ class Consolidation:
 
 
 def run_quarter(
-    spark: SparkSession, qtr: str, keep_thru: str, input_dir: str, output_dir: str, resume: bool = False
+    spark: SparkSession, qtr: str, keep_thru: str | None, input_dir: str, output_dir: str, resume: bool = False
 ) -> DataFrame:
     """Consolidate one quarter of the extracts in ``input_dir`` and return the row counts of all histories."""
     consolidation = Consolidation(spark, Extracts.in_folder(spark, input_dir), output_dir, keep_thru)

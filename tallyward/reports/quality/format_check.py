@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ _FILE = ("qtr", "hub", "report")
 
 
 def _breaches(lines: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    tested = stack(lines, "rule", {rule: {"broken": broken} for rule, broken in rules.items()})
+    faulty = lines.where(reduce(or_, rules.values()))
+    tested = stack(faulty, "rule", {rule: {"broken": broken} for rule, broken in rules.items()})
     return tested.where("broken").select(*_FILE, "line_no", "rule")
 
 

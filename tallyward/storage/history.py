@@ -26,15 +26,12 @@ class History(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, keep_thru: str | None = None):
         super().__init__(spark, path)
-        if keep_thru is not None:
-            check_periods(keep_thru)
+        check_periods(keep_thru)
         self.keep_thru = keep_thru
 
     def _is_expired(self, qtr: str) -> bool:
-        if self.keep_thru is None:
-            return False
         check_periods(qtr, self.keep_thru)
-        return qtr < self.keep_thru
+        return self.keep_thru is not None and qtr < self.keep_thru
 
     def _expired_or(self, quarters: Sequence[str]) -> PartitionTest:
         return lambda part: self._is_expired(part["qtr"]) or part["qtr"] in quarters

@@ -88,7 +88,7 @@ def test_replace_first_takes_both_texts_literally(spark):
 
 def test_percentages_round_the_exact_fraction_away_from_zero(spark):
     expected = {(201, 20_000): 1.01, (-201, 20_000): -1.01, (1, 3): 33.33, (2, -3): -66.67}
-    expected |= {(201 * 10**14 - 1, 20_000 * 10**14): 1.0, (5, 0): None, (None, 1): None}
+    expected |= {(201 * 10**14 - 1, 20_000 * 10**14): 1.0, (10**18, 1): 1e20, (5, 0): None, (None, 1): None}
     counts = frame(spark, "part bigint, whole bigint", list(expected))
     rounded = counts.withColumn("percent", measures.rounded_percent("part", "whole")).collect()
     assert {(part, whole): percent for part, whole, percent in rounded} == expected
