@@ -15,6 +15,7 @@ from tallyward.reports.codes.lines import LINE, coder_code_lines, facility_code_
 from tallyward.reports.lookups import with_code_facts
 from tallyward.reports.precision.coders import lead_facilities, with_lead_facility
 from tallyward.sources.extracts import Extracts
+from tallyward.storage.scratch import materialise
 
 # The kinds of diagnosis that the code book flags, each as ``is_<pattern>``.
 PATTERNS = ("unspecified", "chronic", "ccmcc")
@@ -27,7 +28,7 @@ _TOP_LIST = ("qtr", "hub", "code_class", "ranked_by")
 
 def coder_code_detail(extracts: Extracts) -> DataFrame:
     """Every coder-and-code line with the code's description and complication flag and the coder's lead facility."""
-    lines = with_lead_facility(coder_code_lines(extracts, min_suggested=0), lead_facilities(extracts))
+    lines = with_lead_facility(coder_code_lines(extracts, min_suggested=0), materialise(lead_facilities(extracts)))
     return with_code_facts(lines, extracts, ["description", "is_ccmcc"]).select(
         *LINE,
         "coder_id",
@@ -105,7 +106,7 @@ def top_facility_codes(extracts: Extracts, places: int = TOP_CODES, leads: DataF
 
     ``leads`` is the result of ``lead_facilities``, if the caller has it already.
     """
-    leads = lead_facilities(extracts) if leads is None else leads
+    leads = materialise(lead_facilities(extracts)) if leads is None else leads
     lines = with_lead_facility(_classed_inpatient_lines(extracts), leads)
     facility = F.when(F.col("code_class") == COMPLICATION, "All").otherwise(F.col("lead_facility"))
     totals = lines.groupBy("qtr", "hub", "code_class", facility.alias("facility"), "code").agg(*sums(*CODE_COUNTS))

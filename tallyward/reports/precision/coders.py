@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.cells import or_unknown, or_zero
 from tallyward.functions.measures import CODE_COUNTS, LOW_PERCENT, acceptance_rates, named, precision_at_most, sums
 from tallyward.functions.periods import period_index
-from tallyward.operators.joins import attach
+from tallyward.operators.joins import look_up
 from tallyward.reports.lookups import FACILITY_DETAILS, with_facility_details
 from tallyward.reports.precision.lines import detail_lines
 from tallyward.sources.extracts import Extracts
@@ -49,9 +49,12 @@ def coder_lead_facility(extracts: Extracts) -> DataFrame:
 
 
 def with_lead_facility(rows: DataFrame, leads: DataFrame, columns: Sequence[str] = ("lead_facility",)) -> DataFrame:
-    """Add ``columns`` of :func:`coder_lead_facility` to a coder's rows; unknown, or 0, if the coder has none."""
+    """Add ``columns`` of :func:`coder_lead_facility` to a coder's rows; unknown, or 0, if the coder has none.
+
+    For a large table of lines, materialise ``leads`` first: if they prove small, the lines aren't shuffled.
+    """
     filled = {name: or_zero(name) if name == "lead_share" else or_unknown(name) for name in columns}
-    return attach(rows, leads.select(*CODER, *columns), CODER).withColumns(filled)
+    return look_up(rows, leads.select(*CODER, *columns), CODER).withColumns(filled)
 
 
 def _coder_totals(extracts: Extracts) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.sources.csv_rows import numbered_lines, whole_rows, with_cells
 from tallyward.sources.extracts import Extracts, read_table
@@ -138,18 +139,28 @@ def test_typed_csv_reads_formats_and_counts_bad_cells(spark, files):
     ]
 
 
-def test_any_text_survives_writing_and_reading_typed_csv(spark, tmp_path):
-    rows = [(number, *cells) for number, cells in enumerate(_hard_cells(2, 500, 2))]
+@pytest.mark.parametrize("left_out", ["", "\n", "\r\n"])
+def test_any_text_survives_writing_and_reading_typed_csv(spark, tmp_path, left_out):
+    rows = [(n, a, b) for n, (a, b) in enumerate(_hard_cells(2, 500, 2)) if not set(a + b) & set(left_out)]
     schema = "n int, a string, b string"
     frame(spark, schema, rows).write.options(**CSV_WRITE_OPTIONS).csv(str(tmp_path / "out"))
     read_back = read_typed_csv(spark, str(tmp_path / "out"), schema)
     assert rows_of(read_back) == [(n, a or None, b or None, 0) for n, a, b in rows]
 
 
+def test_a_large_typed_csv_file_is_read_by_many_tasks(spark, files):
+    write_csv(files / "feed.csv", [["n", "note"], *[[n, 'a "quoted", text'] for n in range(2000)]])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    typed = read_typed_csv(session, str(files), "n int, note string")
+    assert typed.select(F.spark_partition_id()).distinct().count() > 10
+    assert rows_of(typed) == [(n, 'a "quoted", text', 0) for n in range(2000)]
+
+
 def test_typed_csv_refuses_other_headings(spark, files):
     write_csv(files / "swapped.csv", [["b", "a"], [1, 2]])
     with pytest.raises(Exception, match="swapped.csv"):
-        read_typed_csv(spark, str(files), "a int, b int", line_breaks=False).collect()
+        read_typed_csv(spark, str(files), "a int, b int").collect()
 
 
 @pytest.mark.parametrize(
