@@ -62,7 +62,7 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
 
 
 def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Number and cells of each row that isn't blank. Numbers come unformatted, dates as ISO days."""
+    """Number and cells of each row that isn't blank. Numbers come unformatted, dates as month/day/year."""
     archive = ZipFile(io.BytesIO(content))
 
     def part(name: str) -> ElementTree.Element:
@@ -82,7 +82,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
         if kind != "n":
             return strings[int(value)] if kind == "s" else value
         if cell.get("s", "0") in date_styles:
-            return (day_zero + timedelta(days=int(float(value)))).isoformat()
+            return f"{day_zero + timedelta(days=int(float(value))):%m/%d/%Y}"
         return format(Decimal(repr(float(value))).normalize(), "f")
 
     line_no = 0

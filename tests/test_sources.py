@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.reports.suggestions.listing import suggestions
 from tallyward.sources.csv_rows import numbered_lines, whole_rows, with_cells
 from tallyward.sources.extracts import Extracts, read_table
 from tallyward.sources.layouts import LAYOUTS
@@ -62,15 +63,17 @@ def test_awkward_rows_survive_csv_files_and_workbooks(files, load, table):
     assert_same_table(load(table).select(columns), blanked.select(columns))
 
 
-def test_columns_are_matched_by_heading_in_each_file(files, load):
+def test_columns_are_matched_by_heading_in_each_file(files, load, caplog):
     preamble = [[]] * 12
     write_csv(files / "2018.1_1_IP004.csv", [*preamble, ["Note", "DRG", "Visit ID", "DRG"], ["x", "2nd", "007", "1st"]])
-    write_csv(files / "2018.10_02_IP004.csv", [*preamble, ["Visit ID", "LOS", "DRG"], [], ["8", "---"], ["9", "1,200"]])
+    short_rows = [[], ["8", "---"], ["9", "1,200"]]
+    write_csv(files / "2018.10_02_IP004.csv", [*preamble, ["Visit ID", "LOS ", "DRG"], *short_rows])
     assert rows_of(load("visit_listing"), "qtr", "hub", "line_no", "visit_id", "los", "sec_drg", "pri_drg") == [
         ("2018.1", 1, 14, "007", None, "2nd", "1st"),
         ("2018.10", 2, 15, "8", None, None, None),
         ("2018.10", 2, 16, "9", 1200, None, None),
     ]
+    assert "'Prin Dx'" in caplog.text and "'LOS'" not in caplog.text
 
 
 def test_a_file_sent_again_replaces_its_rows_even_by_none(files, load):
@@ -116,7 +119,7 @@ def test_workbook_cells_of_every_kind(tmp_path):
     assert dict(sheet_rows((tmp_path / "a.xlsx").read_bytes())) == {
         3: [None, "Rich text", "a\rb_x0041_"],
         5: ["0.000012", "300", "1.1", "#N/A"],
-        6: ["2018-01-01", "2018-01-01", "4.5"],
+        6: ["01/01/2018", "01/01/2018", "4.5"],
         9: [*[None] * 26, "far"],
     }
 
@@ -125,7 +128,14 @@ def test_workbook_dates_follow_its_calendar(tmp_path):
     write_workbook(tmp_path / "a.xlsx", [[date(2018, 3, 4)]])
     write_sheet(tmp_path / "b.xlsx", '<row><c s="1"><v>41701</v></c></row>', settings_xml='<workbookPr date1904="1"/>')
     for name in ("a.xlsx", "b.xlsx"):
-        assert list(sheet_rows((tmp_path / name).read_bytes())) == [(1, ["2018-03-04"])]
+        assert list(sheet_rows((tmp_path / name).read_bytes())) == [(1, ["03/04/2018"])]
+
+
+def test_workbook_dates_reach_the_reports_as_dates(files, load):
+    lines = [{"dx_proc": "Dx: A01-x"}, {"visit_id": "1", "disch_date": date(2018, 3, 4)}]
+    write_workbook(files / "2018.1_1_CAC008.xlsx", printed("suggestion_listing", lines))
+    loaded = Extracts.of(suggestion_listing=load("suggestion_listing"))
+    assert rows_of(suggestions(loaded), "code", "disch_date") == [("A01", date(2018, 3, 4))]
 
 
 def test_typed_csv_reads_formats_and_counts_bad_cells(spark, files):
