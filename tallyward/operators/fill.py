@@ -23,8 +23,10 @@ def _open_headings(blocked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per block, with the headings in force where it starts as ``_open_`` columns."""
     last_in_block = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name in columns]
     earlier_blocks = Window.partitionBy(*_FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark sorts the input of an aggregate over text, so the lines are first reduced to their distinct headings.
+    headings = blocked.groupBy(*_BLOCK, *columns).agg(F.max("line_no").alias("line_no"))
     return (
-        blocked.groupBy(*_BLOCK)
+        headings.groupBy(*_BLOCK)
         .agg(*last_in_block)
         .select(*_BLOCK, *[F.last(name, True).over(earlier_blocks).alias(f"_open_{name}") for name in columns])
     )
