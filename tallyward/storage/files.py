@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, relative: str) -> str:
         return f"{self.path}/{relative}"
 
+    @property
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _at(self, relative: str):
         return self._hadoop_path(self / relative)
 

@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.session import shared_folder
 from tallyward.storage.files import Folder
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyward-"))
-    return context.getCheckpointDir()
-
-
 def _unused_name(purpose: str) -> str:
     return f"tallyward-{purpose}-{uuid.uuid4().hex}"
 
@@ -31,14 +19,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_unused_name(purpose)}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the application ends."""
+    folder, name = Folder(spark, shared_folder(spark)), _unused_name("scratch")
+    folder.make(name)
+    folder.remove_on_exit(name)
+    return folder / name
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a Parquet table that lasts until the application ends.
 
     Use it for a summary of a large extract that several later steps read. Besides cutting the
     lineage, it lets Spark plan joins by the summary's real size.
     """
-    spark = rows.sparkSession
-    folder, name = Folder(spark, shared_folder(spark)), _unused_name("scratch")
-    rows.write.parquet(folder / name)
-    folder.remove_on_exit(name)
-    return spark.read.schema(rows.schema).parquet(folder / name)
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

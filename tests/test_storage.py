@@ -10,10 +10,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyward.functions.periods import PeriodError
+from tallyward.session import shared_folder
 from tallyward.storage.export import current_export, export_by_hub, read_export
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
-from tallyward.storage.scratch import materialise, shared_folder
+from tallyward.storage.scratch import materialise
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 
