@@ -1,8 +1,8 @@
 """Encode documents with a byte-level BPE tokenizer, and decode them.
 
 A short text is encoded where it lies. A long one is halved again and again without regard to words, its leaves are
-encoded by many tasks, and the halves are put together by re-encoding a window around each join. The ids are exactly those
-of the whole text, even if it has no white space to cut at.
+encoded by many tasks, and the halves are put together by re-encoding a window around each join. The ids are exactly
+those of the whole text, even if it has no white space to cut at.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.llm.arrays import batch_of
-from tallyward.llm.bpe_codec import check_tokenizer, codec_for
+from tallyward.llm.bpe_codec import Codec, check_tokenizer, codec_for
+from tallyward.llm.words import slices
 
 LEAF_BYTES = 32_768
 _IDS = pa.list_(pa.int32())
 _LEAVES = pa.schema({"doc_id": pa.int64(), "text_key": pa.binary(), "leaf_no": pa.int32(), "text": pa.string()})
+_ENCODED_LEAVES = "doc_id long, text_key binary, leaf_no int, token_ids array<int>"
 
 
 def _halve(batches: Iterator[pa.RecordBatch], leaf_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -39,16 +41,30 @@ def _halve(batches: Iterator[pa.RecordBatch], leaf_bytes: int) -> Iterator[pa.Re
         yield batch_of(leaves, _LEAVES)
 
 
-def _concatenate(leaves: pa.Table, definition: Broadcast) -> pa.Table:
+def _with_ids(keys: pa.RecordBatch, encodings: list[np.ndarray], codec: Codec, round_trip: bool) -> pa.RecordBatch:
+    rows = keys.append_column("token_ids", pa.array(encodings, _IDS))
+    return rows.append_column("decoded_text", codec.decode(rows["token_ids"])) if round_trip else rows
+
+
+def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast, round_trip: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codec, keys = codec_for(definition.value), batch.drop_columns("text")
+        for texts in slices(batch["text"]):
+            yield _with_ids(keys[: len(texts)], list(map(codec.encode, texts.to_pylist())), codec, round_trip)
+            keys = keys[len(texts) :]
+
+
+def _concatenate(leaves: pa.Table, definition: Broadcast, round_trip: bool) -> pa.Table:
     """Join the leaves of one text, and return it once for every row that it came from."""
     numbers, firsts = np.unique(leaves["leaf_no"].to_numpy(), return_index=True)
-    ids = codec_for(definition.value).concatenate(leaves["token_ids"].to_numpy()[firsts])
-    n_rows = len(leaves) // len(numbers)
-    return pa.table({"doc_id": leaves["doc_id"][:n_rows], "token_ids": pa.array([ids] * n_rows, _IDS)})
+    codec, n_rows = codec_for(definition.value), len(leaves) // len(numbers)
+    keys = pa.record_batch({"doc_id": leaves["doc_id"].combine_chunks()[:n_rows]})
+    whole = codec.concatenate(leaves["token_ids"].to_numpy()[firsts])
+    return pa.table(_with_ids(keys, [whole] * n_rows, codec, round_trip))
 
 
 class BytePairTokenizer:
-    """The tokenizer in a ``tokenizers`` JSON file, which is read once and broadcast. Its size is that of a vocabulary."""
+    """The tokenizer in a ``tokenizers`` JSON file, which is broadcast. Its size is that of a vocabulary."""
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
@@ -57,27 +73,35 @@ class BytePairTokenizer:
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._definition = spark.sparkContext.broadcast(definition)
 
-    def encode(self, docs: DataFrame, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    def encode(self, docs: DataFrame, leaf_bytes: int = LEAF_BYTES, round_trip: bool = False) -> DataFrame:
         """``doc_id`` and ``token_ids`` for every input row, without added tokens, truncation or padding.
 
+        ``round_trip`` adds ``decoded_text``, which is :meth:`decode` of the ids but needs no second Python process.
+
         A special token that stands in the text gets its id. A null or empty text has no ids. Repeated rows stay
         repeated, and rows with null or reused ids keep their own text. Other columns are ignored, and an empty table
         gives no rows.
         """
-        definition = self._definition
-
-        @F.arrow_udf("array<int>")
-        def encode_whole(texts: pa.Array) -> pa.Array:
-            codec = codec_for(definition.value)
-            return pa.array([codec.encode(text) for text in texts.to_pylist()], _IDS)
+        long, short = self.encode_by_length(docs, leaf_bytes, round_trip)
+        return short.union(long)
 
+    def encode_by_length(
+        self, docs: DataFrame, leaf_bytes: int = LEAF_BYTES, round_trip: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """:meth:`encode` as two tables: the long texts, which hold shuffle space until written, and the rest."""
+        definition = self._definition
+        columns = "doc_id long, token_ids array<int>" + ", decoded_text string" * round_trip
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-        is_long, token_ids = F.octet_length("text") > leaf_bytes, encode_whole("text").alias("token_ids")
-        short = texts.where(~is_long).select("doc_id", token_ids)
-        leaves = texts.where(is_long).mapInArrow(partial(_halve, leaf_bytes=leaf_bytes), from_arrow_schema(_LEAVES))
-        place = "doc_id", "text_key", "leaf_no"
-        by_text = leaves.repartition(*place).select(*place, token_ids).groupBy("doc_id", "text_key")
-        return short.union(by_text.applyInArrow(lambda group: _concatenate(group, definition), short.schema))
+        is_long, encode = F.octet_length("text") > leaf_bytes, partial(_encode, definition=definition)
+        long = (
+            texts.where(is_long)
+            .mapInArrow(partial(_halve, leaf_bytes=leaf_bytes), from_arrow_schema(_LEAVES))
+            .repartition("doc_id", "text_key", "leaf_no")
+            .mapInArrow(partial(encode, round_trip=False), _ENCODED_LEAVES)
+            .groupBy("doc_id", "text_key")
+            .applyInArrow(lambda leaves: _concatenate(leaves, definition, round_trip), columns)
+        )
+        return long, texts.where(~is_long).mapInArrow(partial(encode, round_trip=round_trip), columns)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of a column of ids, special tokens included.

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tallyward.llm.arrays import bounds_of
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 _LONGEST_CACHED_WORD = 40
 _FIRST_WINDOW_TOKENS = 64
 

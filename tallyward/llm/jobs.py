@@ -105,9 +105,9 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 def token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of the text that they decode to."""
     tokenizer = standard_tokenizer(spark, tokenizer_dir)
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
+    return tokenizer.encode(read_table(spark, data_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )

@@ -74,12 +74,13 @@ def test_any_ids_decode_as_in_the_library(library, codec, ids):
 
 def test_odd_rows_make_the_round_trip(spark, library, path):
     unsplit = prose(1, 9000).replace(" ", "")
-    texts = [None, "", "a<|endoftext|>b", "a" * 5001, " " * 3000 + "x", "漢😀" * 900, unsplit, unsplit, prose(2, 900), unsplit]
+    texts = [None, "", "a<|endoftext|>b", "a" * 5001, " " * 3000 + "x", "漢😀" * 900]
+    texts += [unsplit, unsplit, prose(2, 900), unsplit]
     ids = [0, 1, 2, 3, 4, 5, 6, 6, 6, None]
-    tokenizer = BytePairTokenizer(spark, str(path))
-    encoded = tokenizer.encode(documents(spark, texts, ids, token_ids="mine", leaf_no=1), leaf_bytes=1000)
-    expected = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in zip(ids, texts)]
-    assert sorted(rows_of(encoded.withColumn("text", tokenizer.decode("token_ids"))), key=str) == sorted(expected, key=str)
+    tokenizer, docs = BytePairTokenizer(spark, str(path)), documents(spark, texts, ids, token_ids="mine", leaf_no=1)
+    encoded = tokenizer.encode(docs, leaf_bytes=1000, round_trip=True).withColumn("text", tokenizer.decode("token_ids"))
+    expected = [(doc_id, library.encode(text or "").ids, text or "", text or "") for doc_id, text in zip(ids, texts)]
+    assert sorted(rows_of(encoded), key=str) == sorted(expected, key=str)
     assert tokenizer.encode(documents(spark, [])).count() == 0
 
 
