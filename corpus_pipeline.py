@@ -65,9 +65,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or empty text has no tokens, and repeated rows stay repeated.
     """
-    tokenizer = standard_tokenizer(spark)
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256)}
-    return tokenizer.encode(_wrapped(docs)).withColumns(checks)
+    encoded = standard_tokenizer(spark).encode(_wrapped(docs), round_trip=True)
+    n_tokens, checksum = F.size("token_ids").cast("long"), F.sha2("decoded_text", 256)
+    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), checksum.alias("decoded_sha256"))
 
 
 # All but the last return the columns that they were given, whatever those are called. An empty table stays empty.
