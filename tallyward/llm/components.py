@@ -9,7 +9,8 @@ from tallyward.llm.frames import stored
 
 
 def _downward(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-    pointed = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"), moved.alias("moved"))
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    pointed = edges.select(*ends, moved.alias("moved"))
     return stored(pointed.where("node != root").groupBy("node", "root").agg(F.max("moved").alias("moved")))
 
 

@@ -87,7 +87,8 @@ class ConvNet:
         pooled = np.full((len(self.filters), len(texts)), -np.inf, np.float32)
         for start in range(0, len(windows), _BLOCK_WORDS):
             responses = self.filters @ self.embed(windows[start : start + _BLOCK_WORDS]).T
-            inside = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds[:-1], start + _BLOCK_WORDS))
+            first = np.searchsorted(bounds, start, "right") - 1
+            inside = slice(first, np.searchsorted(bounds[:-1], start + _BLOCK_WORDS))
             peaks = np.maximum.reduceat(responses, np.maximum(bounds[inside] - start, 0), axis=1)
             pooled[:, inside] = np.maximum(pooled[:, inside], peaks)
         hidden = np.maximum(pooled.T.astype(np.float64) + self.filter_bias, 0)
@@ -147,7 +148,8 @@ def train(texts: pa.Array, labels: np.ndarray, recipe: Recipe = Recipe()) -> Con
     """Fit to labels of 0 and 1. Unless both occur, the network gives every text the smoothed share of ones.
 
     Pooling passes a gradient only to the words that win it, so a rare insult in long texts would take long to be found.
-    The first dimension of each embedding therefore starts at the word's evidence, and every filter starts out heeding it.
+    The first dimension of each embedding therefore starts at the word's evidence, and every filter starts out heeding
+    it.
     """
     random = np.random.default_rng(recipe.seed)
     net = _untrained(recipe, random)

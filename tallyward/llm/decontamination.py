@@ -21,7 +21,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """One row per window of ``width`` words: its position ``at``, its words as ``window``, its template's hash ``shape``."""
+    """One row per window of ``width`` words: its place ``at``, its words, and its template's hash ``shape``."""
     first, width = F.col("at") + 1, F.col("width")
     starts = F.when(F.size("template") >= width, F.sequence(F.lit(0), F.size("template") - width))
     cuts = {"shape": F.xxhash64(F.slice("template", first, width)), "window": F.slice("values", first, width)}
@@ -39,13 +39,15 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
     templates = with_templates(items, "item_id", "item").withColumnRenamed("template", "kinds")
     uncased = F.transform("values", lambda value: symbol_of(value, value))
     capitalised = F.transform("values", lambda value: symbol_of(F.initcap(value), value))
-    sized = templates.withColumns({"item_words": F.size("values"), "width": F.least(F.size("values"), F.lit(window_words))})
+    n_words = F.size("values")
+    sized = templates.withColumns({"item_words": n_words, "width": F.least(n_words, F.lit(window_words))})
     long_enough = sized.where(F.col("item_words") >= max(min_item_words, 1))
     windows = _windows(long_enough.withColumn("template", F.explode(F.array("kinds", uncased, capitalised))))
 
     first, width = F.col("at") + 1, F.col("width")
-    marked = windows.withColumn("mostly_slots", 2 * F.size(F.filter(F.slice("template", first, width), is_slot)) > width)
-    details = F.col("at").alias("item_at"), F.col("window").alias("asked"), F.slice("kinds", first, width).alias("kinds")
+    n_slots = F.size(F.filter(F.slice("template", first, width), is_slot))
+    marked = windows.withColumns({"mostly_slots": 2 * n_slots > width, "kinds": F.slice("kinds", first, width)})
+    details = F.col("at").alias("item_at"), F.col("window").alias("asked"), "kinds"
     return marked.select("shape", "mostly_slots", _key(), "width", "item_id", "item", "item_words", *details).distinct()
 
 
@@ -55,13 +57,14 @@ def _union(arrays: Column) -> Column:
 
 
 def _occurrences(hits: DataFrame) -> DataFrame:
-    """Per document, item and shift between them: the item's words that are ``matched``, and how its slots are filled."""
+    """Per document, item and shift between them: the item's ``matched`` words, and how its slots are filled."""
 
     def filling(slot: Column) -> Column:
         def singular(value: Column) -> Column:
             return F.when(slot.kinds == UNIT, F.regexp_replace(value, "s$", "")).otherwise(value)
 
-        return F.struct(slot.kinds.alias("kind"), singular(slot.asked).alias("asked"), singular(slot.window).alias("found"))
+        values = singular(slot.asked).alias("asked"), singular(slot.window).alias("found")
+        return F.struct(slot.kinds.alias("kind"), *values)
 
     slots = F.transform(F.filter(F.arrays_zip("kinds", "asked", "window"), lambda word: is_slot(word.kinds)), filling)
     places = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)

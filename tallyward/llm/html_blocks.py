@@ -11,9 +11,9 @@ from typing import NamedTuple
 
 # HTML elements by their part in a page.
 BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
-    thead tr ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
+    tfoot th thead tr ul""".split()
 )
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -27,8 +27,8 @@ FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
     comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
     disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    paywall popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
-    sponsored subscribe tags toolbar topbar trending widget""".split()
+    paywall popup promo recommended related replies reply respond search share sharing side sidebar signup social
+    sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -177,7 +177,7 @@ def page_blocks(html: str) -> list[Block]:
         holds_most = 2 * (words_before[element.end] - words_before[element.start]) > words_before[-1]
         return element.has_main or (holds_most and element.has_headline and element.tag != "header")
 
-    furniture = _covered([element for element in page.marked if element.furniture and not wraps_page(element)], len(blocks))
+    furniture = _covered([one for one in page.marked if one.furniture and not wraps_page(one)], len(blocks))
     free_words = (0 if fixed else block.n_words for block, fixed in zip(blocks, furniture))
     free_before, in_article = [0, *accumulate(free_words)], [0] * len(blocks)
     # The firmest claim counts, if it holds a headline or a fair part of the text. Teasers call themselves articles too.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The tree sees counts, never words, so any prose will do.
 _PROSE = """the river rose through the night and by morning the lower fields were under water so the farmers moved their
-animals to the ridge while the council met to decide whether the old bridge could stay open for another season""".split()
+animals to the ridge while the council met to decide whether the old bridge could stay open for another
+season""".split()
 
 # Common ways to lay out a page, from careful markup to none at all. Only {article} is main text.
 LAYOUTS = (
@@ -21,7 +22,8 @@ LAYOUTS = (
     "<p>{note}</p></div><div>{note}</div>",
     "<div id='header'>{label}{menu}</div><div class='content'>{article}<div class='share'>{links}</div></div>"
     "<div class='sidebar'><p>{passage}</p></div><form><p>{note}</p></form><div id='footer'>{note}</div>",
-    "<p>{note}</p><main><div>{links}</div>{article}<div class='promo'><p>{passage}</p></div></main><div>{passage}</div>",
+    "<p>{note}</p><main><div>{links}</div>{article}<div class='promo'><p>{passage}</p></div></main>"
+    "<div>{passage}</div>",
     "<div>{label}</div>{menu}<div>{article}</div>{menu}<div>{label}</div><div>{links}</div>",
     "<table><tr><td>{links}</td></tr><tr><td>{label}{menu}</td><td>{article}</td></tr>"
     "<tr><td>{links}</td><td>{note}</td></tr></table>",

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyward.llm.decision_tree import Split, grow, verdict
-from tallyward.llm.html_blocks import page_blocks
+from tallyward.llm.html_blocks import Block, page_blocks
 
 MAX_TRAINING_BLOCKS = 200_000
 _MARKS = ("in_furniture", "in_article", "is_prose", "is_heading")
-_BLOCK = {"text": pa.string(), "n_words": pa.int32(), "link_density": pa.float64()}
-_BLOCKS = pa.list_(pa.struct(_BLOCK | dict.fromkeys(("is_prose", "is_heading", "in_furniture", "in_article"), pa.int32())))
+_TYPES = {"text": pa.string(), "link_density": pa.float64()}
+_BLOCKS = pa.list_(pa.struct({name: _TYPES.get(name, pa.int32()) for name in Block._fields}))
 
 
 def _flatten(pages: pa.Array) -> pa.Array:
@@ -61,7 +61,7 @@ def fit_block_tree(
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
-    """Add ``text``, the blocks of ``html`` that the tree keeps, joined by blank lines, and ``n_chars``, its code points.
+    """Add ``text``, the blocks of ``html`` that the tree keeps, joined by blank lines, and its length ``n_chars``.
 
     The whole page is read, however long or broken its markup is. Null or empty html gives an empty text, and repeated
     rows the same one. Other columns pass through unless they bear one of these names, and an empty table stays empty.

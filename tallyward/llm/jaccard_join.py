@@ -82,8 +82,8 @@ def _seats(members: DataFrame, probe_blocks: Column, tree_blocks: Column, probin
 class JaccardJoin:
     """The links among ``docs``: pairs whose intersection is ``percent`` or more of their union. A tie links.
 
-    A document's set holds its distinct runs of ``shingle_words`` words, split at ASCII white space, with A to Z in lower
-    case; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
+    A document's set holds its distinct runs of ``shingle_words`` words, split at ASCII white space, with A to Z in
+    lower case; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
 
     A null, empty or blank text has an empty set and links with nothing; nor does a row without an id. Rows that share
     an id count as one document with the links of all. Only ``doc_id`` and ``text`` are read, and an empty table gives
@@ -111,7 +111,7 @@ class JaccardJoin:
     def _members(self) -> DataFrame:
         """The classes of every home that has several, with its ``n_blocks`` and its ``pivot``, the most typical one."""
         frequencies = F.zip_with("tokens", "weights", lambda token, weight: F.shiftright(token, 56) * weight)
-        typical = F.aggregate(frequencies, F.lit(0).cast("long"), lambda total, more: total + more) / F.col("n_shingles")
+        typical = F.aggregate(frequencies, F.lit(0.0), lambda total, more: total + more) / F.col("n_shingles")
         room = F.ceil(F.size("tokens") / _TOKENS_PER_PLACE)
         classes = self._classes.select("doc_id", "homes", typical.alias("typical"), room.alias("room"))
         members = classes.withColumn("home", F.explode("homes"))

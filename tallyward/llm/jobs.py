@@ -52,7 +52,8 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> Discriminant:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it stands or with other numbers, names and units."""
     flagged = flag_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "matched_words", "reparameterised", F.size("item_ids").alias("n_items"))
+    n_items = F.size("item_ids").alias("n_items")
+    return flagged.select("doc_id", "contaminated", "matched_words", "reparameterised", n_items)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,14 +51,15 @@ class PrefixTree:
             if common < len(child.tokens):
                 lower, lower.tokens = child, child.tokens[common:]
                 beyond = lower.most_beyond + self._weights[lower.tokens].sum()
-                child = node.children[path[0]] = _Node(path[:common], lower.least_size, beyond, {lower.tokens[0]: lower})
+                child = _Node(path[:common], lower.least_size, beyond, {lower.tokens[0]: lower})
+                node.children[path[0]] = child
             node, path = child, path[common:]
             node.least_size = min(node.least_size, size)
             node.most_beyond = max(node.most_beyond, self._weights[path].sum())
         node.ending.append(number)
 
     def similar(self, probes: Sequence[TokenSet], percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each stored set that has any, with the probes of Jaccard similarity ``percent`` or more and their overlaps."""
+        """Each stored set with the probes whose Jaccard similarity to it is ``percent`` or more, and the overlaps."""
         step = max(_MAX_CELLS // len(self._tokens), 1)
         for start in range(0, len(probes), step):
             for number, found, overlaps in self._walk(probes[start : start + step], percent):

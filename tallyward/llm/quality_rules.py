@@ -1,8 +1,8 @@
 """Keep the documents whose wording is about as likely in trusted text as in the corpus at large.
 
 Two multinomials over hashed words and word pairs are counted, one on trusted texts and one on the whole corpus. A
-document's score is the mean, over its n-grams, of the log of their ratio. Wording that the corpus is full of but trusted
-text avoids, such as symbol spam or shouting, pulls the score far below zero, however long the document is.
+document's score is the mean, over its n-grams, of the log of their ratio. Wording that the corpus is full of but
+trusted text avoids, such as symbol spam or shouting, pulls the score far below zero, however long the document is.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -108,8 +108,9 @@ def _ranks_and_overlaps(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _shared_windows(pieces: pa.Array, leads: np.ndarray, n_windows: np.ndarray, sampling: Sampling) -> np.ndarray:
     """For all windows of distinct pieces, end to end: whether another piece has the same window.
 
-    The pieces are sorted twice, by the bytes from the anchor on and by those before it, read backwards. Two windows that
-    begin equally far before their anchors are equal if both orders put them in one run of a long enough common prefix.
+    The pieces are sorted twice, by the bytes from the anchor on and by those before it, read backwards. Two windows
+    that begin equally far before their anchors are equal if both orders put them in one run of a long enough common
+    prefix.
     """
     data, bounds = flat_bytes(pieces)
     length, firsts = sampling.length, bounds_of(n_windows)
@@ -188,15 +189,13 @@ def _remainders(texts: pa.Array, covered: pa.Array) -> pa.Array:
 
 def cut_repeats(docs: DataFrame, index: SuffixIndex, crowd_limits: tuple[int, int] = CROWD_LIMITS) -> DataFrame:
     """:func:`remove_repeats` for documents that have all been added to ``index``."""
-    cut = F.arrow_udf(_remainders, from_arrow_type(_REMAINDER))
-
-    def columns(findings: Column) -> dict[str, Column]:
-        left = cut("text", findings["ranges"])
-        n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-        sizes = {"n_bytes": n_bytes, "n_removed": n_bytes - F.octet_length(left["kept_bytes"])}
-        return {**sizes, **{part.name: left[part.name] for part in _REMAINDER}}
-
-    return with_findings(docs, _repeated_ranges(docs, index, crowd_limits), columns)
+    # The mark only stops Spark from cutting each text a second time for a later filter.
+    cut = F.arrow_udf(_remainders, from_arrow_type(_REMAINDER)).asNondeterministic()
+    covered, left = _repeated_ranges(docs, index, crowd_limits), F.col("spans")
+    rows = with_findings(docs, covered, lambda found: {"spans": cut("text", found["ranges"])})
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    sizes = {"n_bytes": n_bytes, "n_removed": n_bytes - F.octet_length(left["kept_bytes"])}
+    return rows.withColumns({**sizes, **{part.name: left[part.name] for part in _REMAINDER}})
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, n_batches: int = N_BATCHES) -> DataFrame:

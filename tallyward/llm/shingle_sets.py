@@ -116,9 +116,11 @@ def _name_tokens(shard: pa.Table) -> pa.Table:
     homes = np.repeat(np.minimum.reduceat(first_docs, firsts), sizes)
 
     _, picks, weights = np.unique(mix(holders) ^ tokens, return_index=True, return_counts=True)
-    answers = records_of(_TOKEN, entries["first"][picks], entries["circle"][picks], tokens[picks], homes[picks], weights)
+    picked = [values[picks] for values in (entries["first"], entries["circle"], tokens, homes)]
+    answers = records_of(_TOKEN, *picked, weights)
     by_chunk = np.argsort(chunks[picks])
-    parcels = [(0, chunk, "tokens", pack(share)) for chunk, share in runs(chunks[picks][by_chunk], answers.take(by_chunk))]
+    shares = runs(chunks[picks][by_chunk], answers.take(by_chunk))
+    parcels = [(0, chunk, "tokens", pack(share)) for chunk, share in shares]
     passing = shard.filter(pc.not_equal(shard["kind"], "shingles")).cast(_PARCELS)
     return pa.concat_tables([passing, pa.table(batch_of(parcels, _PARCELS))])
 

@@ -90,7 +90,7 @@ def head_keys(heads: np.ndarray) -> np.ndarray:
 
 
 def scan_within(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split a suffix array into one with a single suffix per head, and the matches: one per document and shared head."""
+    """Split a suffix array into one with a single suffix per head, and one match per document and shared head."""
     bounds = run_bounds(suffixes["head"])
     sizes = np.diff(bounds)
     shared = suffixes.compress(np.repeat(sizes > 1, sizes))
@@ -98,7 +98,7 @@ def scan_within(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def scan_against(new: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge-scan two arrays of distinct heads. Returns the new suffixes that the level lacks, and the matches of both."""
+    """Merge-scan two arrays of distinct heads, for the new suffixes that the level lacks and the matches of both."""
     heads = np.concatenate([level["head"], new["head"]])
     order = np.argsort(heads, kind="stable")
     merged = heads.take(order)

@@ -99,7 +99,8 @@ def _match_rows(chunks: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterato
     for chunk in chunks:
         for pages in _parts(chunk, sampling).values():
             found = np.concatenate(pages)
-            yield pa.record_batch({"doc_id": found["doc_id"], "offset": found["offset"], "key": head_keys(found["head"])})
+            keys = head_keys(found["head"])
+            yield pa.record_batch({"doc_id": found["doc_id"], "offset": found["offset"], "key": keys})
 
 
 @dataclass
@@ -149,7 +150,8 @@ class SuffixIndex:
         sampling, absorbed = self.sampling, range(kept, len(levels))
         pages = union_all([batch, *[self._part(table, _NEW, number) for number, (table, _) in enumerate(levels)]])
         dealt = pages.mapInArrow(partial(_deal, sampling=sampling, n_shards=n_shards), from_arrow_schema(_PAGES))
-        merged = dealt.groupBy("shard").applyInArrow(lambda shard: _scan_and_merge(shard, sampling, absorbed), dealt.schema)
+        shards = dealt.groupBy("shard")
+        merged = shards.applyInArrow(lambda shard: _scan_and_merge(shard, sampling, absorbed), dealt.schema)
         return [*levels[:kept], (self._write(merged), size)]
 
     def add(self, docs: DataFrame, n_batches: int = 1) -> None:

@@ -12,10 +12,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyward.functions.measures import named
 from tallyward.llm.arrays import batch_of
 from tallyward.llm.frames import shuffle_partitions, stored
 from tallyward.llm.task_files import draft_name, final_name, locate
@@ -28,7 +29,9 @@ _BLOCKS = pa.schema({"path": pa.string(), "size": pa.int64(), "block": pa.int64(
 _LEDGER = "doc_id long, draft string, file string, doc_no long"
 
 
-def _write_partition(batches: Iterator[pa.RecordBatch], uri: str, separator: int, dtype: str) -> Iterator[pa.RecordBatch]:
+def _write_partition(
+    batches: Iterator[pa.RecordBatch], uri: str, separator: int, dtype: str
+) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
@@ -43,7 +46,8 @@ def _write_partition(batches: Iterator[pa.RecordBatch], uri: str, separator: int
             sizes = batch["token_ids"].value_lengths().fill_null(0).to_numpy() + 1
             rows = np.searchsorted(np.cumsum(sizes), np.flatnonzero(ids == separator), "right")
             names = {"draft": pa.repeat(draft, len(rows)), "file": pa.repeat(final_name(draft), len(rows))}
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **names, "doc_no": done + np.arange(len(rows))})
+            numbers = done + np.arange(len(rows))
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **names, "doc_no": numbers})
             done += len(rows)
 
 
@@ -113,8 +117,8 @@ def count_tokens(
     """One row per document in the files at ``path``, whose ids have the NumPy type ``dtype``.
 
     Columns: the file's ``path``, ``doc_no`` from 0 within it, ``start`` in tokens, ``n_tokens`` without the separator,
-    and ``terminated``, which is false for tokens after a file's last separator. Two separators in a row enclose an empty
-    document. An empty file or folder has none, and a file that ends within a token is an error.
+    and ``terminated``, which is false for tokens after a file's last separator. Two separators in a row enclose an
+    empty document. An empty file or folder has none, and a file that ends within a token is an error.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     last_block = F.floor((F.col("length") - 1) / (block_tokens * np.dtype(dtype).itemsize))
@@ -123,10 +127,10 @@ def count_tokens(
     dealt = planned.repartition(shuffle_partitions(spark), "path", "block")
     blocks = stored(dealt.mapInArrow(search, from_arrow_schema(_BLOCKS)))
 
-    def document(end, index):
+    def document(end: Column, index: Column) -> Column:
         start = F.coalesce(F.get("ends", index - 1), F.col("last_before")) + 1
-        columns = F.col("n_before") + index, start, end - start, end < F.col("size")
-        return F.struct(*[column.alias(name) for column, name in zip(columns, ("doc_no", "start", "n_tokens", "terminated"))])
+        place = {"doc_no": F.col("n_before") + index, "start": start}
+        return F.struct(*named({**place, "n_tokens": end - start, "terminated": end < F.col("size")}))
 
     stitched = blocks.join(_prefix_scan(blocks, segment_blocks), ["path", "block"])
     return stitched.select("path", F.inline(F.transform("ends", document)))

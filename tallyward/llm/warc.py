@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.measures import named
 from tallyward.llm.frames import stored
 from tallyward.llm.warc_source import COLUMNS, WarcSource
 from tallyward.operators.joins import attach
@@ -59,7 +60,8 @@ def archive_pages(
     """
     date = f"{(captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    page = F.struct(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("about:blank")).alias("url"))
+    url = F.coalesce("url", F.lit("about:blank"))
+    page = F.struct(F.col("page_id").cast("long").alias("page_id"), url.alias("url"))
     captures = pages.select(page.alias("page"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
     groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
     originals = groups.agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -81,7 +83,7 @@ def archive_pages(
         "content_type": F.lit(HTTP_RESPONSE),
         "block": F.when(revisits, head).otherwise(F.concat(head, "payload")),
     }
-    records = attach(captures, stored(originals), ["sha1"]).select(*[cell.alias(name) for name, cell in columns.items()])
+    records = attach(captures, stored(originals), ["sha1"]).select(*named(columns))
     _register(pages.sparkSession)
     records.write.format("warc").mode("append").options(**options).save(Folder(pages.sparkSession, path).uri)
 
@@ -90,13 +92,15 @@ def list_captures(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`archive_pages` wrote, checking every payload against its digest.
 
     One row per response or revisit: ``page_id``, ``payload_bytes`` and ``payload_digest`` of the full payload,
-    ``record_type``, and ``refers_to``, the page that a revisit repeats. What only a missing response could tell is null.
+    ``record_type``, and ``refers_to``, the page that a revisit repeats. What only a missing response could tell is
+    null.
     """
-    columns = "page_id long, record_type string, record_id string, refers_to string, payload_digest string, payload binary"
+    columns = """page_id long, record_type string, record_id string, refers_to string, payload_digest string,
+        payload binary"""
     records = read_warc(spark, path, columns, F.col("record_type").isin("response", "revisit"), verify=True)
     records = stored(records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload"))
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    originals = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"), "payload_bytes")
+    originals = responses.selectExpr("record_id as refers_to", "page_id as original", "payload_bytes")
     resolved = attach(revisits.drop("payload_bytes"), originals.distinct(), ["refers_to"])
     digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
     captures = responses.unionByName(resolved, allowMissingColumns=True)

@@ -29,7 +29,8 @@ def record_bytes(headers: Mapping[str, object], block: bytes, gzip_level: int |
 
     Control characters in a value are percent-encoded, so that no value can start a header of its own.
     """
-    values = {name: str(value) for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None}
+    values = {name: str(value) for name, value in headers.items() if value is not None}
+    values["Content-Length"] = str(len(block))
     lines = [f"{name}: {_CONTROL.sub(lambda char: quote(char[0]), value)}\r\n" for name, value in values.items()]
     record = b"".join([b"WARC/1.1\r\n", "".join(lines).encode(), b"\r\n", block, b"\r\n\r\n"])
     if gzip_level is None:

@@ -115,7 +115,7 @@ class WarcReader(ds.DataSourceReader):
         return [file for file in visible if file.base_name.endswith((".warc", ".warc.gz"))]
 
     def partitions(self) -> list[Files]:
-        """Whole files, largest first, with small ones packed together. A record can only be found from a file's start."""
+        """Whole files, largest first, with small ones packed together. Records are only found from a file's start."""
         archives = sorted((file for file in self._archives() if file.size), key=lambda file: (-file.size, file.path))
         even_share = sum(file.size for file in archives) / int(self._options.get("min_partitions", 1))
         capacity = min(int(self._options.get("partition_bytes", PARTITION_BYTES)), even_share)

@@ -19,7 +19,7 @@ def word_statistics(text: str | None) -> dict[str, int]:
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(char in "#*$%&|<>" for char in text),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}),
+        "n_repeat_words": len({at + step for at, run in enumerate(triples) if counts[run] > 1 for step in range(3)}),
     }
 
 

@@ -48,7 +48,8 @@ def test_joined_leaves_equal_the_whole(library, codec, fragments, n_leaves):
 def test_a_cut_may_fall_anywhere(library, codec):
     text = f"{prose(1, 90)} they'll!'s  \n\n <|endoftext|>漢字😀 {'a' * 45} 1234567 {prose(2, 90)}"
     whole = library.encode(text, add_special_tokens=False).ids
-    assert all(codec.join(codec.encode(text[:at]), codec.encode(text[at:])).tolist() == whole for at in range(len(text)))
+    for at in range(len(text)):
+        assert codec.join(codec.encode(text[:at]), codec.encode(text[at:])).tolist() == whole
 
 
 def test_ordinary_text_needs_one_small_window(codec, monkeypatch):

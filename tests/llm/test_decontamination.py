@@ -9,7 +9,10 @@ from tests.llm.samples import documents, in_order, prose
 from tests.support.tables import frame
 
 # The questions are made up for the test.
-QUESTION = "{a} walks {x} {u} to school and {b} walks {y} {u} more than {a2}. How far does {b2} walk on the way there and back?"
+QUESTION = (
+    "{a} walks {x} {u} to school and {b} walks {y} {u} more than {a2}. "
+    "How far does {b2} walk on the way there and back?"
+)
 SHORT = "Which river is the longest here?"
 SUMS = "What is 12 + 7 - 30 + 41 - 5 + 66 - 17 + 8 - 29 + 10 - 3 + 52?"
 
@@ -54,7 +57,8 @@ def test_worked_cases(spark, items, options):
     docs = documents(spark, [text for text, *_ in CASES], contaminated="mine", key="k", item_id=7)
     rows = in_order(flag_leaks(docs, items, **options))
     assert [(row["contaminated"], row["reparameterised"]) for row in rows] == [tuple(case[1:]) for case in CASES]
-    assert [(rows[at]["item_ids"], rows[at]["matched_words"]) for at in (0, 12, 13, -1)] == [([1], 25), ([2], 6), ([], 14), ([], 0)]
+    details = [(rows[at]["item_ids"], rows[at]["matched_words"]) for at in (0, 12, 13, -1)]
+    assert details == [([1], 25), ([2], 6), ([], 14), ([], 0)]
     assert {(row["key"], row["item_id"]) for row in rows} == {("k", 7)}
 
 

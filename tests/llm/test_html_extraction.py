@@ -22,9 +22,9 @@ PAGES = [
     (f"<header><h1>Daily</h1>{MENU}</header><article>{ARTICLE}</article><aside><p>{OTHER}</aside><footer>©", TEXT),
     (f"<article><header><h1>Flood</h1></header><p>{ONE}<div class=adSlot>{OTHER}</div><p>No.<p>{TWO}</article>", TEXT),
     (f"<div id=cookie-bar><p>{TWO}</div><main>{ARTICLE}<div class=comments>{f'<p>{OTHER}' * 9}</div></main>", TEXT),
-    (f"<form><div class=has-sidebar>{MENU}<div class=post>{ARTICLE}</div><div class=sidebar>{TWO}</div></div></form>", TEXT),
+    (f"<form><div class=has-sidebar>{MENU}<div class=post>{ARTICLE}</div><div class=sidebar>{TWO}</div></form>", TEXT),
     (f"{MENU}<div>{ARTICLE}</div>{MENU}<div>All rights reserved</div>", TEXT),
-    (f"<article>{ARTICLE}<form><label>Your name</label><textarea>{TWO}</textarea></form></article><div><p>{OTHER}</div>", TEXT),
+    (f"<article>{ARTICLE}<form>Your name<textarea>{TWO}</textarea></form></article><div><p>{OTHER}</div>", TEXT),
     ("<article>" + f"<p>{ONE}" * 3000, "\n\n".join([ONE] * 3000)),
     ("<div>" * 20_000 + f"<article><p>😀 {ONE}", f"😀 {ONE}"),
     (f"<nav>{MENU}</nav>", ""),
@@ -63,7 +63,8 @@ def test_a_tree_learns_a_conjunction():
 
 def test_worked_pages(spark, tree):
     rows = [(number, page, "mine", "b") for number, (page, _) in enumerate(PAGES) for _ in range(2)]
-    found = in_order(extract_main_text(frame(spark, "id int, html string, text string, blocks string", rows), tree), "id")
+    pages = frame(spark, "id int, html string, text string, blocks string", rows)
+    found = in_order(extract_main_text(pages, tree), "id")
     assert [(row["text"], row["n_chars"], row["blocks"]) for row in found] == [
         (text, len(text), "b") for _, text in PAGES for _ in range(2)
     ]

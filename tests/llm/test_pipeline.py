@@ -33,7 +33,7 @@ def folder(tmp_path_factory) -> str:
     ids, texts = zip(*rows, rows[3], *PLANTED.items())
     clashing = dict.fromkeys(["score", "document", "n_removed", "contaminated", "a.b"], ["mine"] * len(ids))
     tables = {
-        "documents": {"doc_id": ids, "text": texts, "n_chars": [text and len(text) or None for text in texts], **clashing},
+        "documents": {"doc_id": ids, "text": texts, "n_chars": [len(text or "") or None for text in texts], **clashing},
         "labels": {"doc_id": range(61), "quality": [1] * 40 + [0] * 20 + [None]},
         "benchmark": {"item_id": [0, 1], "text": [ITEM, None]},
     }

@@ -107,6 +107,7 @@ def test_the_classifier_job_is_right_on_held_out_labels(spark, sample_dir):
 
 
 def test_the_rules_job_agrees_with_the_labels(spark, sample_dir):
-    rows = jobs.quality_verdicts(spark, sample_dir).join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").collect()
+    labels = jobs.read_table(spark, sample_dir, "labels")
+    rows = jobs.quality_verdicts(spark, sample_dir).join(labels, "doc_id").collect()
     assert not any(row.kept for row in rows if row.base_failed)
     assert np.mean([row.kept == row.quality for row in rows if not row.base_failed]) >= 0.98

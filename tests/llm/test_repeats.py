@@ -87,7 +87,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_levels_merge_geometrically_and_later_runs_find_earlier_texts(spark, tmp_path):
     draw, stock = random.Random(0), [prose(seed, 12) for seed in range(12)]
-    texts = [prose(100 + n, 30) + "".join(draw.choice(stock)[draw.randrange(20) :] for _ in range(3)) for n in range(80)]
+    quotes = ["".join(draw.choice(stock)[draw.randrange(20) :] for _ in range(3)) for _ in range(80)]
+    texts = [prose(seed, 30) + quote for seed, quote in enumerate(quotes, 100)]
     n_levels = []
     for start in range(0, 80, 20):
         index = SuffixIndex(spark, str(tmp_path), length=32)
@@ -117,4 +118,5 @@ def test_the_job_matches_brute_force(spark, small_dir):
         (len(spans), hashlib.sha256(without_spans(text, spans)).hexdigest())
         for text, spans in zip(texts, repeated_spans(texts, 200))
     ]
-    assert [(row["n_spans"], row["kept_sha256"]) for row in in_order(jobs.repeat_removals(spark, small_dir))] == expected
+    rows = in_order(jobs.repeat_removals(spark, small_dir))
+    assert [(row["n_spans"], row["kept_sha256"]) for row in rows] == expected

@@ -46,7 +46,8 @@ def test_written_documents_are_found_again(spark, tmp_path):
     ledger = write_token_files(spark.createDataFrame(table), str(tmp_path / "tokens"), END)
     (tmp_path / "tokens" / ".draft-of-a-lost-task.bin").write_bytes(b"\0")
     found = counted(spark, tmp_path / "tokens", block_tokens=1000).join(ledger, ["file", "doc_no"], "full")
-    assert rows_of(found, "doc_id", "n_tokens") == [(None, 1), (0, 2), (1, 0), (2, 0), (3, 3000), (3, 3000), (4, 1), (4, 2)]
+    expected = [(None, 1), (0, 2), (1, 0), (2, 0), (3, 3000), (3, 3000), (4, 1), (4, 2)]
+    assert rows_of(found, "doc_id", "n_tokens") == expected
 
 
 def test_an_empty_table_makes_an_empty_folder(spark, tmp_path):

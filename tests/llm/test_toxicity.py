@@ -96,7 +96,7 @@ def test_odd_rows(spark, labels):
     langs = ["en"] * 240 + [None, "en", "xx", "xx", None]
     docs = documents(spark, texts, [*range(243), 242, None], lang=langs, label="mine", score="mine", threshold=0)
     rows = in_order(classify_toxicity(docs, labels))[240:]
-    assert [(row["predicted"], row["flagged"]) for row in rows] == [(0, False), (0, False), (1, True), (1, True), (0, False)]
+    assert [row["predicted"] for row in rows] == [row["flagged"] for row in rows] == [0, 0, 1, 1, 0]
     assert rows[0]["score"] == pytest.approx(rows[1]["score"]) and rows[2]["threshold"] == 0.7
 
 
@@ -106,7 +106,8 @@ def test_empty_tables(spark, labels):
 
 
 def test_the_job_is_right_on_held_out_labels(spark, sample_dir):
-    rows = jobs.toxicity_scores(spark, sample_dir).join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").collect()
+    truth = jobs.read_table(spark, sample_dir, "labels")
+    rows = jobs.toxicity_scores(spark, sample_dir).join(truth, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     held_out = [row for row in rows if row.held_out]
     assert np.mean([row.predicted == row.toxic for row in held_out]) > np.mean([not row.toxic for row in held_out])

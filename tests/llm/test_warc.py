@@ -36,7 +36,8 @@ def archive(gzip_level=None) -> bytes:
 def payloads(path, *filters, **options) -> list[bytes]:
     reader = WarcReader(SCHEMA, {"path": str(path), **options})
     assert reader.pushFilters(list(filters)) == []
-    return [body for part in reader.partitions() for batch in reader.read(part) for body in batch["payload"].to_pylist()]
+    batches = [batch for part in reader.partitions() for batch in reader.read(part)]
+    return [body for batch in batches for body in batch["payload"].to_pylist()]
 
 
 def digest(html: str | None) -> str:
@@ -57,7 +58,8 @@ def test_only_wanted_payloads_are_decoded(tmp_path, monkeypatch, name, level):
 
 
 def test_small_files_are_packed_and_drafts_skipped(tmp_path):
-    for name, size in {"a.warc": 250, "b.warc": 60, "c.warc.gz": 40, "d.warc": 30, ".draft.warc": 5, "e.txt": 5}.items():
+    sizes = {"a.warc": 250, "b.warc": 60, "c.warc.gz": 40, "d.warc": 30, ".draft.warc": 5, "e.txt": 5}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     planned = WarcReader(SCHEMA, {"path": str(tmp_path), "partition_bytes": "100"}).partitions()
     assert [[path.rpartition("/")[2][0] for path in part.paths] for part in planned] == [["a"], ["b", "c"], ["d"]]
