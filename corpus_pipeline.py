@@ -18,9 +18,13 @@ from tallyward.llm.repeats import remove_repeats
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text for an operator, with the whole ``document`` beside them, where no added column can clash with it."""
+    """Id and text for an operator, with the other columns in ``document``, where no added one can clash with them."""
     use_small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text is judged like an empty one, repeated rows share their fate, and a score on the threshold stays.
     """
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(_wrapped(docs), model).where("predicted = 1").select("document.*")
+    return _unwrapped(score_quality(_wrapped(docs), model).where("predicted = 1"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Rows without words or without an id belong to no group, and stay.
     """
-    return drop_near_duplicates(_wrapped(docs)).select("document.*")
+    return _unwrapped(drop_near_duplicates(_wrapped(docs)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,16 +52,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     untouched = F.col("n_removed") == 0
     left = remove_repeats(_wrapped(docs)).where(untouched | F.col("kept_text").rlike(r"\S"))
-    shortened = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return left.select(F.when(untouched, F.col("document")).otherwise(shortened).alias("document")).select("document.*")
+        recounted = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(recounted)
+        left = left.withColumn("document", F.col("document").withField("n_chars", n_chars))
+    return _unwrapped(left.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay, and repeated rows share their fate."""
     flagged = flag_leaks(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where("not contaminated").select("document.*")
+    return _unwrapped(flagged.where("not contaminated"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
