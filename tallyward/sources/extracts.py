@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cache
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.sources.schemas import REPORTS, SCHEMAS
+from tallyward.sources.schemas import LOOKUP_KEYS, SCHEMAS
+from tallyward.storage.scratch import materialise
 from tallyward.storage.table import StoredTable
 
 
@@ -54,7 +56,28 @@ class Extracts:
 
     def for_quarters(self, quarters: Sequence[str]) -> Extracts:
         """Only the files of some quarters. The filter reaches the scans; lookup tables stay whole."""
-        return Extracts(lambda name: self[name].where(F.col("qtr").isin(*quarters)) if name in REPORTS else self[name])
+        wanted = F.col("qtr").isin(*quarters)
+        return Extracts(lambda name: self[name] if name in LOOKUP_KEYS else self[name].where(wanted))
+
+    def derived(self, derive: Callable[..., DataFrame], *settings) -> DataFrame:
+        """``derive(self, *settings)``, for a table that several reports build on."""
+        return derive(self, *settings)
+
+
+class SharedExtracts(Extracts):
+    """Extracts for many reports at once. Each derived table is computed once, by the first report to ask for it."""
+
+    def __init__(self, extracts: Extracts):
+        super().__init__(extracts.__getitem__)
+        self._tables: dict[tuple, DataFrame] = {}
+        self._locks: dict[tuple, Lock] = {}
+
+    def derived(self, derive: Callable[..., DataFrame], *settings) -> DataFrame:
+        key = (derive, *settings)
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._tables:
+                self._tables[key] = materialise(derive(self, *settings))
+        return self._tables[key]
 
 
 Report = Callable[[Extracts], DataFrame]

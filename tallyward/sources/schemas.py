@@ -30,6 +30,8 @@ SCHEMAS = {
         case_mix string, med_case_mix string, surg_case_mix string, avg_los string""",
     "productivity_extract": f"""{_LINE}, coder string, total_visits bigint, coding_transactions bigint,
         hold_transactions bigint, total_minutes double, minutes_per_visit double""",
+    "team_queries": """query_id bigint, hub bigint, qtr string, visit_id string, facility string,
+        provider_response string, query_date date, query_author string""",
     "facilities": """facility string, fac string, hub bigint, fac_group string, size_class string,
         name_internal string, id_field string, id_prefixes array<string>""",
     "drg_weights": """drg bigint, grouper string, soi bigint, title string, mdc string, med_proc string,

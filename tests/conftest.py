@@ -26,16 +26,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Four quarters of extracts from eight hubs."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Four quarters of extracts from two hubs."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")

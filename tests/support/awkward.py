@@ -230,6 +230,10 @@ def _lookups(random: Random) -> dict[str, list[dict]]:
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve input tables."""
+    """The rows of all input tables."""
     random = Random(seed)
-    return {**{table: _extract(random, table) for table in REPORTS}, **_lookups(random)}
+    tables = {**{table: _extract(random, table) for table in REPORTS}, **_lookups(random)}
+    cells = {"hub": HUBS, "qtr": QUARTERS, "visit_id": ("v", "w", None), "facility": FACILITIES}
+    cells["provider_response"] = RESPONSES
+    asked = [{"query_id": n, **{name: random.choice(choices) for name, choices in cells.items()}} for n in range(400)]
+    return {**tables, "team_queries": asked}

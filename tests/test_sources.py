@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.reports.suggestions.listing import suggestions
-from tallyward.sources.csv_rows import numbered_lines, whole_rows, with_cells
+from tallyward.sources.csv_rows import CsvFiles
 from tallyward.sources.extracts import Extracts, read_table
 from tallyward.sources.layouts import LAYOUTS
 from tallyward.sources.lookup_files import load_lookup
 from tallyward.sources.printed_tables import UnreadableFileError
 from tallyward.sources.report_files import load_report_files
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS, read_typed_csv
-from tallyward.sources.workbooks import sheet_rows
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, rows_of
-from tests.support.files import printed, write_csv, write_report_files, write_sheet, write_workbook
+from tests.support.files import printed, write_csv, write_report_files
 from tests.support.tables import arrow_table, frame
 
 _HARD_TEXT = ["a", ",", '"', '""', "\n", "\r\n", "\r", " ", "\t", "\\", '\\"', "#", "é😀", "\x00", " ", "﻿", "007"]
@@ -47,15 +47,17 @@ def test_one_file_is_read_in_many_splits_with_its_rows_intact(spark, files):
     write_csv(files / "big.csv", rows)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
 
-    lines = numbered_lines(session.read.text(str(files), lineSep="\n"))
-    assert lines.select("split").distinct().count() > 10
-    cells = dict(with_cells(whole_rows(lines), 3).select("line_no", "cells").collect())
+    numbered = CsvFiles(session, str(files)).rows().select("line_no", "cells", F.spark_partition_id()).collect()
+    assert len({task for *_, task in numbered}) > 10
+    cells = {line_no: row for line_no, row, _ in numbered}
     assert cells == {line_no: [cell or None for cell in row] for line_no, row in enumerate(rows, 1)}
 
 
 @pytest.mark.parametrize("table", ["visit_listing", "query_listing", "productivity_extract"])
-def test_awkward_rows_survive_csv_files_and_workbooks(files, load, table):
+def test_awkward_rows_survive_csv_files(files, load, table):
     rows = awkward_tables(seed=1)[table]
     write_report_files(files, table, rows)
     blanked = arrow_table(table, [{name: None if cell == "" else cell for name, cell in row.items()} for row in rows])
@@ -94,8 +96,9 @@ def test_a_file_sent_again_replaces_its_rows_even_by_none(files, load):
         ("2018.1_2_CDI09d.csv", b'Visit ID\n5" disk\n3" disk\n', "stray quote in row 2"),
         ("2018.1_2_CDI09d.csv", b"Visit ID\ncaf\xe9\n", "row 2 is not UTF-8"),
         ("2018.1_2_CDI09d.csv", b"Visit ID,Total Visits\n1,many\n", "row 2 has no bigint in total_visits"),
-        ("2018.1_2_CDI09d.xlsx", b"no archive", "not a readable workbook"),
-        ("2018.1_1_CDI09d.xlsx", b"a second copy", "more than one file"),
+        ("2018.1_2_CDI09d.csv", b"Visit ID,Patient Name,MRN\n1,Doe, Jane,7\n", "row 2 has more cells than"),
+        pytest.param("2018.1_2_CDI09d.csv", b'Visit ID\n"' + b"1\n" * 20_000 + b'2"\n', "row 2 stays open", id="long"),
+        ("2018.1_01_CDI09d.csv", b"a second copy", "more than one file"),
         ("Q1_2_CDI09d.csv", b"Visit ID\n", "not named"),
         ("2018.1_2_old_CDI09d.csv", b"Visit ID\n", "not named"),
     ],
@@ -103,39 +106,23 @@ def test_a_file_sent_again_replaces_its_rows_even_by_none(files, load):
 def test_an_unreadable_file_is_named_and_nothing_is_stored(files, load, tmp_path, name, content, reason):
     write_csv(files / "2018.1_1_CDI09d.csv", printed("query_listing", [{"visit_id": "1"}]))
     (files / name).write_bytes(content)
-    with pytest.raises(UnreadableFileError, match=f"{name}: .*{reason}"):
+    with pytest.raises(UnreadableFileError, match=f"{name}.*: .*{reason}"):
         load("query_listing")
     assert not list(tmp_path.glob("data/*/_versions/*.json"))
 
 
-def test_workbook_cells_of_every_kind(tmp_path):
-    rows = """
-        <row r="3"><c r="B3" t="s"><v>0</v></c><c t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is></c></row>
-        <row><c s="1"/></row>
-        <row><c><v>1.2E-5</v></c><c><v>300.0</v></c><c><v>1.1000000000000001</v></c><c t="e"><v>#N/A</v></c></row>
-        <row><c s="1"><v>43101</v></c><c s="2"><v>43101.75</v></c><c s="3"><v>4.5</v></c></row>
-        <row r="9"><c r="AA9" t="str"><f>A1</f><v>far</v></c></row>"""
-    write_sheet(tmp_path / "a.xlsx", rows, "<si><r><t>Rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si>")
-    assert dict(sheet_rows((tmp_path / "a.xlsx").read_bytes())) == {
-        3: [None, "Rich text", "a\rb_x0041_"],
-        5: ["0.000012", "300", "1.1", "#N/A"],
-        6: ["01/01/2018", "01/01/2018", "4.5"],
-        9: [*[None] * 26, "far"],
-    }
+def test_a_quote_in_the_preamble_is_harmless_and_no_line_is_copied_to_scratch(spark, files, load):
+    (files / "2018.1_1_IP004.csv").write_text('"Setting\n5" disk\n' + "\n" * 10 + 'Visit ID,Name\n1,"Zed, Zoe",,\n')
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    assert rows_of(load("visit_listing"), "line_no", "visit_id", "patient_name") == [(14, "1", "Zed, Zoe")]
+    copies = [file for folder in set(scratch.iterdir()) - before for file in folder.rglob("*.parquet")]
+    assert copies and not any("Zoe" in str(pq.read_table(file).to_pylist()) for file in copies)
 
 
-def test_workbook_dates_follow_its_calendar(tmp_path):
-    write_workbook(tmp_path / "a.xlsx", [[date(2018, 3, 4)]])
-    write_sheet(tmp_path / "b.xlsx", '<row><c s="1"><v>41701</v></c></row>', settings_xml='<workbookPr date1904="1"/>')
-    for name in ("a.xlsx", "b.xlsx"):
-        assert list(sheet_rows((tmp_path / name).read_bytes())) == [(1, ["03/04/2018"])]
-
-
-def test_workbook_dates_reach_the_reports_as_dates(files, load):
-    lines = [{"dx_proc": "Dx: A01-x"}, {"visit_id": "1", "disch_date": date(2018, 3, 4)}]
-    write_workbook(files / "2018.1_1_CAC008.xlsx", printed("suggestion_listing", lines))
-    loaded = Extracts.of(suggestion_listing=load("suggestion_listing"))
-    assert rows_of(suggestions(loaded), "code", "disch_date") == [("A01", date(2018, 3, 4))]
+def test_sheet_rows_wider_than_their_headings_stay_whole(files, load):
+    write_csv(files / "2018.1_1_CAC007_ip_dx_cdr.csv", [*[[]] * 10, ["Entry Method"], ["a", "", "c"]])
+    assert rows_of(load("entry_sheets"), "line_no", "cells") == [(11, ["Entry Method"]), (12, ["a", None, "c"])]
 
 
 def test_typed_csv_reads_formats_and_counts_bad_cells(spark, files):
@@ -159,12 +146,13 @@ def test_any_text_survives_writing_and_reading_typed_csv(spark, tmp_path, left_o
 
 
 def test_a_large_typed_csv_file_is_read_by_many_tasks(spark, files):
-    write_csv(files / "feed.csv", [["n", "note"], *[[n, 'a "quoted", text'] for n in range(2000)]])
+    notes = ['a "quoted", text' if n % 50 else "a line\nbreak" for n in range(2000)]
+    write_csv(files / "feed.csv", [["n", "note"], *enumerate(notes)])
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
     typed = read_typed_csv(session, str(files), "n int, note string")
     assert typed.select(F.spark_partition_id()).distinct().count() > 10
-    assert rows_of(typed) == [(n, 'a "quoted", text', 0) for n in range(2000)]
+    assert rows_of(typed) == [(n, note, 0) for n, note in enumerate(notes)]
 
 
 def test_typed_csv_refuses_other_headings(spark, files):
@@ -181,7 +169,7 @@ def test_a_faulty_lookup_file_leaves_the_loaded_one(spark, files, tmp_path, seco
     rows = [["facility", "id_prefixes", "hub", "phone"], ["North", "007|N", 1, "none"]]
     with pytest.raises(FileNotFoundError):
         load_lookup(spark, str(files), "facilities", str(tmp_path))
-    write_workbook(files / "facilities.xlsx", rows)
+    write_csv(files / "facilities.csv", rows)
     load_lookup(spark, str(files), "facilities", str(tmp_path))
     write_csv(tmp_path / "facilities.csv", [*rows, second_row])
     with pytest.raises(UnreadableFileError, match=f"facilities.csv: .*{problem}"):
