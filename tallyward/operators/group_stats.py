@@ -4,81 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.measures import named
-from tallyward.operators.fill import line_block
 from tallyward.operators.joins import attach
 
-# A group with about this many lines or more is hot: too large to hand to one task.
-HOT_GROUP_LINES = 20_000
-# The statistics of at most this many hot groups are broadcast.
-MAX_BROADCAST_GROUPS = 2_000
-
-# The probe for hot groups is just dense enough to meet this many lines of the smallest one.
-_PROBE_HITS = 25
-# A hot group is split into stretches of 2**10 line numbers of one hub.
-_SALT_BITS = 10
 # Together these have at most four values per quarter, whatever the size of the company.
 _BOUNDED_KEYS = {"qtr", "ip_op", "dx_px"}
 
 
-def _hot_groups(lines: DataFrame, group: Column, hot_lines: int) -> DataFrame:
-    """Estimate which groups are hot. That decides only the route that a group takes, never its result."""
-    hits = min(_PROBE_HITS, hot_lines)
-    return lines.sample(hits / hot_lines, seed=0).groupBy(group.alias("group")).count().where(F.col("count") >= hits)
-
-
-def _window(keys: Sequence[str], *salt: str) -> WindowSpec:
-    # Sorting by the finest key first settles most comparisons on its leading bytes.
-    return Window.partitionBy(*reversed(keys), *salt)
-
+def with_group_stats(lines: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
+    """Add each aggregate in ``stats``, taken over the lines with the same ``keys``, as a column.
 
-def _by_salting(lines: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], is_hot: Column) -> DataFrame:
-    hot_stats = lines.where(is_hot).groupBy(*keys).agg(F.struct(*named(stats)).alias("_stats"))
-    salt = F.when(is_hot, F.xxhash64("hub", line_block("line_no", _SALT_BITS)))
-    values = {
-        name: F.when(F.col("_salt").isNull(), stat.over(_window(keys, "_salt"))).otherwise(F.col("_stats")[name])
-        for name, stat in stats.items()
-    }
-    salted = attach(lines, F.broadcast(hot_stats), keys).withColumn("_salt", salt)
-    return salted.withColumns(values).drop("_salt", "_stats")
-
-
-def _by_joining(lines: DataFrame, keys: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
+    The result is that of a window, but a window would send a hot group to one task. Here groups are
+    aggregated map side and joined back, and adaptive execution splits a hot one.
+    """
     all_stats = lines.groupBy(*keys).agg(*named(stats))
     return attach(lines.drop(*stats), all_stats, keys).select(*dict.fromkeys([*lines.columns, *stats]))
 
 
-def with_group_stats(
-    lines: DataFrame,
-    keys: Sequence[str],
-    stats: Mapping[str, Column],
-    probe: DataFrame | None = None,
-    hot_lines: int = HOT_GROUP_LINES,
-    max_broadcast: int = MAX_BROADCAST_GROUPS,
-) -> DataFrame:
-    """Add each aggregate in ``stats``, taken over the extract lines with the same ``keys``, as a column.
-
-    The result is always that of a window over ``keys``, but a window would send a hot group to one task:
-
-    * Without hot groups, the window is used, and ``lines`` is computed and shuffled once.
-    * A few hot groups are aggregated map side and their statistics broadcast, while their lines are salted.
-    * With more than ``max_broadcast`` of them, all groups are aggregated and joined back.
-
-    List ``keys`` from coarse to fine. Hot groups are looked for in ``probe``, if a cheaper table has the same keys.
-    """
-    group = F.xxhash64(*keys)
-    hot_groups = _hot_groups(lines if probe is None else probe, group, hot_lines)
-    hot = [row.group for row in hot_groups.take(max_broadcast + 1)]
-    if not hot:
-        return lines.withColumns({name: stat.over(_window(keys)) for name, stat in stats.items()})
-    if len(hot) <= max_broadcast:
-        return _by_salting(lines, keys, stats, group.isin(hot))
-    return _by_joining(lines, keys, stats)
-
-
 def quarter_stats(rows: DataFrame, stats: Mapping[str, Column], keys: Sequence[str] = ("qtr",)) -> DataFrame:
     """Company-wide aggregates per quarter, or per setting and code type in it, marked for broadcast."""
     if not set(keys) <= _BOUNDED_KEYS:

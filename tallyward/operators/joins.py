@@ -7,21 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-
-
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small; a larger one is joined by shuffle."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= limit_bytes else table
-
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str] | None = None, how: str = "left") -> DataFrame:
     """Join ``facts`` to ``rows`` on ``keys`` (default: all shared columns). A null key matches a null key.
 
     ``how`` is left, inner, semi or anti. Null-safe keys also give both sides a shuffle of their own,
     even when ``facts`` was just grouped by the same keys, and only that shape of join lets adaptive
-    execution split a hot key over many tasks.
+    execution split a hot key over many tasks. Whether ``facts`` is broadcast instead is left to
+    the session's ``spark.sql.autoBroadcastJoinThreshold``.
     """
     if keys is None:
         keys = [name for name in rows.columns if name in facts.columns]
@@ -30,8 +23,3 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str] | None = None,
     renamed = {key: f"_fact_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str] | None = None, how: str = "left") -> DataFrame:
-    """:func:`attach` a stored table, without shuffling ``rows`` if that table is small."""
-    return attach(rows, broadcast_if_small(table), keys, how)

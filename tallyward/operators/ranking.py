@@ -23,17 +23,18 @@ def _rows_before(ordered: WindowSpec) -> Column:
     return or_zero(F.sum("n_equal").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+def _value_counts(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    n_equal = F.sum(weight) if weight else F.count("*")
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(n_equal.alias("n_equal"))
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_positions(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """One row per group and distinct non-null number, with ``n_equal``, ``n_below`` and ``n_in_group``.
 
     No group is sorted in one task. Equal values are counted map side, distinct values are sorted
     within narrow bands, and only the bands' counts are accumulated per group.
     """
-    counts = _value_counts(rows, keys, value).withColumn("_band", _band(value))
+    counts = _value_counts(rows, keys, value, weight).withColumn("_band", _band(value))
     group = Window.partitionBy(*keys)
     bands = (
         counts.groupBy(*keys, "_band")
@@ -52,9 +53,12 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
-def with_low_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Rank each row in its group, lowest ``value`` first. Ties share a rank; null has none."""
-    ranks = value_positions(rows, keys, value).select(*keys, value, (F.col("n_below") + 1).alias(name))
+def with_low_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
+    """Rank each row in its group, lowest ``value`` first. Ties share a rank; null has none.
+
+    A row that stands for several has their number in the column ``weight``.
+    """
+    ranks = value_positions(rows, keys, value, weight).select(*keys, value, (F.col("n_below") + 1).alias(name))
     return attach(rows, ranks, [*keys, value])
 
 

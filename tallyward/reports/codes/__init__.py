@@ -1,5 +1,6 @@
 """Precision and recall of single codes, by coder, facility, hub and clinical category."""
 
+from tallyward.reports.codes.causes import code_refusal_cause
 from tallyward.reports.codes.detail import (
     coder_code_detail,
     coder_code_patterns,
@@ -18,6 +19,7 @@ from tallyward.reports.codes.rates import (
 __all__ = [
     "ccmcc_code_precision",
     "code_category_precision",
+    "code_refusal_cause",
     "coder_code_detail",
     "coder_code_patterns",
     "coder_code_rank",

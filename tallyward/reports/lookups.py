@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN, or_unknown
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.sources.extracts import Extracts
 
 # A facility's short code, region and size class.
@@ -22,14 +22,14 @@ def with_facility_details(
 ) -> DataFrame:
     """Add ``FACILITY_DETAILS`` by exact name, with ``missing`` for an unlisted facility or a blank value."""
     listed = extracts["facilities"].select(F.col("facility").alias(name_column), *FACILITY_DETAILS)
-    detailed = look_up(rows, listed, [name_column])
+    detailed = attach(rows, listed, [name_column])
     return detailed if missing is None else detailed.fillna(missing, FACILITY_DETAILS)
 
 
 def with_code_facts(rows: DataFrame, extracts: Extracts, columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` of the code book by exact code: ``is_`` flags as booleans, missing text as unknown."""
     read = {name: F.col(name).eqNullSafe(FLAG_SET) if name.startswith("is_") else or_unknown(name) for name in columns}
-    return look_up(rows, extracts["code_book"].select("code", *columns), ["code"]).withColumns(read)
+    return attach(rows, extracts["code_book"].select("code", *columns), ["code"]).withColumns(read)
 
 
 def drg_weights(extracts: Extracts, grouper: str) -> DataFrame:

@@ -5,24 +5,27 @@ Rates start from the visit listing, because the query listing can't show those w
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.cells import or_zero
+from tallyward.functions.cells import UNKNOWN, or_zero
 from tallyward.functions.labels import APR, DIAGNOSIS, INPATIENT
 from tallyward.functions.measures import correlation, named, sums
 from tallyward.operators.group_stats import with_quarter_stats
+from tallyward.operators.joins import attach
 from tallyward.operators.ranking import with_low_rank
-from tallyward.operators.reshape import stack
+from tallyward.operators.reshape import at_levels, stack
 from tallyward.reports.entry.mix import chosen_codes
 from tallyward.reports.entry.sheets import entry_method_families
-from tallyward.reports.physician_queries.volumes import query_counts
+from tallyward.reports.physician_queries.volumes import WITHDRAWN, query_counts, standing_queries
 from tallyward.reports.precision.coders import CODER, lead_facilities, with_lead_facility
 from tallyward.reports.precision.lines import detail_lines
 from tallyward.reports.productivity.minutes import inpatient_pace
 from tallyward.reports.visits.drgs import coded_results, drg_results, with_apr_weights
 from tallyward.reports.visits.facility import visit_facility, with_visit_facility
-from tallyward.reports.visits.listing import visit_lines
+from tallyward.reports.visits.listing import under_coder_headings, visit_lines
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
@@ -141,6 +144,11 @@ def coder_query_context(extracts: Extracts) -> DataFrame:
     return context_measures(coder_context_counts(extracts))
 
 
+def _facility_counts(extracts: Extracts) -> DataFrame:
+    placed = with_visit_facility(drg_results(extracts, APR, keep_visits_without=True), extracts)
+    return _context_counts(placed.dropna(subset="facility"), extracts, "facility")
+
+
 def facility_query_context(extracts: Extracts) -> DataFrame:
     """Each facility's query rate beside its severity, precision and the documentation team's share of its diagnoses.
 
@@ -148,13 +156,12 @@ def facility_query_context(extracts: Extracts) -> DataFrame:
     is ``queries`` if the facility reaches the company's query rate, else ``covered_by_cdi`` if its team
     reaches the company's share, else ``rarely_queries``.
     """
-    placed = with_visit_facility(drg_results(extracts, APR, keep_visits_without=True), extracts)
     entered = (
         entry_method_families(extracts, ["CAC007_ip_dx_fac"])
         .groupBy("qtr", F.col("owner").alias("facility"))
         .agg(*sums("n_cdi"), F.sum(chosen_codes()).alias("n_chosen"))
     )
-    counts = _context_counts(placed.dropna(subset="facility"), extracts, "facility")
+    counts = _facility_counts(extracts)
     company = {
         "company_rate": F.sum("n_queries") / F.sum("n_accounts"),
         "company_share": F.try_divide(F.sum("n_cdi"), F.sum("n_chosen")),
@@ -170,19 +177,61 @@ def facility_query_context(extracts: Extracts) -> DataFrame:
     )
 
 
-def query_rate_correlations(extracts: Extracts) -> DataFrame:
-    """Per quarter, the correlation over coders for each of ``COMPARISONS``, among coders with both values."""
+def _correlations(units: DataFrame, comparisons: Mapping[str, tuple[str, str]], count: str, *keys: str) -> DataFrame:
+    """Per quarter, ``keys`` and comparison (``versus``), the correlation among the units that have both values."""
     pairs = {}
-    for versus, (x, y) in COMPARISONS.items():
+    for versus, (x, y) in comparisons.items():
         both = F.col(x).isNotNull() & F.col(y).isNotNull()
         pairs[versus] = {"x": F.when(both, F.col(x).cast("double")), "y": F.when(both, F.col(y).cast("double"))}
     return (
-        stack(coder_query_context(extracts), "versus", pairs)
-        .groupBy("qtr", "versus")
+        stack(units, "versus", pairs)
+        .groupBy("qtr", *keys, "versus")
         .agg(
-            F.count("x").alias("n_coders"),
+            F.count("x").alias(count),
             F.avg("x").alias("mean_x"),
             F.avg("y").alias("mean_y"),
             correlation("x", "y").alias("correlation"),
         )
     )
+
+
+def query_rate_correlations(extracts: Extracts) -> DataFrame:
+    """Per quarter, the correlation over coders for each of ``COMPARISONS``, among coders with both values."""
+    return _correlations(coder_query_context(extracts), COMPARISONS, "n_coders")
+
+
+def facility_query_correlations(extracts: Extracts) -> DataFrame:
+    """Per quarter, how the facilities' query rates correlate with their severity and their precision.
+
+    The ``rate`` is that of the ``coders`` alone, or ``combined`` with the documentation team's queries. Those count
+    like the coders': each row with a visit and a response other than a withdrawal.
+    """
+    stands = F.col("visit_id").isNotNull() & (F.col("provider_response") != WITHDRAWN)
+    teams = extracts["team_queries"].where(stands).groupBy("qtr", "facility").agg(F.count("*").alias("n_team"))
+    combined = (F.col("n_queries") + or_zero("n_team")) / F.col("n_accounts")
+    facilities = _facility_counts(extracts).join(teams, ["qtr", "facility"], "left").withColumns(_context_rates())
+    rates = stack(facilities, "rate", {"coders": {"asked": "query_rate"}, "combined": {"asked": combined}})
+    comparisons = {"severity": ("asked", "mean_severity"), "precision": ("asked", "precision_rate")}
+    return _correlations(rates, comparisons, "n_facilities", "rate")
+
+
+def local_query_standings(extracts: Extracts) -> DataFrame:
+    """Each coder's query rate on each hub and at each facility where they coded, ranked there from the lowest.
+
+    Only the accounts and queries of that place count, and ``peer_rate`` is the rate of all its coders together.
+    """
+    place, levels = ["qtr", "level", "level_value"], {"hub": "hub", "facility": "facility"}
+    visits = with_visit_facility(under_coder_headings(extracts["visit_listing"], extracts), extracts)
+    accounts = (
+        at_levels(visits, levels)
+        .dropna(subset="level_value")
+        .groupBy(*place, "coder_id")
+        .agg(F.count_distinct("hub", "visit_id").alias("n_accounts"))
+    )
+    queries = at_levels(standing_queries(extracts).fillna(UNKNOWN, "facility"), levels)
+    asked = queries.groupBy(*place, "coder_id").count()
+    counts = attach(accounts, asked).withColumn("n_queries", or_zero("count")).drop("count")
+    rates = materialise(counts.withColumn("query_rate", F.col("n_queries") / F.col("n_accounts")))
+    peers = {"n_coders": F.count("*"), "peer_rate": F.sum("n_queries") / F.sum("n_accounts")}
+    ranked = with_low_rank(rates, place, "query_rate", "low_rank")
+    return attach(ranked, rates.groupBy(*place).agg(*named(peers)), place).select(*rates.columns, *peers, "low_rank")

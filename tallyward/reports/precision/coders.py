@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.cells import or_unknown, or_zero
 from tallyward.functions.measures import CODE_COUNTS, LOW_PERCENT, acceptance_rates, named, precision_at_most, sums
 from tallyward.functions.periods import period_index
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.reports.lookups import FACILITY_DETAILS, with_facility_details
 from tallyward.reports.precision.lines import detail_lines
 from tallyward.sources.extracts import Extracts
@@ -38,9 +38,17 @@ def _lead_columns(lead: Column, all_coded: Column) -> dict[str, Column]:
     return {"lead_facility": lead["facility"], "lead_share": or_zero(F.try_divide(-lead["minus_coded"], all_coded))}
 
 
+def _stratum_totals(extracts: Extracts) -> DataFrame:
+    return detail_lines(extracts).groupBy(*CODER_STRATUM).agg(*sums(*CODE_COUNTS), F.min(lead_order()).alias("lead"))
+
+
+def _leads(extracts: Extracts) -> DataFrame:
+    return extracts.derived(_stratum_totals).groupBy(*CODER).agg(*named(_lead_columns(F.min("lead"), F.sum("coded"))))
+
+
 def lead_facilities(extracts: Extracts) -> DataFrame:
     """:func:`coder_lead_facility` without the details from the facility list."""
-    return detail_lines(extracts).groupBy(*CODER).agg(*named(_lead_columns(F.min(lead_order()), F.sum("coded"))))
+    return extracts.derived(_leads)
 
 
 def coder_lead_facility(extracts: Extracts) -> DataFrame:
@@ -54,16 +62,14 @@ def with_lead_facility(rows: DataFrame, leads: DataFrame, columns: Sequence[str]
     For a large table of lines, materialise ``leads`` first: if they prove small, the lines aren't shuffled.
     """
     filled = {name: or_zero(name) if name == "lead_share" else or_unknown(name) for name in columns}
-    return look_up(rows, leads.select(*CODER, *columns), CODER).withColumns(filled)
+    return attach(rows, leads.select(*CODER, *columns), CODER).withColumns(filled)
 
 
 def _coder_totals(extracts: Extracts) -> DataFrame:
     # A coder has at most four rows, so the lead facility comes from a window rather than a second scan.
     coder = Window.partitionBy(*CODER)
     return (
-        detail_lines(extracts)
-        .groupBy(*CODER_STRATUM)
-        .agg(*sums(*CODE_COUNTS), F.min(lead_order()).alias("lead"))
+        extracts.derived(_stratum_totals)
         .withColumns({**coder_rates(), **_lead_columns(F.min("lead").over(coder), F.sum("coded").over(coder))})
         .drop("lead")
     )
@@ -76,13 +82,17 @@ def coder_precision_recall(extracts: Extracts) -> DataFrame:
 
 def coder_quarter_trend(extracts: Extracts) -> DataFrame:
     """Each coder's volume and rates beside those of the calendar quarter before; null if that one is missing."""
+    return quarter_trend(_coder_totals(extracts))
+
+
+def quarter_trend(coders: DataFrame) -> DataFrame:
+    """:func:`coder_quarter_trend` from rows of :func:`coder_precision_recall`."""
     by_quarter = Window.partitionBy(*_SERIES).orderBy("qtr")
     follows_directly = period_index("qtr") - period_index(F.lag("qtr").over(by_quarter)) == 1
     compared = ("coded", "precision_rate", "recall_rate", "lead_facility")
     previous = {f"prev_{name}": F.when(follows_directly, F.lag(name).over(by_quarter)) for name in compared}
     return (
-        _coder_totals(extracts)
-        .select(*CODER_STRATUM, *compared)
+        coders.select(*CODER_STRATUM, *compared)
         .withColumns(previous)
         .withColumns(
             {
@@ -98,11 +108,15 @@ def coder_quarter_trend(extracts: Extracts) -> DataFrame:
 
 def persistent_low_precision(extracts: Extracts, min_quarters: int = 2) -> DataFrame:
     """Runs of consecutive quarters with low precision, which tell a lasting outlier from a one-off dip."""
+    return low_precision_runs(_coder_totals(extracts), min_quarters)
+
+
+def low_precision_runs(coders: DataFrame, min_quarters: int = 2) -> DataFrame:
+    """:func:`persistent_low_precision` from rows of :func:`coder_precision_recall`."""
     # Within a run, quarter and row number rise together, so their difference names the run.
     run = period_index("qtr") - F.row_number().over(Window.partitionBy(*_SERIES).orderBy("qtr"))
     return (
-        _coder_totals(extracts)
-        .where((F.col("suggested") > FEW_SUGGESTIONS) & precision_at_most(LOW_PERCENT))
+        coders.where((F.col("suggested") > FEW_SUGGESTIONS) & precision_at_most(LOW_PERCENT))
         .withColumn("run", run)
         .groupBy(*_SERIES, "run")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN
 from tallyward.functions.measures import CODE_COUNTS, GOAL_PERCENT, LOW_PERCENT, acceptance_percents, named, sums
-from tallyward.operators.joins import attach, look_up
+from tallyward.operators.joins import attach
 from tallyward.operators.ranking import exact_percentiles, top_with_ties
 from tallyward.operators.reshape import stack
 from tallyward.reports.precision.coders import coder_lead_facility, with_lead_facility
@@ -26,7 +26,7 @@ _CANDIDATE = (*FILE, "metric", "line_no", "coder_id", "fac", "volume", "rate")
 
 def _with_cut(lines: DataFrame, volume: str, percent: int) -> DataFrame:
     """Add ``cut``, the given percentile of ``volume`` over the line's file."""
-    return look_up(lines, materialise(exact_percentiles(lines, FILE, volume, {"cut": percent})), FILE)
+    return attach(lines, materialise(exact_percentiles(lines, FILE, volume, {"cut": percent})), FILE)
 
 
 def _percent_stats(*stats: str) -> dict[str, Column]:
@@ -51,7 +51,7 @@ def coder_goal_distance(extracts: Extracts, goal: float = GOAL_PERCENT) -> DataF
     levels = {"fac": (facility, F.col("facility").isNotNull()), "hub": (FILE, F.col("facility").isNull())}
     for suffix, (keys, is_level) in levels.items():
         of_level = figures.where(is_level).select(*keys, *[F.col(name).alias(f"{name}_{suffix}") for name in stats])
-        kept = look_up(kept, of_level, keys)
+        kept = attach(kept, of_level, keys)
     return kept
 
 

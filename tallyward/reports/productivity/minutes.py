@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import CLOSING_MARK, or_zero, person_id
 from tallyward.functions.labels import INPATIENT, report_ip_op
-from tallyward.functions.measures import sums
+from tallyward.functions.measures import sums, weighted_mean
 from tallyward.operators.joins import attach
 from tallyward.reports.precision.coders import CODER, coder_lead_facility, lead_facilities, with_lead_facility
 from tallyward.reports.visits.drgs import visit_drg_wide
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
 
+# What a coder's inpatient visits add up to: days of stay, DRG weight, and the days that their DRGs lead one to expect.
+WORKLOAD = ("patient_days", "total_weight", "expected_days")
+# A pace within this fraction of its benchmark equals it.
+_SAME_PACE = 1e-9
+
 
 def coder_productivity(extracts: Extracts) -> DataFrame:
     """One row per coder line of the inpatient and outpatient productivity reports, with the printed figures."""
@@ -59,17 +64,16 @@ def coder_normalised_productivity(extracts: Extracts) -> DataFrame:
 
     Minutes per visit penalise whoever codes the long and complex stays; these three measures don't.
     """
-    is_inpatient = F.col("ip_op") == INPATIENT
-    workload = {"patient_days": "los", "total_weight": "apr_wgt", "expected_days": "apr_alos"}
-    stays = (
-        visit_drg_wide(extracts)
-        .where(is_inpatient)
-        .groupBy(*CODER)
-        .agg(*[F.sum(or_zero(source)).alias(name) for name, source in workload.items()])
-    )
+    visits = visit_drg_wide(extracts).where(F.col("ip_op") == INPATIENT)
+    totals = [F.sum(or_zero(source)).alias(name) for name, source in zip(WORKLOAD, ("los", "apr_wgt", "apr_alos"))]
+    return minutes_per_workload(visits.groupBy(*CODER).agg(*totals), extracts)
+
+
+def minutes_per_workload(stays: DataFrame, extracts: Extracts) -> DataFrame:
+    """:func:`coder_normalised_productivity` from each coder's inpatient ``WORKLOAD``."""
     minutes = (
         coder_productivity(extracts)
-        .where(is_inpatient & F.col("total_minutes").isNotNull())
+        .where((F.col("ip_op") == INPATIENT) & F.col("total_minutes").isNotNull())
         .groupBy(*CODER)
         .agg(F.sum("total_minutes").alias("minutes"))
     )
@@ -82,9 +86,42 @@ def coder_normalised_productivity(extracts: Extracts) -> DataFrame:
         *CODER,
         "fac_group",
         "minutes",
-        *workload,
+        *WORKLOAD,
         F.try_divide("minutes", "patient_days").alias("minutes_per_day"),
         F.try_divide("minutes", "total_weight").alias("minutes_per_weight"),
         F.try_divide("minutes", "expected_days").alias("minutes_per_expected_day"),
         "group_minutes_per_day",
     )
+
+
+def coder_drg_pace(extracts: Extracts) -> DataFrame:
+    """Each coder's minutes per patient day against their region's for the same DRGs, so a hard mix isn't slowness.
+
+    Time isn't recorded per visit, so every case bears its coder's pace. A DRG's benchmark is the mean pace over its
+    days in the region. Cases coded more slowly than that are ``caught_stealing``, and the others ``stolen_bases``.
+    """
+    is_case = F.col("apr_drg").isNotNull() & (F.col("los") > 0)
+    cells = materialise(
+        visit_drg_wide(extracts)
+        .where(F.col("ip_op") == INPATIENT)
+        .groupBy(*CODER, F.when(is_case, F.col("apr_drg")).alias("drg"))
+        .agg(F.count("*").alias("n_cases"), F.sum(or_zero("los")).alias("days"))
+    )
+    stays = cells.groupBy(*CODER).agg(F.sum("days").alias(WORKLOAD[0]), *[F.lit(0).alias(n) for n in WORKLOAD[1:]])
+    paces = minutes_per_workload(stays, extracts).select(*CODER, "fac_group", "minutes_per_day").dropna()
+    cases, peers = attach(cells.dropna(subset="drg"), paces, CODER, "inner"), ["qtr", "fac_group", "drg"]
+    benchmarks = cases.groupBy(*peers).agg(weighted_mean("minutes_per_day", "days").alias("benchmark"))
+    is_slow = F.col("minutes_per_day") - F.col("benchmark") > F.abs("benchmark") * _SAME_PACE
+    expected = weighted_mean("benchmark", "days")
+    return (
+        attach(cases, benchmarks, peers)
+        .groupBy(*CODER, "fac_group")
+        .agg(
+            *sums("n_cases"),
+            F.max("minutes_per_day").alias("minutes_per_day"),
+            expected.alias("expected_minutes_per_day"),
+            F.try_divide(F.max("minutes_per_day"), expected).alias("pace_ratio"),
+            F.sum(F.when(is_slow, 0).otherwise(F.col("n_cases"))).alias("stolen_bases"),
+            F.sum(F.when(is_slow, F.col("n_cases")).otherwise(0)).alias("caught_stealing"),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import CLOSING_MARK, bracketed, number, or_zero, printed_date
 from tallyward.operators.group_stats import with_group_stats
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.operators.reshape import stack, union_all
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -28,7 +28,7 @@ def _visit_lines(listing: DataFrame, heading: str) -> DataFrame:
     """A listing's visit lines, with ``headless`` set on those above the file's first ``heading``."""
     headings = listing.where(F.col(heading).isNotNull())
     first_headings = materialise(headings.groupBy("qtr", "hub").agg(F.min("line_no").alias("first_heading")))
-    return look_up(listing.where(F.col("visit_id").isNotNull()), first_headings, ["qtr", "hub"]).withColumn(
+    return attach(listing.where(F.col("visit_id").isNotNull()), first_headings, ["qtr", "hub"]).withColumn(
         "headless", F.coalesce(F.col("line_no") < F.col("first_heading"), F.lit(True))
     )
 

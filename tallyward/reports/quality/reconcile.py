@@ -9,7 +9,7 @@ from tallyward.functions.cells import TOTAL_MARK, UNKNOWN, or_zero
 from tallyward.functions.labels import APR, INPATIENT, MS, grouper_kind, label_code
 from tallyward.functions.measures import CODE_COUNTS
 from tallyward.functions.periods import period_span
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.operators.reshape import union_all
 from tallyward.reports.lookups import drg_weights
 from tallyward.reports.precision.lines import FILE, TOTAL, precision_lines
@@ -79,7 +79,7 @@ def lookup_gaps(extracts: Extracts) -> DataFrame:
 
     def gaps(kind: str, rows: DataFrame, used: Column, table: DataFrame, listed: Column) -> DataFrame:
         usage = rows.groupBy(used.alias("missing_value")).agg(F.count("*").alias("n_lines"), *period_span())
-        unlisted = look_up(usage, table.select(listed.alias("missing_value")), how="anti")
+        unlisted = attach(usage, table.select(listed.alias("missing_value")), how="anti")
         return unlisted.where(F.col("missing_value").isNotNull()).select(F.lit(kind).alias("kind"), "*")
 
     facility = F.col("facility")

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.cells import person_id
+from tallyward.functions.cells import or_zero, person_id
+from tallyward.functions.labels import APR, INPATIENT, patient_ip_op
 from tallyward.functions.measures import GOAL_PERCENT, clearly_above
 from tallyward.reports.entry.sheets import method_totals
 from tallyward.reports.precision.coders import CODER
-from tallyward.reports.productivity.minutes import coder_normalised_productivity
+from tallyward.reports.productivity.minutes import WORKLOAD, minutes_per_workload
 from tallyward.reports.severity.outcomes import BASES_FOR_RUN, graded_cases
+from tallyward.reports.visits.drgs import SECONDARY
 from tallyward.sources.extracts import Extracts
+from tallyward.storage.scratch import materialise
 
 _INPATIENT_SHEETS = ("CAC007_ip_dx_cdr", "CAC007_ip_px_cdr")
 # The entry methods that start from the evidence in the record, and all methods.
@@ -25,21 +28,25 @@ def coder_box_score(extracts: Extracts, goal: float = GOAL_PERCENT) -> DataFrame
     minutes per patient day than the coder's region takes. A ``putout`` is one with at least ``goal``
     percent of inpatient codes entered from the evidence. Either is null if its report lacks the coder.
     """
-    bases = F.col("bases")
-    batting = (
-        graded_cases(extracts)
-        .where(bases.isNotNull())
+    bases, totals = F.col("bases"), dict(zip(WORKLOAD, ("los", "wgt", "alos")))
+    # A visit with an APR result in both slots is two cases but one stay.
+    is_second_result = F.col("slot").eqNullSafe(SECONDARY) & (F.col("pri_grouper") == APR)
+    is_stay = (patient_ip_op("pt_type") == INPATIENT) & ~is_second_result
+    coders = materialise(
+        graded_cases(extracts, keep_visits_without=True)
         .groupBy(*CODER)
         .agg(
-            F.count("*").alias("at_bats"),
+            F.count(bases).alias("at_bats"),
             F.count_if(bases > 0).alias("hits"),
             F.count_if(bases >= BASES_FOR_RUN).alias("runs"),
             F.avg(bases).alias("bases_per_case"),
+            *[F.sum(F.when(is_stay, or_zero(source))).alias(name) for name, source in totals.items()],
         )
     )
+    batting, stays = coders.where("at_bats > 0").drop(*WORKLOAD), coders.select(*CODER, *WORKLOAD).dropna()
     pace = ("minutes_per_day", "group_minutes_per_day")
     keeps_up = ~clearly_above(*pace)
-    running = coder_normalised_productivity(extracts).select(*CODER, *pace, keeps_up.alias("stolen_base"))
+    running = minutes_per_workload(stays, extracts).select(*CODER, *pace, keeps_up.alias("stolen_base"))
     fielding = (
         method_totals(extracts, _INPATIENT_SHEETS, _METHODS)
         .groupBy("qtr", person_id("owner").alias("coder_id"))

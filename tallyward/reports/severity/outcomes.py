@@ -18,11 +18,11 @@ OUTCOMES = ("out", "single", "double", "triple", "home_run")
 BASES_FOR_RUN = 2
 
 
-def graded_cases(extracts: Extracts) -> DataFrame:
+def graded_cases(extracts: Extracts, keep_visits_without: bool = False) -> DataFrame:
     """The APR results with ``long_stay`` and the ``bases`` reached, from 0 to 4 or null."""
     soi, long_stay = F.col("soi"), F.col("los") > F.col("glos")
     bases = F.when(soi == 4, soi).when(soi.between(1, 3), soi - long_stay.cast("int"))
-    return coded_results(extracts, APR).withColumns({"long_stay": long_stay, "bases": bases})
+    return coded_results(extracts, APR, keep_visits_without).withColumns({"long_stay": long_stay, "bases": bases})
 
 
 def visit_outcome_ladder(extracts: Extracts) -> DataFrame:

@@ -51,8 +51,7 @@ def suggestions(extracts: Extracts, only: Column | None = None) -> DataFrame:
 
 def suggested_code_accounts(extracts: Extracts) -> DataFrame:
     """Every suggestion with the number of suggestions on its visit, to research why codes are refused."""
-    visit, visit_lines = ["qtr", "hub", "visit_id"], extracts["suggestion_listing"].dropna(subset="visit_id")
-    return with_group_stats(suggestions(extracts), visit, {"codes_on_visit": F.count("*")}, probe=visit_lines)
+    return with_group_stats(suggestions(extracts), ["qtr", "hub", "visit_id"], {"codes_on_visit": F.count("*")})
 
 
 def approx_code_reach(extracts: Extracts) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.measures import LOW_PERCENT, precision_at_most
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.operators.ranking import sample_per_group
 from tallyward.reports.codes.detail import OTHER_DIAGNOSIS, largest_coder_lines, top_facility_codes
 from tallyward.reports.codes.rates import hub_code_totals
@@ -24,7 +24,7 @@ _HUB_CODE = ("qtr", "hub", "code")
 def low_precision_accounts(extracts: Extracts, low_percent: int = LOW_PERCENT) -> DataFrame:
     """Every suggestion of the codes that are seldom accepted on their hub, for inpatients or outpatients."""
     low = hub_code_totals(extracts).where(F.col("code").isNotNull() & precision_at_most(low_percent))
-    return look_up(suggestions(extracts), materialise(low.select(*_HUB_CODE)), _HUB_CODE, "semi").drop("pt_type")
+    return attach(suggestions(extracts), materialise(low.select(*_HUB_CODE)), _HUB_CODE, "semi").drop("pt_type")
 
 
 def _draw(candidates: DataFrame, group: list[str], details: list[str], size: int, seed: int) -> DataFrame:
@@ -38,7 +38,7 @@ def coder_review_candidates(extracts: Extracts) -> DataFrame:
     target = [*_HUB_CODE, "coder_id"]
     listed = largest_coder_lines(extracts).where(F.col("ranked_by") == "suggested")
     targets = materialise(listed.select(*target, "code_class").distinct())
-    return look_up(suggestions(extracts, is_refused()), targets, target, "inner")
+    return attach(suggestions(extracts, is_refused()), targets, target, "inner")
 
 
 def coder_review_sample(extracts: Extracts, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -55,9 +55,9 @@ def facility_review_candidates(extracts: Extracts) -> DataFrame:
     )
     targets = materialise(listed.select(*_HUB_CODE, "facility"))
     # Narrowing to the listed codes first spares most suggestions the lookup of their coder.
-    of_listed_codes = look_up(suggestions(extracts, is_refused()), targets, _HUB_CODE, "semi")
+    of_listed_codes = attach(suggestions(extracts, is_refused()), targets, _HUB_CODE, "semi")
     placed = with_lead_facility(of_listed_codes, leads).withColumnRenamed("lead_facility", "facility")
-    return look_up(placed, targets, [*_HUB_CODE, "facility"], "semi")
+    return attach(placed, targets, [*_HUB_CODE, "facility"], "semi")
 
 
 def facility_review_sample(extracts: Extracts, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:

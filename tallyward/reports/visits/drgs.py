@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import UNKNOWN, bracketed, number, or_unknown
 from tallyward.functions.labels import APR, APR_LABEL_MARKERS, MS, drg_number, grouper_kind, mortality_risk, severity
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.reports.lookups import drg_weights
 from tallyward.reports.visits.listing import LINE, listed_visits, under_coder_headings, visit_cells
 from tallyward.sources.extracts import Extracts
@@ -90,8 +90,10 @@ def drg_results(extracts: Extracts, grouper: str | None = None, keep_visits_with
 
 def coded_results(extracts: Extracts, grouper: str, keep_visits_without: bool = False) -> DataFrame:
     """:func:`drg_results` with the ``coder_id`` of each, which costs a shuffle."""
-    results = under_coder_headings(_results(extracts["visit_listing"], grouper), extracts)
-    return results if keep_visits_without else results.where(F.col("slot").isNotNull())
+    is_wanted = F.col("slot").isNotNull() | keep_visits_without
+    # Other lines go before the shuffle, where Spark couldn't move the later filter without losing the headings.
+    results = _results(extracts["visit_listing"], grouper).where(is_wanted | F.col("coder").isNotNull())
+    return under_coder_headings(results, extracts).where(is_wanted)
 
 
 def visit_drgs(extracts: Extracts) -> DataFrame:
@@ -106,7 +108,7 @@ def with_apr_weights(results: DataFrame, extracts: Extracts) -> DataFrame:
     weights = drg_weights(extracts, APR).select("drg", "soi", *_WEIGHT_FACTS)
     mdc = F.col("mdc")
     scored = F.col("med_proc").isin(MEDICAL, SURGICAL) & (mdc.isNull() | ~mdc.isin(*BIRTH_CATEGORIES))
-    return look_up(results, weights, ["drg", "soi"]).withColumns(
+    return attach(results, weights, ["drg", "soi"]).withColumns(
         {"soi_rom_sum": F.col("soi") + F.col("rom"), "scored": F.coalesce(scored, F.lit(False))}
     )
 

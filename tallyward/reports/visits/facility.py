@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.labels import patient_subtype
 from tallyward.functions.measures import named
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.reports.visits.listing import LINE, listed_visits
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -37,7 +37,7 @@ def _facility_per_stem(stems: DataFrame, rules: DataFrame, lengths: dict[str, li
     """Look each stem up once per prefix length in use. Stems that no rule claims are left out."""
     prefixes = [F.struct(F.lit(field), F.substring(f"{field}_stem", 1, n)) for field in lengths for n in lengths[field]]
     probes = stems.select("*", F.inline(F.array(*prefixes).cast("array<struct<id_field: string, prefix: string>>")))
-    claimed = look_up(probes, rules, _RULE, "inner").groupBy(*stems.columns)
+    claimed = attach(probes, rules, _RULE, "inner").groupBy(*stems.columns)
     return claimed.agg(*[F.min("claim")[name].alias(name) for name in _FOUND])
 
 
@@ -56,7 +56,7 @@ def with_visit_facility(visits: DataFrame, extracts: Extracts) -> DataFrame:
     distinct_stems = listed_visits(extracts).select("hub", *named(stems)).distinct()
     facilities = materialise(_facility_per_stem(distinct_stems, rules, lengths))
     fac = F.when(F.col("facility").isNull(), F.substring("visit_id", 1, FAC_LENGTH)).otherwise(F.col("fac"))
-    return look_up(visits.withColumns(stems), facilities, ["hub", *stems]).withColumn("fac", fac).drop(*stems)
+    return attach(visits.withColumns(stems), facilities, ["hub", *stems]).withColumn("fac", fac).drop(*stems)
 
 
 def visit_facility(extracts: Extracts) -> DataFrame:

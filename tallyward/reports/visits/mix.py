@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.labels import APR, MS
 from tallyward.functions.measures import strict_mean
-from tallyward.operators.joins import attach, look_up
+from tallyward.operators.joins import attach
 from tallyward.reports.lookups import drg_weights
 from tallyward.reports.visits.drgs import BIRTH_CATEGORIES, coded_results, drg_results, ms_cases
 from tallyward.reports.visits.facility import with_visit_facility
@@ -59,7 +59,7 @@ def coder_adjusted_case_mix(extracts: Extracts) -> DataFrame:
     categories = drg_weights(extracts, MS).where(F.col("soi") == 0).select("drg", "mdc")
     is_birth = F.coalesce(F.col("mdc").isin(*BIRTH_CATEGORIES), F.lit(False))
     return (
-        look_up(ms_cases(extracts).where(F.col("wgt") > 0), categories, ["drg"])
+        attach(ms_cases(extracts).where(F.col("wgt") > 0), categories, ["drg"])
         .groupBy("qtr", "coder_id")
         .agg(
             F.count("*").alias("n_cases"),

@@ -35,17 +35,14 @@ def test_fill_down_carries_headings_across_blocks_but_not_files(spark, block_bit
     assert rows_of(fill_down(listing, ["a", "b"], block_bits=block_bits)) == expected
 
 
-@pytest.mark.parametrize(
-    "route", [{}, {"hot_lines": 20}, {"hot_lines": 20, "max_broadcast": 1}], ids=["window", "salted", "joined"]
-)
-def test_every_route_of_group_stats_equals_a_window(spark, route):
+def test_group_stats_equal_a_window(spark):
     random = Random(2)
     codes = ["hot"] * 300 + [None] * 100 + [f"c{number % 90}" for number in range(200)]
     rows = [(number % 3, number * 700, code, random.choice([None, 1, 5, 9])) for number, code in enumerate(codes)]
     lines = frame(spark, "hub bigint, line_no bigint, code string, n bigint", rows)
     stats = {"n": F.sum("n"), "lines": F.count("*"), "spread": F.stddev_samp("n")}
     expected = lines.withColumns({name: stat.over(Window.partitionBy("code")) for name, stat in stats.items()})
-    assert_same_table(with_group_stats(lines, ["code"], stats, **route), expected)
+    assert_same_table(with_group_stats(lines, ["code"], stats), expected)
 
 
 def test_quarter_stats_refuse_to_broadcast_groups_that_grow(spark):

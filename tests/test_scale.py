@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyward import jobs
 from tallyward.operators.fill import fill_down
 from tallyward.operators.group_stats import with_group_stats
-from tallyward.operators.joins import attach, broadcast_if_small
-from tallyward.reports.visits import visit_lines
+from tallyward.operators.joins import attach
+from tallyward.plans.quarterly import Consolidation
+from tallyward.reports.codes import coder_code_detail
+from tallyward.reports.suggestions import low_precision_accounts
+from tallyward.reports.visits import visit_facility, visit_lines
 from tallyward.sources.extracts import Extracts
+from tests.support.tables import extracts_of
 
 
 def _plan(rows: DataFrame) -> str:
@@ -61,9 +65,63 @@ def test_filling_down_spreads_one_file_over_many_tasks(one_big_file):
     assert _largest_share(fill_down(one_big_file, ["heading"], block_bits=10)) < 0.1
 
 
-@pytest.mark.parametrize("route", [{}, {"max_broadcast": 0}], ids=["salted", "joined"])
-def test_group_stats_spread_a_hot_coder_over_many_tasks(one_big_file, route):
-    assert _largest_share(with_group_stats(one_big_file, ["coder_id"], {"n": F.sum("line_no")}, **route)) < 0.1
+def test_group_stats_start_no_job_and_spread_a_hot_coder_over_many_tasks(one_big_file):
+    with_group_stats(one_big_file.where(F.raise_error("started").isNull()), ["coder_id"], {"n": F.sum("line_no")})
+    assert _largest_share(with_group_stats(one_big_file, ["coder_id"], {"n": F.sum("line_no")})) < 0.1
+
+
+@pytest.mark.parametrize("report", [coder_code_detail, low_precision_accounts, visit_facility])
+def test_reports_spread_a_hot_key_when_nothing_is_broadcast(cluster, one_big_file, report):
+    key, line_no = F.format_string("%03d", F.col("coder_id") + 1), F.col("line_no")
+    label = F.format_string("Dx: %s-x", key)
+    cells = {
+        "code_extract": {
+            "report": F.when(line_no % 2 == 0, "CAC003_ip_cdr").otherwise("CAC003_ip_fac"),
+            "coder": F.format_string("(%s)", key),
+            "dx_proc": label,
+            "all_suggested": F.lit(30),
+        },
+        "suggestion_listing": {"dx_proc": label, "visit_id": key, "line_no": line_no * 64},
+        "visit_listing": {"visit_id": F.concat(key, line_no)},
+    }
+    small = extracts_of(
+        cluster,
+        facilities=[{"facility": "Big", "hub": 1, "id_field": "visit_id", "id_prefixes": ["000"]}],
+        precision_extract=[{"coder": "(000)", "facility": "Big"}],
+        code_book=[{"code": "000"}],
+    )
+    large = {
+        name: one_big_file.withColumns(columns).unionByName(small[name], True).select(small[name].columns)
+        for name, columns in cells.items()
+    }
+    rows = report(small.replacing(**large))
+    assert "Broadcast" not in _plan(rows) and _largest_share(rows) < 0.1
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test."""
+    plans = []
+
+    def recording(write):
+        return lambda writer, *args, **options: (plans.append(_plan(writer._df)), write(writer, *args, **options))
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def test_a_quarters_reports_share_their_scans(cluster, small_dir, tmp_path, written_plans):
+    session = cluster.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    Consolidation(session, Extracts.in_folder(session, small_dir), str(tmp_path)).run("2018.1")
+    scans = {name: "".join(written_plans).count(f"/{name}.parquet") for name in ("code_extract", "precision_extract")}
+    assert scans == {"code_extract": 3, "precision_extract": 2}
+
+
+def test_the_box_score_fills_the_listing_down_once(cluster, small_dir, written_plans):
+    plans = [_plan(jobs.coder_box_score(cluster, small_dir)), *written_plans]
+    assert "".join(plans).count("/visit_listing.parquet") == 2
 
 
 def test_a_hot_key_is_split_when_joined_to_a_fresh_aggregate(one_big_file):
@@ -71,18 +129,16 @@ def test_a_hot_key_is_split_when_joined_to_a_fresh_aggregate(one_big_file):
     assert _largest_share(attach(one_big_file, facts)) < 0.1
 
 
-def test_only_a_table_of_checked_size_is_broadcast(cluster, sample_dir):
-    extracts = Extracts.in_folder(cluster, sample_dir)
-    lines, facilities = extracts["precision_extract"], extracts["facilities"].select("facility", "fac")
-    assert "BroadcastHashJoin" in _plan(attach(lines, broadcast_if_small(facilities)))
-    assert "BroadcastHashJoin" not in _plan(attach(lines, broadcast_if_small(facilities, limit_bytes=10)))
+def test_the_sessions_threshold_decides_what_is_broadcast(spark, cluster, sample_dir):
+    assert "BroadcastHashJoin" in _plan(jobs.physician_query_lines(spark, sample_dir))
+    assert "BroadcastHashJoin" not in _plan(jobs.physician_query_lines(cluster, sample_dir))
 
 
 @pytest.mark.parametrize(
     "job", [jobs.precision_lines, jobs.visit_drgs, jobs.physician_query_lines, jobs.visit_facility]
 )
-def test_line_by_line_reports_shuffle_no_lines(cluster, sample_dir, job):
-    assert "Exchange hashpartitioning" not in _plan(job(cluster, sample_dir))
+def test_line_by_line_reports_shuffle_no_lines(spark, sample_dir, job):
+    assert "Exchange hashpartitioning" not in _plan(job(spark, sample_dir))
 
 
 @pytest.mark.parametrize("job", [jobs.visit_drg_wide, jobs.suggested_code_accounts, jobs.coder_query_context])
