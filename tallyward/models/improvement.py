@@ -8,6 +8,9 @@ observational: a quarter of sicker patients can raise both a coder's queries and
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +30,8 @@ LEVERS = ("query_rate", "precision_rate")
 OUTCOMES = {"mean_severity": (1, "points"), "minutes_per_visit": (-1, "percent")}
 # Effects are stated for a rise of the lever by ten percentage points.
 STEP = 0.1
-# With fewer coders or facilities than this, the standard error is itself too uncertain for a verdict.
-MIN_UNITS = 10
 
 _QUESTION = ("level", "lever", "outcome", "effect_unit", "direction")
-_NORMAL_95 = 1.959964
 
 
 def context_panel(extracts: Extracts) -> DataFrame:
@@ -100,28 +100,38 @@ def _slopes(observations: DataFrame) -> DataFrame:
     return units.groupBy(*fit).agg(n_units.alias("n_units"), *sums("n"), slope.alias("slope"), std_error.alias("error"))
 
 
-def _student_95(degrees: Column) -> Column:
-    """The two-sided 95 percent point of Student's t, by its series around the normal one."""
-    z, inverse = _NORMAL_95, F.try_divide(F.lit(1), degrees)
-    return z + (z**3 + z) / 4 * inverse + (5 * z**5 + 16 * z**3 + 3 * z) / 96 * inverse**2
+def student_95(degrees: int) -> float:
+    """The two-sided 95 percent point of Student's t, by Newton's method on the integral of its density."""
+    peak = math.exp(math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)) / math.sqrt(degrees * math.pi)
+
+    def density(t: np.ndarray | float) -> np.ndarray:
+        return peak * np.exp(-(degrees + 1) / 2 * np.log1p(t * t / degrees))
+
+    (nodes, weights), point = np.polynomial.legendre.leggauss(64), 1.0
+    for _ in range(20):
+        point += (0.475 - point / 2 * weights @ density((nodes + 1) * point / 2)) / density(point)
+    return float(point)
 
 
 def estimate_effects(panel: DataFrame, step: float = STEP) -> DataFrame:
     """One row per level, lever and outcome of a :func:`context_panel`.
 
     ``effect`` is the change in the outcome when a unit raises its lever by ``step``, with a 95 percent
-    interval and a ``verdict``. ``naive_effect`` is what comparing different units would suggest.
+    interval, which alone decides the ``verdict``. ``naive_effect`` is what comparing different units would suggest.
     """
 
     def of(basis: str, name: str) -> Column:
         return F.max(F.when(F.col("basis") == basis, F.col(name)))
 
-    effect, margin = F.col("effect"), _student_95(F.col("n_units") - 1) * F.col("std_error")
-    is_clear = (F.col("n_units") >= MIN_UNITS) & (F.abs(effect) > margin)
+    slopes, point = materialise(_slopes(materialise(_observations(panel)))), F.lit(None)
+    # There is one row per question and basis, however many units there are.
+    for (n_units,) in set(slopes.where("n_units > 1").select("n_units").collect()):
+        point = F.when(F.col("n_units") == n_units, student_95(n_units - 1)).otherwise(point)
+    effect, margin = F.col("effect"), point * F.col("std_error")
+    is_clear = F.abs(effect) > margin
     verdict = F.when(is_clear & (effect * F.col("direction") > 0), "improves").when(is_clear, "worsens")
     return (
-        _slopes(materialise(_observations(panel)))
-        .groupBy(*_QUESTION)
+        slopes.groupBy(*_QUESTION)
         .agg(
             or_zero(of("change", "n_units")).alias("n_units"),
             or_zero(of("change", "n")).alias("n_changes"),

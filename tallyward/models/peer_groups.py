@@ -10,16 +10,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.models.severity_effects import NotConvergedError
 from tallyward.reports.scorecards.inpatient import coder_scorecard
 from tallyward.sources.extracts import Extracts
 
 HABITS = ("precision_pct", "recall_pct", "man_pct", "man_auto_pct")
 PEER_GROUPS = 4
 DEFAULT_SEED = 1
+MAX_ITERATIONS = 1000
 
 _MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 500_000
-_MAX_ITERATIONS = 100
 # K-means stops once no centre moves by more than this many percentage points.
 _SETTLED = 0.05
 
@@ -40,7 +41,9 @@ def _k_means(rows: DataFrame, n_rows: int, features: Sequence[str], k: int, seed
         .sortWithinPartitions(*features)
         .select(array_to_vector(F.array(*features)).alias("features"), "weight")
     )
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_SETTLED).fit(points)
+    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS + 1, tol=_SETTLED).fit(points)
+    if model.summary.numIter > MAX_ITERATIONS:
+        raise NotConvergedError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.cells import or_zero
 from tallyward.functions.measures import sums
-from tallyward.operators.joins import look_up
+from tallyward.models.severity_effects import NotConvergedError
+from tallyward.operators.joins import attach
 from tallyward.reports.suggestions.listing import is_refused, suggestions
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -23,8 +24,9 @@ from tallyward.storage.scratch import materialise
 FACTORS = ("code", "coder_id")
 # Every code and coder is fitted as if it also had this many suggestions with the company's refusal share.
 PRIOR_WEIGHT = 5.0
-# Codes and coders are only loosely entangled, so passes beyond the second hardly move the predictions.
-PASSES = 2
+# The fit has converged when a pass over both factors moves no predicted probability by more than this.
+TOLERANCE = 0.005
+MAX_PASSES = 100
 
 # Keeps a probability strictly between 0 and 1 in double precision.
 _MAX_LOG_ODDS = 20.0
@@ -51,7 +53,7 @@ class RefusalModel:
         for factor in FACTORS:
             name = f"{factor}_effect"
             if factor in self.effects:
-                rows = look_up(rows, self.effects[factor], [factor]).withColumn(name, or_zero(name))
+                rows = attach(rows, self.effects[factor], [factor]).withColumn(name, or_zero(name))
             else:
                 rows = rows.withColumn(name, F.lit(0.0))
         log_odds = sum((F.col(f"{factor}_effect") for factor in FACTORS), self.base_log_odds)
@@ -78,13 +80,27 @@ def _refit(model: RefusalModel, cells: DataFrame, factor: str, prior_weight: flo
     return RefusalModel(model.base_rate, {**model.effects, factor: materialise(effects)})
 
 
-def fit_refusal_model(cells: DataFrame, prior_weight: float = PRIOR_WEIGHT, passes: int = PASSES) -> RefusalModel:
-    """Fit one factor at a time to ``cells`` with ``FACTORS``, ``n`` and ``n_refused``. Without any it predicts 0.5."""
+def _largest_move(before: RefusalModel, after: RefusalModel, cells: DataFrame) -> float:
+    earlier = before.score(cells).select(*FACTORS, F.col("p_refused").alias("p_before"))
+    return after.score(earlier).agg(F.max(F.abs(F.col("p_refused") - F.col("p_before")))).first()[0] or 0.0
+
+
+def fit_refusal_model(
+    cells: DataFrame, prior_weight: float = PRIOR_WEIGHT, tolerance: float = TOLERANCE, max_passes: int = MAX_PASSES
+) -> RefusalModel:
+    """Fit one factor at a time to ``cells`` with ``FACTORS``, ``n`` and ``n_refused``. Without any it predicts 0.5.
+
+    Raises :class:`NotConvergedError` if the predictions still move after ``max_passes``.
+    """
     n, n_refused = cells.agg(or_zero(F.sum("n")), or_zero(F.sum("n_refused"))).first()
     model = RefusalModel((n_refused + 1) / (n + 2), {})
-    for factor in FACTORS * passes:
-        model = _refit(model, cells, factor, prior_weight)
-    return model
+    for _ in range(max_passes):
+        before = model
+        for factor in FACTORS:
+            model = _refit(model, cells, factor, prior_weight)
+        if _largest_move(before, model, cells) <= tolerance:
+            return model
+    raise NotConvergedError(f"the refusal fit did not converge in {max_passes} passes")
 
 
 def _decided(extracts: Extracts) -> DataFrame:

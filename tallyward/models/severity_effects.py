@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.measures import sums
 from tallyward.operators.group_stats import with_quarter_stats
-from tallyward.operators.joins import look_up
+from tallyward.operators.joins import attach
 from tallyward.reports.visits.drgs import apr_cases
 from tallyward.sources.extracts import Extracts
 from tallyward.storage.scratch import materialise
@@ -127,7 +127,7 @@ def coder_severity_effects(
     )
     effect = F.sum(F.col("total") - F.col("n_cases") * F.col("level")) / (F.sum("n_cases") + shrinkage)
     return (
-        look_up(cells, level_table, ["qtr", "drg"])
+        attach(cells, level_table, ["qtr", "drg"])
         .groupBy("qtr", "coder_id")
         .agg(
             *sums("n_cases"),

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward import jobs, models
-from tallyward.models.improvement import estimate_effects
+from tallyward.models.improvement import estimate_effects, student_95
 from tallyward.models.peer_groups import HABITS, with_clusters
+from tallyward.models.refusal import fit_refusal_model
 from tallyward.models.regression import PREDICTORS, least_squares
 from tallyward.models.severity_effects import NotConvergedError
 from tallyward.sources.extracts import Extracts
@@ -157,3 +158,34 @@ def test_improvement_answers_every_question_for_coders_and_facilities(spark, fil
 @pytest.mark.parametrize("job", [jobs.suggestion_refusal_model, jobs.coder_peer_groups, jobs.improvement_effect])
 def test_empty_extracts_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_an_unfinished_refusal_fit_is_an_error(spark):
+    columns = "code string, coder_id string, n bigint, n_refused bigint"
+    cells = frame(spark, columns, [("a", "x", 50, 45), ("b", "y", 50, 5)])
+    with pytest.raises(NotConvergedError, match="refusal fit"):
+        fit_refusal_model(cells, max_passes=1)
+
+
+def test_unsettled_peer_groups_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tallyward.models.peer_groups.MAX_ITERATIONS", 1)
+    points = frame(spark, "x double", [(float(n * n),) for n in range(200)])
+    with pytest.raises(NotConvergedError, match="k-means"):
+        with_clusters(points, ["x"], 4, 1, "group")
+
+
+def test_student_points_match_the_printed_tables():
+    points = [student_95(degrees) for degrees in (1, 2, 9, 1_000_000)]
+    assert points == pytest.approx([12.706205, 4.302653, 2.262157, 1.959966], abs=1e-6)
+
+
+def test_a_small_panels_verdict_follows_its_interval(spark):
+    rows = [("coder", str(n), "2018.1", 100, 0.1, 0.5, 4.0, 30.0) for n in range(4)]
+    rows += [("coder", str(n), "2018.2", 100, 0.1 * n, 0.5, 4 + n + 0.01 * (n % 2), 30.0 + n % 3) for n in range(4)]
+    measures = "query_rate double, precision_rate double, mean_severity double, minutes_per_visit double"
+    panel = frame(spark, f"level string, level_value string, qtr string, n_accounts bigint, {measures}", rows)
+    effects = estimate_effects(panel).where("lever = 'query_rate'").collect()
+    assert {(row.outcome, row.n_units, row.ci_low > 0, row.verdict) for row in effects} == {
+        ("mean_severity", 4, True, "improves"),
+        ("minutes_per_visit", 4, False, "unclear"),
+    }
