@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from tallyward import jobs
 from tallyward.functions.periods import PeriodError
 from tallyward.plans.delivery import load_delivery
+from tallyward.plans.histories import expire_histories, write_history_reports
+from tallyward.plans.monthly_listings import load_monthly_listings
 from tallyward.plans.quarterly import HISTORY_NAMES, Consolidation, ReportFailedError, run_quarter
 from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
 from tallyward.reports.visits.billing import coder_feed_severity, read_billing_feeds
@@ -22,6 +24,7 @@ from tallyward.sources.printed_tables import UnreadableFileError
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
+from tallyward.storage.plain_table import WORK_FOLDER, PlainTable
 from tallyward.storage.table import StoredTable
 from tallyward.streaming import LIVE_TABLES
 
@@ -43,6 +46,9 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "the folder with a subfolder of Parquet files per extract table"},
     "--output": {"required": True, "help": "the folder of stored tables"},
     "--store": {"help": "where a job that stores a history or an export puts it"},
+    "--qtr": {"help": "the one quarter that a job with a history runs; by default it runs all"},
+    "keep_thru": {"help": "the oldest quarter to keep"},
+    "reports": {"help": "the folder for the report tables"},
     "--keep-thru": {"help": "the oldest quarter that a history keeps; by default it keeps all"},
     "--resume": {"action": "store_true", "help": "skip the reports that the last attempt finished"},
     "--every": {"help": "keep running, and look for files at this interval, such as '10 minutes'"},
@@ -94,6 +100,22 @@ def _history(args: argparse.Namespace) -> None:
     _deliver(History(build_session(args.master), f"{args.output}/{args.history}").read(), args)
 
 
+def _expire(args: argparse.Namespace) -> None:
+    """Take the quarters before a given one out of the sixteen histories."""
+    expire_histories(build_session(args.master), args.output, args.keep_thru)
+
+
+def _trends(args: argparse.Namespace) -> None:
+    """Write the profile, chart and trend reports from the stored histories alone."""
+    print("wrote", ", ".join(write_history_reports(build_session(args.master), args.output, args.reports)))
+
+
+def _monthly(args: argparse.Namespace) -> None:
+    """Combine whole and monthly visit listings into one stored table of clean visits."""
+    visits = load_monthly_listings(build_session(args.master), args.files, f"{args.output}/visits")
+    visits.groupBy("qtr", "hub").count().orderBy("qtr", "hub").show(_SHOWN_ROWS)
+
+
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of expired, replaced or unfinished writes, which no stored table reads any more."""
     spark = build_session(args.master)
@@ -102,6 +124,9 @@ def _unused(args: argparse.Namespace) -> None:
         table = StoredTable(spark, root / versions.removesuffix("/_versions"))
         for folder in table.unused_folders():
             print(table.folder / folder)
+    for work in root.glob(f"{WORK_FOLDER}/*"):
+        for folder in PlainTable(spark, root / work.partition("/")[2]).unused_folders():
+            print(folder)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -113,7 +138,14 @@ def _list(args: argparse.Namespace) -> None:
 def _report(args: argparse.Namespace) -> None:
     """Run one job over the data folder."""
     job = JOBS[args.job]
-    options = {"output_dir": args.store} if "output_dir" in inspect.signature(job).parameters else {}
+    takes = set(inspect.signature(job).parameters)
+    takes |= {"qtr", "keep_thru"} if "run" in takes else set()
+    given = {"output_dir": args.store, "qtr": args.qtr, "keep_thru": args.keep_thru}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := sorted(options.keys() - takes):
+        sys.exit(f"{args.job} takes no {' and no '.join(unknown)}")
+    if "output_dir" in takes and not args.store:
+        print(f"what {args.job} stores is discarded at the end; name a folder with --store to keep it", file=sys.stderr)
     _deliver(job(build_session(args.master), args.data, **options), args)
 
 
@@ -142,9 +174,12 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     _quarter: ("qtr", "--data", "--output", "--keep-thru", "--resume"),
     _backfill: ("--data", "--output", "--keep-thru", "--resume"),
     _history: ("history", "--output", *_DELIVERY),
+    _expire: ("keep_thru", "--output"),
+    _trends: ("reports", "--output"),
+    _monthly: ("files", "--output"),
     _unused: ("folder",),
     _list: (),
-    _report: ("job", "--data", "--store", *_DELIVERY),
+    _report: ("job", "--data", "--store", "--qtr", "--keep-thru", *_DELIVERY),
     _billing: ("feeds", "--data", *_DELIVERY),
     _follow: ("table", "--inbox", "--output", "--keep-thru", "--every", *_DELIVERY),
 }

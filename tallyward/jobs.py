@@ -2,7 +2,8 @@
 
 Jobs with an ``output_dir`` also store something there, in a subfolder named after the report. Most of
 those add the report's quarters to its history, replacing any earlier run of them, and return the
-history. Without an ``output_dir`` they use a new folder under ``spark.checkpoint.dir``.
+history; they also take one ``qtr`` to run, and ``keep_thru``. Without an ``output_dir`` they use a new
+folder under ``spark.checkpoint.dir``, which goes when the application ends.
 
 The rules of each report are described with its function in :mod:`tallyward.reports` or :mod:`tallyward.models`.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward import models
+from tallyward.plans.histories import update_history
 from tallyward.plans.quarterly import Consolidation
 from tallyward.reports import (
     casemix,
@@ -29,8 +31,7 @@ from tallyward.reports import (
 )
 from tallyward.sources.extracts import Extracts, Report
 from tallyward.storage.export import export_by_hub
-from tallyward.storage.history import History
-from tallyward.storage.scratch import new_folder
+from tallyward.storage.scratch import scratch_folder
 from tallyward.storage.table import StoredTable
 
 # The oldest quarter that histories keep, unless a run says otherwise.
@@ -38,13 +39,12 @@ KEEP_THRU = "2018.1"
 
 
 def _output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return f"{output_dir or new_folder(spark, 'output')}/{name}"
+    return f"{output_dir or scratch_folder(spark)}/{name}"
 
 
-def _add_to_history(report: Report, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    history = History(spark, _output_folder(spark, output_dir, report.__name__))
-    history.replace_quarters(report(Extracts.in_folder(spark, data_dir)))
-    return history.read()
+def _add_to_history(report: Report, spark: SparkSession, data_dir: str, output_dir: str | None, **run) -> DataFrame:
+    path = _output_folder(spark, output_dir, report.__name__)
+    return update_history(spark, report, Extracts.in_folder(spark, data_dir), path, **run)
 
 
 def quarterly_batch(
@@ -52,7 +52,7 @@ def quarterly_batch(
 ) -> DataFrame:
     """Consolidate every complete quarter into the sixteen histories, and count the stored rows."""
     extracts = Extracts.in_folder(spark, data_dir)
-    consolidation = Consolidation(spark, extracts, output_dir or new_folder(spark, "output"), keep_thru)
+    consolidation = Consolidation(spark, extracts, output_dir or scratch_folder(spark), keep_thru)
     consolidation.backfill()
     return consolidation.stored_counts()
 
@@ -65,14 +65,14 @@ def precision_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return precision.precision_lines(Extracts.in_folder(spark, data_dir))
 
 
-def coder_lead_facility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_lead_facility(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """One home facility per coder and quarter."""
-    return _add_to_history(precision.coder_lead_facility, spark, data_dir, output_dir)
+    return _add_to_history(precision.coder_lead_facility, spark, data_dir, output_dir, **run)
 
 
-def coder_precision_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_precision_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """How often each coder accepts suggestions, and how much of their coding these cover."""
-    return _add_to_history(precision.coder_precision_recall, spark, data_dir, output_dir)
+    return _add_to_history(precision.coder_precision_recall, spark, data_dir, output_dir, **run)
 
 
 def coder_quarter_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,9 @@ def persistent_low_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return precision.persistent_low_precision(Extracts.in_folder(spark, data_dir))
 
 
-def facility_precision_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def facility_precision_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Each facility's rates beside the spread among coders at five levels."""
-    return _add_to_history(precision.facility_precision_recall, spark, data_dir, output_dir)
+    return _add_to_history(precision.facility_precision_recall, spark, data_dir, output_dir, **run)
 
 
 def precision_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,24 +123,24 @@ def low_coders(spark: SparkSession, data_dir: str) -> DataFrame:
 # Single codes
 
 
-def facility_code_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def facility_code_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Precision and recall of each code at each facility."""
-    return _add_to_history(codes.facility_code_precision, spark, data_dir, output_dir)
+    return _add_to_history(codes.facility_code_precision, spark, data_dir, output_dir, **run)
 
 
-def hub_code_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hub_code_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Precision and recall of each code over a whole hub."""
-    return _add_to_history(codes.hub_code_precision, spark, data_dir, output_dir)
+    return _add_to_history(codes.hub_code_precision, spark, data_dir, output_dir, **run)
 
 
-def ccmcc_code_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ccmcc_code_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Hub-wide precision and recall of inpatient complication codes."""
-    return _add_to_history(codes.ccmcc_code_precision, spark, data_dir, output_dir)
+    return _add_to_history(codes.ccmcc_code_precision, spark, data_dir, output_dir, **run)
 
 
-def coder_code_rank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_code_rank(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Precision and recall per coder and code, the least accepted first."""
-    return _add_to_history(codes.coder_code_rank, spark, data_dir, output_dir)
+    return _add_to_history(codes.coder_code_rank, spark, data_dir, output_dir, **run)
 
 
 def code_category_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +163,11 @@ def facility_code_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.facility_code_patterns(Extracts.in_folder(spark, data_dir))
 
 
+def code_refusal_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a seldom accepted code calls for tuning the engine or for coaching."""
+    return codes.code_refusal_cause(Extracts.in_folder(spark, data_dir))
+
+
 def top_coder_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub's ten largest coder-and-code lines."""
     return codes.top_coder_codes(Extracts.in_folder(spark, data_dir))
@@ -186,32 +191,32 @@ def entry_method_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry.entry_method_families(Extracts.in_folder(spark, data_dir))
 
 
-def coder_entry_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_entry_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """How far each coder enters codes with assistance or by hand."""
-    return _add_to_history(entry.coder_entry_mix, spark, data_dir, output_dir)
+    return _add_to_history(entry.coder_entry_mix, spark, data_dir, output_dir, **run)
 
 
-def facility_entry_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def facility_entry_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """How far each facility enters codes with assistance or by hand."""
-    return _add_to_history(entry.facility_entry_mix, spark, data_dir, output_dir)
+    return _add_to_history(entry.facility_entry_mix, spark, data_dir, output_dir, **run)
 
 
 # Case mix and hospital-acquired conditions
 
 
-def coder_case_mix_by_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_case_mix_by_class(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Each coder's case mix by grouper and financial class."""
-    return _add_to_history(casemix.coder_case_mix_by_class, spark, data_dir, output_dir)
+    return _add_to_history(casemix.coder_case_mix_by_class, spark, data_dir, output_dir, **run)
 
 
-def coder_case_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_case_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Each coder's case mix per grouper over all financial classes."""
-    return _add_to_history(casemix.coder_case_mix, spark, data_dir, output_dir)
+    return _add_to_history(casemix.coder_case_mix, spark, data_dir, output_dir, **run)
 
 
-def coder_hac_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_hac_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Each coder's rate of hospital-acquired conditions and their effect on payment."""
-    return _add_to_history(casemix.coder_hac_rates, spark, data_dir, output_dir)
+    return _add_to_history(casemix.coder_hac_rates, spark, data_dir, output_dir, **run)
 
 
 def hac_reporting_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +227,9 @@ def hac_reporting_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 # Productivity
 
 
-def coder_productivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_productivity(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """The productivity extracts of all hubs as one table."""
-    return _add_to_history(productivity.coder_productivity, spark, data_dir, output_dir)
+    return _add_to_history(productivity.coder_productivity, spark, data_dir, output_dir, **run)
 
 
 def facility_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +237,11 @@ def facility_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return productivity.facility_productivity(Extracts.in_folder(spark, data_dir))
 
 
+def coder_drg_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coder's minutes per patient day against their region's for the same DRGs."""
+    return productivity.coder_drg_pace(Extracts.in_folder(spark, data_dir))
+
+
 def coder_normalised_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient minutes per patient day, DRG weight and expected day."""
     return productivity.coder_normalised_productivity(Extracts.in_folder(spark, data_dir))
@@ -309,9 +319,9 @@ def hub_quarter_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 # Severity capture
 
 
-def coder_war(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_war(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Each coder's weight above replacement on medical and surgical cases."""
-    return _add_to_history(severity.coder_war, spark, data_dir, output_dir)
+    return _add_to_history(severity.coder_war, spark, data_dir, output_dir, **run)
 
 
 def coder_severity_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,14 +362,14 @@ def physician_query_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return physician_queries.physician_query_lines(Extracts.in_folder(spark, data_dir))
 
 
-def coder_query_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coder_query_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Each coder's number and share of queries."""
-    return _add_to_history(physician_queries.coder_query_volume, spark, data_dir, output_dir)
+    return _add_to_history(physician_queries.coder_query_volume, spark, data_dir, output_dir, **run)
 
 
-def facility_query_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def facility_query_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None, **run) -> DataFrame:
     """Each facility's number and share of queries."""
-    return _add_to_history(physician_queries.facility_query_volume, spark, data_dir, output_dir)
+    return _add_to_history(physician_queries.facility_query_volume, spark, data_dir, output_dir, **run)
 
 
 def provider_query_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,6 +387,11 @@ def facility_query_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return physician_queries.facility_query_rate(Extracts.in_folder(spark, data_dir))
 
 
+def local_query_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who queries least within each facility and each hub."""
+    return physician_queries.local_query_standings(Extracts.in_folder(spark, data_dir))
+
+
 def facility_query_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely query rates differ among each facility's coders."""
     return physician_queries.facility_query_spread(Extracts.in_folder(spark, data_dir))
@@ -397,6 +412,11 @@ def facility_query_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return physician_queries.facility_query_context(Extracts.in_folder(spark, data_dir))
 
 
+def facility_query_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How facilities' query rates, with and without their teams' queries, go with severity and precision."""
+    return physician_queries.facility_query_correlations(Extracts.in_folder(spark, data_dir))
+
+
 def query_severity_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each coder's queries raise a visit's severity or mortality risk."""
     return physician_queries.query_severity_impact(Extracts.in_folder(spark, data_dir))

@@ -18,7 +18,7 @@ from tallyward.operators.reshape import no_rows, union_all
 from tallyward.plans.steps import side_by_side
 from tallyward.reports import casemix, codes, entry, physician_queries, precision, productivity, severity
 from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
-from tallyward.sources.extracts import Extracts, Report
+from tallyward.sources.extracts import Extracts, Report, SharedExtracts
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
 
@@ -116,7 +116,7 @@ class Consolidation:
         return attempt
 
     def _consolidate(self, quarters: list[str], resume: bool) -> None:
-        attempt, extracts = self._attempt(quarters, resume), self.extracts.for_quarters(quarters)
+        attempt, extracts = self._attempt(quarters, resume), SharedExtracts(self.extracts.for_quarters(quarters))
         steps = [partial(self._store, report, extracts, quarters, attempt) for report in HISTORY_REPORTS]
         side_by_side(self.spark, steps)
 
@@ -127,7 +127,6 @@ class Consolidation:
                 log.info("%s was finished before the restart", name)
                 return
             history.add_in_turn(report(extracts), quarters, attempt)
-            history.sweep()
             log.info("stored %s for %s", name, ", ".join(quarters))
         except Exception as error:
             raise ReportFailedError(name, quarters) from error

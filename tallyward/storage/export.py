@@ -2,42 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyward.sources.typed_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from tallyward.storage.files import Folder
+from tallyward.storage.plain_table import PlainTable
 
 # Keeps every file within what a spreadsheet opens, and within what one task should read back.
 ROWS_PER_FILE = 1_000_000
-_EDITIONS = "edition-[0-9][0-9][0-9][0-9][0-9][0-9]"
-
-
-def current_export(spark: SparkSession, export_dir: str) -> str:
-    """The folder of the latest finished edition."""
-    folder = Folder(spark, export_dir)
-    finished = folder.last(f"{_EDITIONS}/_SUCCESS")
-    if finished is None:
-        raise FileNotFoundError(f"no finished export in {export_dir}")
-    return folder / finished.split("/")[0]
 
 
 def export_by_hub(rows: DataFrame, export_dir: str) -> str:
-    """Write ``rows`` to ``edition-N/for_qtr=.../for_hub=...`` and return the edition's folder.
+    """Make ``rows`` the content of ``export_dir``, in folders ``for_qtr=.../for_hub=...``, and return its path.
 
-    Each export is a new edition that takes the place of the one before as a whole, so nobody picks up
-    a half-replaced export or the folder of a hub that has since been withdrawn.
+    A new export takes the place of the last, so nobody picks up the folder of a hub that has since been withdrawn.
     """
-    folder = Folder(rows.sparkSession, export_dir)
-    previous = folder.last(_EDITIONS)
-    edition = folder / f"edition-{int(previous.split('-')[1]) + 1 if previous else 1:06d}"
     # Spark leaves folder columns out of the files, so the folders are named by copies of quarter and hub.
     folders = {"for_qtr": rows["qtr"], "for_hub": rows["hub"]}
+    options = {"maxRecordsPerFile": ROWS_PER_FILE, **CSV_WRITE_OPTIONS}
     # Rebalancing gathers small hubs into few files and still splits a large hub over many tasks.
-    writer = rows.withColumns(folders).hint("rebalance", *folders).write.partitionBy(*folders)
-    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **CSV_WRITE_OPTIONS).csv(edition)
-    return edition
+    balanced = rows.withColumns(folders).hint("rebalance", *folders)
+    PlainTable(rows.sparkSession, export_dir, list(folders), "csv", **options).replace_all(balanced)
+    return export_dir
 
 
-def read_export(edition: str, like: DataFrame) -> DataFrame:
-    """Read an edition back with the columns and types of ``like``. Empty text reads as null."""
-    return like.sparkSession.read.schema(like.schema).options(**CSV_READ_OPTIONS).csv(edition, recursiveFileLookup=True)
+def read_export(export_dir: str, like: DataFrame) -> DataFrame:
+    """Read an export back with the columns and types of ``like``. Empty text reads as null."""
+    reader = like.sparkSession.read.schema(like.schema).options(**CSV_READ_OPTIONS)
+    return reader.csv(export_dir, recursiveFileLookup=True)

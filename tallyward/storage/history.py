@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.functions.periods import check_periods
+from tallyward.operators.joins import attach
 from tallyward.operators.reshape import union_all
-from tallyward.storage.table import PartitionTest, StoredTable
+from tallyward.storage.plain_table import Change, PlainTable, ValueTest
 
 
 def quarters_of(rows: DataFrame) -> list[str]:
@@ -17,7 +17,7 @@ def quarters_of(rows: DataFrame) -> list[str]:
     return sorted(row.qtr for row in rows.select("qtr").distinct().collect())
 
 
-class History(StoredTable):
+class History(PlainTable):
     """The history of one report, divided by quarter.
 
     ``keep_thru`` is the oldest quarter to keep. Every change drops the stored quarters before it;
@@ -33,8 +33,8 @@ class History(StoredTable):
         check_periods(qtr, self.keep_thru)
         return self.keep_thru is not None and qtr < self.keep_thru
 
-    def _expired_or(self, quarters: Sequence[str]) -> PartitionTest:
-        return lambda part: self._is_expired(part["qtr"]) or part["qtr"] in quarters
+    def _expired_or(self, quarters: Sequence[str]) -> ValueTest:
+        return lambda qtr: self._is_expired(qtr) or qtr in quarters
 
     def _retained(self, quarters: Sequence[str]) -> list[DataFrame]:
         """The unexpired stored rows of ``quarters``, as a list that is empty before the first write."""
@@ -42,17 +42,22 @@ class History(StoredTable):
 
     def read_quarters(self, quarters: Sequence[str]) -> DataFrame:
         """The stored rows of some quarters."""
-        return self.read(lambda part: part["qtr"] in quarters)
+        return self.read(lambda qtr: qtr in quarters)
 
     def replace_quarters(self, rows: DataFrame, quarters: Sequence[str] = ()) -> None:
         """Store whole quarters in place of any earlier run of them. ``quarters`` are replaced even by no rows."""
-        self.publish(rows, self._expired_or(quarters))
+        self.commit(self.stage(rows), self._expired_or(quarters))
+
+    def expire(self) -> None:
+        """Drop the quarters before ``keep_thru``, and change nothing else."""
+        if any(self._is_expired(part.removeprefix("qtr=")) for part in self.folder.glob("qtr=*")):
+            self.commit(Change(), self._is_expired, self.last_tag())
 
     def add_in_turn(self, rows: DataFrame, quarters: Sequence[str], tag: str) -> None:
         """Write ``rows`` once, then store their ``quarters`` one by one, as separate runs would. The last is tagged."""
         load = self.stage(rows)
         for qtr in quarters:
-            self.commit(load.only(qtr=qtr), self._expired_or([qtr]), tag if qtr == quarters[-1] else None)
+            self.commit(load.only(qtr), self._expired_or([qtr]), tag if qtr == quarters[-1] else None)
 
     def merge(self, delivery: DataFrame) -> None:
         """Add a delivery. Rows equal in all columns are kept once; a corrected row stands beside the old one."""
@@ -60,6 +65,6 @@ class History(StoredTable):
 
     def restate(self, files: DataFrame, rows: DataFrame) -> None:
         """Replace everything stored for each ``qtr`` and ``hub`` in ``files`` by ``rows``, which may be none."""
-        hubs = dict(files.groupBy("qtr").agg(F.collect_set("hub")).collect())
-        other_hubs = [stored.where(~F.col("hub").isin(hubs[qtr])) for qtr in hubs for stored in self._retained([qtr])]
-        self.replace_quarters(union_all([*other_hubs, rows]), list(hubs))
+        hubs, quarters = files.select("qtr", "hub").distinct(), quarters_of(files)
+        other_hubs = [attach(stored, hubs, how="anti") for stored in self._retained(quarters)]
+        self.replace_quarters(union_all([*other_hubs, rows]), quarters)

@@ -45,10 +45,6 @@ class Load:
     schema: StructType
     folders: list[str]
 
-    def only(self, **values: str) -> Load:
-        """The part of the load with the given partition values."""
-        return Load(self.schema, [folder for folder in self.folders if values.items() <= _values(folder).items()])
-
 
 @dataclass(frozen=True)
 class _Version:
@@ -79,6 +75,10 @@ class StoredTable:
         """The tag of the last change, by which a restarted job sees that its write went through."""
         return self._current().tag
 
+    def partitions(self) -> list[dict[str, str]]:
+        """The values of each published partition."""
+        return [_values(folder) for folder in self._current().folders]
+
     def read(self, wanted: PartitionTest | None = None) -> DataFrame:
         """The published rows under the stored schema, of all partitions or the ``wanted`` ones."""
         version = self._current()

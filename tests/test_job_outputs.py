@@ -5,13 +5,19 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tallyward import jobs
 from tallyward.cli import JOBS
+from tallyward.plans.histories import update_history, write_history_reports
+from tallyward.reports.physician_queries import coder_query_volume
 from tallyward.reports.visits import visit_drg_wide
 from tallyward.sources.extracts import Extracts
-from tallyward.storage.export import current_export, read_export
+from tallyward.storage.export import read_export
+from tallyward.storage.history import History
 from tallyward.storage.table import StoredTable
 from tests.support.compare import assert_same_table, rows_of, stated
+from tests.support.tables import extracts_of
 
 
 def test_running_a_job_again_adds_no_row_twice(spark, small_dir, tmp_path):
@@ -20,12 +26,30 @@ def test_running_a_job_again_adds_no_row_twice(spark, small_dir, tmp_path):
         assert_same_table(history, stated("coder_productivity", small_dir))
 
 
+def test_a_quarter_that_now_has_no_rows_is_emptied(spark, tmp_path):
+    for response, expected in [("Agreed", [("2018.1",), ("2018.2",)]), ("Withdrawn/Not Applicable", [("2018.2",)])]:
+        lines = [{"provider_response": response}, {"qtr": "2018.2", "provider_response": "Agreed"}]
+        extracts = extracts_of(spark, query_listing=[{"visit_id": "v", **line} for line in lines])
+        assert rows_of(update_history(spark, coder_query_volume, extracts, f"{tmp_path}/volume"), "qtr") == expected
+
+
+def test_reports_from_the_store_equal_those_from_extracts_and_show_its_damage(spark, sample_dir, tmp_path):
+    for job in (jobs.coder_precision_recall, jobs.facility_precision_recall, jobs.coder_war):
+        job(spark, sample_dir, f"{tmp_path}/store")
+    for name, rows in write_history_reports(spark, f"{tmp_path}/store", f"{tmp_path}/reports").items():
+        assert_same_table(rows, stated(name, sample_dir))
+
+    coders = History(spark, f"{tmp_path}/store/coder_precision_recall")
+    coders.replace_quarters(coders.read_quarters(["2018.2"]).withColumn("recall_rate", F.lit(None).cast("double")))
+    profile = write_history_reports(spark, f"{tmp_path}/store", f"{tmp_path}/reports")["precision_history_profile"]
+    assert rows_of(profile.where("history = 'coder_precision_recall' and n_missing > 0"), "qtr") == [("2018.2",)]
+
+
 def test_the_visit_export_holds_every_row_also_when_repeated(spark, small_dir, tmp_path):
     for _ in range(2):
         totals = jobs.hub_quarter_export(spark, small_dir, str(tmp_path))
     assert_same_table(totals, stated("hub_quarter_export", small_dir))
-    edition = current_export(spark, f"{tmp_path}/hub_quarter_export")
-    exported = read_export(edition, like=visit_drg_wide(Extracts.in_folder(spark, small_dir)))
+    exported = read_export(f"{tmp_path}/hub_quarter_export", like=visit_drg_wide(Extracts.in_folder(spark, small_dir)))
     assert_same_table(exported, stated("visit_drg_wide", small_dir))
 
 

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyward.functions.periods import PeriodError
 from tallyward.session import shared_folder
-from tallyward.storage.export import current_export, export_by_hub, read_export
+from tallyward.storage.export import export_by_hub, read_export
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
 from tallyward.storage.scratch import materialise
+from tallyward.storage.table import StoredTable
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 
@@ -34,6 +36,11 @@ def path(spark, rows, tmp_path) -> str:
     return folder
 
 
+def plainly_read(path: str) -> list[tuple]:
+    """The rows that a reader who knows nothing of this library finds in the folder."""
+    return rows_of(pq.read_table(path), "qtr", "hub", "n")
+
+
 def test_merge_expires_old_quarters_and_keeps_equal_rows_once(spark, rows, path):
     history = History(spark, path, keep_thru="2018.1")
     for _ in range(2):
@@ -54,28 +61,48 @@ def test_a_failed_write_leaves_the_history_as_it_was(spark, rows, path):
     failing = rows(("2018.2", 1, 5)).repartition(2).withColumn("n", F.raise_error(F.col("qtr")).cast("bigint"))
     with pytest.raises(SparkRuntimeException):
         History(spark, path, keep_thru="2018.2").merge(failing)
-    assert rows_of(History(spark, path).read()) == STORED
+    assert rows_of(History(spark, path).read()) == plainly_read(path) == STORED
 
 
-def test_rows_are_unseen_until_committed_and_open_readers_keep_their_version(spark, rows, path):
-    history = History(spark, path)
-    load = history.stage(rows(("2018.2", 4, 4)))
-    before = history.read()
-    history.commit(load)
+def test_rows_are_unseen_until_committed_and_open_readers_keep_their_version(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.publish(rows(*STORED))
+    load = table.stage(rows(("2018.2", 4, 4)))
+    before = table.read()
+    table.commit(load)
     assert rows_of(before) == STORED
-    assert rows_of(history.read()) == [*STORED[:3], ("2018.2", 4, 4)]
+    assert rows_of(table.read()) == [*STORED[:3], ("2018.2", 4, 4)]
+
+
+def test_separate_runs_leave_one_plain_table(spark, rows, path):
+    History(spark, path).replace_quarters(rows(("2018.1", 5, 5)), ["2018.1", "2018.2"])
+    assert rows_of(History(spark, path).read()) == plainly_read(path) == [STORED[0], ("2018.1", 5, 5)]
+    for _ in range(2):
+        History(spark, path, keep_thru="2018.1").expire()
+        assert rows_of(History(spark, path).read()) == plainly_read(path) == [("2018.1", 5, 5)]
+    assert [folder.name for folder in Path(path).iterdir()] == ["qtr=2018.1"]
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_crash_between_renames_loses_nothing(spark, rows, path, monkeypatch, renames):
+    rename, allowed = Folder.rename, iter(range(renames))
+    with monkeypatch.context() as patched, pytest.raises(StopIteration):
+        patched.setattr(Folder, "rename", lambda *names: (next(allowed), rename(*names)))
+        History(spark, path, keep_thru="2018.1").replace_quarters(rows(("2018.2", 4, 4)))
+    expected = [*STORED[1:3], ("2018.2", 4, 4)] if renames else STORED
+    assert rows_of(History(spark, path).read()) == expected
+    History(spark, path).replace_quarters(rows())
+    assert plainly_read(path) == expected
 
 
-def test_sweeping_deletes_only_what_the_same_run_wrote(spark, rows, path):
-    earlier_files = set(Path(path).rglob("*.parquet"))
+def test_only_what_the_same_run_wrote_is_deleted(spark, rows, path, tmp_path):
+    earlier_files = {(file.parent.name, file.name) for file in Path(path).rglob("*.parquet")}
     history = History(spark, path, keep_thru="2018.1")
     for n in (1, 2):
         history.replace_quarters(rows(("2018.3", 1, n)))
-    history.sweep()
-    assert earlier_files < set(Path(path).rglob("*.parquet"))
-    assert len(list(Path(path).glob("*/qtr=2018.3"))) == 1
-    unused_files = {file for folder in history.unused_folders() for file in Path(path, folder).rglob("*.parquet")}
-    assert unused_files == {file for file in earlier_files if file.parent.name == "qtr=2017.4"}
+    assert earlier_files < {(file.parent.name, file.name) for file in tmp_path.rglob("*.parquet")}
+    assert len(list(tmp_path.rglob("qtr=2018.3"))) == 1
+    assert [Path(folder).name for folder in history.unused_folders()] == ["qtr=2017.4"]
 
 
 def test_months_keep_their_keys_and_never_expire_quarters(spark, rows, path, tmp_path):
@@ -88,7 +115,7 @@ def test_months_keep_their_keys_and_never_expire_quarters(spark, rows, path, tmp
 
 
 def test_a_history_without_rows_has_columns_and_a_missing_one_is_an_error(spark, rows, tmp_path):
-    history = History(spark, str(tmp_path))
+    history = History(spark, str(tmp_path / "new"))
     with pytest.raises(FileNotFoundError):
         history.read()
     history.merge(rows())
@@ -104,15 +131,13 @@ def test_a_version_file_is_never_replaced(spark, tmp_path):
 
 
 def test_a_new_export_takes_the_place_of_the_last_as_a_whole(spark, rows, tmp_path):
-    export_by_hub(rows(*STORED), str(tmp_path))
-    edition = export_by_hub(rows(*STORED[1:3]), str(tmp_path))
-    (tmp_path / "edition-000003").mkdir()
-    assert current_export(spark, str(tmp_path)) == edition
-    assert sorted(str(hub.relative_to(edition)) for hub in Path(edition).glob("*/*")) == [
+    export_by_hub(rows(*STORED), str(tmp_path / "export"))
+    export = export_by_hub(rows(*STORED[1:3]), str(tmp_path / "export"))
+    assert sorted(str(hub.relative_to(export)) for hub in Path(export).glob("*/*")) == [
         "for_qtr=2018.1/for_hub=1",
         "for_qtr=2018.1/for_hub=2",
     ]
-    assert rows_of(read_export(edition, like=rows())) == STORED[1:3]
+    assert rows_of(read_export(export, like=rows())) == STORED[1:3]
 
 
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark, rows):
