@@ -30,13 +30,14 @@ def _counts_per_code(runs: DataFrame) -> DataFrame:
         .groupBy("qtr", "hub", "dx_px", "code")
         .agg(*sums(*_COUNTS))
         .withColumn("accept_rate", F.col("n_accepted") / F.col("n_suggestions"))
+        .hint("rebalance", "qtr", "hub")
     )
 
 
 class CodeRejections(LiveTable):
     """Suggestions per quarter, hub and code. The runs are stored in ``table_dir``, the counts in its ``counts``."""
 
-    partition_by = ("qtr",)
+    partition_by = ("qtr", "hub")
 
     @cached_property
     def counts(self) -> StoredTable:
@@ -67,6 +68,8 @@ class CodeRejections(LiveTable):
             .groupBy(*block, "line_no")
             .agg(F.max("last_line_no").alias("last_line_no"), F.max("heading").alias("heading"), *sums(*_COUNTS))
             .drop("block")
+            # Otherwise every task would write a small file for every hub.
+            .hint("rebalance", "qtr", "hub")
         )
 
     def update(self, batch: DataFrame, touched: PartitionTest, tag: str) -> None:

@@ -13,9 +13,14 @@ _VERSION = ("qtr", "line_no", "disch_date", "los", "pri_drg", "pri_soi_rom", "se
 
 
 class CurrentVisits(LiveTable):
-    """Each visit's last line of its latest quarter. A late file of an older quarter only adds to ``n_versions``."""
+    """Each visit's last line of its latest quarter. A late file of an older quarter only adds to ``n_versions``.
 
-    partition_by = ("hub",)
+    A visit may be recoded at any time, so any batch could touch any part of the table. Instead a batch is stored as a
+    layer of its own, and merged only with layers of about its size or less. A row is thus rewritten a logarithmic
+    number of times, and a reader combines as few layers. A layer is named by the lines that went into it.
+    """
+
+    partition_by = ("layer",)
 
     def arrivals(self) -> DataFrame:
         lines = self.inbox("visit_listing").where(F.col("visit_id").isNotNull())
@@ -26,6 +31,15 @@ class CurrentVisits(LiveTable):
             rows.groupBy("hub", "visit_id")
             .agg(F.max(F.struct(*_VERSION)).alias("current"), *sums("n_versions"))
             .select("hub", "visit_id", "current.*", "n_versions")
-            # Otherwise every task would write a small file for every hub.
-            .hint("rebalance", "hub")
         )
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        size, merged = batch.count(), []
+        for part in sorted(self.table.partitions(), key=lambda part: int(part["layer"])):
+            if int(part["layer"]).bit_length() <= size.bit_length():
+                size += int(part["layer"])
+                merged.append(part)
+        self.update(batch, lambda part: part in merged, f"batch {batch_id}", {"layer": F.lit(size).cast("bigint")})
+
+    def read(self) -> DataFrame:
+        return self.combine(super().read())

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyward.sources.schemas import REPORTS
-from tallyward.streaming import LIVE_TABLES, CodeRejections, MonthlyQueries, PrecisionHistory
+from tallyward.streaming import LIVE_TABLES, CodeRejections, CurrentVisits, MonthlyQueries, PrecisionHistory
 from tests.support.ahead import started_ahead
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, rows_of, stated
@@ -75,6 +75,22 @@ def test_a_late_heading_takes_over_lines_that_were_counted_under_another(spark,
     assert rows_of(live.table.read(), "line_no", "last_line_no") == [(1, 3), (4, 7)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "table", "most"), [(CurrentVisits, "visit_listing", 1), (CodeRejections, "suggestion_listing", 101)]
+)
+def test_one_arriving_line_rewrites_little_of_a_large_table(spark, tmp_path, kind, table, most):
+    live = kind(spark, str(tmp_path / "inbox"), str(tmp_path / "table"))
+    lines = [{"hub": n % 20, "visit_id": str(n), "dx_proc": f"Dx: {n}-x"} for n in range(1000)]
+    _deliver(tmp_path, "large", **{table: lines})
+    live.catch_up()
+    before = set((tmp_path / "table").rglob("*.parquet"))
+    _deliver(tmp_path, "small", **{table: [{"hub": 0, "line_no": 5000, "visit_id": "0"}]})
+    live.catch_up()
+    written = set((tmp_path / "table").rglob("*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= most
+    assert live.read().count() == 1000
+
+
 def test_moving_keep_thru_expires_stored_quarters(spark, tmp_path):
     line = {"coder": "A (a)", "facility": "North"}
     for qtr in ("2018.1", "2018.2"):
