@@ -43,6 +43,23 @@ def test_a_report_is_written_where_asked(spark, small_dir, tmp_path):
     assert_same_table(pq.read_table(tmp_path / "out"), stated("visit_lines", small_dir))
 
 
+def test_single_quarters_are_stored_expired_and_listed_for_deletion(spark, small_dir, tmp_path, capsys):
+    for qtr in ("2017.4", "2018.1"):
+        assert main(["report", "coder_productivity", "--data", small_dir, "--store", str(tmp_path), "--qtr", qtr]) == 0
+    assert main(["expire", "2018.1", "--output", str(tmp_path)]) == 0
+    assert [folder.name for folder in (tmp_path / "coder_productivity").iterdir()] == ["qtr=2018.1"]
+    capsys.readouterr()
+    assert main(["unused", str(tmp_path)]) == 0
+    assert [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()] == ["qtr=2017.4"]
+
+
+def test_options_that_would_have_no_effect_are_pointed_out(spark, small_dir, capsys):
+    assert main(["report", "coder_productivity", "--data", small_dir]) == 0
+    assert "name a folder with --store" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="takes no qtr"):
+        main(["report", "visit_lines", "--data", small_dir, "--qtr", "2018.1"])
+
+
 def test_a_report_can_be_narrowed_and_sorted(spark, small_dir, capsys):
     options = ["--where", "hub IS NULL", "--largest-first", "qtr"]
     assert main(["report", "hub_overview", "--data", small_dir, *options]) == 0
