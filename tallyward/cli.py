@@ -16,11 +16,12 @@ from tallyward.plans.delivery import load_delivery
 from tallyward.plans.histories import expire_histories, write_history_reports
 from tallyward.plans.monthly_listings import load_monthly_listings
 from tallyward.plans.quarterly import HISTORY_NAMES, Consolidation, ReportFailedError, run_quarter
+from tallyward.plans.workbook_listings import load_workbook_listings
 from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
 from tallyward.reports.visits.billing import coder_feed_severity, read_billing_feeds
 from tallyward.session import build_session
 from tallyward.sources.extracts import Extracts
-from tallyward.sources.printed_tables import UnreadableFileError
+from tallyward.sources.printed_tables import UnreadableFileError, refuse
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
@@ -116,6 +117,13 @@ def _monthly(args: argparse.Namespace) -> None:
     visits.groupBy("qtr", "hub").count().orderBy("qtr", "hub").show(_SHOWN_ROWS)
 
 
+def _workbooks(args: argparse.Namespace) -> None:
+    """Load visit listings from Excel workbooks into one stored table, and name those that can't be read."""
+    lines, unreadable = load_workbook_listings(build_session(args.master), args.files, f"{args.output}/workbook_lines")
+    lines.groupBy("qtr", "hub").count().orderBy("qtr", "hub").show(_SHOWN_ROWS)
+    refuse(unreadable, "left out; the other workbooks are loaded")
+
+
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of expired, replaced or unfinished writes, which no stored table reads any more."""
     spark = build_session(args.master)
@@ -177,6 +185,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     _expire: ("keep_thru", "--output"),
     _trends: ("reports", "--output"),
     _monthly: ("files", "--output"),
+    _workbooks: ("files", "--output"),
     _unused: ("folder",),
     _list: (),
     _report: ("job", "--data", "--store", "--qtr", "--keep-thru", *_DELIVERY),
