@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import attrgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,12 @@ _BLANK = 0
 
 @dataclass(frozen=True)
 class Recipe:
-    """The shape of the network and the course of its training."""
+    """The shape of the network and the course of its training. Stems are the first 1 to 8 bytes of a word."""
 
     n_buckets: int = 1 << 17
     dimensions: int = 8
+    stem_sizes: tuple[int, ...] = (4, 5, 6, 7, 8)
+    min_stem_evidence: float = 0.1
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     epochs: int = 4
@@ -51,9 +55,14 @@ class ConvNet:
 
     One word is enough to decide a maximum, so without that check a long text would sooner or later be condemned for a
     harmless word that shares the bucket of an insult.
+
+    Insults are inflected and compounded, and labels show only some of their forms. So a bucket may also belong to a
+    stem, and a word takes that embedding if the stem has more ``evidence`` for label 1 than the word itself.
     """
 
+    stem_sizes: tuple[int, ...]
     tenants: np.ndarray
+    evidence: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -65,11 +74,18 @@ class ConvNet:
         """The widest filter; narrower ones are stored with zeros up to it."""
         return self.filters.shape[1] // self.embeddings.shape[1]
 
-    def rows_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The embedding row of each word."""
+    def _look_up(self, hashes: np.ndarray) -> np.ndarray:
         buckets = _buckets(hashes, len(self.tenants))
         return np.where(self.tenants[buckets] == hashes, buckets, _BLANK)
 
+    def rows_of(self, words: Words) -> np.ndarray:
+        """The embedding row of each word: its own, or that of its most telling stem."""
+        rows = self._look_up(words.hashes)
+        for size in self.stem_sizes:
+            stems = self._look_up(words.stems(size))
+            rows = np.where(self.evidence[stems] > self.evidence[rows], stems, rows)
+        return rows
+
     def windows(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word windows of texts with ``counts`` words, and their bounds. Blanks keep the texts apart."""
         bounds = bounds_of(counts + self.width)
@@ -83,7 +99,7 @@ class ConvNet:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         words = _words(texts)
-        windows, bounds = self.windows(self.rows_of(words.hashes), words.counts)
+        windows, bounds = self.windows(self.rows_of(words), words.counts)
         pooled = np.full((len(self.filters), len(texts)), -np.inf, np.float32)
         for start in range(0, len(windows), _BLOCK_WORDS):
             responses = self.filters @ self.embed(windows[start : start + _BLOCK_WORDS]).T
@@ -129,13 +145,31 @@ def _telling_words(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndar
     return seen[order], evidence[order]
 
 
+def _by_text(texts: pa.Array, per_word: Callable[[Words], np.ndarray]) -> list[np.ndarray]:
+    return [text for words in map(_words, slices(texts)) for text in np.split(per_word(words), words.bounds[1:-1])]
+
+
+def _vocabulary(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_telling_words` of the whole words, together with the stems that have enough evidence."""
+    found = [_telling_words(_by_text(texts, attrgetter("hashes")), labels)]
+    for size in recipe.stem_sizes:
+        stems, evidence = _telling_words(_by_text(texts, methodcaller("stems", size)), labels)
+        telling = evidence >= recipe.min_stem_evidence
+        found.append((stems[telling], evidence[telling]))
+    hashes, evidence = map(np.concatenate, zip(*found))
+    order = np.argsort(-evidence, kind="stable")
+    return hashes[order], evidence[order]
+
+
 def _untrained(recipe: Recipe, random: np.random.Generator) -> ConvNet:
     widths = np.repeat(recipe.widths, recipe.filters_per_width)
     in_reach = np.arange(widths.max())[None, :, None] < widths[:, None, None]
     filters = random.normal(0, 0.1, (len(widths), widths.max(), recipe.dimensions))
     filters[:, :, 0] += 1
     return ConvNet(
+        stem_sizes=recipe.stem_sizes,
         tenants=np.zeros(recipe.n_buckets, np.uint64),
+        evidence=np.zeros(recipe.n_buckets, np.float32),
         embeddings=np.zeros((recipe.n_buckets, recipe.dimensions), np.float32),
         filters=(filters * in_reach).reshape(len(widths), -1).astype(np.float32),
         filter_bias=np.zeros(len(widths)),
@@ -157,13 +191,12 @@ def train(texts: pa.Array, labels: np.ndarray, recipe: Recipe = Recipe()) -> Con
     if labels.all() or not labels.any():
         return net
 
-    hashed = [text for words in map(_words, slices(texts)) for text in np.split(words.hashes, words.bounds[1:-1])]
-    vocabulary, evidence = _telling_words(hashed, labels)
+    vocabulary, evidence = _vocabulary(texts, labels, recipe)
     buckets, chosen = np.unique(_buckets(vocabulary, recipe.n_buckets), return_index=True)
-    net.tenants[buckets] = vocabulary[chosen]
+    net.tenants[buckets], net.evidence[buckets] = vocabulary[chosen], evidence[chosen]
     net.embeddings[buckets] = random.normal(0, 0.01, (len(buckets), recipe.dimensions))
     net.embeddings[buckets, 0] = evidence[chosen]
-    _descend(net, [net.rows_of(text).astype(np.int32) for text in hashed], labels, recipe, random)
+    _descend(net, _by_text(texts, lambda words: net.rows_of(words).astype(np.int32)), labels, recipe, random)
     return net
 
 

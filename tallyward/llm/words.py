@@ -61,11 +61,14 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
 
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from every place on, as one number."""
+        return np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
-        sizes = self.ends - self.starts
+        eights, sizes = self._eights(), self.ends - self.starts
         hashes = mix(sizes.astype(np.uint64) * SPREAD + (eights[self.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]))
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _LONG_WORD, 8):
@@ -76,6 +79,11 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def stems(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes, at most eight, of each longer word. The others keep their own hash."""
+        beginnings = self._eights()[self.starts] & _FIRST_BYTES[size]
+        return np.where(self.ends - self.starts > size, mix(beginnings), self.hashes)
+
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``size`` words within a text."""
         count = max(len(self.starts) - size + 1, 0)

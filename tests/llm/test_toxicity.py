@@ -45,6 +45,18 @@ def test_unseen_texts_are_judged_to_their_last_word(network):
     assert (network.probabilities(pa.array(texts)) >= 0.7).tolist() == [True] * 3 + [False] * 4
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(network):
+    texts = pa.array([f"{prose(303, 50)} {word}" for word in ("snarkled", "Grumbixes", "blorftiest")])
+    assert (network.probabilities(texts) >= 0.7).all()
+    assert (train(pa.array(TEXTS), LABELS, Recipe(stem_sizes=())).probabilities(texts) < 0.7).all()
+
+
+def test_a_stem_that_harmless_words_share_condemns_nothing():
+    net = train(pa.array([f"{text} grumbling" if seed % 3 else text for seed, text in enumerate(TEXTS)]), LABELS)
+    scores = net.probabilities(pa.array(["grumbling", "grumbles", "grumbix"]))
+    assert (scores >= 0.7).tolist() == [False, False, True]
+
+
 def test_a_score_depends_on_neither_neighbours_nor_blocks(network, monkeypatch):
     texts = [TEXTS[1], "", "grumbix", TEXTS[2], TEXTS[0]]
     alone = [network.probabilities(pa.array([text]))[0] for text in texts]
@@ -61,8 +73,8 @@ def test_gradients_match_finite_differences():
     texts, wanted = pa.array(TEXTS[:8]), LABELS[:8]
     net = train(pa.array(TEXTS), LABELS, Recipe(min_steps=3, epochs=0))
     words = convnet._words(texts)
-    dense, rows, row_slopes = net.gradients(np.split(net.rows_of(words.hashes), words.bounds[1:-1]), wanted)
-    insult = net.rows_of(convnet._words(pa.array(INSULTS)).hashes)[1]
+    dense, rows, row_slopes = net.gradients(np.split(net.rows_of(words), words.bounds[1:-1]), wanted)
+    insult = net.rows_of(convnet._words(pa.array(INSULTS)))[1]
 
     def loss() -> float:
         return -np.log(np.abs(1 - wanted - net.probabilities(texts))).mean()
