@@ -10,6 +10,8 @@ import zstandard
 
 # An odd multiplier with evenly mixed bits: 2**64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# Fewer records than this aren't worth a call to the compressor.
+_MIN_COMPRESSED = 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -68,16 +70,43 @@ def recurring(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def pack(records: np.ndarray) -> bytes:
-    """Compress records for a shuffle or a table. Like bytes are put together, which suits sorted and small numbers."""
+def _compress(records: np.ndarray) -> bytes:
+    """Like bytes are put together, which suits sorted and small numbers."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packed: bytes, dtype: np.dtype) -> np.ndarray:
-    """Undo :func:`pack`."""
+def _decompress(packed: bytes, dtype: np.dtype) -> bytes:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(dtype.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), dtype)
+    return planes.T.tobytes()
+
+
+def pack(
+    keys: np.ndarray | int, records: np.ndarray, max_size: int = 1 << 30
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Parcels for a shuffle or a table: key, size and bytes of each stretch of equal ``keys``, cut at ``max_size``.
+
+    The more shards a corpus has, the fewer records a task has for each. Small parcels are therefore cut from one buffer
+    without a Python step apiece, which keeps the cost per record level up to millions of shards.
+    """
+    keys = np.broadcast_to(keys, len(records))
+    bounds = run_bounds(keys, np.arange(len(records), dtype=np.int32) // max_size)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    small, large = np.flatnonzero(sizes < _MIN_COMPRESSED), np.flatnonzero(sizes >= _MIN_COMPRESSED)
+    offsets = pa.py_buffer(bounds_of(sizes[small]) * records.itemsize)
+    data = pa.py_buffer(records.take(ranges(starts[small], sizes[small])).tobytes())
+    plain = pa.Array.from_buffers(pa.large_binary(), len(small), [None, offsets, data]).cast(pa.binary())
+    compressed = pa.array([_compress(records[bounds[run] : bounds[run + 1]]) for run in large], pa.binary())
+    order = np.concatenate([small, large])
+    return keys[starts[order]], sizes[order], pa.concat_arrays([plain, compressed])
+
+
+def unpack(sizes: np.ndarray, parcels: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of parcels made by :func:`pack`, in order within each, and the number of every record's parcel."""
+    contents = parcels.to_numpy(zero_copy_only=False)
+    for large in np.flatnonzero(sizes >= _MIN_COMPRESSED):
+        contents[large] = _decompress(contents[large], dtype)
+    return np.frombuffer(b"".join(contents), dtype), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
 
 def records_of(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyward.llm.arrays import batch_of, bounds_of, mix, pack, ranges, records_of, run_bounds, runs, unpack
+from tallyward.llm.arrays import batch_of, bounds_of, mix, pack, ranges, records_of, run_bounds, unpack
 from tallyward.llm.frames import shard_count
 from tallyward.llm.words import Words, slices
 
@@ -34,7 +34,9 @@ _TOKEN = np.dtype([("first", "<i4"), ("circle", "<i4"), ("token", "<i8"), ("home
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_shingles", "<i8")])
 _MEMBER = np.dtype([("circle", "<i4"), ("doc", "<i4")])
 _KINDS = {"shingles": _SHINGLE, "tokens": _TOKEN, "documents": _DOCUMENT, "members": _MEMBER}
-_PARCELS = pa.schema({"shard": pa.int32(), "chunk": pa.int64(), "kind": pa.string(), "records": pa.binary()})
+_PARCELS = pa.schema(
+    {"shard": pa.int32(), "chunk": pa.int64(), "kind": pa.string(), "size": pa.int32(), "records": pa.binary()}
+)
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -65,6 +67,14 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[distinct], owners[distinct]
 
 
+def _parcels(kind: str, records: np.ndarray, to: str, **address: np.ndarray | int) -> pa.RecordBatch:
+    """Records under a ``shard`` and a ``chunk``. The one named by ``to`` may differ from record to record."""
+    address[to], sizes, packed = pack(address[to], records)
+    labels = {name: np.full(len(sizes), value) for name, value in address.items()}
+    contents = {"kind": pa.repeat(kind, len(sizes)), "size": sizes, "records": packed}
+    return pa.record_batch(labels | contents, schema=_PARCELS)
+
+
 def _send_shingles(chunks: Iterator[pa.RecordBatch], size: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     for chunk_id, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
         hashes, owners = _shingles(chunk["text"], size)
@@ -79,23 +89,22 @@ def _send_shingles(chunks: Iterator[pa.RecordBatch], size: int, n_shards: int) -
 
         shingles = records_of(_SHINGLE, hashes[firsts], owners[firsts], circles, n_docs)
         shards = (shingles["shingle"] >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-        parcels = [(shard, chunk_id, "shingles", pack(share)) for shard, share in runs(shards, shingles)]
+        yield _parcels("shingles", shingles, "shard", shard=shards, chunk=chunk_id)
 
         # The chunk's own lists pass through some shard untouched, to meet the answers on the other side.
         ids, via = chunk["doc_id"], xxhash.xxh32_intdigest(str(chunk_id).encode()) % n_shards
         documents = records_of(_DOCUMENT, ids.fill_null(0), ids.is_valid(), np.bincount(owners, minlength=len(chunk)))
         in_circles = owners[ranges(firsts[examples], n_docs[examples])]
         members = records_of(_MEMBER, np.repeat(circles[examples], n_docs[examples]), in_circles)
-        parcels += [(via, chunk_id, "documents", pack(documents)), (via, chunk_id, "members", pack(members))]
-        yield batch_of(parcels, _PARCELS)
+        yield _parcels("documents", documents, "shard", shard=via, chunk=chunk_id)
+        yield _parcels("members", members, "shard", shard=via, chunk=chunk_id)
 
 
 def _open(parcels: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The records of one kind, and the chunk of each."""
     chosen = parcels.filter(pc.equal(parcels["kind"], kind))
-    parts = [unpack(packed, _KINDS[kind]) for packed in chosen["records"].to_pylist()]
-    chunks = np.repeat(chosen["chunk"].to_numpy(), np.array([len(part) for part in parts], np.int64))
-    return np.concatenate([np.empty(0, _KINDS[kind]), *parts]), chunks
+    records, rows = unpack(chosen["size"].to_numpy(), chosen["records"], _KINDS[kind])
+    return records, chosen["chunk"].to_numpy()[rows]
 
 
 def _name_tokens(shard: pa.Table) -> pa.Table:
@@ -119,10 +128,9 @@ def _name_tokens(shard: pa.Table) -> pa.Table:
     picked = [values[picks] for values in (entries["first"], entries["circle"], tokens, homes)]
     answers = records_of(_TOKEN, *picked, weights)
     by_chunk = np.argsort(chunks[picks])
-    shares = runs(chunks[picks][by_chunk], answers.take(by_chunk))
-    parcels = [(0, chunk, "tokens", pack(share)) for chunk, share in shares]
+    parcels = _parcels("tokens", answers.take(by_chunk), "chunk", shard=0, chunk=chunks[picks][by_chunk])
     passing = shard.filter(pc.not_equal(shard["kind"], "shingles")).cast(_PARCELS)
-    return pa.concat_tables([passing, pa.table(batch_of(parcels, _PARCELS))])
+    return pa.concat_tables([passing, pa.table(parcels)])
 
 
 def _gather_sets(chunk: pa.Table, percent: int) -> pa.Table:

@@ -19,11 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyward.llm.arrays import batch_of, flat_bytes, mix, pack, records_of, runs, unpack
+from tallyward.llm.arrays import flat_bytes, mix, pack, records_of, runs, unpack
 from tallyward.llm.frames import identified_texts, releasing_shuffles, shard_count
 from tallyward.llm.suffix_arrays import Sampling, head_keys, scan_against, scan_within
 from tallyward.operators.reshape import no_rows, union_all
@@ -37,23 +38,22 @@ _PAGES = pa.schema({"part": pa.int32(), "shard": pa.int32(), "size": pa.int32(),
 _MATCHES, _NEW = -1, -2
 
 
-def _pages(part: int, suffixes: np.ndarray, shard: int = 0) -> list[tuple]:
-    pages = [suffixes[start : start + _SUFFIXES_PER_PAGE] for start in range(0, len(suffixes), _SUFFIXES_PER_PAGE)]
-    return [(part, shard, len(page), pack(page)) for page in pages]
+def _pages(part: int, suffixes: np.ndarray, shards: np.ndarray | int = 0) -> pa.RecordBatch:
+    shards, sizes, packed = pack(shards, suffixes, _SUFFIXES_PER_PAGE)
+    return pa.record_batch([np.full(len(sizes), part), shards, sizes, packed], schema=_PAGES)
 
 
-def _parts(pages: pa.RecordBatch | pa.Table, sampling: Sampling) -> dict[int, list[np.ndarray]]:
-    parts: dict[int, list[np.ndarray]] = {}
-    for part, packed in zip(pages["part"].to_pylist(), pages["suffixes"].to_pylist()):
-        parts.setdefault(part, []).append(unpack(packed, sampling.dtype))
-    return parts
+def _parts(pages: pa.RecordBatch | pa.Table, sampling: Sampling) -> dict[int, np.ndarray]:
+    """The suffixes of each part, page after page."""
+    parts = {part: pages.filter(pc.equal(pages["part"], part)) for part in pages["part"].unique().to_pylist()}
+    return {part: unpack(own["size"].to_numpy(), own["suffixes"], sampling.dtype)[0] for part, own in parts.items()}
 
 
-def _divide(suffixes: np.ndarray, keys: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Deal suffixes into ``count`` heaps by key, each in the order that they had."""
+def _divide(suffixes: np.ndarray, keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal suffixes into ``count`` heaps by key, each in the order that they had. Returns heaps and suffixes."""
     heaps = keys.view(np.uint64) % np.uint64(count)
     order = np.argsort(heaps, kind="stable")
-    return runs(heaps[order], suffixes.take(order))
+    return heaps[order], suffixes.take(order)
 
 
 def _sort_texts(chunks: Iterator[pa.RecordBatch], sampling: Sampling, n_batches: int) -> Iterator[pa.RecordBatch]:
@@ -69,36 +69,33 @@ def _sort_texts(chunks: Iterator[pa.RecordBatch], sampling: Sampling, n_batches:
             arrays.append(distinct)
             matches.append(matched)
         distinct, matched = scan_within(sampling.merge(arrays))
-        pages = _pages(_MATCHES, np.concatenate([*matches, matched]))
-        for batch, suffixes in _divide(distinct, mix(distinct["doc_id"]), n_batches):
-            pages += _pages(batch, suffixes)
-        yield batch_of(pages, _PAGES)
+        yield _pages(_MATCHES, np.concatenate([*matches, matched]))
+        for batch, suffixes in runs(*_divide(distinct, mix(distinct["doc_id"]), n_batches)):
+            yield _pages(batch, suffixes)
 
 
 def _deal(chunks: Iterator[pa.RecordBatch], sampling: Sampling, n_shards: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
-        for part, pages in _parts(chunk, sampling).items():
-            suffixes = np.concatenate(pages)
-            shares = _divide(suffixes, head_keys(suffixes["head"]), n_shards)
-            yield batch_of([page for shard, share in shares for page in _pages(part, share, shard)], _PAGES)
+        for part, suffixes in _parts(chunk, sampling).items():
+            shards, dealt = _divide(suffixes, head_keys(suffixes["head"]), n_shards)
+            yield _pages(part, dealt, shards)
 
 
 def _scan_and_merge(shard: pa.Table, sampling: Sampling, absorbed: Sequence[int]) -> pa.Table:
     """Scan one shard of a batch against that of every level, and merge it with the ``absorbed`` ones."""
     parts = _parts(shard, sampling)
-    new, matched = scan_within(sampling.merge(parts.pop(_NEW, [])))
-    levels, matches = {number: sampling.merge(pages) for number, pages in parts.items()}, [matched]
+    new, matched = scan_within(sampling.merge([parts.pop(_NEW)] if _NEW in parts else []))
+    levels, matches = {number: sampling.merge([pages]) for number, pages in parts.items()}, [matched]
     for level in levels.values():
         new, matched = scan_against(new, level)
         matches.append(matched)
     merged = sampling.merge([new, *[level for number, level in levels.items() if number in absorbed]])
-    return pa.table(batch_of(_pages(_NEW, merged) + _pages(_MATCHES, np.concatenate(matches)), _PAGES))
+    return pa.Table.from_batches([_pages(_NEW, merged), _pages(_MATCHES, np.concatenate(matches))])
 
 
 def _match_rows(chunks: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
-        for pages in _parts(chunk, sampling).values():
-            found = np.concatenate(pages)
+        for found in _parts(chunk, sampling).values():
             keys = head_keys(found["head"])
             yield pa.record_batch({"doc_id": found["doc_id"], "offset": found["offset"], "key": keys})
 

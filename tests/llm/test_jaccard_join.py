@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyward.llm import jobs
+from tallyward.llm import jobs, shingle_sets
 from tallyward.llm.components import smallest_reachable
 from tallyward.llm.jaccard_join import JaccardJoin
 from tallyward.llm.prefix_tree import PrefixTree, TokenSet
@@ -75,6 +75,14 @@ def test_split_homes_match_brute_force(spark, texts):
     assert rows_of(join.pairs()) == sorted(between)
 
 
+def test_shards_of_a_few_shingles_give_the_same_groups(spark, texts, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "TEXT_BYTES_PER_SHARD", 200)
+    short = [text for text in texts if len(text or "") < 5000]
+    sets = [shingle_set(text) for text in short]
+    found = in_order(JaccardJoin(documents(spark, short)).components())
+    assert [row["component_id"] for row in found] == component_ids(len(sets), similar_pairs(sets))
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = documents(spark, [prose(1, 20)] * 4 + [prose(2, 20)], [5, 5, None, 3, 9])
     assert rows_of(JaccardJoin(docs).components()) == [(None, 16, None), (3, 16, 3), (5, 16, 3), (5, 16, 3), (9, 16, 9)]
