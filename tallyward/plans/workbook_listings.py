@@ -7,11 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyward.functions.cells import number
 from tallyward.functions.periods import PERIOD_PATTERN
 from tallyward.operators.joins import attach
 from tallyward.sources.layouts import LAYOUTS
+from tallyward.sources.schemas import SCHEMAS
 from tallyward.sources.sheet_cells import BLOCK_BYTES, sheet_cells
 from tallyward.storage.files import Folder
 from tallyward.storage.scratch import materialise
@@ -105,5 +107,16 @@ def load_workbook_listings(
     sound = lines.where((row_no > 0) & ~F.col("file").isin(list(unreadable)))
     loaded, stored = set(files) - unreadable.keys(), StoredTable(spark, table_dir, ("qtr", "hub"))
     rows = sound.select(qtr.alias("qtr"), hub.cast("long").alias("hub"), row_no.alias("row_no"), *_TYPES)
-    stored.publish(rows, drop=lambda part: "{qtr}_{hub}_IP004.xlsx".format(**part) in loaded)
+    together = rows.hint("rebalance", "qtr", "hub")
+    stored.publish(together, drop=lambda part: "{qtr}_{hub}_IP004.xlsx".format(**part) in loaded)
     return WorkbookLoad(stored.read(), unreadable)
+
+
+def as_visit_listing(lines: DataFrame) -> DataFrame:
+    """Loaded lines in the shape of the extract ``visit_listing``, for the reports. What wasn't stored is null."""
+    figures = [name for name, kind in _TYPES.items() if kind == "double"]
+    printed = {name: F.col(name).try_cast("decimal(38, 20)").try_cast("string") for name in figures}
+    absent = dict.fromkeys(("received_at", "mrn", "patient_name"), F.lit(None))
+    place = {"report": F.lit("IP004"), "line_no": F.col("row_no") + _LAYOUT.heading_line}
+    fields = StructType.fromDDL(SCHEMAS["visit_listing"])
+    return lines.withColumns(printed | absent | place).select([F.col(one.name).cast(one.dataType) for one in fields])

@@ -5,7 +5,10 @@ from datetime import date
 import pytest
 
 from tallyward.cli import main
-from tallyward.plans.workbook_listings import load_workbook_listings
+from tallyward.functions.cells import number
+from tallyward.plans.workbook_listings import as_visit_listing, load_workbook_listings
+from tallyward.reports.visits.listing import visit_lines
+from tallyward.sources.extracts import Extracts
 from tallyward.storage.table import StoredTable
 from tests.support.compare import rows_of
 from tests.support.workbooks import Raw, workbook_parts, write_workbook
@@ -52,6 +55,11 @@ def test_cells_are_typed_under_their_headings(spark, files):
     assert rows_of(lines, *columns) == [("2017.1", hub, *row) for hub in (1, 2) for row in expected]
     assert not unreadable and not {"mrn", "patient_name"} & set(lines.columns)
 
+    extract = as_visit_listing(lines.where("hub = 1"))
+    assert rows_of(extract.where("line_no = 14").select(number("sec_wgt").alias("weight"))) == [(1.5,)]
+    visits = visit_lines(Extracts.of(visit_listing=extract))
+    assert rows_of(visits, "visit_id") == [("007",), ("1.5",), ("310033000000",), ("null",)]
+
 
 def test_a_workbook_of_many_blocks_keeps_every_text_in_its_row(spark, files):
     visits = [f"é{number * 7 % 300}" for number in range(1000)]
