@@ -35,6 +35,11 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+_START_TAG = re.compile(r"<[a-zA-Z]")
+_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+_NO_QUOTES = str.maketrans("", "", "\"'")
+# Python refuses to convert thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -150,7 +155,22 @@ class _Flattener(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where older Pythons raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _settle_unfinished(self) -> None:
+        """End a tag with an open quote at its first ``>``, and drop markup that never ends, as browsers do.
+
+        Older Pythons would show it as text, and scan the rest of the page again for every ``<`` in it.
+        """
+        # Only the page's last quote of each kind can be open.
+        for _ in _NO_QUOTES:
+            tag, end, rest = self.rawdata.partition(">")
+            if end and _START_TAG.match(tag):
+                self.rawdata = ""
+                self.feed(tag.translate(_NO_QUOTES) + end + rest)
+        if _MARKUP.match(self.rawdata):
+            self.rawdata = ""
+
     def close(self) -> None:
+        self._settle_unfinished()
         super().close()
         self._end_block()
         while len(self._open) > 1:
@@ -168,7 +188,7 @@ def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed."""
     page = _Flattener()
-    page.feed(html)
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     blocks, words_before = page.blocks, [0, *accumulate(block.n_words for block in page.blocks)]
 

@@ -63,8 +63,9 @@ def fit_block_tree(
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """Add ``text``, the blocks of ``html`` that the tree keeps, joined by blank lines, and its length ``n_chars``.
 
-    The whole page is read, however long or broken its markup is. Null or empty html gives an empty text, and repeated
-    rows the same one. Other columns pass through unless they bear one of these names, and an empty table stays empty.
+    The whole page is read, however long or broken its markup is; a tag or comment that never ends is markup up to the
+    page's end. Null or empty html gives an empty text, and repeated rows the same one. Other columns pass through
+    unless they bear one of these names, and an empty table stays empty.
     """
     blocks = F.col("text")
     kept = F.filter(blocks, lambda _, index: verdict(tree, _features(blocks, index)))

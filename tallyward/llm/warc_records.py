@@ -15,6 +15,7 @@ _LONGEST_LINE = 1 << 20
 _SKIP_BYTES = 1 << 20
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
+_GZIP_MAGIC = b"\x1f\x8b"
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
@@ -56,7 +57,22 @@ def _unchunked(body: bytes) -> bytes:
     stream, parts = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):
         parts.append(stream.read(size))
-        stream.readline()
+        if stream.readline().strip():
+            raise ValueError("a chunk is longer than it says")
+    return b"".join(parts)
+
+
+def _inflated(body: bytes) -> bytes:
+    """Decompress all members of a gzip body, a zlib stream, or the bare deflate data that some servers send."""
+    is_zlib = len(body) > 1 and body[0] % 16 == zlib.DEFLATED and int.from_bytes(body[:2], "big") % 31 == 0
+    is_bare, parts = not (is_zlib or body.startswith(_GZIP_MAGIC)), []
+    while not parts or body.startswith(_GZIP_MAGIC):
+        unpacker = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else _GZIP_OR_ZLIB)
+        parts.append(unpacker.decompress(body))
+        body = unpacker.unused_data
+        # Bare data has no checksum, so only its ending with the body shows that it was compressed at all.
+        if not unpacker.eof or (is_bare and body):
+            raise ValueError("the body is not a whole compressed stream")
     return b"".join(parts)
 
 
@@ -97,7 +113,7 @@ class Record:
             if "chunked" in http.get("transfer-encoding", ""):
                 forms.append(_unchunked(block))
             if http.get("content-encoding") in ("gzip", "x-gzip", "deflate"):
-                forms.append(zlib.decompress(forms[-1], _GZIP_OR_ZLIB))
+                forms.append(_inflated(forms[-1]))
         except (ValueError, OverflowError, zlib.error):
             pass
         stated = self.headers.get("warc-payload-digest", "")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -46,12 +47,27 @@ def tree(spark):
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>no -->yes", ["yes"]),
         ("<p title='a>b'>seen<span hidden>not</span><p style='display: none'>nor<p>this is", ["seen", "this is"]),
         ("<![odd]>1 < 2</div></p>rest", ["1 < 2", "rest"]),
+        # These pages are made up for the test, and broken on purpose.
+        ('<p>cut off <a href="/ne', ["cut off"]),
+        ("<p>seen<!-- never <b>closed", ["seen"]),
+        ("""<p>one <a href="/x>two</a><p title='y>three""", ["one two", "three"]),
+        ("<p>kept<script>if (a<b) {", ["kept"]),
+        ("<p>AT&T", ["AT&T"]),
+        ("<p>1 <", ["1 <"]),
+        pytest.param(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", ["\ufffd A \ufffd"], id="long numbers"),
     ],
 )
 def test_blocks_are_what_a_reader_sees(page, blocks):
     assert [block.text for block in page_blocks(page)] == blocks
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "</a", "<!--", "<!-- >", "<?", "<!x"])
+def test_endless_unfinished_markup_does_not_stall_a_task(opening):
+    started = time.process_time()
+    assert [block.text for block in page_blocks("<p>kept" + opening * 50_000)] == ["kept"]
+    assert time.process_time() - started < 5
+
+
 def test_an_unclosed_link_ends_with_its_block():
     assert [block[1:3] for block in page_blocks("<p>ab <a href=x>cd</p><p>ef")] == [(2, 0.5), (1, 0.0)]
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -57,6 +58,27 @@ def test_only_wanted_payloads_are_decoded(tmp_path, monkeypatch, name, level):
     assert payloads(tmp_path, ds.IsNull(("target_uri",))) == [b"software: test"]
 
 
+@pytest.mark.parametrize(
+    ("header", "body", "expected"),
+    [
+        (b"Content-Encoding: gzip", gzip.compress(b"one ") + gzip.compress(b"two"), b"one two"),
+        (b"Content-Encoding: gzip", _ZIPPED + b"\r\n", b"unzipped"),
+        (b"Content-Encoding: deflate", zlib.compress(b"wrapped"), b"wrapped"),
+        (b"Content-Encoding: deflate", zlib.compress(b"bare")[2:-4], b"bare"),
+        # The remaining bodies are corrupted on purpose, and must come back as they are.
+        (b"Content-Encoding: gzip", _ZIPPED[:-9], None),
+        (b"Content-Encoding: gzip", _ZIPPED + _ZIPPED[:-9], None),
+        (b"Content-Encoding: deflate", b"<p>plain</p>", None),
+        (b"Transfer-Encoding: chunked", b"3\r\nlonger\r\n0\r\n\r\n", None),
+    ],
+    ids=["members", "padded", "zlib", "raw deflate", "cut", "second member cut", "mislabelled", "wrong chunk size"],
+)
+def test_a_body_is_decoded_whole_or_left_as_it_is(tmp_path, header, body, expected):
+    block = b"HTTP/1.1 200 OK\r\n%s\r\n\r\n%s" % (header, body)
+    (tmp_path / "a.warc").write_bytes(record_bytes({"Content-Type": HTTP_RESPONSE}, block, None))
+    assert payloads(tmp_path) == [expected or body]
+
+
 def test_small_files_are_packed_and_drafts_skipped(tmp_path):
     sizes = {"a.warc": 250, "b.warc": 60, "c.warc.gz": 40, "d.warc": 30, ".draft.warc": 5, "e.txt": 5}
     for name, size in sizes.items():
