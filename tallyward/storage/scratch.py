@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.session import shared_folder
 from tallyward.storage.files import Folder
 
+# The folder that this run made for each of its intermediate tables.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _unused_name(purpose: str) -> str:
     return f"tallyward-{purpose}-{uuid.uuid4().hex}"
@@ -33,6 +37,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     Use it for a summary of a large extract that several later steps read. Besides cutting the
     lineage, it lets Spark plan joins by the summary's real size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _own_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialise` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            Folder(table.sparkSession, folder).remove("rows")
