@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import SPREAD, count_between, flat_bytes, mix, recurring, run_bounds
+from tallyward.llm.arrays import SPREAD, bounds_of, count_between, flat_bytes, mix, recurring, run_bounds
 
 # The arrays made from this much text stay within a processor's cache.
 SLICE_BYTES = 1 << 18
@@ -42,9 +42,9 @@ class Words:
         edges = np.ones(len(kinds) + 1, bool)
         edges[1:-1] = kinds[1:] != kinds[:-1]
         edges[self.byte_bounds] = True
-        in_word = kinds != 0
-        self.starts = np.flatnonzero(edges[:-1] & in_word)
-        self.ends = np.flatnonzero(edges[1:] & in_word) + 1
+        self._in_word = kinds != 0
+        self.starts = np.flatnonzero(edges[:-1] & self._in_word)
+        self.ends = np.flatnonzero(edges[1:] & self._in_word) + 1
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
 
@@ -56,6 +56,12 @@ class Words:
         """Per text, the bytes to which a table of zeros and ones gives a one."""
         return count_between(self.classes(table).view(bool), self.byte_bounds)
 
+    def spelt(self) -> pa.Array:
+        """The words themselves."""
+        letters = np.frombuffer(self.data, np.uint8)[self._in_word]
+        buffers = [None, pa.py_buffer(bounds_of(self.ends - self.starts)), pa.py_buffer(letters)]
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts), buffers).cast(pa.string())
+
     @cached_property
     def owners(self) -> np.ndarray:
         """The text that each word belongs to."""
