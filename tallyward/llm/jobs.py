@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm.bpe import BytePairTokenizer
+from tallyward.llm.chunked_bpe import RankTokenizer
+from tallyward.llm.collocations import mine_collocations
 from tallyward.llm.decontamination import flag_leaks
 from tallyward.llm.frames import known_labels, labelled_texts, use_small_batches
 from tallyward.llm.html_examples import example_pages
 from tallyward.llm.html_extraction import extract_main_text, fit_block_tree
 from tallyward.llm.jaccard_join import JaccardJoin
+from tallyward.llm.lexical_search import search
 from tallyward.llm.quality_classifier import Discriminant, fit_discriminant, score_quality
 from tallyward.llm.quality_rules import STATISTICS, apply_quality_rules, fit_log_ratios
 from tallyward.llm.repeats import remove_repeats
@@ -25,6 +28,7 @@ from tallyward.llm.warc import archive_pages, list_captures
 from tallyward.storage.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The labels that a model may not learn from, so that it can be judged on them: (number of folds, fold held out).
 TOXICITY_FOLD = (3, 1)
 QUALITY_FOLD = (4, 2)
@@ -103,12 +107,32 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     return list_captures(spark, archive_dir)
 
 
-def token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with checksums of its ids and of the text that they decode to."""
-    tokenizer = standard_tokenizer(spark, tokenizer_dir)
-    return tokenizer.encode(read_table(spark, data_dir, "documents"), round_trip=True).select(
+def _checksums(encoded: DataFrame, decoded: str) -> DataFrame:
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
     )
+
+
+def token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with checksums of its ids and of the text that they decode to."""
+    tokenizer = standard_tokenizer(spark, tokenizer_dir)
+    return _checksums(tokenizer.encode(read_table(spark, data_dir, "documents"), round_trip=True), "decoded_text")
+
+
+def multilingual_token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like :func:`token_checksums`, by the ranks of the vocabulary for many languages."""
+    tokenizer = RankTokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return _checksums(tokenizer.encode(read_table(spark, data_dir, "documents"), round_trip=True), "decoded_bytes")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose words match each benchmark item best."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words stick together most."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,3 +81,54 @@ def separated_documents(tokens: list[int], separator: int) -> list[tuple[int, in
             found.append((start, at - start, True))
             start = at + 1
     return found + [(start, len(tokens) - start, False)] * (start < len(tokens))
+
+
+def _lower(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
+def ranked_documents(docs: list[tuple], items: list[tuple], top: int = 20) -> list[tuple]:
+    """Item, rank, document and score, from pairs of id and text."""
+
+    def terms(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", _lower(text))
+
+    bags = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    holders, total = Counter(term for _, bag in bags for term in bag), sum(bag.total() for _, bag in bags)
+    weights = {term: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * n + 1))) for term, n in holders.items()}
+
+    def score(asked: list[str], bag: Counter) -> int:
+        norm = 75 + 25 * bag.total() * len(bags) // total
+        return sum(weights[one] * (10**9 * bag[one] // (1000 * bag[one] + 12 * norm)) for one in asked if one in bag)
+
+    rows = []
+    for item_id, text in dict.fromkeys(items):
+        asked = terms(text)
+        scores = sorted((-score(asked, bag), doc_id) for doc_id, bag in bags if doc_id is not None)
+        rows += [(item_id, rank, doc_id, -minus) for rank, (minus, doc_id) in enumerate(scores[:top], 1) if minus]
+    return rows
+
+
+def collocations(docs: list[tuple], top: int, min_count: int, max_words: int = 5) -> list[tuple]:
+    """Language, rank, phrase, the four counts and the score, from pairs of language and text."""
+    counts: dict[str, Counter] = defaultdict(Counter)
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", _lower(text)):
+            counts["und" if lang is None else lang].update(_runs(tuple(re.findall(r"[^\x20\x09]+", piece)), max_words))
+    rows = []
+    for lang, count in sorted(counts.items()):
+        n = sum(times for phrase, times in count.items() if len(phrase) == 1)
+        candidates = {phrase for phrase, times in count.items() if len(phrase) > 1 and times >= min_count}
+        inside = {part for one in candidates for part in _runs(one, len(one) - 1) if count[one] >= count[part]}
+        scored = []
+        for phrase in candidates - inside:
+            parts = [(count[phrase[:cut]], count[phrase[cut:]]) for cut in range(1, len(phrase))]
+            scores = [1000 * count[phrase] * n // (left * right) for left, right in parts]
+            scored.append((" ".join(phrase), count[phrase], *parts[scores.index(min(scores))], n, min(scores)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return rows
+
+
+def _runs(words: tuple, longest: int) -> list[tuple]:
+    return [words[at : at + size] for size in range(1, longest + 1) for at in range(len(words) - size + 1)]
