@@ -27,7 +27,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 # A pass reads the whole corpus however little it looks for, so the first wave takes the words that make up this part of
 # a language, or this many occurrences if that is less. Each further wave reaches this many times as far.
-FIRST_WAVE_SHARE = 1 / 32
+FIRST_WAVE_SHARE = 1 / 8
 FIRST_WAVE_OCCURRENCES = 1 << 27
 WAVE_GROWTH = 8
 
@@ -47,7 +47,7 @@ def _first_frontier(counter: PhraseCounter) -> DataFrame:
     reach = rarer / F.least(F.col("n") * FIRST_WAVE_SHARE, F.lit(FIRST_WAVE_OCCURRENCES))
     wave = F.when(reach >= 1, F.floor(F.log(float(WAVE_GROWTH), reach)) + 1).otherwise(0)
     bound = association(F.lit(1), "n", "count", F.lit(1))
-    return attach(levels, counter.totals).select("lang", "count", bound.alias("bound"), wave.alias("wave"))
+    return attach(levels, counter.totals).withColumns({"bound": bound, "wave": wave}).drop("n")
 
 
 def _cuts(grown: DataFrame, max_words: int) -> DataFrame:
@@ -79,18 +79,16 @@ def _ranked(phrases: DataFrame, top: int) -> DataFrame:
     return top_rows(parts, ["lang"], order, top, "rank").to(StructType.fromDDL(_RESULT))
 
 
-def _expand(counter: PhraseCounter, levels: DataFrame, best: DataFrame, top: int, max_words: int) -> DataFrame:
-    """``best`` after the phrases that start with the words of some frontier ``levels`` have competed."""
-    seeds = stored(attach(counter.words, levels, ["lang", "count"], "semi"))
-    grown = counter.grow(seeds)
+def _with_entrants(best: DataFrame, grown: DataFrame, counter: PhraseCounter, top: int, max_words: int) -> DataFrame:
+    """``best`` after the phrases of a wave have competed. Both tables are used up."""
     cuts = _cuts(grown, max_words)
     # The rest of a phrase may start with a word that the search never reaches.
     rests = cuts.select("lang", F.col("rest").alias("phrase")).where(F.col("phrase").contains(" ")).distinct()
     missing = stored(rests.join(grown, ["lang", "phrase"], "anti"))
     counted = [] if missing.isEmpty() else [counter.count(missing)]
-    counts = stored(union_all([counter.words, grown, *counted]).select("lang", "phrase", "count").distinct())
+    counts = union_all([counter.words, grown, *counted]).select("lang", "phrase", "count").distinct()
     better = stored(_ranked(_scored(cuts, counts, counter.totals).union(best.drop("rank")).distinct(), top))
-    release(seeds, grown, missing, *counted, counts, best)
+    release(grown, missing, *counted, best)
     return better
 
 
@@ -111,8 +109,10 @@ def mine_collocations(
         raise ValueError("top and min_count must be positive, and a phrase needs two words")
     counter = PhraseCounter(docs, min_count, max_words)
     frontier, best = stored(_first_frontier(counter)), no_rows(docs.sparkSession, StructType.fromDDL(_RESULT))
-    while (wave := frontier.agg(F.min("wave")).first()[0]) is not None:
-        best = _expand(counter, frontier.where(F.col("wave") == wave), best, top, max_words)
+    while nearest := frontier.groupBy("wave").agg(F.sum("n_occurrences")).orderBy("wave").first():
+        wave, n_occurrences = nearest
+        seeds = attach(counter.words, frontier.where(F.col("wave") == wave), ["lang", "count"], "semi")
+        best = _with_entrants(best, counter.grow(seeds, n_occurrences), counter, top, max_words)
         to_beat = best.where(F.col("rank") == top).select("lang", "score")
         hopeful = attach(frontier.where(F.col("wave") > wave), to_beat).where("score is null or bound >= score")
         expanded, frontier = frontier, stored(hopeful.drop("score"))

@@ -7,7 +7,7 @@ phrases by their spelling, so all counts are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -40,6 +40,8 @@ _CHUNKS = pa.schema(
         "lang": pa.string(),
         "words": pa.list_(pa.string()),
         "counts": pa.list_(pa.int32()),
+        "n_words": pa.int64(),
+        "hashes": pa.binary(),
         "size": pa.int64(),
         "sequence": pa.binary(),
     }
@@ -68,17 +70,17 @@ def _make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sequence = np.zeros(len(is_word) + 1, _NUMBER)
             sequence[1:][is_word] = coded.indices.to_numpy() + 1
             vocabulary = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+            counts, hashes = np.bincount(sequence)[1:], _word_keys(lang, Words(coded.dictionary)).tobytes()
             _, size, packed = pack(0, sequence, len(sequence))
-            yield pa.record_batch([[lang], vocabulary, [np.bincount(sequence)[1:]], size, packed], schema=_CHUNKS)
+            yield pa.record_batch([[lang], vocabulary, [counts], [len(coded)], [hashes], size, packed], schema=_CHUNKS)
 
 
 class _Chunk:
     """One stored chunk, opened. ``hashes`` has one for each word number, and 0 for the break."""
 
     def __init__(self, row: pa.RecordBatch):
-        self.lang, self.words = row["lang"][0].as_py(), row["words"].flatten().cast(pa.string())
-        self.sequence = unpack(row["size"].to_numpy(), row["sequence"], _NUMBER)[0]
-        self.hashes = np.append(np.uint64(0), _word_keys(self.lang, Words(self.words)))
+        self.row, self.sequence = row, unpack(row["size"].to_numpy(), row["sequence"], _NUMBER)[0]
+        self.hashes = np.append(np.uint64(0), np.frombuffer(row["hashes"][0].as_py(), np.uint64))
 
     def marked_words(self, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place and the hash of every occurrence of a marked word."""
@@ -127,8 +129,8 @@ def _extension_keys(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, size:
         yield keys[goes_on]
 
 
-def _prefix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The hashes of phrases and of all their prefixes."""
+def _prefix_bits(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
+    """The bits of phrases and of all their prefixes."""
     for batch in batches:
         for lang, phrases in _by_language(batch, "phrase"):
             words = Words(phrases)
@@ -136,7 +138,7 @@ def _prefix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for step in range(1, words.counts.max()):
                 later = words.bounds[:-1][words.counts > step] + step
                 keys[later] += keys[later - 1] * SPREAD
-            yield keys
+            yield pa.record_batch({"bit": _bit_numbers(keys, n_cells).astype(np.int64)})
 
 
 def _frequent_bits(shard: pa.Table, min_count: int, n_cells: int) -> pa.Table:
@@ -153,6 +155,7 @@ def _spell_marked(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, max_word
     for chunk in _chunks(batches):
         places, keys = chunk.marked_words(bitmap.value)
         numbers = chunk.sequence[places].astype(np.int64)
+        lang, vocabulary = chunk.row["lang"][0].as_py(), chunk.row["words"].flatten().cast(pa.string())
         for size in range(2, max_words + 1):
             goes_on, keys = chunk.extended(places, keys, size)
             kept = np.flatnonzero(goes_on & _is_marked(bitmap.value, keys))
@@ -165,13 +168,13 @@ def _spell_marked(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, max_word
             firsts, counts = bounds[:-1], np.diff(bounds)
             numbers = np.repeat(np.arange(len(counts)), counts)
 
-            words = [chunk.words.take(chunk.sequence[places[firsts] + step] - 1) for step in range(size)]
+            words = [vocabulary.take(chunk.sequence[places[firsts] + step] - 1) for step in range(size)]
             columns = {"phrase": pc.binary_join_element_wise(*words, " "), "count": counts}
             for side, step in (("before", -1), ("after", size)):
                 around = chunk.sequence[places + step]
                 least, greatest = np.minimum.reduceat(around, firsts), np.maximum.reduceat(around, firsts)
                 columns[side] = chunk.hashes[least * (least == greatest)].view(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(chunk.lang, len(counts)), **columns})
+            yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), **columns})
 
 
 class PhraseCounter:
@@ -188,9 +191,10 @@ class PhraseCounter:
         listed = self._chunks.select("lang", F.inline(F.arrays_zip("words", "counts"))).toDF("lang", "phrase", "count")
         counts = listed.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
         self.words = stored(counts.where(F.col("count") >= min_count))
-        self.totals = stored(self._chunks.select("lang", F.explode("counts")).groupBy("lang").sum().toDF("lang", "n"))
+        self.totals = stored(self._chunks.groupBy("lang").agg(F.sum("n_words").alias("n")))
         most_frequent = (self.totals.agg(F.sum("n")).first()[0] or 0) // min_count
         self._bitmap_bits = min(most_frequent.bit_length() + 6, MAX_BITMAP_BITS)
+        self._n_cells = 1 << (self._bitmap_bits - 6)
 
     @contextmanager
     def _shared(self, bitmap: np.ndarray) -> Iterator[Broadcast]:
@@ -198,24 +202,30 @@ class PhraseCounter:
         yield shared
         shared.destroy()
 
-    def _bitmap(self, rows: DataFrame, find_keys, n_keys: int, min_count: int) -> np.ndarray:
-        """Mark the hashes that ``find_keys`` finds ``min_count`` times in ``rows``; it finds about ``n_keys`` at most.
-
-        A chunk sends each of its hashes once, so the commonest phrase costs its shard one entry per chunk.
-        """
-        n_cells, n_shards = 1 << (self._bitmap_bits - 6), shard_count(self._spark, n_keys, OCCURRENCES_PER_SHARD)
-        send = partial(_parcels, key_bits=max(self._bitmap_bits, n_keys.bit_length() + 2), n_shards=n_shards)
-        parcels = rows.mapInArrow(lambda part: map(send, find_keys(part)), "shard long, size long, records binary")
-        bits = parcels.groupBy("shard").applyInArrow(lambda one: _frequent_bits(one, min_count, n_cells), "bit long")
+    def _bitmap(self, bits: DataFrame) -> np.ndarray:
+        """One row per cell is collected, however many ``bits`` there are."""
         cells = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")))
         with releasing_shuffles(self._spark):
             places, values = cells.toArrow().columns
-        bitmap = np.zeros(n_cells, np.uint64)
+        bitmap = np.zeros(self._n_cells, np.uint64)
         bitmap[places.to_numpy()] = values.to_numpy().view(np.uint64)
         return bitmap
 
     def _marking(self, phrases: DataFrame) -> np.ndarray:
-        return self._bitmap(phrases.select("lang", "phrase"), _prefix_keys, phrases.count() * self._max_words, 1)
+        mark = partial(_prefix_bits, n_cells=self._n_cells)
+        return self._bitmap(phrases.select("lang", "phrase").mapInArrow(mark, "bit long"))
+
+    def _marking_frequent(self, find_keys: Callable[..., Iterator[np.ndarray]], n_keys: int) -> np.ndarray:
+        """Mark the hashes that ``find_keys`` finds often enough in the chunks; it finds ``n_keys`` at most.
+
+        A chunk sends each of its hashes once, so the commonest phrase costs its shard one entry per chunk.
+        """
+        n_shards = shard_count(self._spark, n_keys, OCCURRENCES_PER_SHARD)
+        send = partial(_parcels, key_bits=max(self._bitmap_bits, n_keys.bit_length() + 2), n_shards=n_shards)
+        judge = partial(_frequent_bits, min_count=self._min_count, n_cells=self._n_cells)
+        chunks = self._chunks.select("hashes", "size", "sequence")
+        parcels = chunks.mapInArrow(lambda part: map(send, find_keys(part)), "shard long, size long, records binary")
+        return self._bitmap(parcels.groupBy("shard").applyInArrow(lambda shard: judge(shard), "bit long"))
 
     def _count_marked(self, bitmap: np.ndarray) -> DataFrame:
         always = [(F.min(side) == F.max(side)) & (F.min(side) != 0) for side in ("before", "after")]
@@ -232,16 +242,15 @@ class PhraseCounter:
         """
         return self._count_marked(self._marking(phrases))
 
-    def grow(self, seeds: DataFrame) -> DataFrame:
+    def grow(self, seeds: DataFrame, n_occurrences: int) -> DataFrame:
         """Like :meth:`count`, for all frequent phrases that start with one of ``seeds``, which are rows of ``words``.
 
-        Each pass adds a word to the prefixes that are still frequent.
+        Each pass adds a word to the prefixes that are still frequent. The seeds' ``n_occurrences`` size the shuffles.
         """
-        bitmap, n_occurrences = self._marking(seeds), seeds.agg(F.sum("count")).first()[0] or 0
+        bitmap = self._marking(seeds)
         for size in range(2, self._max_words + 1):
             with self._shared(bitmap) as shared:
-                extend = partial(_extension_keys, bitmap=shared, size=size)
-                grown = self._bitmap(self._chunks.drop("counts"), extend, n_occurrences, self._min_count)
+                grown = self._marking_frequent(partial(_extension_keys, bitmap=shared, size=size), n_occurrences)
             if not grown.any():
                 break
             bitmap = bitmap | grown

@@ -30,9 +30,9 @@ def seeds(monkeypatch):
     """The words whose phrases were grown."""
     grow, words = PhraseCounter.grow, set()
 
-    def noting(counter, chosen):
+    def noting(counter, chosen, n_occurrences):
         words.update(row.phrase for row in chosen.collect())
-        return grow(counter, chosen)
+        return grow(counter, chosen, n_occurrences)
 
     monkeypatch.setattr(PhraseCounter, "grow", noting)
     return words
@@ -51,9 +51,10 @@ def test_the_search_stops_before_it_reaches_common_words(spark, seeds):
     assert "x0" in seeds and "the" not in seeds
 
 
-def test_a_bound_that_ties_with_the_last_score_is_expanded(spark, seeds):
+def test_a_bound_that_ties_with_the_last_score_is_expanded(spark, seeds, monkeypatch):
     # Both pairs score 1000 * n / 4, which is the bound of "c". The pair found later is commoner, and wins.
     docs = [("en", "a b. a b. b. b. " + "c d. " * 4 + "e. " * 40)]
+    monkeypatch.setattr("tallyward.llm.collocations.FIRST_WAVE_OCCURRENCES", 2)
     assert rows_of(mine_collocations(corpus(spark, docs), top=1, min_count=2)) == [("en", 1, "c d", 4, 4, 4, 54, 13500)]
     assert "e" not in seeds
 
