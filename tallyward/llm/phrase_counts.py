@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.llm.arrays import SPREAD, mix, pack, records_of, run_bounds, runs, unpack
 from tallyward.llm.frames import releasing_shuffles, shard_count, stored
-from tallyward.llm.words import Words, byte_classes
+from tallyward.llm.words import Words, byte_classes, slices
 from tallyward.storage.scratch import release
 
 # Phrases don't run across these characters.
@@ -31,6 +31,8 @@ UNKNOWN_LANGUAGE = "und"
 # A bitmap has at most 2**27 bits, which is 16 MB.
 MAX_BITMAP_BITS = 27
 OCCURRENCES_PER_SHARD = 1_000_000
+# A task's arrays take some thirty times the text of a chunk.
+CHUNK_BYTES = 1 << 21
 
 _SPLITTING = byte_classes(1, {" \t": 0, BREAKS: 2})
 _NUMBER = np.dtype("<i4")
@@ -60,19 +62,26 @@ def _by_language(batch: pa.RecordBatch, column: str) -> Iterator[tuple[str, pa.A
         yield langs.dictionary[number].as_py(), batch[column].take(rows)
 
 
-def _make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk_row(lang: str, texts: pa.Array) -> pa.RecordBatch:
     """Words are numbered from 1. A 0 stands for each break, and at both ends of every text."""
+    spelt, is_word = [], [np.zeros(1, bool)]
+    for part in slices(texts):
+        words = Words(pc.binary_join_element_wise(pc.ascii_lower(part).cast(pa.string()), ".", ""), _SPLITTING)
+        is_word.append(words.classes(_SPLITTING)[words.starts] == 1)
+        spelt.append(words.spelt().filter(is_word[-1]))
+    coded, is_word = pa.concat_arrays(spelt).dictionary_encode(), np.concatenate(is_word)
+    sequence = np.zeros(len(is_word), _NUMBER)
+    sequence[is_word] = coded.indices.to_numpy() + 1
+    vocabulary = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+    counts, hashes = np.bincount(sequence)[1:], _word_keys(lang, Words(coded.dictionary)).tobytes()
+    _, size, packed = pack(0, sequence, len(sequence))
+    return pa.record_batch([[lang], vocabulary, [counts], [len(coded)], [hashes], size, packed], schema=_CHUNKS)
+
+
+def _make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, texts in _by_language(batch, "text"):
-            words = Words(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), ".", ""), _SPLITTING)
-            is_word = words.classes(_SPLITTING)[words.starts] == 1
-            coded = words.spelt().filter(is_word).dictionary_encode()
-            sequence = np.zeros(len(is_word) + 1, _NUMBER)
-            sequence[1:][is_word] = coded.indices.to_numpy() + 1
-            vocabulary = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
-            counts, hashes = np.bincount(sequence)[1:], _word_keys(lang, Words(coded.dictionary)).tobytes()
-            _, size, packed = pack(0, sequence, len(sequence))
-            yield pa.record_batch([[lang], vocabulary, [counts], [len(coded)], [hashes], size, packed], schema=_CHUNKS)
+            yield from (_chunk_row(lang, part) for part in slices(texts, CHUNK_BYTES))
 
 
 class _Chunk:

@@ -101,9 +101,9 @@ class Words:
         return count_between(covered, self.bounds)
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts, about ``SLICE_BYTES`` at a time. An empty array is its own slice."""
-    cuts = run_bounds(flat_bytes(texts)[1][:-1] // SLICE_BYTES) if len(texts) else [0, 0]
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Whole texts, about ``n_bytes`` at a time. An empty array is its own slice."""
+    cuts = run_bounds(flat_bytes(texts)[1][:-1] // n_bytes) if len(texts) else [0, 0]
     for start, end in zip(cuts, cuts[1:]):
         yield texts[start:end]
 
