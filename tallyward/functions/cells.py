@@ -24,6 +24,11 @@ def as_column(cell: Column | str) -> Column:
     return F.col(cell) if isinstance(cell, str) else cell
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def or_unknown(cell: Column | str) -> Column:
     """The text, or ``UNKNOWN`` in place of null."""
     return F.coalesce(cell, F.lit(UNKNOWN))

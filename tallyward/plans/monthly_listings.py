@@ -19,7 +19,7 @@ from tallyward.operators.joins import attach
 from tallyward.reports.visits.listing import visit_lines
 from tallyward.sources.extracts import Extracts
 from tallyward.sources.layouts import LAYOUTS
-from tallyward.sources.printed_tables import naming_unreadable_files, read_printed, refuse
+from tallyward.sources.printed_tables import printed_rows, refuse
 from tallyward.sources.schemas import SCHEMAS
 from tallyward.storage.files import Folder
 from tallyward.storage.scratch import materialise
@@ -70,8 +70,7 @@ def load_monthly_listings(spark: SparkSession, files_dir: str, table_dir: str) -
         for (qtr, hub), parts in listings.items()
         for part, name in parts.items()
     }
-    with naming_unreadable_files():
-        lines = read_printed(spark, f"{files_dir}/{_STEM}", files, LAYOUTS["visit_listing"], SCHEMAS["visit_listing"])
+    with printed_rows(spark, files_dir, files, LAYOUTS["visit_listing"], SCHEMAS["visit_listing"]) as lines:
         visits = visit_lines(Extracts.of(visit_listing=materialise(lines.drop("mrn", "patient_name"))))
     keys = {"part": second_piece("qtr", "/").cast("int"), "qtr": first_piece("qtr", "/")}
     stored = StoredTable(spark, table_dir, ("qtr", "hub"))

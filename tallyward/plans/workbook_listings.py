@@ -14,7 +14,7 @@ from tallyward.functions.periods import PERIOD_PATTERN
 from tallyward.operators.joins import attach
 from tallyward.sources.layouts import LAYOUTS
 from tallyward.sources.schemas import SCHEMAS
-from tallyward.sources.sheet_cells import BLOCK_BYTES, sheet_cells
+from tallyward.sources.sheet_cells import BLOCK_BYTES, sheet_cells, sheet_date
 from tallyward.storage.files import Folder
 from tallyward.storage.scratch import materialise
 from tallyward.storage.table import StoredTable
@@ -32,8 +32,6 @@ _TYPES = {name: "string" for name in _LAYOUT.headings if name not in ("mrn", "pa
     "los": "int",
     **{f"{slot}_{measure}": "double" for slot in ("sec", "pri") for measure in ("wgt", "alos", "glos")},
 }
-# Excel numbers its days from 1 January 1900 to 31 December 9999, and counts a 29 February 1900 that never was.
-_FALSE_LEAP_DAY, _LAST_DAY = 60, 2_958_465
 
 
 class WorkbookLoad(NamedTuple):
@@ -61,9 +59,7 @@ def _value(text: Column, is_number: Column, kind: str) -> Column:
         digits = F.when(is_number & (figure % 1 == 0), text.try_cast("decimal(38, 0)").cast("string"))
         return F.coalesce(digits, text)
     if kind == "date":
-        day = figure.try_cast("int")
-        real = is_number & day.between(1, _LAST_DAY) & (day != _FALSE_LEAP_DAY)
-        return F.when(real, F.date_add(F.lit("1899-12-31").cast("date"), day - (day > _FALSE_LEAP_DAY).cast("int")))
+        return F.when(is_number, sheet_date(figure))
     return figure if kind == "double" else F.when(figure % 1 == 0, figure.try_cast(kind))
 
 

@@ -18,8 +18,8 @@ _MEASURES = ("soi", "los")
 
 
 def read_billing_feeds(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The distinct records of several feeds, which may overlap."""
-    return read_typed_csv(spark, paths, FEED_SCHEMA).drop("n_bad_cells").distinct()
+    """The distinct records of several feeds, which may overlap. A row of the wrong width fails its file by name."""
+    return read_typed_csv(spark, paths, FEED_SCHEMA, misshapen="refuse").drop("n_bad_cells").distinct()
 
 
 def coder_feed_severity(extracts: Extracts, records: DataFrame) -> DataFrame:

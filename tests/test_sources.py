@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -39,7 +40,7 @@ def files(tmp_path):
 
 @pytest.fixture
 def load(spark, files, tmp_path):
-    return lambda table: load_report_files(spark, str(files), table, str(tmp_path / "data"))
+    return lambda table, **options: load_report_files(spark, str(files), table, str(tmp_path / "data"), **options)
 
 
 def test_one_file_is_read_in_many_splits_with_its_rows_intact(spark, files):
@@ -107,11 +108,12 @@ def test_an_unreadable_file_is_named_and_nothing_is_stored(files, load, tmp_path
     write_csv(files / "2018.1_1_CDI09d.csv", printed("query_listing", [{"visit_id": "1"}]))
     (files / name).write_bytes(content)
     with pytest.raises(UnreadableFileError, match=f"{name}.*: .*{reason}"):
-        load("query_listing")
+        load("query_listing", max_row_lines=10_000)
     assert not list(tmp_path.glob("data/*/_versions/*.json"))
 
 
-def test_a_quote_in_the_preamble_is_harmless_and_no_line_is_copied_to_scratch(spark, files, load):
+def test_a_quote_in_the_preamble_is_harmless_and_no_line_is_copied_to_scratch(spark, files, load, monkeypatch):
+    monkeypatch.setattr(CsvFiles, "close", lambda source: None)
     (files / "2018.1_1_IP004.csv").write_text('"Setting\n5" disk\n' + "\n" * 10 + 'Visit ID,Name\n1,"Zed, Zoe",,\n')
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())
@@ -132,10 +134,29 @@ def test_typed_csv_reads_formats_and_counts_bad_cells(spark, files):
     assert rows_of(typed) == [
         ("007", 1200.5, 1000, date(2018, 3, 4), 0),
         ("b", None, None, None, 3),
-        ("c", None, None, None, 0),
+        ("c", None, None, None, 1),
     ]
 
 
+def test_typed_csv_counts_keeps_or_refuses_a_row_of_the_wrong_width(spark, files):
+    (files / "a.csv").write_text("name,a,b\nDoe, Jane,5,7\nRoe,1\nPoe,1,2,\nLee,1,\n")
+    read = partial(read_typed_csv, spark, str(files), "name string, a string, b int")
+    assert rows_of(read(misshapen="keep"), "name", "n_bad_cells", "misshapen_row") == [
+        ("Doe", 1, "Doe, Jane,5,7"),
+        ("Lee", 0, None),
+        ("Poe", 1, "Poe,1,2,"),
+        ("Roe", 1, "Roe,1"),
+    ]
+    with pytest.raises(Exception, match="a.csv: row 2 doesn't have 3 cells"):
+        read(misshapen="refuse").select("name").collect()
+
+
+def test_no_cell_is_too_long_and_no_file_too_wide(files, load):
+    remarks, unknown = "line, and more\n" * 20_000, [f"Note {number}" for number in range(90)]
+    write_csv(files / "2018.1_1_CDI09d.csv", [[*unknown, "Visit ID", "Remarks"], [*unknown, "007", remarks]])
+    assert rows_of(load("query_listing"), "visit_id", "remarks") == [("007", remarks)]
+
+
 @pytest.mark.parametrize("left_out", ["", "\n", "\r\n"])
 def test_any_text_survives_writing_and_reading_typed_csv(spark, tmp_path, left_out):
     rows = [(n, a, b) for n, (a, b) in enumerate(_hard_cells(2, 500, 2)) if not set(a + b) & set(left_out)]
