@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyward.functions.periods import check_periods
 from tallyward.operators.joins import attach
 from tallyward.operators.reshape import union_all
+from tallyward.storage.evolution import check_lossless, conformed, evolved, fused
 from tallyward.storage.plain_table import Change, PlainTable, ValueTest
 
 
@@ -22,6 +25,10 @@ class History(PlainTable):
 
     ``keep_thru`` is the oldest quarter to keep. Every change drops the stored quarters before it;
     the rows being added are never cut.
+
+    Rows may bring other columns than the stored ones; ``evolution`` has the rules. A ``TypeClashError`` is raised
+    before anything is written. When a column is added or changes its type, the other quarters are rewritten in the
+    same step, without a shuffle, so that all files have one schema and any tool can still open the folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_thru: str | None = None):
@@ -36,9 +43,34 @@ class History(PlainTable):
     def _expired_or(self, quarters: Sequence[str]) -> ValueTest:
         return lambda qtr: self._is_expired(qtr) or qtr in quarters
 
-    def _retained(self, quarters: Sequence[str]) -> list[DataFrame]:
-        """The unexpired stored rows of ``quarters``, as a list that is empty before the first write."""
-        return [self.read_quarters([qtr for qtr in quarters if not self._is_expired(qtr)])] if self.exists() else []
+    def _schema_with(self, rows: DataFrame) -> StructType:
+        """The columns that the history has once ``rows`` are in it. Both sides' values must fit them."""
+        stored = self.schema()
+        schema = evolved(stored, rows.schema)
+        if any(field.dataType != schema[field.name].dataType for field in stored):
+            check_lossless(self.read(lambda qtr: not self._is_expired(qtr)), schema)
+        check_lossless(rows, schema)
+        return schema
+
+    def _retained(self, wanted: ValueTest, schema: StructType) -> list[DataFrame]:
+        """The unexpired rows of the ``wanted`` quarters, as a list that is empty before the first write."""
+        if not self.exists():
+            return []
+        return [conformed(self.read(lambda qtr: wanted(qtr) and not self._is_expired(qtr)), schema)]
+
+    def _stage_as(self, schema: StructType, tables: Sequence[DataFrame]) -> Change:
+        return replace(self.stage(union_all(conformed(rows, schema) for rows in tables)), schema=schema.jsonValue())
+
+    def _is_outgrown_by(self, schema: StructType) -> bool:
+        stored = self.schema()
+        return bool(stored) and [field.dataType for field in stored] != [field.dataType for field in schema]
+
+    def _store(self, rows: DataFrame, schema: StructType, quarters: Sequence[str] = ()) -> None:
+        others = []
+        if self._is_outgrown_by(schema):
+            replaced = {*quarters, *quarters_of(rows)}
+            others = self._retained(lambda qtr: qtr not in replaced, schema)
+        self.commit(self._stage_as(schema, [rows, *others]), self._expired_or(quarters))
 
     def read_quarters(self, quarters: Sequence[str]) -> DataFrame:
         """The stored rows of some quarters."""
@@ -46,7 +78,7 @@ class History(PlainTable):
 
     def replace_quarters(self, rows: DataFrame, quarters: Sequence[str] = ()) -> None:
         """Store whole quarters in place of any earlier run of them. ``quarters`` are replaced even by no rows."""
-        self.commit(self.stage(rows), self._expired_or(quarters))
+        self._store(rows, self._schema_with(rows), quarters)
 
     def expire(self) -> None:
         """Drop the quarters before ``keep_thru``, and change nothing else."""
@@ -55,16 +87,27 @@ class History(PlainTable):
 
     def add_in_turn(self, rows: DataFrame, quarters: Sequence[str], tag: str) -> None:
         """Write ``rows`` once, then store their ``quarters`` one by one, as separate runs would. The last is tagged."""
-        load = self.stage(rows)
+        schema = self._schema_with(rows)
+        load = self._stage_as(schema, [rows])
+        if self._is_outgrown_by(schema):
+            rewritten = self._stage_as(schema, self._retained(lambda qtr: True, schema))
+            self.commit(rewritten, self._is_expired, self.last_tag())
         for qtr in quarters:
             self.commit(load.only(qtr), self._expired_or([qtr]), tag if qtr == quarters[-1] else None)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Add a delivery. Rows equal in all columns are kept once; a corrected row stands beside the old one."""
-        self.replace_quarters(union_all([*self._retained(quarters_of(delivery)), delivery]).distinct())
+        """Add a delivery. Equal rows are kept once; a corrected row stands beside the old one.
+
+        Where the columns differ, a row fuses with each stored one that equals it in the columns that both have.
+        """
+        schema, quarters = self._schema_with(delivery), quarters_of(delivery)
+        rows = conformed(delivery, schema)
+        if stored := self._retained(lambda qtr: qtr in quarters, schema):
+            rows = fused(stored[0], self.schema().names, rows, delivery.columns)
+        self._store(rows.distinct(), schema)
 
     def restate(self, files: DataFrame, rows: DataFrame) -> None:
         """Replace everything stored for each ``qtr`` and ``hub`` in ``files`` by ``rows``, which may be none."""
-        hubs, quarters = files.select("qtr", "hub").distinct(), quarters_of(files)
-        other_hubs = [attach(stored, hubs, how="anti") for stored in self._retained(quarters)]
-        self.replace_quarters(union_all([*other_hubs, rows]), quarters)
+        schema, hubs, quarters = self._schema_with(rows), files.select("qtr", "hub").distinct(), quarters_of(files)
+        other_hubs = [attach(old, hubs, how="anti") for old in self._retained(lambda qtr: qtr in quarters, schema)]
+        self._store(union_all([*other_hubs, conformed(rows, schema)]), schema, quarters)

@@ -89,6 +89,10 @@ class PlainTable:
         """Whether anything was ever published, be it no rows."""
         return self._last().number > 0
 
+    def schema(self) -> StructType:
+        """The stored columns; none before the first write."""
+        return StructType.fromJson(self._last().schema or {"fields": []})
+
     def last_tag(self) -> str | None:
         """The tag of the last change, by which a restarted job sees that its write went through."""
         return self._last().tag
@@ -106,10 +110,13 @@ class PlainTable:
                 tables.append(reader.load(paths, basePath=self._root / folder).to(schema))
         return union_all(tables) if tables else no_rows(self.spark, schema)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, self._format, partitionBy=self._partition_by, **self._options)
+
     def stage(self, rows: DataFrame) -> Change:
         """Write ``rows``, which may be derived from this table, without changing what readers see."""
         staged = f"{self._work}/staged/{uuid.uuid4().hex}"
-        rows.write.save(self._root / staged, self._format, partitionBy=self._partition_by, **self._options)
+        self._write(rows, self._root / staged)
         return Change(rows.schema.toNullable().jsonValue(), staged, self._parts(staged))
 
     def commit(self, change: Change, drop: ValueTest = lambda value: False, tag: str | None = None) -> None:

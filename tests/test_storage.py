@@ -15,7 +15,7 @@ from tallyward.session import shared_folder
 from tallyward.storage.export import export_by_hub, read_export
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
-from tallyward.storage.scratch import materialise
+from tallyward.storage.scratch import materialise, release
 from tallyward.storage.table import StoredTable
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -145,6 +145,14 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_releasing_frees_only_tables_that_this_run_materialised(spark, rows, path):
+    scratch, history = materialise(rows(*STORED)), History(spark, path).read()
+    files = [Path(file.removeprefix("file://")) for file in scratch.inputFiles()]
+    assert all(file.exists() for file in files)
+    release(scratch, history)
+    assert not any(file.exists() for file in files) and plainly_read(path) == STORED
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
