@@ -3,6 +3,7 @@
 from tallyward.streaming.code_rejections import CodeRejections
 from tallyward.streaming.current_visits import CurrentVisits
 from tallyward.streaming.extract_arrivals import ExtractArrivals
+from tallyward.streaming.listing_files import ListingFiles
 from tallyward.streaming.monthly_queries import MonthlyQueries
 from tallyward.streaming.precision_history import PrecisionHistory
 
@@ -10,6 +11,7 @@ LIVE_TABLES = {
     "code_rejections": CodeRejections,
     "current_visits": CurrentVisits,
     "extract_arrivals": ExtractArrivals,
+    "listing_files": ListingFiles,
     "monthly_queries": MonthlyQueries,
     "precision_history": PrecisionHistory,
 }
