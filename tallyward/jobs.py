@@ -31,6 +31,7 @@ from tallyward.reports import (
 )
 from tallyward.sources.extracts import Extracts, Report
 from tallyward.storage.export import export_by_hub
+from tallyward.storage.plain_table import PlainTable
 from tallyward.storage.scratch import scratch_folder
 from tallyward.storage.table import StoredTable
 
@@ -260,6 +261,18 @@ def visit_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visit_facility(Extracts.in_folder(spark, data_dir))
 
 
+def facility_prefix_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Propose each hub's prefix rules from visits whose facility is known, and store them with their exceptions."""
+    proposal = visits.discover_prefixes(Extracts.in_folder(spark, data_dir))
+    rules, exceptions = (
+        PlainTable(spark, _output_folder(spark, output_dir, name), ["hub"])
+        for name in ("proposed_prefixes", "prefix_exceptions")
+    )
+    rules.replace_all(proposal.rules)
+    exceptions.replace_all(proposal.exceptions)
+    return rules.read()
+
+
 def visit_drgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary and secondary DRGs as one long table."""
     return visits.visit_drgs(Extracts.in_folder(spark, data_dir))
@@ -407,6 +420,16 @@ def query_rate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return physician_queries.query_rate_correlations(Extracts.in_folder(spark, data_dir))
 
 
+def query_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals around query rates, their spread and their correlations, to tell real differences from chance."""
+    return physician_queries.query_rate_intervals(Extracts.in_folder(spark, data_dir))
+
+
+def coder_tradeoff_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coders whom nobody beats on severity, speed and precision at once."""
+    return physician_queries.coder_tradeoff_frontier(Extracts.in_folder(spark, data_dir))
+
+
 def facility_query_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a facility that seldom queries has its documentation team to thank for it."""
     return physician_queries.facility_query_context(Extracts.in_folder(spark, data_dir))
@@ -496,6 +519,11 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.extract_completeness(Extracts.in_folder(spark, data_dir))
 
 
+def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report files that hold the same lines as one of another quarter, hub or report."""
+    return quality.duplicate_files(Extracts.in_folder(spark, data_dir))
+
+
 def extract_format_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a finding for every line that would spoil a report, and count them per file and rule."""
     findings = StoredTable(spark, _output_folder(spark, output_dir, "format_findings"))

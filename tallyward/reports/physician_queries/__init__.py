@@ -1,5 +1,6 @@
 """The questions that coders put to physicians about unclear documentation."""
 
+from tallyward.reports.physician_queries.comparisons import coder_tradeoff_frontier, query_rate_intervals
 from tallyward.reports.physician_queries.rates import (
     coder_query_context,
     coder_query_rate,
@@ -22,6 +23,7 @@ __all__ = [
     "coder_query_context",
     "coder_query_rate",
     "coder_query_volume",
+    "coder_tradeoff_frontier",
     "facility_query_context",
     "facility_query_correlations",
     "facility_query_rate",
@@ -31,5 +33,6 @@ __all__ = [
     "physician_query_lines",
     "provider_query_patterns",
     "query_rate_correlations",
+    "query_rate_intervals",
     "query_severity_impact",
 ]

@@ -1,17 +1,8 @@
 -- Per quarter, how facilities' query rates, with and without their teams' queries, go with severity and precision.
 -- uses: facility_query_context
-WITH teams AS (
-    SELECT qtr, facility, count(*) AS n_team
-    FROM team_queries
-    WHERE visit_id IS NOT NULL AND provider_response <> 'Withdrawn/Not Applicable'
-    GROUP BY qtr, facility
-),
-rates AS (
+WITH rates AS (
     SELECT qtr, 'coders' AS rate, query_rate AS x, mean_severity, precision_rate FROM facility_query_context
-    UNION ALL
-    SELECT qtr, 'combined', (n_queries + coalesce(n_team, 0)) / n_accounts, mean_severity, precision_rate
-    FROM facility_query_context
-    LEFT JOIN teams USING (qtr, facility)
+    UNION ALL SELECT qtr, 'combined', combined_rate, mean_severity, precision_rate FROM facility_query_context
 ),
 pairs AS (
     SELECT qtr, rate, 'severity' AS versus, x, mean_severity AS y FROM rates

@@ -144,37 +144,43 @@ def coder_query_context(extracts: Extracts) -> DataFrame:
     return context_measures(coder_context_counts(extracts))
 
 
-def _facility_counts(extracts: Extracts) -> DataFrame:
+def _facility_rates(extracts: Extracts) -> DataFrame:
+    """The counts and rates of each facility. Its team's queries count like the coders': all that stand on a visit."""
     placed = with_visit_facility(drg_results(extracts, APR, keep_visits_without=True), extracts)
-    return _context_counts(placed.dropna(subset="facility"), extracts, "facility")
+    stands = F.col("visit_id").isNotNull() & (F.col("provider_response") != WITHDRAWN)
+    teams = extracts["team_queries"].where(stands).groupBy("qtr", "facility").count()
+    return (
+        _context_counts(placed.dropna(subset="facility"), extracts, "facility")
+        .join(teams, ["qtr", "facility"], "left")
+        .withColumns({"n_team_queries": or_zero("count"), **_context_rates()})
+        .withColumn("combined_rate", (F.col("n_queries") + F.col("n_team_queries")) / F.col("n_accounts"))
+    )
 
 
 def facility_query_context(extracts: Extracts) -> DataFrame:
-    """Each facility's query rate beside its severity, precision and the documentation team's share of its diagnoses.
+    """Each facility's query rate, alone and ``combined`` with its documentation team's, beside severity and precision.
 
-    Few queries may be a habit, or may mean that the documentation team (CDI) has asked already. ``reading``
-    is ``queries`` if the facility reaches the company's query rate, else ``covered_by_cdi`` if its team
-    reaches the company's share, else ``rarely_queries``.
+    Few queries may be a habit, or may mean that the documentation team (CDI) has asked already. ``reading`` is
+    ``queries`` if the coders reach the company's rate, else ``covered_by_cdi`` if with the team's queries the facility
+    reaches the company's combined rate, else ``rarely_queries``. ``cdi_share`` is the team's share of the diagnoses.
     """
     entered = (
         entry_method_families(extracts, ["CAC007_ip_dx_fac"])
         .groupBy("qtr", F.col("owner").alias("facility"))
-        .agg(*sums("n_cdi"), F.sum(chosen_codes()).alias("n_chosen"))
+        .agg(F.try_divide(F.sum("n_cdi"), F.sum(chosen_codes())).alias("cdi_share"))
     )
-    counts = _facility_counts(extracts)
     company = {
         "company_rate": F.sum("n_queries") / F.sum("n_accounts"),
-        "company_share": F.try_divide(F.sum("n_cdi"), F.sum("n_chosen")),
+        "company_combined": (F.sum("n_queries") + F.sum("n_team_queries")) / F.sum("n_accounts"),
     }
-    rates = {**_context_rates(), "cdi_share": F.try_divide("n_cdi", "n_chosen")}
     reading = (
-        F.when((F.col("n_queries") > 0) & (rates["query_rate"] >= F.col("company_rate")), "queries")
-        .when((F.col("n_cdi") > 0) & (rates["cdi_share"] >= F.col("company_share")), "covered_by_cdi")
+        F.when((F.col("n_queries") > 0) & (F.col("query_rate") >= F.col("company_rate")), "queries")
+        .when((F.col("n_team_queries") > 0) & (F.col("combined_rate") >= F.col("company_combined")), "covered_by_cdi")
         .otherwise("rarely_queries")
     )
-    return with_quarter_stats(materialise(counts.join(entered, ["qtr", "facility"], "left")), company).select(
-        "qtr", "facility", "n_accounts", "n_queries", *named(rates), reading.alias("reading")
-    )
+    facilities = materialise(_facility_rates(extracts).join(entered, ["qtr", "facility"], "left"))
+    measures = ["n_accounts", "n_queries", *_context_rates(), "n_team_queries", "combined_rate", "cdi_share"]
+    return with_quarter_stats(facilities, company).select("qtr", "facility", *measures, reading.alias("reading"))
 
 
 def _correlations(units: DataFrame, comparisons: Mapping[str, tuple[str, str]], count: str, *keys: str) -> DataFrame:
@@ -203,14 +209,11 @@ def query_rate_correlations(extracts: Extracts) -> DataFrame:
 def facility_query_correlations(extracts: Extracts) -> DataFrame:
     """Per quarter, how the facilities' query rates correlate with their severity and their precision.
 
-    The ``rate`` is that of the ``coders`` alone, or ``combined`` with the documentation team's queries. Those count
-    like the coders': each row with a visit and a response other than a withdrawal.
+    The ``rate`` is that of the ``coders`` alone, or ``combined`` with the documentation team's queries, both as in
+    :func:`facility_query_context`.
     """
-    stands = F.col("visit_id").isNotNull() & (F.col("provider_response") != WITHDRAWN)
-    teams = extracts["team_queries"].where(stands).groupBy("qtr", "facility").agg(F.count("*").alias("n_team"))
-    combined = (F.col("n_queries") + or_zero("n_team")) / F.col("n_accounts")
-    facilities = _facility_counts(extracts).join(teams, ["qtr", "facility"], "left").withColumns(_context_rates())
-    rates = stack(facilities, "rate", {"coders": {"asked": "query_rate"}, "combined": {"asked": combined}})
+    variants = {"coders": {"asked": "query_rate"}, "combined": {"asked": "combined_rate"}}
+    rates = stack(_facility_rates(extracts), "rate", variants)
     comparisons = {"severity": ("asked", "mean_severity"), "precision": ("asked", "precision_rate")}
     return _correlations(rates, comparisons, "n_facilities", "rate")
 

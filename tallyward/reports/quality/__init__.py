@@ -1,6 +1,7 @@
 """Checks that the extracts are complete, well formed, and agree with each other and with the lookups."""
 
 from tallyward.reports.quality.completeness import extract_completeness
+from tallyward.reports.quality.duplicates import duplicate_files
 from tallyward.reports.quality.format_check import findings_per_file, format_findings
 from tallyward.reports.quality.reconcile import (
     grouper_inventory,
@@ -11,6 +12,7 @@ from tallyward.reports.quality.reconcile import (
 )
 
 __all__ = [
+    "duplicate_files",
     "extract_completeness",
     "findings_per_file",
     "format_findings",

@@ -11,6 +11,7 @@ from tallyward.reports.visits.mix import (
     coder_ms_mix,
     facility_drg_patterns,
 )
+from tallyward.reports.visits.prefix_map import discover_prefixes
 
 __all__ = [
     "approx_stay_profile",
@@ -18,6 +19,7 @@ __all__ = [
     "coder_adjusted_case_mix",
     "coder_drg_severity",
     "coder_ms_mix",
+    "discover_prefixes",
     "facility_drg_patterns",
     "hub_quarter_export",
     "missing_grouper_audit",
