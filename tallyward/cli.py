@@ -14,15 +14,22 @@ from tallyward import jobs
 from tallyward.functions.periods import PeriodError
 from tallyward.plans.delivery import load_delivery
 from tallyward.plans.histories import expire_histories, write_history_reports
+from tallyward.plans.legacy_import import control_figures, import_history
 from tallyward.plans.monthly_listings import load_monthly_listings
+from tallyward.plans.publishing import publish_history, publish_visit_tables
 from tallyward.plans.quarterly import HISTORY_NAMES, Consolidation, ReportFailedError, run_quarter
+from tallyward.plans.query_exports import load_query_exports
 from tallyward.plans.workbook_listings import load_workbook_listings
+from tallyward.plans.workbook_run import run_from_files
 from tallyward.reports.quality.completeness import IncompleteQuarterError, missing_files, require_complete
+from tallyward.reports.quality.duplicates import duplicate_files
 from tallyward.reports.visits.billing import coder_feed_severity, read_billing_feeds
 from tallyward.session import build_session
 from tallyward.sources.extracts import Extracts
-from tallyward.sources.printed_tables import UnreadableFileError, refuse
+from tallyward.sources.printed_tables import UnreadableFileError, naming_unreadable_files, refuse
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS
+from tallyward.storage.catalog import Catalog
+from tallyward.storage.evolution import TypeClashError
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
 from tallyward.storage.plain_table import WORK_FOLDER, PlainTable
@@ -43,6 +50,12 @@ _ARGUMENTS = {
     "files": {"help": "the folder with the hubs' report files and any new lookup tables"},
     "folder": {"help": "a data or output folder"},
     "feeds": {"nargs": "+", "help": "the billing system's CSV files, or folders of them"},
+    "csv": {"help": "a CSV file with a heading line, or a folder of such files"},
+    "name": {"help": "the history's name, which is its subfolder of the output folder"},
+    "query": {"help": "a SQL query over the published names"},
+    "--period": {"default": "qtr", "help": "the column that holds the quarter or month"},
+    "--catalog": {"required": True, "help": "the folder of published tables"},
+    "--histories": {"help": "also publish the sixteen histories that are stored in this folder"},
     "--data": {"required": True, "help": "the folder of extract and lookup tables"},
     "--inbox": {"required": True, "help": "the folder with a subfolder of Parquet files per extract table"},
     "--output": {"required": True, "help": "the folder of stored tables"},
@@ -77,8 +90,13 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _check(args: argparse.Namespace) -> None:
-    """Fail, naming hubs and reports, unless every file of a quarter has arrived."""
-    require_complete(missing_files(Extracts.in_folder(build_session(args.master), args.data)), args.qtr)
+    """Fail, naming hubs and reports, unless every file of a quarter has arrived. Show files that have a twin."""
+    extracts = Extracts.in_folder(build_session(args.master), args.data)
+    require_complete(missing_files(extracts), args.qtr)
+    files = duplicate_files(extracts)
+    if not (twins := files.where((files["qtr"] == args.qtr) & (files["n_twins"] > 0))).isEmpty():
+        print("these files hold the same lines as others, and may have been saved under the wrong name")
+        twins.orderBy("hub", "report").show(_SHOWN_ROWS, truncate=False)
     print(f"quarter {args.qtr} is complete")
 
 
@@ -88,6 +106,12 @@ def _quarter(args: argparse.Namespace) -> None:
     counts.orderBy("history", "qtr").show(_SHOWN_ROWS, truncate=False)
 
 
+def _run(args: argparse.Namespace) -> None:
+    """Add one complete quarter to the sixteen histories, straight from a folder of workbooks or CSV files."""
+    consolidation = run_from_files(build_session(args.master), args.qtr, args.keep_thru, args.files, args.output)
+    consolidation.stored_counts().orderBy("history", "qtr").show(_SHOWN_ROWS, truncate=False)
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Add every complete quarter to the sixteen histories."""
     spark = build_session(args.master)
@@ -101,6 +125,32 @@ def _history(args: argparse.Namespace) -> None:
     _deliver(History(build_session(args.master), f"{args.output}/{args.history}").read(), args)
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Take over a CSV history without types, and show its inferred types and control figures."""
+    spark, path = build_session(args.master), f"{args.output}/{args.name}"
+    for column, inferred_type in import_history(spark, args.csv, args.period, path).items():
+        print(f"{column:32}{inferred_type}")
+    control_figures(History(spark, path).read()).orderBy("qtr", "column_name").show(_SHOWN_ROWS, truncate=False)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the visit-level tables, and any stored histories, under names that SQL can read."""
+    spark = build_session(args.master)
+    catalog, quarters = Catalog(spark, args.catalog), [args.qtr] if args.qtr else []
+    publish_visit_tables(spark, catalog, Extracts.in_folder(spark, args.data), args.qtr, args.keep_thru)
+    for name in HISTORY_NAMES if args.histories else ():
+        rows = History(spark, f"{args.histories}/{name}").read(lambda qtr: args.qtr in (None, qtr))
+        publish_history(catalog, name, rows, quarters, args.keep_thru)
+    print("published", ", ".join(catalog.names()))
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run a query over the published tables."""
+    spark = build_session(args.master)
+    Catalog(spark, args.catalog).register_all()
+    _deliver(spark.sql(args.query), args)
+
+
 def _expire(args: argparse.Namespace) -> None:
     """Take the quarters before a given one out of the sixteen histories."""
     expire_histories(build_session(args.master), args.output, args.keep_thru)
@@ -124,6 +174,12 @@ def _workbooks(args: argparse.Namespace) -> None:
     refuse(unreadable, "left out; the other workbooks are loaded")
 
 
+def _queries(args: argparse.Namespace) -> None:
+    """Load physician-query listings as they are exported, untrimmed, into one stored table without patient details."""
+    queries = load_query_exports(build_session(args.master), args.files, f"{args.output}/physician_queries")
+    queries.groupBy("qtr", "hub", "heading_row").count().orderBy("qtr", "hub").show(_SHOWN_ROWS)
+
+
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of expired, replaced or unfinished writes, which no stored table reads any more."""
     spark = build_session(args.master)
@@ -180,12 +236,17 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     _load: ("files", "--data"),
     _check: ("qtr", "--data"),
     _quarter: ("qtr", "--data", "--output", "--keep-thru", "--resume"),
+    _run: ("qtr", "files", "--output", "--keep-thru"),
     _backfill: ("--data", "--output", "--keep-thru", "--resume"),
     _history: ("history", "--output", *_DELIVERY),
+    _import: ("csv", "name", "--output", "--period"),
+    _publish: ("--data", "--catalog", "--histories", "--qtr", "--keep-thru"),
+    _sql: ("query", "--catalog", *_DELIVERY),
     _expire: ("keep_thru", "--output"),
     _trends: ("reports", "--output"),
     _monthly: ("files", "--output"),
     _workbooks: ("files", "--output"),
+    _queries: ("files", "--output"),
     _unused: ("folder",),
     _list: (),
     _report: ("job", "--data", "--store", "--qtr", "--keep-thru", *_DELIVERY),
@@ -212,8 +273,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)
     try:
-        args.run(args)
-    except (IncompleteQuarterError, PeriodError, UnreadableFileError, FileNotFoundError) as error:
+        with naming_unreadable_files():
+            args.run(args)
+    except (IncompleteQuarterError, PeriodError, TypeClashError, UnreadableFileError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     except ReportFailedError as error:
