@@ -64,13 +64,18 @@ def _concatenate(leaves: pa.Table, definition: Broadcast, round_trip: bool) -> p
 
 
 class BytePairTokenizer:
-    """The tokenizer in a ``tokenizers`` JSON file, which is broadcast. Its size is that of a vocabulary."""
+    """The tokenizer in a ``tokenizers`` JSON file, which is broadcast. Its size is that of a vocabulary.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Without ``special_tokens``, their names in a text are encoded like any other words.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, special_tokens: bool = True):
         definition = Path(path).read_text(encoding="utf-8")
         spec = json.loads(definition)
         check_tokenizer(spec)
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        if not special_tokens:
+            definition = json.dumps({**spec, "added_tokens": []})
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, docs: DataFrame, leaf_bytes: int = LEAF_BYTES, round_trip: bool = False) -> DataFrame:

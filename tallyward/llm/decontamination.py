@@ -3,6 +3,10 @@
 Windows of both sides' templates are hash-joined. Hits that continue each other form an *occurrence*, whose slots must
 be filled consistently: where the item says Tom twice the document must repeat one name, and Tom and Ann must stay two
 people. That tells a re-parameterised question from another question in the same words. All of it is Spark SQL.
+
+Many items may share a stem that many documents have too. So a document is paired with an item only through the item's
+*seeds*: all its windows but the commonest, which together are too short for a leak. The others are then looked up for
+those pairs alone.
 """
 
 from __future__ import annotations
@@ -10,15 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.frames import identified_texts, stored, with_findings
-from tallyward.llm.templates import NAME, UNIT, is_slot, symbol_of, with_templates
+from tallyward.llm.frames import identified_texts, probably_among, stored, with_findings
+from tallyward.llm.templates import NAME, NUMBER, UNIT, is_slot, symbol_of, template, with_symbols
+from tallyward.operators.group_stats import with_group_stats
+from tallyward.operators.joins import attach
 
 WINDOW_WORDS = 8
 MIN_MATCHED_WORDS = 13
-MIN_ITEM_WORDS = 5
+MIN_ITEM_WORDS = 4
+MIN_ANCHOR_WORDS = 4
 MIN_CONSISTENCY = 0.75
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_TEXT = ["doc_id", "text_hash"]
+
 
 def _windows(templates: DataFrame) -> DataFrame:
     """One row per window of ``width`` words: its place ``at``, its words, and its template's hash ``shape``."""
@@ -29,26 +38,78 @@ def _windows(templates: DataFrame) -> DataFrame:
 
 
 def _key() -> Column:
-    """A window that is mostly slots would match any list of numbers or names, so it is matched by its very words."""
-    return F.when(F.col("mostly_slots"), F.xxhash64("window")).otherwise(F.col("shape")).alias("key")
+    """A window's shape with its words at the ``fixed`` places. In a heading, where all look like names, they differ."""
+    words = F.zip_with("window", "fixed", lambda word, is_fixed: F.when(is_fixed, word).otherwise(""))
+    return F.xxhash64("shape", words).alias("key")
+
 
+def _places(at: Column | str) -> Column:
+    return F.sequence(at, F.coalesce(at) + F.col("width") - 1)
 
-def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
-    """The windows of each item as it is written, in one case throughout, and with every word capitalised."""
+
+def _item_windows(benchmark: DataFrame, window_words: int, min_anchor_words: int) -> DataFrame:
+    """The windows of each item as it is written, in one case, and with every word capitalised; also after a number.
+
+    A window without a word of its own, only slots, is listed a second time with all places fixed.
+    """
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), "text")
-    templates = with_templates(items, "item_id", "item").withColumnRenamed("template", "kinds")
+    n_words, first, width = F.size("values"), F.col("at") + 1, F.col("width")
+    sizes = {"kinds": template(), "item_words": n_words, "width": F.least(n_words, F.lit(window_words))}
     uncased = F.transform("values", lambda value: symbol_of(value, value))
     capitalised = F.transform("values", lambda value: symbol_of(F.initcap(value), value))
-    n_words = F.size("values")
-    sized = templates.withColumns({"item_words": n_words, "width": F.least(n_words, F.lit(window_words))})
-    long_enough = sized.where(F.col("item_words") >= max(min_item_words, 1))
-    windows = _windows(long_enough.withColumn("template", F.explode(F.array("kinds", uncased, capitalised))))
+    spellings = (
+        with_symbols(items, "item_id", "item")
+        .withColumns(sizes)
+        .withColumn("symbols", F.explode(F.when(n_words > 0, F.array("symbols", uncased, capitalised))))
+        .withColumn("template", F.explode(F.array_distinct(F.array(template(), template(F.lit(NUMBER))))))
+    )
+    windows = _windows(spellings).withColumn("kinds", F.slice("kinds", first, width))
 
-    first, width = F.col("at") + 1, F.col("width")
-    n_slots = F.size(F.filter(F.slice("template", first, width), is_slot))
-    marked = windows.withColumns({"mostly_slots": 2 * n_slots > width, "kinds": F.slice("kinds", first, width)})
-    details = F.col("at").alias("item_at"), F.col("window").alias("asked"), "kinds"
-    return marked.select("shape", "mostly_slots", _key(), "width", "item_id", "item", "item_words", *details).distinct()
+    wording, verbatim = F.transform("kinds", lambda kind: ~is_slot(kind)), F.array_repeat(F.lit(True), width)
+    can_vary, has_wording = F.col("item_words") > min_anchor_words, F.array_contains(wording, True)
+    varying = F.when(has_wording, F.array(wording)).otherwise(F.array(wording, verbatim))
+    masks = F.when(can_vary, varying).otherwise(F.array(verbatim))
+    masked = windows.withColumn("has_wording", has_wording).withColumn("fixed", F.explode(masks))
+    details = F.col("at").alias("item_at"), F.col("window").alias("asked"), "kinds", "has_wording"
+    return masked.select("shape", "fixed", _key(), "width", "item_id", "item", "item_words", *details).distinct()
+
+
+def _with_seeds(asked: DataFrame, min_matched_words: int) -> DataFrame:
+    """Add ``is_seed``, such that every leak has a hit on a seed.
+
+    A window of free slots never is one: it would match any list of numbers, and counts only beside a word of the item.
+    """
+    counted = with_group_stats(asked, ["key"], {"n_alike": F.count("*")})
+    places = counted.groupBy("item", "item_words", "width", "has_wording", "item_at").agg(F.max("n_alike").alias("n"))
+    commonest = F.sort_array(F.collect_list(F.struct("has_wording", -F.col("n"), "item_at")))["item_at"]
+    items = places.groupBy("item", "item_words", "width").agg(F.slice(commonest, 1, min_matched_words).alias("ats"))
+
+    def too_short_so_far(_: Column, index: Column) -> Column:
+        covered = F.array_distinct(F.flatten(F.transform(F.slice("ats", 1, index + 1), _places)))
+        return F.size(covered) < F.least("item_words", F.lit(min_matched_words))
+
+    spared = asked.join(items.select("item", F.filter("ats", too_short_so_far).alias("spared")), "item")
+    is_seed = F.array_contains("fixed", True) & ~F.array_contains("spared", F.col("item_at"))
+    return spared.withColumn("is_seed", is_seed).drop("spared")
+
+
+def _hits(docs: DataFrame, asked: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """All pairs of equal windows between a document and an item that have a seed in common."""
+    row_bytes = 160 + 25 * F.col("width") + F.octet_length(F.concat_ws("", "asked", F.col("item_id").cast("string")))
+    widths, n_bytes = asked.agg(F.collect_set("width"), F.sum(row_bytes)).first()
+    templates = with_symbols(identified_texts(docs), *_TEXT).withColumn("template", template())
+    windows = _windows(templates.withColumn("width", F.explode(F.lit(sorted(widths) or [1]))))
+    if (n_bytes or 0) <= max_broadcast_bytes:
+        strategy = "broadcast"
+    else:
+        strategy, windows = "merge", probably_among(windows, asked, "shape")
+    shaped = attach(windows, asked.select("shape", "fixed").distinct().hint(strategy), ["shape"], "inner")
+    keyed = shaped.select(*_TEXT, "at", "window", _key())
+    met = stored(attach(keyed, asked.select("key").distinct().hint(strategy), ["key"], "inner").distinct())
+
+    seeded = met.join(asked.where("is_seed").hint(strategy), "key")
+    sought = seeded.select(*_TEXT, "item").distinct().join(asked.where("not is_seed").hint(strategy), "item")
+    return seeded.unionByName(sought.join(met, [*_TEXT, "key"]))
 
 
 def _union(arrays: Column) -> Column:
@@ -57,7 +118,11 @@ def _union(arrays: Column) -> Column:
 
 
 def _occurrences(hits: DataFrame) -> DataFrame:
-    """Per document, item and shift between them: the item's ``matched`` words, and how its slots are filled."""
+    """Per document, item and shift between them: places in the item, and how its slots are filled.
+
+    ``matched`` places lie in any window, and ``quoted`` ones in a window of the very same words. ``anchors`` are the
+    unchanged words, other than numbers, in windows that are more than slots.
+    """
 
     def filling(slot: Column) -> Column:
         def singular(value: Column) -> Column:
@@ -66,20 +131,32 @@ def _occurrences(hits: DataFrame) -> DataFrame:
         values = singular(slot.asked).alias("asked"), singular(slot.window).alias("found")
         return F.struct(slot.kinds.alias("kind"), *values)
 
-    slots = F.transform(F.filter(F.arrays_zip("kinds", "asked", "window"), lambda word: is_slot(word.kinds)), filling)
-    places = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
-    keys = "doc_id", "text_hash", "item_id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")
-    return hits.groupBy(*keys).agg(_union(places).alias("matched"), _union(slots).alias("fillings"))
+    words, places = F.arrays_zip("kinds", "asked", "window", "places"), F.col("places")
+    anchors = F.filter(words, lambda word: (word.asked == word.window) & (word.kinds != NUMBER))["places"]
+    keys = *_TEXT, "item_id", "item", "item_words", (F.col("at") - F.col("item_at")).alias("shift")
+    return (
+        hits.withColumn("places", _places("item_at"))
+        .groupBy(*keys)
+        .agg(
+            _union(places).alias("matched"),
+            _union(F.when(F.col("asked") == F.col("window"), places)).alias("quoted"),
+            _union(F.when(F.col("has_wording"), anchors)).alias("anchors"),
+            _union(F.transform(F.filter(words, lambda word: is_slot(word.kinds)), filling)).alias("fillings"),
+        )
+    )
 
 
-def _consistency(fillings: Column) -> Column:
-    """One less the share of fillings that give a value of the item a second stand-in, or two of its names the same."""
+def _is_consistent(min_consistency: float) -> Column:
+    """Names must correspond one to one. Two equal numbers or units may be so by chance, so a share of them may part."""
 
-    def surplus(pairs: Column, side: str) -> Column:
-        return F.size(pairs) - F.size(F.array_distinct(pairs[side]))
+    def n_distinct(fillings: Column, side: str) -> Column:
+        return F.size(F.array_distinct(fillings[side]))
 
-    names = F.filter(fillings, lambda filling: filling.kind == NAME)
-    return 1 - (surplus(fillings, "asked") + surplus(names, "found")) / F.greatest(F.size(fillings), F.lit(1))
+    names = F.filter("fillings", lambda filling: filling.kind == NAME)
+    others = F.filter("fillings", lambda filling: filling.kind != NAME)
+    one_to_one = F.least(n_distinct(names, "asked"), n_distinct(names, "found")) == F.size(names)
+    steady_share = F.coalesce(F.try_divide(n_distinct(others, "asked"), F.size(others)), F.lit(1))
+    return one_to_one & (steady_share >= min_consistency)
 
 
 def find_leaks(
@@ -87,53 +164,56 @@ def find_leaks(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     min_matched_words: int = MIN_MATCHED_WORDS,
-    min_item_words: int = MIN_ITEM_WORDS,
+    min_anchor_words: int = MIN_ANCHOR_WORDS,
     min_consistency: float = MIN_CONSISTENCY,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that has leaked into it.
+    """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds, however short the item.
 
-    An item has leaked if occurrences of ``min_consistency`` or more cover ``min_matched_words`` of its words, or all of
-    a shorter item. Items below ``min_item_words`` are everyday phrases, and aren't sought. Columns: ``doc_id``,
-    ``text_hash``, ``item_id``, ``item_words``, ``matched_words`` and ``reparameterised`` (a slot has another value).
+    It holds an item if ``min_matched_words`` of its words are covered, or all of a shorter item. Windows of the very
+    same words always count. Others count if their occurrence is consistent and leaves ``min_anchor_words`` words other
+    than numbers unchanged, which a bare list of numbers or names doesn't. Columns: ``doc_id`` and ``text_hash`` as in
+    ``identified_texts``, ``item_id``, ``item_words``, ``matched_words`` and ``reparameterised`` (a slot has changed).
 
-    The items' windows are measured, and broadcast if they fit ``max_broadcast_bytes``; then only hits are shuffled.
+    The items' windows are measured, and broadcast if they fit ``max_broadcast_bytes``. Otherwise the corpus's windows
+    pass a Bloom filter before any is shuffled.
     """
-    asked = stored(_item_windows(benchmark, window_words, min_item_words))
-    row_bytes = 128 + 24 * F.col("width") + F.octet_length(F.concat_ws("", "asked", F.col("item_id").cast("string")))
-    widths, n_bytes = asked.agg(F.collect_set("width"), F.sum(row_bytes)).first()
-    templates = with_templates(identified_texts(docs), "doc_id", "text_hash")
-    windows = _windows(templates.withColumn("width", F.explode(F.lit(sorted(widths) or [window_words]))))
-    strategy = "broadcast" if (n_bytes or 0) <= max_broadcast_bytes else "merge"
-    shapes = asked.select("shape", "mostly_slots").distinct().hint(strategy)
-    candidates = windows.select("doc_id", "text_hash", "at", "shape", "window").join(shapes, "shape")
-    hits = candidates.select("doc_id", "text_hash", "at", "window", _key()).join(asked.hint(strategy), "key")
-
-    consistent = _occurrences(hits).where(_consistency(F.col("fillings")) >= min_consistency)
-    leaks = consistent.groupBy("doc_id", "text_hash", "item_id", "item", "item_words").agg(
-        F.size(_union(F.col("matched"))).alias("matched_words"),
-        F.max(F.exists("fillings", lambda filling: filling.asked != filling.found)).alias("reparameterised"),
+    if min(window_words, min_matched_words, min_anchor_words) < 1:
+        raise ValueError("windows, matches and anchors each need a word")
+    asked = stored(_with_seeds(stored(_item_windows(benchmark, window_words, min_anchor_words)), min_matched_words))
+    counts = (F.size("anchors") >= min_anchor_words) & _is_consistent(min_consistency)
+    is_changed = F.exists("fillings", lambda filling: filling.asked != filling.found)
+    occurrences = _occurrences(_hits(docs, asked, max_broadcast_bytes)).withColumn("counts", counts)
+    leaks = occurrences.groupBy(*_TEXT, "item_id", "item", "item_words").agg(
+        F.size(_union(F.when(F.col("counts"), F.col("matched")).otherwise(F.col("quoted")))).alias("matched_words"),
+        F.max(F.col("counts") & is_changed).alias("reparameterised"),
     )
     return leaks.where(F.col("matched_words") >= F.least("item_words", F.lit(min_matched_words))).drop("item")
 
 
-def flag_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def flag_leaks(docs: DataFrame, benchmark: DataFrame, min_item_words: int = MIN_ITEM_WORDS, **options) -> DataFrame:
     """Add what :func:`find_leaks` finds: ``contaminated``, ``item_ids``, ``matched_words`` and ``reparameterised``.
 
-    ``matched_words`` is that of the best matched item. A null or empty text is clean, and so is every text if the
-    benchmark is empty; null or empty items match nothing, and one without an id is missing only from ``item_ids``.
+    ``matched_words`` is that of the best matched item. Items below ``min_item_words`` are everyday phrases; those that
+    a document holds are listed in ``short_item_ids``, and don't count in the other columns.
+
+    Texts and items are matched whole, however long. A null or empty text is clean, and so is every text if the
+    benchmark is empty; null or empty items match nothing, and one without an id is missing only from the lists.
     Repeated rows and items count once, rows with null or reused ids are judged by their own text, and a value right on
     a threshold passes it. Other columns pass through unless they bear one of these names.
     """
-    leaks = find_leaks(docs, benchmark, **options).groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.max("matched_words").alias("matched_words"),
-        F.max("reparameterised").alias("reparameterised"),
+    is_long = F.col("item_words") >= min_item_words
+    leaks = find_leaks(docs, benchmark, **options).groupBy(*_TEXT).agg(
+        F.max(is_long).alias("contaminated"),
+        F.sort_array(F.collect_set(F.when(is_long, F.col("item_id")))).alias("item_ids"),
+        F.sort_array(F.collect_set(F.when(~is_long, F.col("item_id")))).alias("short_item_ids"),
+        F.max(F.when(is_long, F.col("matched_words"))).alias("matched_words"),
+        F.max(is_long & F.col("reparameterised")).alias("reparameterised"),
     )
 
     def columns(found: Column) -> dict[str, Column]:
-        clean = {"item_ids": F.array(), "matched_words": F.lit(0), "reparameterised": F.lit(False)}
-        details = {name: F.coalesce(found[name], value) for name, value in clean.items()}
-        return {"contaminated": found.isNotNull(), **details}
+        lists = {"item_ids": F.array(), "short_item_ids": F.array()}
+        clean = {"contaminated": False, **lists, "matched_words": 0, "reparameterised": False}
+        return {name: F.coalesce(found[name], F.lit(value)) for name, value in clean.items()}
 
     return with_findings(docs, stored(leaks), columns)

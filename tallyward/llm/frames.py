@@ -13,6 +13,8 @@ from tallyward.storage.scratch import materialise
 
 # A table of two or three numbers per row takes about 50 MB at this size.
 MAX_BROADCAST_ROWS = 1_000_000
+# A Bloom filter has at most this many rows of two numbers, and stays sparse up to some ten million keys.
+FILTER_CELLS = 1 << 20
 _NO_ID = -(2**63)
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,9 +52,18 @@ def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     return max(4 * shuffle_partitions(spark), -(-total // per_shard))
 
 
-def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of fixed-width rows, and mark it for broadcast if they are few. Otherwise joins shuffle it."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is one of ``wanted``, and a few others, without shuffling them.
+
+    Use it before a join that has to shuffle. The keys are broadcast as a Bloom filter of ``FILTER_CELLS`` rows at most.
+    """
+    hashed, name = F.xxhash64(F.col(key).cast("long")), f"filter_{uuid.uuid4().hex}"
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    cell, bits = hashed.bitwiseAND(FILTER_CELLS - 1), one.bitwiseOR(two).bitwiseOR(three)
+    cells = wanted.groupBy(cell.alias(f"{name}_cell")).agg(F.bit_or(bits).alias(name))
+    passes = (cell == F.col(f"{name}_cell")) & (F.col(name).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), passes, "semi")
 
 
 def known_labels(labels: DataFrame, name: str) -> DataFrame:
@@ -61,13 +72,22 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max(name).cast("int").alias("label"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the documents that have a label."""
-    return docs.select("doc_id", "text").join(broadcast_if_few(labels.select("doc_id", "label")), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, measure: Column | str = "text") -> DataFrame:
+    """``label`` and ``text``, or a ``measure`` of the text, of the documents that have a label.
+
+    The labels are counted, and broadcast if they are few. Otherwise only the documents that probably have one are
+    shuffled, and of those only the measure.
+    """
+    docs, labels = docs.select("doc_id", "text"), labels.select("doc_id", "label")
+    if labels.count() <= MAX_BROADCAST_ROWS:
+        return docs.join(F.broadcast(labels), "doc_id").select("label", measure)
+    return labels.join(probably_among(docs, labels, "doc_id").select("doc_id", measure), "doc_id").drop("doc_id")
 
 
 def _identity() -> dict[str, Column]:
-    return {"doc_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "text_hash": F.hash("text")}
+    """A row without an id gets a negative one from its text, so that such rows don't all share one key."""
+    stand_in = F.xxhash64("text").bitwiseOR(_NO_ID)
+    return {"doc_id": F.coalesce(F.col("doc_id").cast("long"), stand_in), "text_hash": F.hash("text")}
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

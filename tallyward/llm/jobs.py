@@ -20,14 +20,17 @@ from tallyward.llm.html_examples import example_pages
 from tallyward.llm.html_extraction import extract_main_text, fit_block_tree
 from tallyward.llm.jaccard_join import JaccardJoin
 from tallyward.llm.lexical_search import search
-from tallyward.llm.quality_classifier import Discriminant, fit_discriminant, score_quality
+from tallyward.llm.quality_classifier import Discriminant, feature_column, fit_discriminant, score_quality
 from tallyward.llm.quality_rules import STATISTICS, apply_quality_rules, fit_log_ratios
 from tallyward.llm.repeats import remove_repeats
+from tallyward.llm.token_files import count_tokens, write_token_files
 from tallyward.llm.toxicity import classify_toxicity
 from tallyward.llm.warc import archive_pages, list_captures
+from tallyward.operators.reshape import union_all
 from tallyward.storage.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_TEXT = "<|endoftext|>"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The labels that a model may not learn from, so that it can be judged on them: (number of folds, fold held out).
 TOXICITY_FOLD = (3, 1)
@@ -39,9 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> BytePairTokenizer:
+def standard_tokenizer(spark: SparkSession, folder: str | None = None, **options) -> BytePairTokenizer:
     """The 50k byte-level tokenizer in ``folder``, by default that of the environment variable ``TOKENIZER_DIR``."""
-    return BytePairTokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return BytePairTokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), **options)
 
 
 def held_out(n_folds: int, fold: int) -> Column:
@@ -50,14 +53,15 @@ def held_out(n_folds: int, fold: int) -> Column:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> Discriminant:
     """The discriminant of all labelled documents outside the held-out fold."""
-    return fit_discriminant(labelled_texts(docs, known_labels(labels.where(~held_out(*QUALITY_FOLD)), "quality")))
+    known = known_labels(labels.where(~held_out(*QUALITY_FOLD)), "quality")
+    return fit_discriminant(labelled_texts(docs, known, feature_column()))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it stands or with other numbers, names and units."""
     flagged = flag_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    n_items = F.size("item_ids").alias("n_items")
-    return flagged.select("doc_id", "contaminated", "matched_words", "reparameterised", n_items)
+    counts = F.size("item_ids").alias("n_items"), F.size("short_item_ids").alias("n_short_items")
+    return flagged.select("doc_id", "contaminated", "matched_words", "reparameterised", *counts)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +99,24 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), checksum.alias("kept_sha256"))
 
 
+def flat_token_counts(
+    spark: SparkSession, data_dir: str, token_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as the flat token files that trainers read, and list each document as the files hold it.
+
+    Lengths and places come from scanning the files; the writer only supplies the ids. A text that quotes the separator
+    stays one document, since its name is encoded as ordinary text.
+    """
+    tokenizer = standard_tokenizer(spark, tokenizer_dir, special_tokens=False)
+    token_dir, separator = token_dir or scratch_folder(spark), tokenizer.special_ids[END_OF_TEXT]
+    # The long texts go first, so that their shuffle space is free again before most of the files are written.
+    long_and_short = tokenizer.encode_by_length(read_table(spark, data_dir, "documents"))
+    ledger = union_all([write_token_files(encoded, token_dir, separator) for encoded in long_and_short])
+    found = count_tokens(spark, token_dir, separator).withColumn("file", F.substring_index("path", "/", -1))
+    named = found.join(ledger, ["file", "doc_no"], "left")
+    return named.select("doc_id", "n_tokens", "file", "doc_no", "start", "terminated")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies."""
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()

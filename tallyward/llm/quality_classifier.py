@@ -83,10 +83,15 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, text_features(texts).ravel())
 
 
+def feature_column() -> Column:
+    """The ``FEATURES`` of the column ``text``, as ``features``."""
+    return per_text(_feature_lists, "array<double>").alias("features")
+
+
 def _class_moments(labelled: DataFrame) -> dict[int, Row]:
     usable = labelled.where(F.col("label").isin(0, 1))
-    features = usable.select("label", per_text(_feature_lists, "array<double>").alias("x"))
-    x = [F.col("x")[index] for index in range(len(FEATURES))]
+    features = usable.select("label", feature_column() if "text" in labelled.columns else "features")
+    x = [F.col("features")[index] for index in range(len(FEATURES))]
     moments = features.groupBy("label").agg(
         F.count("*").alias("n"),
         F.array(*map(F.sum, x)).alias("sums"),
@@ -98,7 +103,7 @@ def _class_moments(labelled: DataFrame) -> dict[int, Row]:
 
 
 def fit_discriminant(labelled: DataFrame, pooling: float = 0.5, shrinkage: float = 0.02) -> Discriminant:
-    """Fit to all rows of ``text`` and ``label`` (1: good, 0: poor; others are ignored).
+    """Fit to all rows of ``label`` (1: good, 0: poor; others are ignored) and ``text``, or else its ``features``.
 
     Each class covariance is moved by ``pooling`` towards the mean of both, and then by ``shrinkage`` towards the
     features' overall variances. That keeps it invertible with few documents or a constant feature. If a class has no
@@ -127,7 +132,8 @@ def fit_discriminant(labelled: DataFrame, pooling: float = 0.5, shrinkage: float
 def score_quality(docs: DataFrame, model: Discriminant, accept_at: float = ACCEPT_AT) -> DataFrame:
     """Add ``score``, the probability that the text is good, and ``predicted``, 1 if that is ``accept_at`` or more.
 
-    Only the text is read, and nothing is shuffled. A null text scores like an empty one, and repeated rows alike. Other
+    Only the text is read, and nothing is shuffled. It is measured whole, however long; a length beyond those that the
+    fit has seen counts as the longest of them. A null text scores like an empty one, and repeated rows alike. Other
     columns pass through unless they bear one of these names, and an empty table stays empty.
     """
     score = per_text(lambda texts: pa.array(model.probabilities(text_features(texts))), "double")

@@ -207,9 +207,9 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, n_batches: int =
     - ``spans``, the maximal removed runs as byte offsets, end exclusive;
     - ``kept_bytes``, exactly what remains, and ``kept_text``, the same without the characters that a cut has split.
 
-    A null text is empty, and a text shorter than ``length`` is left whole. Repeated rows are copies of each other, and
-    rows with null or reused ids are texts like any other. Other columns pass through unless they bear one of these
-    names, and an empty table stays empty.
+    A null text is empty, and a text shorter than ``length`` is left whole. A long one is searched to its last byte, by
+    one task. Repeated rows are copies of each other, and rows with null or reused ids are texts like any other. Other
+    columns pass through unless they bear one of these names, and an empty table stays empty.
     """
     index = SuffixIndex(docs.sparkSession, scratch_folder(docs.sparkSession), length)
     index.add(docs, n_batches)

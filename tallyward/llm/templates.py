@@ -27,6 +27,13 @@ SENTENCE_OPENERS = """
     given he her his how if in is it its let of on question she since so solve suppose that the their then there these
     they this to we what when where which while who why with you
 """.split()
+# Any other word is a unit if it follows a number or one of these words,
+QUANTIFIERS = "many much per".split()
+# unless it opens sentences or is one of these, which join, compare or calculate.
+CONNECTIVES = """
+    or nor than more less fewer older younger plus minus times divided multiplied squared cubed equals over into
+    was were has have had will would many much per
+""".split()
 
 # A run of letters, a number with its separators, or one sign; Chinese, Japanese and Korean characters stand alone.
 # Letters are given as the Unicode blocks of the alphabets, which match twice as fast as character properties.
@@ -39,18 +46,34 @@ def is_slot(symbol: Column) -> Column:
     return symbol.between(NUMBER, UNIT)
 
 
+def _hashed(value: Column) -> Column:
+    return F.xxhash64(value).bitwiseOR(4)
+
+
 def symbol_of(word: Column, value: Column) -> Column:
-    """The template symbol of a ``word`` whose lower case is ``value``: a placeholder, or a hash that is none."""
+    """The symbol of a ``word`` on its own, whose lower case is ``value``: a placeholder, or a hash that is none."""
     return (
         F.when(value.isin(NUMBER_WORDS + _UNITS), F.when(value.isin(_UNITS), UNIT).otherwise(NUMBER))
         .when(value < "a", NUMBER)
         .when((word != value) & ~value.isin(SENTENCE_OPENERS) & word.rlike(_CAPITALISED), NAME)
-        .otherwise(F.xxhash64(value).bitwiseOR(4))
+        .otherwise(_hashed(value))
     )
 
 
-def with_templates(texts: DataFrame, *keys: str) -> DataFrame:
-    """The ``keys``, the words of ``text`` in lower case as ``values``, and its ``template``. Punctuation is dropped."""
+def with_symbols(texts: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys``, the words of ``text`` in lower case as ``values``, and their ``symbols``, without punctuation."""
     words = texts.select(*keys, F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0).alias("words"))
     values = words.withColumn("values", F.transform("words", F.lower))
-    return values.select(*keys, "values", F.zip_with("words", "values", symbol_of).alias("template"))
+    return values.select(*keys, "values", F.zip_with("words", "values", symbol_of).alias("symbols"))
+
+
+def template(before_first: Column | None = None) -> Column:
+    """The ``symbols``, with a unit also wherever its place shows one. ``before_first`` is a symbol before the text."""
+    quantities = [F.lit(NUMBER).cast("long"), *[_hashed(F.lit(word)) for word in QUANTIFIERS]]
+
+    def in_place(symbol: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("symbols", index - 1), F.lit(before_first), F.lit(NAME))
+        is_plain = ~is_slot(symbol) & ~F.get("values", index).isin(SENTENCE_OPENERS + CONNECTIVES)
+        return F.when(previous.isin(quantities) & is_plain, UNIT).otherwise(symbol)
+
+    return F.transform("symbols", in_place)

@@ -55,7 +55,8 @@ def write_token_files(encoded: DataFrame, path: str, separator: int, dtype: str
     """Add one file per partition to the folder ``path``: each row's ``token_ids``, then the separator.
 
     Returns the ``doc_id`` behind each ``file`` and ``doc_no``. A null list is an empty document, and a list that holds
-    the separator becomes several. The files appear only when all are complete.
+    the separator becomes several. A list of any length stays in one file, and a repeated row is written each time.
+    Other columns are ignored, and an empty table adds no file. The files appear only when all are complete.
     """
     folder = Folder(encoded.sparkSession, path)
     folder.make("")

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import random
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
-from tallyward.llm import jobs
+from tallyward.llm import decontamination, jobs, templates
 from tallyward.llm.decontamination import find_leaks, flag_leaks
+from tallyward.llm.frames import stored
 from tests.llm.samples import documents, in_order, prose
+from tests.support.compare import rows_of
 from tests.support.tables import frame
 
 # The questions are made up for the test.
@@ -15,6 +20,8 @@ QUESTION = (
 )
 SHORT = "Which river is the longest here?"
 SUMS = "What is 12 + 7 - 30 + 41 - 5 + 66 - 17 + 8 - 29 + 10 - 3 + 52?"
+MONEY = "Janet has {} dollars and Bob has {} dollars. Sue has {} dollars. How many dollars in all?"
+LAMP = "A lamp draws 60 {0} and a fan 40 {0}. How many {0} do both draw together?"
 
 
 def question(a="Tom", b="Ann", x="3", y="2", u="miles", a2=None, b2=None):
@@ -41,6 +48,12 @@ CASES = [
     ("yes or no", False, False),
     (prose(4, 60_000) + " " + question(), True, False),
     (prose(5, 500), False, False),
+    (question("Raj", "Raj"), False, False),
+    (MONEY.format(11, 2, 11), True, True),
+    (MONEY.format(11, 2, 30), True, True),
+    (MONEY.format(11, 2, 30).replace("dollars", "euros", 1), False, False),
+    (LAMP.format("volts"), True, True),
+    ("As of 2019 name the largest ocean.", True, False),
     ("", False, False),
     (None, False, False),
 ]
@@ -49,6 +62,7 @@ CASES = [
 @pytest.fixture(scope="module")
 def items(spark):
     rows = [(1, question()), (1, question()), (2, SHORT), (None, SUMS), (4, None), (5, ""), (6, "yes or no")]
+    rows += [(7, MONEY.format(5, 7, 5)), (8, LAMP.format("watts")), (9, "name the largest ocean")]
     return frame(spark, "item_id bigint, text string", rows)
 
 
@@ -59,6 +73,7 @@ def test_worked_cases(spark, items, options):
     assert [(row["contaminated"], row["reparameterised"]) for row in rows] == [tuple(case[1:]) for case in CASES]
     details = [(rows[at]["item_ids"], rows[at]["matched_words"]) for at in (0, 12, 13, -1)]
     assert details == [([1], 25), ([2], 6), ([], 14), ([], 0)]
+    assert [(row["text"], row["short_item_ids"]) for row in rows if row["short_item_ids"]] == [("yes or no", [6])]
     assert {(row["key"], row["item_id"]) for row in rows} == {("k", 7)}
 
 
@@ -73,7 +88,86 @@ def test_empty_tables(spark, items):
     assert not flag_leaks(documents(spark, [question()]), items.limit(0)).first().contaminated
 
 
-def test_the_corpus_is_split_once_without_python(spark, items, small_dir, capsys):
+def _symbols(words: list[str], previous: str = "") -> list[str]:
+    units, symbols = {*templates.UNIT_SIGNS, *templates.UNIT_NAMES, *[f"{name}s" for name in templates.UNIT_NAMES]}, []
+    for word in words:
+        value, may_be_slot = word.lower(), word.lower() not in templates.SENTENCE_OPENERS
+        if value.isdigit() or value in templates.NUMBER_WORDS:
+            previous = "<number>"
+        elif value not in units and may_be_slot and re.match("[A-Z][a-z]", word):
+            previous = "<name>"
+        else:
+            counted = previous in ["<number>", *templates.QUANTIFIERS] and value not in templates.CONNECTIVES
+            previous = "<unit>" if value in units or (counted and may_be_slot) else value
+        symbols.append(previous)
+    return symbols
+
+
+def _covered_words(text: str, item: str) -> int:
+    """Lay the item over the text at every shift, and compare window by window."""
+    words, asked = (re.findall("[A-Za-z]+|[0-9]+", one) for one in (text, item))
+    found, kinds, width = _symbols(words), _symbols(asked), min(8, len(asked))
+    spellings = [_symbols([*map(case, asked)], at) for case in (str, str.lower, str.title) for at in ("", "<number>")]
+    words, asked, covered = [*map(str.lower, words)], [*map(str.lower, asked)], set()
+    for shift in range(-len(asked), len(words)):
+        matched, anchors = set(), set()
+        for at in range(max(-shift, 0), len(asked) - width + 1):
+            if any(found[at + shift : at + shift + width] == one[at : at + width] for one in spellings):
+                places = set(range(at, at + width))
+                same = {place for place in places if asked[place] == words[place + shift]}
+                wording = {place for place in places if not kinds[place].startswith("<")}
+                if wording <= same:
+                    matched |= places
+                    anchors |= {place for place in same if wording and kinds[place] != "<number>"}
+                    covered |= places if same == places else set()
+        slots = {(kinds[at], asked[at], words[at + shift]) for at in matched if kinds[at].startswith("<")}
+        slots = {(kind, *[one.removesuffix("s" * (kind == "<unit>")) for one in pair]) for kind, *pair in slots}
+        names, others = ([pair for kind, *pair in slots if (kind == "<name>") == named] for named in (True, False))
+        one_to_one = len(dict(names)) == len({name for _, name in names}) == len(names)
+        if len(anchors) >= 4 and one_to_one and 4 * len(dict(others)) >= 3 * len(others):
+            covered |= matched
+    return len(covered) if len(covered) >= min(13, len(asked)) else 0
+
+
+def test_generated_variants_match_brute_force(spark):
+    asked = [question(), SHORT, SUMS, MONEY.format(5, 7, 9), MONEY.format(5, 7, 5), LAMP.format("watts"), "Bob has"]
+    draw = random.Random(0)
+
+    def variant(item: str) -> str:
+        for pattern, values in [("[0-9]+", "3 5 nine"), ("Tom|Ann|Bob|Sue", "Raj Lee Tom"), ("miles|watts", "km amps")]:
+            chance = draw.choice([0, 0, 0.3, 1])
+            item = re.sub(pattern, lambda old: draw.choice(values.split()) if draw.random() < chance else old[0], item)
+        words = [word if draw.random() < 0.97 else "oops" for word in item.split()][draw.choice([0, 0, 3, 8]) :]
+        return draw.choice([str, str, str.upper, str.title])(" ".join([draw.choice(["see", "7"]), *words]))
+
+    texts = [variant(draw.choice(asked)) for _ in range(400)]
+    pairs = [(doc, item, _covered_words(text, one)) for doc, text in enumerate(texts) for item, one in enumerate(asked)]
+    found = find_leaks(documents(spark, texts), frame(spark, "item_id int, text string", list(enumerate(asked))))
+    assert rows_of(found, "doc_id", "item_id", "matched_words") == [pair for pair in pairs if pair[2]]
+
+
+def test_a_stem_that_many_items_and_documents_share_pairs_none_of_them(spark, monkeypatch):
+    occurrences, pairs = decontamination._occurrences, set()
+
+    def noting(hits):
+        pairs.update(rows_of(hits, "doc_id", "item_id"))
+        return occurrences(hits)
+
+    monkeypatch.setattr(decontamination, "_occurrences", noting)
+    causes = [f" cause{number}".translate(str.maketrans("0123456789", "abcdefghij")) * 6 for number in range(300)]
+    texts = ["which of the following is the most likely cause of" + cause for cause in causes]
+    benchmark = frame(spark, "item_id int, text string", list(enumerate(texts[:100])))
+    leaks = find_leaks(documents(spark, texts[99:]), benchmark)
+    assert rows_of(leaks, "doc_id", "item_id", "matched_words") == [(0, 99, 16)] and pairs == {(0, 99)}
+
+
+def test_the_corpus_is_split_once_without_python(spark, items, small_dir, capsys, monkeypatch):
+    def explaining(rows):
+        if "doc_id" in rows.columns:
+            rows.explain()
+        return stored(rows)
+
+    monkeypatch.setattr(decontamination, "stored", explaining)
     find_leaks(spark.read.parquet(f"{small_dir}/documents.parquet"), items).explain()
     plan = capsys.readouterr().out
     assert plan.count("regexp_extract_all") == 1 and "BroadcastHashJoin" in plan

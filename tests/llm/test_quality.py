@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyward.llm import jobs, quality_rules
-from tallyward.llm.frames import known_labels
-from tallyward.llm.quality_classifier import fit_discriminant, score_quality, text_features
+from tallyward.llm import frames, jobs, quality_rules
+from tallyward.llm.frames import identified_texts, known_labels, labelled_texts, probably_among
+from tallyward.llm.quality_classifier import feature_column, fit_discriminant, score_quality, text_features
 from tallyward.llm.quality_rules import apply_quality_rules, count_grams, fit_log_ratios
 from tallyward.llm.words import Words
 from tests.llm.brute_force import word_statistics
@@ -100,6 +100,18 @@ def test_only_usable_labels_count(spark):
     assert rows_of(known_labels(labels, "quality")) == [(1, 1), (3, 0)]
 
 
+def test_many_labels_are_met_by_features_and_not_by_texts(spark, monkeypatch):
+    docs, labels = documents(spark, GOOD + POOR), frame(spark, "doc_id int, label int", [(3, 1), (90, 0), (500, 1)])
+    broadcast = rows_of(labelled_texts(docs, labels, feature_column()))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    assert len(broadcast) == 2 and rows_of(labelled_texts(docs, labels, feature_column())) == broadcast
+    assert rows_of(probably_among(docs, labels, "doc_id"), "doc_id") == [(3,), (90,)]
+
+
+def test_rows_without_an_id_do_not_share_a_key(spark):
+    assert len(set(rows_of(identified_texts(documents(spark, GOOD, [None] * len(GOOD))), "doc_id"))) == len(GOOD)
+
+
 def test_the_classifier_job_is_right_on_held_out_labels(spark, sample_dir):
     rows = jobs.quality_scores(spark, sample_dir).join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)

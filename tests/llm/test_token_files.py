@@ -1,14 +1,19 @@
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tallyward.llm import jobs
 from tallyward.llm.token_files import count_tokens, write_token_files
 from tests.llm.brute_force import separated_documents
+from tests.llm.samples import prose
 from tests.support.compare import rows_of
 
 END = 0x0101
@@ -60,3 +65,12 @@ def test_a_cut_token_is_an_error(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(b"abc")
     with pytest.raises(Exception, match="cut.bin ends in the middle"):
         counted(spark, tmp_path)
+
+
+def test_the_job_counts_each_document_once_like_the_library(spark, tmp_path):
+    texts = [None, "", prose(1, 40), f"before {jobs.END_OF_TEXT} after", jobs.END_OF_TEXT.join([prose(2, 4000)] * 3)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    library.encode_special_tokens = True
+    sizes = [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
+    assert rows_of(jobs.flat_token_counts(spark, str(tmp_path)), "doc_id", "n_tokens") == list(enumerate(sizes))
