@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.frames import stored
+from tallyward.storage.scratch import release
 
 
 def _downward(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
@@ -27,5 +28,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         known = edges.join(least, "node").join(least.toDF("root", "above"), "root", "left")
         to_least = F.col("root") == F.col("least")
         source = F.when(to_least, F.col("node")).otherwise(F.col("least"))
-        edges = _downward(known, source, F.coalesce("above", "root"), ~to_least | F.col("above").isNotNull())
+        moved = ~to_least | F.col("above").isNotNull()
+        earlier, edges = edges, _downward(known, source, F.coalesce("above", "root"), moved)
+        release(earlier, least)
     return edges.drop("moved")

@@ -2,7 +2,7 @@
 
 Equal sets are joined once, as a *class* named by its smallest id. Classes meet in their homes (see ``shingle_sets``).
 A home with many classes is salted into blocks, and a task holds at most two blocks: a *tile*, in which one is stored in
-a prefix tree and the other probes it.
+a prefix tree and the other probes it. Where that would take many tiles, the home is split first (see ``crowds``).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.llm.arrays import batch_of
 from tallyward.llm.components import smallest_reachable
+from tallyward.llm.crowds import split_crowds
 from tallyward.llm.frames import stored
 from tallyward.llm.prefix_tree import PrefixTree, TokenSet
 from tallyward.llm.shingle_sets import ordered_sets
@@ -86,8 +87,8 @@ class JaccardJoin:
     lower case; a shorter text is one shingle. Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
 
     A null, empty or blank text has an empty set and links with nothing; nor does a row without an id. Rows that share
-    an id count as one document with the links of all. Only ``doc_id`` and ``text`` are read, and an empty table gives
-    empty results.
+    an id count as one document with the links of all. A long text keeps all its shingles, and takes the room of several
+    in a block. Only ``doc_id`` and ``text`` are read, and an empty table gives empty results.
     """
 
     def __init__(
@@ -109,18 +110,21 @@ class JaccardJoin:
         return F.ceil(F.sum("room") / self._block_sets)
 
     def _members(self) -> DataFrame:
-        """The classes of every home that has several, with its ``n_blocks`` and its ``pivot``, the most typical one."""
         frequencies = F.zip_with("tokens", "weights", lambda token, weight: F.shiftright(token, 56) * weight)
         typical = F.aggregate(frequencies, F.lit(0.0), lambda total, more: total + more) / F.col("n_shingles")
         room = F.ceil(F.size("tokens") / _TOKENS_PER_PLACE)
         classes = self._classes.select("doc_id", "homes", typical.alias("typical"), room.alias("room"))
-        members = classes.withColumn("home", F.explode("homes"))
+        return self._housed(classes.withColumn("home", F.explode("homes")))
+
+    def _housed(self, members: DataFrame) -> DataFrame:
+        """The classes of every home that has several, with its ``n_blocks`` and its ``pivot``, the most typical one."""
+        members = members.select("home", "doc_id", "room", "typical")
         homes = members.groupBy("home").agg(
             F.count("*").alias("n_classes"),
             self._n_blocks().alias("n_blocks"),
             F.max_by("doc_id", F.struct("typical", "doc_id")).alias("pivot"),
         )
-        return stored(attach(members.select("home", "doc_id", "room"), homes.where("n_classes > 1"), ["home"], "inner"))
+        return stored(attach(members, homes.where("n_classes > 1"), ["home"], "inner"))
 
     def _tiles(self, seats: DataFrame) -> GroupedData:
         sets = self._classes.select("doc_id", "n_shingles", "tokens", "weights")
@@ -146,22 +150,35 @@ class JaccardJoin:
         percent = self._percent
         return stored(self._tiles(seats).applyInArrow(lambda tile: _stars(tile, percent), from_arrow_schema(_STARS)))
 
+    def _edges(self, members: DataFrame, may_split: bool) -> DataFrame:
+        """Enough links to connect whatever is connected within a home."""
+        own, every = _own_block("n_blocks"), _blocks(0, F.col("n_blocks") - 1)
+        blocks = F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array(own))
+        edges = self._connect(_seats(members, F.array(F.lit(0)), blocks, probing=True, in_tree=True))
+        if edges.where("stray").isEmpty():
+            return edges
+        strays = members.join(edges.where("stray"), ["home", "doc_id"], "semi")
+        sizes = stored(strays.groupBy("home").agg(self._n_blocks().alias("n_stray_blocks")))
+        if may_split and not (crowded := sizes.where("n_stray_blocks > 1")).isEmpty():
+            # Each member would sit in a tile with every block of strays, and the strays about as often again.
+            crowds = attach(members, crowded, ["home"], "inner").withColumn("n_seats", 2 * F.col("n_stray_blocks"))
+            dissolved, rehoused = split_crowds(crowds, self._classes, self._percent, self._block_sets)
+            if not dissolved.isEmpty():
+                edges = edges.union(self._edges(self._housed(rehoused), may_split=False))
+                sizes = stored(sizes.join(dissolved, "home", "anti"))
+        strays, members = (attach(side, sizes, ["home"], "inner") for side in (strays, members))
+        probes = _seats(strays, F.array(_own_block("n_stray_blocks")), every, probing=True, in_tree=False)
+        trees = _seats(members, _blocks(0, F.col("n_stray_blocks") - 1), F.array(own), probing=False, in_tree=True)
+        return edges.union(self._connect(probes.union(trees)))
+
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
         A large group of near copies is connected without comparing all its pairs. Each block is joined with itself and
         the home's pivot; whatever reaches the pivot is in one component. Only the strays then probe the other blocks.
+        Where they are many, as among form letters, the home is split into small ones that are treated in the same way.
         """
-        members, own, every = self._members(), _own_block("n_blocks"), _blocks(0, F.col("n_blocks") - 1)
-        blocks = F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array(own))
-        edges = self._connect(_seats(members, F.array(F.lit(0)), blocks, probing=True, in_tree=True))
-        if not edges.where("stray").isEmpty():
-            strays = members.join(edges.where("stray"), ["home", "doc_id"], "semi")
-            sizes = stored(strays.groupBy("home").agg(self._n_blocks().alias("n_stray_blocks")))
-            strays, members = (attach(side, sizes, ["home"], "inner") for side in (strays, members))
-            probes = _seats(strays, F.array(_own_block("n_stray_blocks")), every, probing=True, in_tree=False)
-            trees = _seats(members, _blocks(0, F.col("n_stray_blocks") - 1), F.array(own), probing=False, in_tree=True)
-            edges = edges.union(self._connect(probes.union(trees)))
+        edges = self._edges(self._members(), may_split=True)
         roots = smallest_reachable(edges.select("doc_id", "root")).toDF("doc_id", "root")
         classes = self._classes.join(roots, "doc_id", "left").select("set_key", F.coalesce("root", "doc_id"))
         return self._per_document(classes, "component_id")

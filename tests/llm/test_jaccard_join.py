@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tallyward.llm import jobs, shingle_sets
 from tallyward.llm.components import smallest_reachable
+from tallyward.llm.crowds import signatures
 from tallyward.llm.jaccard_join import JaccardJoin
 from tallyward.llm.prefix_tree import PrefixTree, TokenSet
 from tests.llm.brute_force import component_ids, shingle_set, similar_pairs
@@ -83,6 +84,37 @@ def test_shards_of_a_few_shingles_give_the_same_groups(spark, texts, monkeypatch
     assert [row["component_id"] for row in found] == component_ids(len(sets), similar_pairs(sets))
 
 
+def form_letters(count: int, n_fields: int = 30) -> list[str]:
+    """One text of ten words per field, each field filled with one of four values."""
+    words, draw = [f"w{place}" for place in range(10 * n_fields)], random.Random(0)
+    return [" ".join(word + draw.choice("abcd") * word.endswith("5") for word in words) for _ in range(count)]
+
+
+def test_twice_the_form_letters_cost_about_twice_the_shuffle(spark, monkeypatch):
+    tiles, n_seats = JaccardJoin._tiles, []
+
+    def counting(join, seats):
+        n_seats[-1] += seats.count()
+        return tiles(join, seats)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counting)
+    for count in (1500, 3000):
+        letters = form_letters(count)
+        # Some letters come again with six fields changed, which is just similar enough.
+        again = [" ".join(letters[at + 100].split()[:60] + letters[at].split()[60:]) for at in range(100)]
+        n_seats.append(0)
+        found = in_order(JaccardJoin(documents(spark, letters + again)).components())
+        assert [row["component_id"] for row in found] == [*range(count), *range(100)]
+    assert n_seats[1] <= 2.5 * n_seats[0] and n_seats[1] < 40 * 3000
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.sets(st.integers(0, 60)), st.sets(st.integers(0, 60), max_size=12), st.integers(1, 5))
+def test_sets_within_the_radius_share_a_signature(tokens, flipped, depth):
+    one, other = (signatures(np.array([*each], int), 7, len(flipped), depth) for each in (tokens, tokens ^ flipped))
+    assert set(one) & set(other)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = documents(spark, [prose(1, 20)] * 4 + [prose(2, 20)], [5, 5, None, 3, 9])
     assert rows_of(JaccardJoin(docs).components()) == [(None, 16, None), (3, 16, 3), (5, 16, 3), (5, 16, 3), (9, 16, 9)]
