@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 # HTML elements by their part in a page.
@@ -22,15 +24,31 @@ EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param sour
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 PROSE_TAGS = frozenset("blockquote p pre".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Words by which a class, id or role commonly names the furniture of a page, or its article.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    paywall popup promo recommended related replies reply respond search share sharing side sidebar signup social
-    sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+# Words by which a class, id or role commonly names adverts, readers' comments, other furniture, or the article.
+ADVERT_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts anzeige promo publicidad publicite sponsor sponsored
+    werbung""".split()
+)
+COMMENT_WORDS = frozenset(
+    """comentario comentarios comment commentaire commentaires commenti commentlist comments disqus kommentar kommentare
+    replies""".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    COMMENT_WORDS,
+    """alert alertdialog aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright
+    dialog disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination paywall popup recommended related reply respond search share sharing side sidebar signup
+    social subscribe tags toolbar topbar trending widget""".split(),
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Words that only say where a part of a page stands or how it is built, and so leave the sense of a name as it is.
+LAYOUT_WORDS = ARTICLE_WORDS.union(
+    """area articles bar block body bottom box button buttons col column container form global icons inner item items js
+    left link links list media outer page panel posts primary reader right row secondary section site slot stories text
+    thread title top unit user wp wrap wrapper""".split()
+)
+# How firmly an element is marked: by a name that has other words too, like ``side-effects``, or plainly.
+IN_PASSING, PLAINLY = 1, 2
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -43,29 +61,47 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """``in_article`` is 1 inside what the page marks as its article, -1 outside, and 0 if it marks none."""
+    """A block's own counts, and what the markup says of its place.
+
+    ``furniture_tag`` and ``furniture_name`` are the firmest marks of the elements around it, and ``marked_words`` the
+    size of the smallest element that bears one. ``in_article`` is positive inside what the page marks as its article,
+    negative outside, and 0 if it marks none; by a tag it counts 2, and by a name 1.
+    """
 
     text: str
     n_words: int
     link_density: float
     is_prose: int
     is_heading: int
-    in_furniture: int = 0
+    furniture_tag: int = 0
+    furniture_name: int = 0
+    marked_words: int = 0
     in_article: int = 0
 
 
 @dataclass(slots=True)
 class _Element:
-    """An element and its blocks. ``claim`` says how firmly it calls itself the article: 2 by tag, 1 by name."""
+    """An element and its blocks. ``claim`` says how firmly it calls itself the article: 3 or 2 by tag, 1 by name."""
 
     tag: str
     start: int
     unseen: bool
-    furniture: bool = False
+    tag_mark: int = 0
+    name_mark: int = 0
     claim: int = 0
     end: int = 0
     has_headline: bool = False
     has_main: bool = False
+    has_article: bool = False
+
+
+@lru_cache(maxsize=4096)
+def _read_names(labels: str) -> tuple[frozenset[str], frozenset[str], bool]:
+    """Of an element's class, id and role: the furniture words used plainly, all used, and if one names the article."""
+    names = [{part.lower() for part in _NAME_PARTS.findall(label)} for label in labels.split()]
+    plain = FURNITURE_WORDS & set().union(*[words for words in names if words - FURNITURE_WORDS <= LAYOUT_WORDS])
+    is_article = any(words & ARTICLE_WORDS and not words & FURNITURE_WORDS - {"header"} for words in names)
+    return plain, FURNITURE_WORDS & set().union(*names), is_article
 
 
 class _Flattener(HTMLParser):
@@ -96,20 +132,30 @@ class _Flattener(HTMLParser):
         self._n_open[element.tag] -= 1
         self._open[-1].has_headline |= element.has_headline or element.tag == "h1"
         self._open[-1].has_main |= element.has_main or element.tag == "main"
+        self._open[-1].has_article |= element.has_article or element.tag == "article"
         if self._link_depth > len(self._open):
             self._link_depth = 0
-        if element.furniture or element.claim:
+        if element.tag in ("div", "section") and not self._n_open["article"] and self._announces_comments(element):
+            element.name_mark = PLAINLY
+        if element.tag_mark or element.name_mark or element.claim:
             self.marked.append(element)
         return element
 
-    def _mark(self, element: _Element, attributes: dict[str, str | None]) -> None:
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        names = {part.lower() for part in _NAME_PARTS.findall(labels)}
-        signs = (names & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        if self._n_open["article"] or names & {"article", "entry", "post"}:
-            signs -= {"header"}
-        element.furniture = bool(signs)
-        element.claim = 2 if element.tag == "article" else int(element.tag == "main" or bool(names & ARTICLE_WORDS))
+    def _announces_comments(self, element: _Element) -> bool:
+        """Whether it opens with a heading like "12 Comments"."""
+        if element.start == element.end or element.has_headline or not self.blocks[element.start].is_heading:
+            return False
+        return self.blocks[element.start].text.lower().strip("0123456789():. ") in COMMENT_WORDS
+
+    def _mark(self, element: _Element, labels: str) -> None:
+        plain, mentioned, is_article = _read_names(labels)
+        # An article has a header of its own, and a section of it may be about anything, such as searching.
+        harmless = {"header"} if self._n_open["article"] or is_article else set()
+        if (element.tag == "section" and self._n_open["article"] and len(labels.split()) == 1) or is_article:
+            plain = plain & (COMMENT_WORDS | ADVERT_WORDS | {"related", "newsletter", "share"})
+        element.tag_mark = PLAINLY * (element.tag in FURNITURE_TAGS and element.tag not in harmless)
+        element.name_mark = PLAINLY if plain - harmless else IN_PASSING * bool(mentioned - harmless)
+        element.claim = {"article": 3, "main": 2}.get(element.tag, int(is_article))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
@@ -128,10 +174,13 @@ class _Flattener(HTMLParser):
             self._link_depth = len(self._open)
         unseen = unseen or tag in UNSEEN_TAGS or "hidden" in attributes
         unseen = unseen or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"] or ""))
+        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+        # An advert within a line is left out of it, so that the paragraph around it stays one block.
+        unseen = unseen or bool(labels and tag not in BLOCK_TAGS and _read_names(labels)[0] & ADVERT_WORDS)
         if (unseen or tag in BLOCK_TAGS) and tag not in EMPTY_TAGS and tag not in ("html", "body"):
             element = _Element(tag, len(self.blocks), unseen)
             if not unseen and (attributes or tag in FURNITURE_TAGS or tag in ("article", "main")):
-                self._mark(element, attributes)
+                self._mark(element, labels)
             self._open.append(element)
             self._n_open[tag] += 1
 
@@ -185,6 +234,33 @@ def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
+def _article_marks(elements: list[_Element], free_words: list[int]) -> list[int]:
+    """``in_article`` of each block.
+
+    The firmest claim counts, if it holds a fair part of the text or, as a tag, a headline. Teasers make claims too.
+    """
+    free_before = [0, *accumulate(free_words)]
+    for claim, weight in ((3, 2), (2, 2), (1, 1)):
+        claimants = [one for one in elements if one.claim >= claim and free_before[one.end] > free_before[one.start]]
+        inside = _covered(claimants, len(free_words))
+        has_headline = claim > 1 and any(one.has_headline for one in claimants)
+        if has_headline or 3 * sum(compress(free_words, inside)) > free_before[-1]:
+            return [weight if held else -weight for held in inside]
+    return [0] * len(free_words)
+
+
+def _innermost_sizes(elements: list[_Element], words_before: list[int]) -> list[int]:
+    """For each block, the words in the innermost of the elements around it."""
+    waiting, around, sizes = sorted(elements, key=lambda one: (-one.start, one.end)), [], []
+    for block in range(len(words_before) - 1):
+        while waiting and waiting[-1].start <= block:
+            around.append(waiting.pop())
+        while around and around[-1].end <= block:
+            around.pop()
+        sizes.append(words_before[around[-1].end] - words_before[around[-1].start] if around else 0)
+    return sizes
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed."""
     page = _Flattener()
@@ -192,20 +268,19 @@ def page_blocks(html: str) -> list[Block]:
     page.close()
     blocks, words_before = page.blocks, [0, *accumulate(block.n_words for block in page.blocks)]
 
-    def wraps_page(element: _Element) -> bool:
-        """A form or a ``with-sidebar`` division around the whole page is no furniture."""
-        holds_most = 2 * (words_before[element.end] - words_before[element.start]) > words_before[-1]
-        return element.has_main or (holds_most and element.has_headline and element.tag != "header")
-
-    furniture = _covered([one for one in page.marked if one.furniture and not wraps_page(one)], len(blocks))
-    free_words = (0 if fixed else block.n_words for block, fixed in zip(blocks, furniture))
-    free_before, in_article = [0, *accumulate(free_words)], [0] * len(blocks)
-    # The firmest claim counts, if it holds a headline or a fair part of the text. Teasers call themselves articles too.
-    for claim in (2, 1):
-        claimants = [one for one in page.marked if one.claim >= claim and free_before[one.end] > free_before[one.start]]
-        inside = _covered(claimants, len(blocks))
-        n_words = sum(block.n_words for block, held, fixed in zip(blocks, inside, furniture) if held and not fixed)
-        if any(one.has_headline for one in claimants) or 3 * n_words > free_before[-1]:
-            in_article = [1 if held else -1 for held in inside]
-            break
-    return [Block(*block[:5], int(fixed), place) for block, fixed, place in zip(blocks, furniture, in_article)]
+    furniture = [one for one in page.marked if one.tag_mark or one.name_mark]
+    for one in furniture:
+        # A form or a ``sidebar-left`` division around the whole page says little about what is in it.
+        holds_most = 2 * (words_before[one.end] - words_before[one.start]) > words_before[-1]
+        wraps_page = one.has_article or holds_most if one.tag == "form" else holds_most and one.has_headline
+        if one.has_main or one.tag == "main" or (wraps_page and one.tag != "header"):
+            one.tag_mark, one.name_mark = min(one.tag_mark, IN_PASSING), min(one.name_mark, IN_PASSING)
+
+    def firmest(mark: str) -> list[int]:
+        levels = ([one for one in furniture if getattr(one, mark) >= level] for level in (IN_PASSING, PLAINLY))
+        return list(map(operator.add, *[_covered(marked, len(blocks)) for marked in levels]))
+
+    by_tag, by_name = firmest("tag_mark"), firmest("name_mark")
+    free_words = [0 if PLAINLY in marks else block.n_words for block, *marks in zip(blocks, by_tag, by_name)]
+    marks = zip(by_tag, by_name, _innermost_sizes(furniture, words_before), _article_marks(page.marked, free_words))
+    return [Block(*block[:5], *place) for block, place in zip(blocks, marks)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ _PROSE = """the river rose through the night and by morning the lower fields wer
 animals to the ridge while the council met to decide whether the old bridge could stay open for another
 season""".split()
 
-# Common ways to lay out a page, from careful markup to none at all. Only {article} is main text.
+# Common ways to lay out a page, from careful markup to none at all. Only {article} is main text, which is also
+# given in parts: as {headline}, {opening}, {middle} and {closing}.
 LAYOUTS = (
     "<header><h1>{label}</h1><nav>{menu}</nav></header><div class='cookie-notice'><p>{note}</p></div>"
     "<article>{article}</article><aside><h3>{label}</h3><p>{note}</p>{menu}</aside><footer><p>{note}</p></footer>",
@@ -32,6 +34,21 @@ LAYOUTS = (
     "<header>{teaser}</header><aside>{teaser}<p>{note}</p></aside><div>{article}</div>",
     "<article>{article}<div class='related'>{teaser}{teaser}</div></article>",
     "<article>{article}</article>",
+    "<article>{article}</article><div><p>{passage}</p><p>{passage}</p><p>{note}</p><p>{passage}</p></div>",
+    "<div class='consent'><p>{note}</p></div>{menu}<div>{article}</div><div class='comments'><p>{passage}</p>{menu}"
+    "<p>{passage}</p></div>{menu}",
+    # From here on the marks mislead.
+    "{menu}<article class='post topic-banner-printing'>{article}</article><div id='replies'><p>{passage}</p></div>",
+    "<nav>{menu}</nav><main class='without-menu'>{article}</main><div class='acme-footer'>{note}</div>",
+    "<form>{menu}<div>{article}</div>{menu}<div>{label}</div></form>",
+    "<form><div>{links}</div><article>{article}</article><div><p>{passage}</p></div></form>",
+    "{menu}{headline}<div class='content with-toolbar'>{opening}{middle}{closing}</div><div>{links}</div>",
+    "<div>{label}</div>{headline}<article>{opening}{middle}{closing}</article><footer>{note}</footer>",
+    "<article>{headline}{opening}<section id='foot-care'>{middle}</section>{closing}</article>",
+    "{menu}<div>{headline}{opening}<div id='social-history'>{middle}</div>{closing}</div>{menu}",
+    "<article>{headline}{opening}<div class='acme-promo'>{label}</div>{middle}{closing}</article>",
+    "{menu}<div class='entry-intro'>{headline}{opening}{middle}</div><div>{closing}</div>{menu}",
+    "<div class='layout-with-nav'>{menu}<div>{article}</div><div class='acme-widget'>{label}{menu}</div></div>",
 )
 
 
@@ -47,20 +64,27 @@ def _page(layout: str, draw: random.Random) -> tuple[str, str]:
         cut = int(len(parts) * draw.uniform(0, most))
         return " ".join([link(" ".join(parts[:cut])), *parts[cut:]])
 
-    blocks = [("h1", words(1, 12))]
+    blocks, starts = [(draw.choice(["h1", "h1", "h2"]), words(1, 12))], []
     paragraph = draw.choice(["p", "p", "p", "div"])
-    for _ in range(draw.randint(1, 5)):
+    for _ in range(draw.randint(3 if "{middle}" in layout else 1, 5)):
+        starts.append(len(blocks))
         blocks.append((paragraph, words(20, 120)))
         blocks += draw.choice([[], [("p", words(1, 19))], [("p", words(1, 3))] * 2, [("blockquote", words(5, 40))]])
         blocks += draw.choice([[], [], [("h2", words(1, 7)), ("p", words(5, 60))], [("li", words(1, 14))] * 2])
     blocks = [(tag, f"{text.capitalize()}.") for tag, text in blocks]
     marked_up = [(tag, linked_in_part(text, draw.choice([0, 0, 0.2, 0.7]))) for tag, text in blocks]
     if draw.random() < 0.3:
-        marked_up[0] = ("h1", link(blocks[0][1]))
+        marked_up[0] = (blocks[0][0], link(blocks[0][1]))
+    elements = [f"<{tag}>{text}</{tag}>" for tag, text in marked_up]
     if draw.random() < 0.4:
-        marked_up.insert(draw.randint(1, 2), (draw.choice(["p", "div"]), link(words(1, 9))))
+        elements[draw.randint(0, 1)] += "<{0}>{1}</{0}>".format(draw.choice(["p", "div"]), link(words(1, 9)))
+    second, last = starts[:2][-1], starts[-1]
     html = layout.format(
-        article="".join(f"<{tag}>{text}</{tag}>" for tag, text in marked_up),
+        article="".join(elements),
+        headline=elements[0],
+        opening="".join(elements[1:second]),
+        middle="".join(elements[second:last]),
+        closing="".join(elements[last:]),
         menu="<ul>" + "".join(f"<li>{link(words(1, 8))}</li>" for _ in range(draw.randint(2, 5))) + "</ul>",
         links=" | ".join(link(words(1, 3)) for _ in range(draw.randint(2, 12))),
         teaser=f"<h2>{link(words(1, 12))}</h2>",
@@ -71,8 +95,10 @@ def _page(layout: str, draw: random.Random) -> tuple[str, str]:
     return html, "\n\n".join(text for _, text in blocks)
 
 
-def example_pages(spark: SparkSession, pages_per_layout: int = 20, seed: int = 0) -> DataFrame:
+def example_pages(
+    spark: SparkSession, pages_per_layout: int = 20, seed: int = 0, layouts: Sequence[str] = LAYOUTS
+) -> DataFrame:
     """``html`` and ``main_text`` of every layout, filled with blocks of varying length."""
     draw = random.Random(seed)
-    html, main_text = zip(*[_page(layout, draw) for layout in LAYOUTS for _ in range(pages_per_layout)])
+    html, main_text = zip(*[_page(layout, draw) for layout in layouts for _ in range(pages_per_layout)])
     return spark.createDataFrame(pa.table({"html": html, "main_text": main_text}))

@@ -1,8 +1,9 @@
 """Extract the main text of web pages by classifying their blocks with a decision tree.
 
 The tree looks at a block's word count and link density, at those of the blocks before and after it, and at what the
-markup says about its place. Python only flattens the page; features, verdicts and the joining are Spark expressions
-over each page's array of blocks, so nothing is shuffled.
+markup says about its place. It is grown on pages whose marks are also missing or misleading, so that counts can overrule
+them. Python only flattens the page; features, verdicts and the joining are Spark expressions over each page's array of
+blocks, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from tallyward.llm.decision_tree import Split, grow, verdict
 from tallyward.llm.html_blocks import Block, page_blocks
 
 MAX_TRAINING_BLOCKS = 200_000
-_MARKS = ("in_furniture", "in_article", "is_prose", "is_heading")
+MAX_DEPTH = 12
+# What the tree may ask of the block itself, of the one before it and of the one after it.
+_SEEN_AROUND = ("link_density", "n_words", "is_heading", "in_article")
+FEATURES = {
+    ("", 0): ("furniture_tag", "furniture_name", "is_prose", *_SEEN_AROUND, "marked_words"),
+    ("previous_", -1): _SEEN_AROUND,
+    ("next_", 1): _SEEN_AROUND,
+}
 _TYPES = {"text": pa.string(), "link_density": pa.float64()}
 _BLOCKS = pa.list_(pa.struct({name: _TYPES.get(name, pa.int32()) for name in Block._fields}))
 
@@ -31,15 +39,15 @@ def _blocks() -> Column:
 
 def _features(blocks: Column, index: Column) -> dict[str, Column]:
     """The features of one block. Beyond the ends of the page stands a block without words."""
-    features = {name: F.get(blocks, index)[name] for name in _MARKS}
-    for prefix, step in (("", 0), ("previous_", -1), ("next_", 1)):
-        for name in ("link_density", "n_words"):
-            features[prefix + name] = F.coalesce(F.get(blocks, index + step)[name], F.lit(0))
-    return features
+    return {
+        prefix + name: F.coalesce(F.get(blocks, index + step)[name], F.lit(0))
+        for (prefix, step), names in FEATURES.items()
+        for name in names
+    }
 
 
 def fit_block_tree(
-    labelled: DataFrame, max_depth: int = 7, min_leaf: int = 5, max_blocks: int = MAX_TRAINING_BLOCKS
+    labelled: DataFrame, max_depth: int = MAX_DEPTH, min_leaf: int = 5, max_blocks: int = MAX_TRAINING_BLOCKS
 ) -> Split | bool:
     """Grow the tree from pages with their ``html`` and ``main_text``, the wanted blocks joined by blank lines.
 

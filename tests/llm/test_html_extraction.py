@@ -19,7 +19,28 @@ from tests.support.tables import frame
 ONE, TWO, OTHER = prose(1, 60), prose(2, 35), prose(3, 70)
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>Local news</a></ul>"
 ARTICLE, TEXT = f"<h1>Flood</h1><p>{ONE}<p>No.</p><p>{TWO}</p>", f"Flood\n\n{ONE}\n\nNo.\n\n{TWO}"
+UNDER_H2, BODY = ARTICLE.replace("h1", "h2"), f"<p>{ONE}<p>No.</p><p>{TWO}</p>"
+# Layouts that the tree isn't grown from.
+UNSEEN_LAYOUTS = [
+    "<div class='site-top'>{links}</div><div id='page'><div class='story tag-cookies'>{article}</div>"
+    "<div class='rail'><h3>{label}</h3>{menu}</div></div><div class='legal'>{links}</div>",
+    "<header>{menu}</header><main><article>{headline}<section id='intro'>{opening}</section><section id='discussion'>"
+    "{middle}</section><section>{closing}</section></article><div><h2>3 Comments</h2><p>{passage}</p></div></main>",
+    "<form id='shell'><table><tr><td class='nav'>{menu}</td><td class='no-ads'>{article}</td></tr></table>"
+    "<div class='copyright'>{note}</div></form>",
+    "<div class='cookie-banner'><p>{note}</p></div>{menu}<section>{article}</section><aside>{teaser}<p>{note}</p></aside>",
+]
 PAGES = [
+    (f"<article class='post category-advertising'>{ARTICLE}</article><div id=comments>{f'<p>{OTHER}' * 9}</div>", TEXT),
+    (f"{MENU}<article class='post tag-social-media'>{UNDER_H2}</article>", TEXT),
+    (f"{MENU}<main class=no-sidebar>{UNDER_H2}</main>", TEXT),
+    (f"<form>{MENU}<article>{UNDER_H2}</article><footer>{TWO}</footer></form>", TEXT),
+    (f"<form>{MENU}<div>{UNDER_H2}</div></form>", TEXT),
+    (f"{MENU}<h1>Flood</h1><div class='content has-sidebar'>{BODY}</div>", TEXT),
+    (f"<article><h1>Flood</h1><p>{ONE}</p><section id=side-effects><h2>No.</h2><p>{TWO}</section></article>", TEXT),
+    (f"<main><h1>Flood</h1><p>{ONE}</p><section id=binary-search><h2>No.</h2><p>{TWO}</section></main>", TEXT),
+    (f"<article><h1>Flood</h1><p>{ONE}<span class=advert>Buy <span>this</span> now</span><p>No.<p>{TWO}", TEXT),
+    (f"<div>{ARTICLE}</div><div id=kommentare><p>{OTHER}</p></div>", TEXT),
     (f"<header><h1>Daily</h1>{MENU}</header><article>{ARTICLE}</article><aside><p>{OTHER}</aside><footer>©", TEXT),
     (f"<article><header><h1>Flood</h1></header><p>{ONE}<div class=adSlot>{OTHER}</div><p>No.<p>{TWO}</article>", TEXT),
     (f"<div id=cookie-bar><p>{TWO}</div><main>{ARTICLE}<div class=comments>{f'<p>{OTHER}' * 9}</div></main>", TEXT),
@@ -92,6 +113,31 @@ def test_the_tree_heeds_neighbours_and_holds_on_unseen_pages(spark, tree):
     assert np.mean([page["text"] == page["main_text"] for page in unseen]) >= 0.85
 
 
+def plainly_extracted(page: str, tree: Split | bool) -> str:
+    """Walk the tree for one block after the other."""
+    blocks, kept = [None, *page_blocks(page), None], []
+    for before, block, after in zip(blocks, blocks[1:], blocks[2:]):
+        node = tree
+        while isinstance(node, Split):
+            side, name = re.fullmatch("(previous_|next_|)(.*)", node.feature).groups()
+            value = getattr({"previous_": before, "": block, "next_": after}[side], name, 0)
+            node = node.at_most if value <= node.threshold else node.above
+        kept += [block.text] * node
+    return "\n\n".join(kept)
+
+
+@pytest.mark.parametrize("attributes", ["", " (class|id)='[^']*'"], ids=["as written", "without classes and ids"])
+def test_block_precision_and_recall_on_unseen_layouts(spark, tree, attributes):
+    layouts = [re.sub(attributes, "", layout) for layout in UNSEEN_LAYOUTS]
+    pages = in_order(extract_main_text(example_pages(spark, 50, 2, layouts), tree), "html")
+    assert [page["text"] for page in pages] == [plainly_extracted(page["html"], tree) for page in pages]
+    kept, wanted = (
+        {(number, block) for number, page in enumerate(pages) for block in page[name].split("\n\n")}
+        for name in ("text", "main_text")
+    )
+    assert len(kept & wanted) >= 0.97 * len(wanted) and len(kept & wanted) >= 0.9 * len(kept)
+
+
 def test_empty_tables(spark, tree):
     nothing = example_pages(spark, 1).limit(0)
     assert fit_block_tree(nothing) is True
