@@ -36,7 +36,7 @@ def read_warc(
     that one use pushed would silently apply to the others too.
     """
     _register(spark)
-    options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
+    options = {"min_partitions": spark.sparkContext.defaultParallelism, "push_filters": True, **options}
     records = spark.read.format("warc").schema(columns).options(**options).load(Folder(spark, path).uri)
     # Always true, but Spark moves no later filter past a condition that it takes to be non-deterministic.
     return records.where(where).where(F.spark_partition_id() >= 0)
@@ -56,7 +56,7 @@ def archive_pages(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest id is the response, then that
     with the last url; the others revisit it. The id goes into the header ``WARC-Page-ID``, which a null id lacks. Null
     html is an empty payload and a null url ``about:blank``. Rows equal in all three are one capture, written once for
-    each. Other columns are ignored, and an empty table leaves an empty folder.
+    each. A page of any length is one record. Other columns are ignored, and an empty table leaves an empty folder.
     """
     date = f"{(captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce("html", F.lit("")).cast("binary")

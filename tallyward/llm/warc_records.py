@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
-_LONGEST_LINE = 1 << 20
+MAX_INFLATED_BYTES = 128 * 1024 * 1024
 _SKIP_BYTES = 1 << 20
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_OR_ZLIB = 32 + zlib.MAX_WBITS
@@ -43,7 +43,7 @@ def record_bytes(headers: Mapping[str, object], block: bytes, gzip_level: int |
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     """Header lines up to a blank one, by their names in lower case. Of a repeated name the last counts."""
     headers, name = {}, None
-    while line := stream.readline(_LONGEST_LINE).rstrip(b"\r\n").decode(errors="replace"):
+    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if name and line[0] in " \t":
             headers[name] += " " + line.strip()
         else:
@@ -62,13 +62,18 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
-def _inflated(body: bytes) -> bytes:
-    """Decompress all members of a gzip body, a zlib stream, or the bare deflate data that some servers send."""
+def _inflated(body: bytes, room: int) -> bytes | None:
+    """Decompress all members of a gzip body, a zlib stream, or the bare deflate data that some servers send.
+
+    It stops and gives None as soon as the result passes ``room`` bytes.
+    """
     is_zlib = len(body) > 1 and body[0] % 16 == zlib.DEFLATED and int.from_bytes(body[:2], "big") % 31 == 0
     is_bare, parts = not (is_zlib or body.startswith(_GZIP_MAGIC)), []
     while not parts or body.startswith(_GZIP_MAGIC):
         unpacker = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else _GZIP_OR_ZLIB)
-        parts.append(unpacker.decompress(body))
+        parts.append(unpacker.decompress(body, room + 1))
+        if (room := room - len(parts[-1])) < 0:
+            return None
         body = unpacker.unused_data
         # Bare data has no checksum, so only its ending with the body shows that it was compressed at all.
         if not unpacker.eof or (is_bare and body):
@@ -99,10 +104,11 @@ class Record:
         while self._unread:
             self._read(min(self._unread, _SKIP_BYTES))
 
-    def payload(self, verify: bool) -> bytes:
+    def payload(self, verify: bool, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> bytes:
         """The block; of an HTTP message its body, unchunked and decompressed. A body that won't decode stays as it is.
 
-        With ``verify``, a body that doesn't have the SHA-1 digest that the record states is an error.
+        With ``verify``, a body that doesn't have the SHA-1 digest that the record states is an error. So is one that
+        inflates to more than ``max_inflated_bytes``; it is never cut short.
         """
         block, http = self._read(self._unread), {}
         if self.headers.get("content-type", "").startswith("application/http"):
@@ -113,22 +119,26 @@ class Record:
             if "chunked" in http.get("transfer-encoding", ""):
                 forms.append(_unchunked(block))
             if http.get("content-encoding") in ("gzip", "x-gzip", "deflate"):
-                forms.append(_inflated(forms[-1]))
+                forms.append(_inflated(forms[-1], max_inflated_bytes))
         except (ValueError, OverflowError, zlib.error):
             pass
+        record_id = self.headers.get("warc-record-id")
+        if forms[-1] is None:
+            raise ValueError(f"the payload of {record_id} inflates to over {max_inflated_bytes} bytes")
         stated = self.headers.get("warc-payload-digest", "")
         if verify and stated.startswith("sha1:") and self.headers.get("warc-type") != "revisit":
             if not any(payload_digest(hashlib.sha1(form).digest()) == stated for form in forms):
-                raise ValueError(f"the payload of {self.headers.get('warc-record-id')} doesn't match its digest")
+                raise ValueError(f"the payload of {record_id} doesn't match its digest")
         return forms[-1]
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an uncompressed stream. A block that the caller doesn't ask for is skipped."""
-    while line := stream.readline(_LONGEST_LINE):
-        if line.strip():
-            if not line.startswith(b"WARC/"):
+    while start := stream.readline(len(b"WARC/")):
+        if start.strip():
+            if start != b"WARC/":
                 raise ValueError("a record doesn't start with WARC/")
+            stream.readline()
             record = Record(_read_headers(stream), stream)
             yield record
             record.skip()

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyward.llm.task_files import draft_name, final_name, locate
-from tallyward.llm.warc_records import Record, payload_digest, read_records, record_bytes
+from tallyward.llm.warc_records import MAX_INFLATED_BYTES, Record, payload_digest, read_records, record_bytes
 
 COLUMNS = """record_type string, record_id string, target_uri string, date string, content_type string,
     content_length long, payload_digest string, refers_to string, headers map<string, string>, path string,
@@ -95,13 +95,21 @@ class Files(ds.InputPartition, ds.WriterCommitMessage):
 
 
 class WarcReader(ds.DataSourceReader):
-    """Options: ``partition_bytes`` and ``min_partitions`` for planning, and ``verify`` to check payload digests."""
+    """Options: ``partition_bytes`` and ``min_partitions`` for planning, ``verify`` and ``max_inflated_bytes``.
+
+    Filters are taken only with ``push_filters``, which ``read_warc`` sets together with the guard that makes it safe.
+    """
 
     def __init__(self, schema: StructType, options: dict[str, str]):
         self._schema, self._options = schema, options
         self._tests: list[HeaderTest] = []
 
+    def _is_set(self, option: str) -> bool:
+        return self._options.get(option, "false").lower() == "true"
+
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
+        if not self._is_set("push_filters"):
+            return filters
         tests = [_header_test(condition, self._schema) for condition in filters]
         self._tests = [test for test in tests if test]
         return [condition for condition, test in zip(filters, tests) if not test]
@@ -132,9 +140,9 @@ class WarcReader(ds.DataSourceReader):
         if column.name not in _NOT_HEADERS:
             value = _header_value(column)
             return lambda record: value(record.headers)
-        verify = self._options.get("verify", "false").lower() == "true"
+        verify, room = self._is_set("verify"), int(self._options.get("max_inflated_bytes", MAX_INFLATED_BYTES))
         return {
-            "payload": lambda record: record.payload(verify),
+            "payload": lambda record: record.payload(verify, room),
             "headers": lambda record: list(record.headers.items()),
             "path": lambda _: path,
         }[column.name]

@@ -3,15 +3,18 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import zlib
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import datasource as ds
 from pyspark.sql.types import StructType
 
+from tallyward.llm import jobs
 from tallyward.llm.warc import HTTP_RESPONSE, archive_pages, list_captures, read_warc
-from tallyward.llm.warc_records import Record, record_bytes
+from tallyward.llm.warc_records import Record, read_records, record_bytes
 from tallyward.llm.warc_source import WarcReader
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -35,7 +38,7 @@ def archive(gzip_level=None) -> bytes:
 
 
 def payloads(path, *filters, **options) -> list[bytes]:
-    reader = WarcReader(SCHEMA, {"path": str(path), **options})
+    reader = WarcReader(SCHEMA, {"path": str(path), "push_filters": "true", **options})
     assert reader.pushFilters(list(filters)) == []
     batches = [batch for part in reader.partitions() for batch in reader.read(part)]
     return [body for batch in batches for body in batch["payload"].to_pylist()]
@@ -50,7 +53,7 @@ def test_only_wanted_payloads_are_decoded(tmp_path, monkeypatch, name, level):
     (tmp_path / name).write_bytes(archive(level))
     assert payloads(tmp_path) == [b"software: test", b"", b"body\r\n\r\nWARC/1.1\r\n", b"unzipped"]
     decode, decoded = Record.payload, []
-    monkeypatch.setattr(Record, "payload", lambda record, verify: decoded.append(record) or decode(record, verify))
+    monkeypatch.setattr(Record, "payload", lambda record, *limits: decoded.append(record) or decode(record, *limits))
     wanted = ds.EqualTo(("record_type",), "response"), ds.Not(ds.StringStartsWith(("target_uri",), "http:"))
     assert payloads(tmp_path, *wanted) == [b"unzipped"] and len(decoded) == 1
     assert payloads(tmp_path, ds.Not(ds.EqualTo(("target_uri",), "http://a.example/"))) == [b"unzipped"]
@@ -110,9 +113,32 @@ def test_spark_pushes_header_filters_and_keeps_the_rest(spark, tmp_path):
 
 def test_uses_of_one_read_do_not_share_filters(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(archive())
-    records = read_warc(spark, str(tmp_path))
-    assert records.where("record_type = 'request'").union(records.where("record_type = 'response'")).count() == 3
-    assert records.count() == 4
+    for records in (read_warc(spark, str(tmp_path)), spark.read.format("warc").load(str(tmp_path))):
+        assert records.where("record_type = 'request'").union(records.where("record_type = 'response'")).count() == 3
+        assert records.count() == 4
+
+
+def test_a_header_of_any_length_is_read_whole():
+    uri = "http://a.example/" + "x:" * 1_000_000
+    (record,) = read_records(io.BytesIO(record_bytes({"WARC-Target-URI": uri}, b"", None)))
+    assert record.headers == {"warc-target-uri": uri, "content-length": "0"}
+
+
+def test_a_body_that_inflates_too_far_fails_by_its_record_id(tmp_path):
+    block = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + gzip.compress(bytes(500)) * 2
+    headers = {"WARC-Record-ID": "<urn:big>", "Content-Type": HTTP_RESPONSE}
+    (tmp_path / "a.warc").write_bytes(record_bytes(headers, block, None))
+    assert payloads(tmp_path, max_inflated_bytes="1000") == [bytes(1000)]
+    with pytest.raises(ValueError, match="a.warc can't be read: the payload of <urn:big> inflates to over 999"):
+        payloads(tmp_path, max_inflated_bytes="999")
+
+
+def test_the_job_matches_brute_force(spark, sample_dir):
+    pages = rows_of(pq.read_table(f"{sample_dir}/pages.parquet"), "page_id", "html")
+    last = {html: page_id for page_id, html in pages}
+    kinds = {page_id: ("response", None) if last[html] == page_id else ("revisit", last[html]) for page_id, html in pages}
+    expected = [(page_id, len(html.encode()), digest(html), *kinds[page_id]) for page_id, html in pages]
+    assert rows_of(jobs.archived_pages(spark, sample_dir)) == expected
 
 
 @pytest.mark.parametrize("min_bytes", [0, 3])
