@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,13 +44,20 @@ def folder(tmp_path_factory) -> str:
 
 
 def test_each_stage_does_its_own_job(spark, folder, monkeypatch):
-    results = []
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda rows: results.append(stored(rows)) or results[-1])
+    results, contents = [], []
+
+    def noting(rows):
+        results.append(stored(rows))
+        contents.append(in_order(results[-1]))
+        return results[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "stored", noting)
     encoded = in_order(corpus_pipeline.run(spark, folder))
     source = spark.read.parquet(f"{folder}/documents.parquet")
     assert all(result.dtypes == source.dtypes for result in results[:-1])
+    assert [Path(result.inputFiles()[0].removeprefix("file://")).exists() for result in results] == [False] * 4 + [True]
 
-    steps = [in_order(docs) for docs in (source, *results[:-1])]
+    steps = [in_order(source), *contents[:-1]]
     ids = [{row["doc_id"] for row in rows} for rows in steps]
     assert [before - after for before, after in zip(ids, ids[1:])] == [{*range(40, 60), 100}, {101, 102}, {105}, {106}]
     kept = {row["doc_id"]: row for row in steps[-1]}
