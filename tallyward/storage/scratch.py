@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,27 @@ from tallyward.storage.files import Folder
 
 # The folder that this run made for each of its intermediate tables.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[ScratchScope | None] = ContextVar("scope", default=None)
+
+
+class ScratchScope:
+    """Notes the scratch folders and tables that this thread makes within a ``with`` block, to free them together."""
+
+    def __init__(self):
+        self._made: list[tuple[Folder, str]] = []
+
+    def __enter__(self) -> ScratchScope:
+        self._token = _scope.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _scope.reset(self._token)
+
+    def release(self) -> None:
+        """Call this once whatever was built in the block has been written elsewhere."""
+        while self._made:
+            folder, name = self._made.pop()
+            folder.remove(name)
 
 
 def _unused_name(purpose: str) -> str:
@@ -28,6 +50,8 @@ def scratch_folder(spark: SparkSession) -> str:
     folder, name = Folder(spark, shared_folder(spark)), _unused_name("scratch")
     folder.make(name)
     folder.remove_on_exit(name)
+    if scope := _scope.get():
+        scope._made.append((folder, name))
     return folder / name
 
 
