@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop junk, near copies, repeated passages and benchmark leaks, then encode.
 
 Every stage takes the documents that the one before it kept. Its result is written as Parquet to the shared folder and
-read again, so a lost executor costs the work of one stage at most; the version before it is then freed. Every stage
-reads every text whole, however long it is.
+read again, so a lost executor costs the work of one stage at most; its input and its intermediate tables are then freed.
+Every stage reads every text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tallyward.llm.jaccard_join import drop_near_duplicates
 from tallyward.llm.jobs import quality_model, read_table, standard_tokenizer
 from tallyward.llm.quality_classifier import score_quality
 from tallyward.llm.repeats import remove_repeats
-from tallyward.storage.scratch import release
+from tallyward.storage.scratch import ScratchScope, release
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -91,6 +91,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in the folder ``sf_dir``, which also holds ``labels`` and ``benchmark``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, stored(stage(spark, docs, sf_dir))
+        with ScratchScope() as scratch:
+            result = stage(spark, docs, sf_dir)
+        before, docs = docs, stored(result)
+        scratch.release()
         release(before)
     return docs
