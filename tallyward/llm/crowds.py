@@ -53,7 +53,7 @@ def _families(crowds: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _spare_tokens(percent: int) -> Column:
-    """The most tokens of a set that a partner of its family's ``least_size`` or more can lack: the lightest that fit."""
+    """The most tokens of a set that a partner of ``least_size`` or more can lack: the lightest that fit."""
 
     def take(state: Column, weight: Column) -> Column:
         return F.array(state[0] - weight, state[1] + (state[0] >= weight).cast("long"))

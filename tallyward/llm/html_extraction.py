@@ -1,9 +1,9 @@
 """Extract the main text of web pages by classifying their blocks with a decision tree.
 
 The tree looks at a block's word count and link density, at those of the blocks before and after it, and at what the
-markup says about its place. It is grown on pages whose marks are also missing or misleading, so that counts can overrule
-them. Python only flattens the page; features, verdicts and the joining are Spark expressions over each page's array of
-blocks, so nothing is shuffled.
+markup says about its place. It is grown on pages whose marks are also missing or misleading, so that counts can
+overrule them. Python only flattens the page; features, verdicts and the joining are Spark expressions over each page's
+array of blocks, so nothing is shuffled.
 """
 
 from __future__ import annotations

@@ -28,7 +28,8 @@ UNSEEN_LAYOUTS = [
     "{middle}</section><section>{closing}</section></article><div><h2>3 Comments</h2><p>{passage}</p></div></main>",
     "<form id='shell'><table><tr><td class='nav'>{menu}</td><td class='no-ads'>{article}</td></tr></table>"
     "<div class='copyright'>{note}</div></form>",
-    "<div class='cookie-banner'><p>{note}</p></div>{menu}<section>{article}</section><aside>{teaser}<p>{note}</p></aside>",
+    "<div class='cookie-banner'><p>{note}</p></div>{menu}<section>{article}</section>"
+    "<aside>{teaser}<p>{note}</p></aside>",
 ]
 PAGES = [
     (f"<article class='post category-advertising'>{ARTICLE}</article><div id=comments>{f'<p>{OTHER}' * 9}</div>", TEXT),

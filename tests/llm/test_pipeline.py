@@ -2,14 +2,17 @@ from __future__ import annotations
 
 import hashlib
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallyward.llm.frames import stored
-from tests.llm.samples import edited, in_order, junk, prose
+from tallyward.llm.quality_classifier import ACCEPT_AT
+from tests.llm.samples import documents, edited, in_order, junk, prose
 
 PASSAGE, ITEM = prose(900, 70), prose(901, 25)
 PLANTED = {
@@ -52,10 +55,12 @@ def test_each_stage_does_its_own_job(spark, folder, monkeypatch):
         return results[-1]
 
     monkeypatch.setattr(corpus_pipeline, "stored", noting)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("*.parquet"))
     encoded = in_order(corpus_pipeline.run(spark, folder))
     source = spark.read.parquet(f"{folder}/documents.parquet")
     assert all(result.dtypes == source.dtypes for result in results[:-1])
-    assert [Path(result.inputFiles()[0].removeprefix("file://")).exists() for result in results] == [False] * 4 + [True]
+    assert {file.as_uri() for file in set(shared.rglob("*.parquet")) - earlier} == set(results[-1].inputFiles())
 
     steps = [in_order(source), *contents[:-1]]
     ids = [{row["doc_id"] for row in rows} for rows in steps]
@@ -69,6 +74,12 @@ def test_each_stage_does_its_own_job(spark, folder, monkeypatch):
     assert [row["decoded_sha256"] for row in encoded] == checksums
 
 
+def test_a_score_right_on_the_threshold_stays(spark, folder, monkeypatch):
+    model = SimpleNamespace(probabilities=lambda features: np.full(len(features), ACCEPT_AT))
+    monkeypatch.setattr(corpus_pipeline, "quality_model", lambda docs, labels: model)
+    assert corpus_pipeline.keep_good_documents(spark, documents(spark, ["any text"]), folder).count() == 1
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_stays_empty(spark, folder, stage):
     assert stage(spark, spark.read.parquet(f"{folder}/documents.parquet").limit(0), folder).count() == 0

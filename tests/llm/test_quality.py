@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import math
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,37 @@ def test_a_log_ratio_worked_by_hand(spark):
     assert scores == pytest.approx([good, (good + bad) / 3])
 
 
+def test_log_ratios_and_verdicts_match_brute_force(spark):
+    def grams(text: str) -> list:
+        signs = re.escape(string.punctuation)
+        words = re.findall(rf"[{signs}]+|[^\s{signs}]+", text)
+        return [*words, *zip(words, words[1:])]
+
+    texts, n_trusted = GOOD[:3] * 4 + POOR[:3] * 4, 12
+    raw, trusted = (Counter(gram for text in chosen for gram in grams(text)) for chosen in (texts, texts[:n_trusted]))
+    ratios = {gram: (trusted[gram] + 5) / (n * trusted.total() / raw.total() + 5) for gram, n in raw.items()}
+    expected = [np.mean([math.log(ratios[gram]) for gram in grams(text)]) for text in texts]
+
+    corpus = documents(spark, texts).coalesce(1)
+    fitted = fit_log_ratios(corpus, corpus.where(f"doc_id < {n_trusted}"), n_buckets=1 << 22)
+    rows = in_order(apply_quality_rules(corpus, fitted))
+    assert [row["log_ratio"] for row in rows] == pytest.approx(expected)
+    assert [row["kept"] for row in rows] == [score >= -0.25 for score in expected]
+
+
+def test_features_match_brute_force():
+    def features(text: str) -> list[float]:
+        words = text.split()
+        n_words, n_bytes = len(words) + 10, len(text.encode()) + 60
+        kinds = ["!#$%&*+/<=>@[\\]^_`{|}~", string.ascii_uppercase, string.digits, ".,;:?"]
+        shares = [sum(char in kind for char in text) / n_bytes for kind in kinds]
+        shares += [word_statistics(text)["n_repeat_words"] / n_words, sum(map(str.__eq__, words, words[1:])) / n_words]
+        return [math.log(n_words), math.log(n_bytes / n_words), *[math.asin(share**0.5) for share in shares]]
+
+    texts = [*GOOD[:3], *POOR[:4], "", "É é é 42 (x-y)"]
+    assert text_features(pa.array(texts)) == pytest.approx(np.array(list(map(features, texts))))
+
+
 def test_the_rules_keep_unseen_prose_only(spark):
     ratios = fit_log_ratios(documents(spark, GOOD + POOR), documents(spark, GOOD[:40]))
     texts = [*ODD, prose(300, 50), prose(300, 49), *[junk(seed, 200) for seed in range(300, 304)]]

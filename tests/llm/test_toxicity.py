@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tallyward.llm import convnet, jobs
 from tallyward.llm.convnet import Recipe, train
-from tallyward.llm.toxicity import classify_toxicity, language_thresholds, training_sample
+from tallyward.llm.toxicity import classify_toxicity, language_thresholds, score_toxicity, training_sample
 from tests.llm.samples import documents, in_order, prose
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -52,6 +53,25 @@ def test_a_score_depends_on_neither_neighbours_nor_blocks(network, monkeypatch):
     assert network.probabilities(pa.array(texts)) == pytest.approx(alone, abs=1e-6)
 
 
+def test_scores_equal_a_plain_forward_pass(network):
+    def probability(text: str) -> float:
+        blanks, words = [0] * network.width, re.findall(r"\w+", text.lower())
+        rows = [network.rows_of(convnet._words(pa.array([word])).hashes)[0] for word in words]
+        vectors, logit = network.embeddings[[*blanks, *rows, *blanks]], network.output_bias[0]
+        windows = [vectors[at : at + network.width].ravel() for at in range(len(words) + network.width)]
+        for weights, bias, output in zip(network.filters, network.filter_bias, network.output):
+            logit += output * max(0, max(weights @ window for window in windows) + bias)
+        return 1 / (1 + np.exp(-logit))
+
+    texts = [*TEXTS[:6], "", "Blorft!", "an unheard-of word"]
+    assert network.probabilities(pa.array(texts)) == pytest.approx(list(map(probability, texts)), rel=1e-4)
+
+
+def test_a_score_right_on_the_threshold_is_toxic(spark):
+    undecided = train(pa.array([], pa.string()), np.array([], int))
+    assert rows_of(score_toxicity(documents(spark, ["any"]), undecided, 0.5), "score", "predicted") == [(0.5, 1)]
+
+
 def test_filters_keep_their_widths(network):
     reach = (network.filters.reshape(len(network.filters), network.width, -1) != 0).any(axis=2).sum(axis=1)
     assert reach.tolist() == [1] * 8 + [2] * 8 + [3] * 8

@@ -136,7 +136,7 @@ def test_a_body_that_inflates_too_far_fails_by_its_record_id(tmp_path):
 def test_the_job_matches_brute_force(spark, sample_dir):
     pages = rows_of(pq.read_table(f"{sample_dir}/pages.parquet"), "page_id", "html")
     last = {html: page_id for page_id, html in pages}
-    kinds = {page_id: ("response", None) if last[html] == page_id else ("revisit", last[html]) for page_id, html in pages}
+    kinds = {page: ("response", None) if last[html] == page else ("revisit", last[html]) for page, html in pages}
     expected = [(page_id, len(html.encode()), digest(html), *kinds[page_id]) for page_id, html in pages]
     assert rows_of(jobs.archived_pages(spark, sample_dir)) == expected
 
