@@ -40,13 +40,11 @@ def statistic(kind: str, pairs: list[tuple]) -> float | None:
 
 
 def test_intervals_equal_brute_force_and_are_the_same_however_rows_are_stored(spark):
-    weights = defaultdict(dict)
-    for unit, resample, weight in with_resamples(frame(spark, "unit int", list(zip(range(60)))), ["unit"], 200, 7).collect():
+    weights, units = defaultdict(dict), frame(spark, "unit int", list(zip(range(60))))
+    for unit, resample, weight in with_resamples(units, ["unit"], 200, 7).collect():
         weights[resample][unit] = weight
-    first, second = (
-        rows_of(bootstrap_intervals(frame(spark, COLUMNS, rows).repartition(n), ["team", "kind"], ["unit"], 200, seed=7))
-        for rows, n in [(UNITS, 1), (UNITS[::-1], 7)]
-    )
+    stored = frame(spark, COLUMNS, UNITS).repartition(1), frame(spark, COLUMNS, UNITS[::-1]).repartition(7)
+    first, second = (rows_of(bootstrap_intervals(rows, ["team", "kind"], ["unit"], 200, seed=7)) for rows in stored)
     assert first == second and len(first) == 15
 
     for team, kind, *found in first:

@@ -6,8 +6,8 @@ from tests.support.tables import extracts_of
 
 
 def test_order_is_ignored_but_repeats_and_moved_cells_are_not(spark):
-    one, two = {"coder": "a"}, {"coder": "b", "total_visits": 1}
-    files = [[one, two], [two, one], [one, one, two], [one, two, two], [{"hac_status": "a"}, two], [{"coder": "A"}, two]]
+    one, two, moved, retyped = {"coder": "a"}, {"coder": "b", "total_visits": 1}, {"hac_status": "a"}, {"coder": "A"}
+    files = [[one, two], [two, one], [one, one, two], [one, two, two], [moved, two], [retyped, two]]
     sheets = [["a", None], ["a", None], [None, "a"], ["a", ""]]
     extracts = extracts_of(
         spark,

@@ -105,8 +105,8 @@ def test_one_cell_in_thousands_decides_a_type(spark, tmp_path):
 
 
 def test_an_imported_history_is_continued_with_typed_rows(spark, tmp_path):
-    lines = [["Qtr", "id", "code", "wgt", "day"], *[[month, "007", "14", "2", "NA"] for month in ("2018.09", "2018.10")]]
-    write_csv(tmp_path / "old.csv", lines)
+    lines = [[month, "007", "14", "2", "NA"] for month in ("2018.09", "2018.10")]
+    write_csv(tmp_path / "old.csv", [["Qtr", "id", "code", "wgt", "day"], *lines])
     original, path = (tmp_path / "old.csv").read_bytes(), f"{tmp_path}/history"
     types = import_history(spark, f"{tmp_path}/old.csv", "Qtr", path)
     assert types == {"qtr": "string", "id": "string", "code": "bigint", "wgt": "bigint", "day": "string"}

@@ -26,12 +26,13 @@ def test_a_planted_map_is_recovered_with_its_support_and_exceptions(spark):
         for group, (hub, start, pt_type, facility, count) in enumerate(PLANTED)
         for number in range(count)
     ]
+    listed = [{"facility": name, "id_field": "ptype", "id_prefixes": ["A"]} for name in ("North", "South", "West")]
     extracts = extracts_of(
         spark,
         visit_listing=visits * 2,
         query_listing=visits[:110],
         team_queries=[{**visit, "qtr": "2018.3"} for visit in visits[90:]],
-        facilities=[{"facility": name, "id_field": "ptype", "id_prefixes": ["A"]} for name in ("North", "South", "West")],
+        facilities=listed,
     )
     rules, exceptions = discover_prefixes(extracts)
     assert rows_of(rules) == [

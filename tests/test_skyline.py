@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ def test_the_frontier_equals_brute_force_with_ties_and_many_slabs(spark):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     points = frame(session, "team string, x int, y int, z int", rows)
     found = with_frontier(points, ["team"], [F.col(name) for name in "xyz"], "best", slab_points=16)
-    expected = frame(spark, "team string, x int, y int, z int, best boolean", [(*row, is_unbeaten(*row)) for row in rows])
-    assert rows_of(found) == rows_of(expected)
+    assert Counter(rows_of(found)) == Counter((*row, is_unbeaten(*row)) for row in rows)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
