@@ -21,19 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.llm.arrays import SPREAD, mix, pack, records_of, run_bounds, runs, unpack
-from tallyward.llm.frames import releasing_shuffles, shard_count, stored
+from tallyward.llm.bitmaps import bit_numbers, cells_for, collect_bitmap, is_marked
+from tallyward.llm.frames import stored
 from tallyward.llm.words import Words, byte_classes, slices
 from tallyward.storage.scratch import release
 
 # Phrases don't run across these characters.
 BREAKS = ".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
-# A bitmap has at most 2**27 bits, which is 16 MB.
-MAX_BITMAP_BITS = 27
 OCCURRENCES_PER_SHARD = 1_000_000
 # A task's arrays take some thirty times the text of a chunk.
 CHUNK_BYTES = 1 << 21
 
+_POOLED_KEYS = 1 << 20
 _SPLITTING = byte_classes(1, {" \t": 0, BREAKS: 2})
 _NUMBER = np.dtype("<i4")
 _TALLY = np.dtype([("key", "<u8"), ("count", "<u4")])
@@ -93,7 +93,7 @@ class _Chunk:
 
     def marked_words(self, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place and the hash of every occurrence of a marked word."""
-        wanted = _is_marked(bitmap, self.hashes)
+        wanted = is_marked(bitmap, self.hashes)
         wanted[0] = False
         places = np.flatnonzero(wanted[self.sequence])
         return places, self.hashes[self.sequence[places]]
@@ -108,22 +108,25 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
     return (_Chunk(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
-def _bit_numbers(keys: np.ndarray, n_cells: int) -> np.ndarray:
-    """A bitmap is a power of two of 64-bit cells, and a hash's bit is named by its leading bits."""
-    return keys >> np.uint64(59 - n_cells.bit_length())
+def _pooled(found: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """A task's hashes, about ``_POOLED_KEYS`` at a time."""
+    pool, size = [], 0
+    for keys in found:
+        pool.append(keys)
+        if (size := size + len(keys)) >= _POOLED_KEYS:
+            yield np.concatenate(pool)
+            pool, size = [], 0
+    if size:
+        yield np.concatenate(pool)
 
 
-def _is_marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bits = _bit_numbers(keys, len(bitmap))
-    return (bitmap[(bits >> np.uint64(6)).view(np.int64)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _parcels(keys: np.ndarray, key_bits: int, n_shards: int) -> pa.RecordBatch:
+def _parcels(found: Iterator[np.ndarray], key_bits: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """How often each hash occurs, addressed to its shard. Hashes are cut to ``key_bits``, so that they pack well."""
-    spare = np.uint64(64 - key_bits)
-    tallies = records_of(_TALLY, *np.unique(keys >> spare << spare, return_counts=True))
-    shards, sizes, packed = pack((tallies["key"] >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32), tallies)
-    return pa.record_batch({"shard": shards.astype(np.int64), "size": sizes, "records": packed})
+    spare, half = np.uint64(64 - key_bits), np.uint64(32)
+    for keys in _pooled(found):
+        tallies = records_of(_TALLY, *np.unique(keys >> spare << spare, return_counts=True))
+        shards, sizes, packed = pack((tallies["key"] >> half) * np.uint64(n_shards) >> half, tallies)
+        yield pa.record_batch({"shard": shards.astype(np.int64), "size": sizes, "records": packed})
 
 
 def _extension_keys(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, size: int) -> Iterator[np.ndarray]:
@@ -132,7 +135,7 @@ def _extension_keys(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, size:
         places, keys = chunk.marked_words(bitmap.value)
         for shorter in range(2, size):
             goes_on, keys = chunk.extended(places, keys, shorter)
-            kept = np.flatnonzero(goes_on & _is_marked(bitmap.value, keys))
+            kept = np.flatnonzero(goes_on & is_marked(bitmap.value, keys))
             places, keys = places[kept], keys[kept]
         goes_on, keys = chunk.extended(places, keys, size)
         yield keys[goes_on]
@@ -147,7 +150,7 @@ def _prefix_bits(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa
             for step in range(1, words.counts.max()):
                 later = words.bounds[:-1][words.counts > step] + step
                 keys[later] += keys[later - 1] * SPREAD
-            yield pa.record_batch({"bit": _bit_numbers(keys, n_cells).astype(np.int64)})
+            yield pa.record_batch({"bit": bit_numbers(keys, n_cells)})
 
 
 def _frequent_bits(shard: pa.Table, min_count: int, n_cells: int) -> pa.Table:
@@ -156,7 +159,7 @@ def _frequent_bits(shard: pa.Table, min_count: int, n_cells: int) -> pa.Table:
     keys = tallies["key"][order]
     firsts = run_bounds(keys)[:-1]
     frequent = np.add.reduceat(tallies["count"][order], firsts, dtype=np.int64) >= min_count
-    return pa.table({"bit": _bit_numbers(keys[firsts][frequent], n_cells).astype(np.int64)})
+    return pa.table({"bit": bit_numbers(keys[firsts][frequent], n_cells)})
 
 
 def _spell_marked(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, max_words: int) -> Iterator[pa.RecordBatch]:
@@ -167,7 +170,7 @@ def _spell_marked(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, max_word
         lang, vocabulary = chunk.row["lang"][0].as_py(), chunk.row["words"].flatten().cast(pa.string())
         for size in range(2, max_words + 1):
             goes_on, keys = chunk.extended(places, keys, size)
-            kept = np.flatnonzero(goes_on & _is_marked(bitmap.value, keys))
+            kept = np.flatnonzero(goes_on & is_marked(bitmap.value, keys))
             if not len(kept):
                 break
             # A phrase is known exactly by the number of its prefix and that of its last word.
@@ -202,8 +205,7 @@ class PhraseCounter:
         self.words = stored(counts.where(F.col("count") >= min_count))
         self.totals = stored(self._chunks.groupBy("lang").agg(F.sum("n_words").alias("n")))
         most_frequent = (self.totals.agg(F.sum("n")).first()[0] or 0) // min_count
-        self._bitmap_bits = min(most_frequent.bit_length() + 6, MAX_BITMAP_BITS)
-        self._n_cells = 1 << (self._bitmap_bits - 6)
+        self._n_cells = cells_for(most_frequent)
 
     @contextmanager
     def _shared(self, bitmap: np.ndarray) -> Iterator[Broadcast]:
@@ -211,30 +213,24 @@ class PhraseCounter:
         yield shared
         shared.destroy()
 
-    def _bitmap(self, bits: DataFrame) -> np.ndarray:
-        """One row per cell is collected, however many ``bits`` there are."""
-        cells = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")))
-        with releasing_shuffles(self._spark):
-            places, values = cells.toArrow().columns
-        bitmap = np.zeros(self._n_cells, np.uint64)
-        bitmap[places.to_numpy()] = values.to_numpy().view(np.uint64)
-        return bitmap
-
     def _marking(self, phrases: DataFrame) -> np.ndarray:
         mark = partial(_prefix_bits, n_cells=self._n_cells)
-        return self._bitmap(phrases.select("lang", "phrase").mapInArrow(mark, "bit long"))
+        return collect_bitmap(phrases.select("lang", "phrase").mapInArrow(mark, "bit long"), self._n_cells)
 
     def _marking_frequent(self, find_keys: Callable[..., Iterator[np.ndarray]], n_keys: int) -> np.ndarray:
         """Mark the hashes that ``find_keys`` finds often enough in the chunks; it finds ``n_keys`` at most.
 
-        A chunk sends each of its hashes once, so the commonest phrase costs its shard one entry per chunk.
+        A task adds up equal hashes before it sends them, so the commonest phrase weighs little on its shard. There are
+        no more shards than the hashes need, since every task sends a row to each.
         """
-        n_shards = shard_count(self._spark, n_keys, OCCURRENCES_PER_SHARD)
-        send = partial(_parcels, key_bits=max(self._bitmap_bits, n_keys.bit_length() + 2), n_shards=n_shards)
+        n_shards = n_keys // OCCURRENCES_PER_SHARD + 1
+        key_bits = max(64 * self._n_cells - 1, 4 * n_keys).bit_length()
+        send = partial(_parcels, key_bits=key_bits, n_shards=n_shards)
         judge = partial(_frequent_bits, min_count=self._min_count, n_cells=self._n_cells)
         chunks = self._chunks.select("hashes", "size", "sequence")
-        parcels = chunks.mapInArrow(lambda part: map(send, find_keys(part)), "shard long, size long, records binary")
-        return self._bitmap(parcels.groupBy("shard").applyInArrow(lambda shard: judge(shard), "bit long"))
+        parcels = chunks.mapInArrow(lambda part: send(find_keys(part)), "shard long, size long, records binary")
+        bits = parcels.groupBy("shard").applyInArrow(lambda shard: judge(shard), "bit long")
+        return collect_bitmap(bits, self._n_cells)
 
     def _count_marked(self, bitmap: np.ndarray) -> DataFrame:
         always = [(F.min(side) == F.max(side)) & (F.min(side) != 0) for side in ("before", "after")]

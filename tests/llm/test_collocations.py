@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.llm import jobs, phrase_counts
+from tallyward.llm import bitmaps, jobs
 from tallyward.llm.collocations import association, mine_collocations
 from tallyward.llm.phrase_counts import PhraseCounter
 from tests.llm.brute_force import collocations
@@ -39,7 +39,7 @@ def seeds(monkeypatch):
 
 
 def test_all_phrases_match_brute_force_even_if_the_bitmap_is_full(spark, monkeypatch):
-    monkeypatch.setattr(phrase_counts, "MAX_BITMAP_BITS", 9)
+    monkeypatch.setattr(bitmaps, "MAX_BITMAP_BITS", 9)
     found = mine_collocations(corpus(spark, DOCS), top=5000, min_count=3)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert rows_of(found) == collocations(DOCS, 5000, 3)
