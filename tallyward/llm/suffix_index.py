@@ -6,7 +6,8 @@ suffix is rewritten more often than that, and the texts of earlier batches are n
 
 A level is a Parquet table of compressed pages. Suffixes are dealt to shards by their head, so a task holds one bounded
 shard of each level. A level keeps one suffix per head and equal heads are collapsed before any shuffle, so a passage
-that stands in a third of all documents weighs on no shard.
+that stands in a third of all documents weighs on no shard. Levels far larger than a batch aren't shuffled: they are
+read through a bitmap of the batch's heads, and only what passes it is sent to meet the batch.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.llm.arrays import flat_bytes, mix, pack, records_of, runs, unpack
+from tallyward.llm.bitmaps import bit_numbers, cells_for, collect_bitmap, is_marked
 from tallyward.llm.frames import identified_texts, releasing_shuffles, shard_count
 from tallyward.llm.suffix_arrays import Sampling, head_keys, scan_against, scan_within
 from tallyward.operators.reshape import no_rows, union_all
@@ -33,7 +36,10 @@ from tallyward.storage.files import Folder
 REPEAT_BYTES = 200
 SUFFIXES_PER_SHARD = 250_000
 _SUFFIXES_PER_PAGE = 4096
+# Levels are sifted before the shuffle once they hold this many times the suffixes of a batch.
+_SIFT_RATIO = 4
 _PAGES = pa.schema({"part": pa.int32(), "shard": pa.int32(), "size": pa.int32(), "suffixes": pa.binary()})
+_PAGE_COLUMNS = from_arrow_schema(_PAGES)
 # Parts of a table of pages. Batches and levels are numbered from 0.
 _MATCHES, _NEW = -1, -2
 
@@ -81,6 +87,18 @@ def _deal(chunks: Iterator[pa.RecordBatch], sampling: Sampling, n_shards: int) -
             yield _pages(part, dealt, shards)
 
 
+def _head_bits(chunks: Iterator[pa.RecordBatch], sampling: Sampling, n_cells: int) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        for suffixes in _parts(chunk, sampling).values():
+            yield pa.record_batch({"bit": bit_numbers(head_keys(suffixes["head"]), n_cells)})
+
+
+def _sift(chunks: Iterator[pa.RecordBatch], sampling: Sampling, bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        for part, suffixes in _parts(chunk, sampling).items():
+            yield _pages(part, suffixes.compress(is_marked(bitmap.value, head_keys(suffixes["head"]))))
+
+
 def _scan_and_merge(shard: pa.Table, sampling: Sampling, absorbed: Sequence[int]) -> pa.Table:
     """Scan one shard of a batch against that of every level, and merge it with the ``absorbed`` ones."""
     parts = _parts(shard, sampling)
@@ -132,21 +150,31 @@ class SuffixIndex:
         return table
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(from_arrow_schema(_PAGES)).parquet(self._folder / table)
+        return self.spark.read.schema(_PAGE_COLUMNS).parquet(self._folder / table)
 
     def _part(self, table: str, part: int, named: int) -> DataFrame:
         return self._read(table).where(F.col("part") == part).withColumn("part", F.lit(named))
 
+    def _worth_scanning(self, levels: list[tuple[str, int]], batch: DataFrame, size: int) -> list[DataFrame]:
+        """The pages of levels that stay as they are, or at least their suffixes whose head is in the batch."""
+        pages = [self._part(table, _NEW, number) for number, (table, _) in enumerate(levels)]
+        if (n_held := sum(held for _, held in levels)) < _SIFT_RATIO * size:
+            return pages
+        bits = batch.mapInArrow(partial(_head_bits, sampling=self.sampling, n_cells=cells_for(n_held)), "bit long")
+        bitmap = self.spark.sparkContext.broadcast(collect_bitmap(bits, cells_for(n_held)))
+        return [union_all(pages).mapInArrow(partial(_sift, sampling=self.sampling, bitmap=bitmap), _PAGE_COLUMNS)]
+
     def _insert(self, batch: DataFrame, size: int, levels: list[tuple[str, int]]) -> list[tuple[str, int]]:
         """The levels after a batch has joined them. The last one is new, and its table also holds the matches."""
         n_shards = shard_count(self.spark, size + sum(held for _, held in levels), SUFFIXES_PER_SHARD)
-        kept = len(levels)
+        kept, batch_size = len(levels), size
         while kept and levels[kept - 1][1].bit_length() <= size.bit_length():
             kept -= 1
             size += levels[kept][1]
         sampling, absorbed = self.sampling, range(kept, len(levels))
-        pages = union_all([batch, *[self._part(table, _NEW, number) for number, (table, _) in enumerate(levels)]])
-        dealt = pages.mapInArrow(partial(_deal, sampling=sampling, n_shards=n_shards), from_arrow_schema(_PAGES))
+        merging = [self._part(levels[number][0], _NEW, number) for number in absorbed]
+        pages = union_all([batch, *self._worth_scanning(levels[:kept], batch, batch_size), *merging])
+        dealt = pages.mapInArrow(partial(_deal, sampling=sampling, n_shards=n_shards), _PAGE_COLUMNS)
         shards = dealt.groupBy("shard")
         merged = shards.applyInArrow(lambda shard: _scan_and_merge(shard, sampling, absorbed), dealt.schema)
         return [*levels[:kept], (self._write(merged), size)]
@@ -154,7 +182,7 @@ class SuffixIndex:
     def add(self, docs: DataFrame, n_batches: int = 1) -> None:
         """Index new documents, read once and inserted as ``n_batches`` batches. A failed call changes nothing."""
         sort_texts = partial(_sort_texts, sampling=self.sampling, n_batches=n_batches)
-        staged = self._write(identified_texts(docs).drop("text_hash").mapInArrow(sort_texts, from_arrow_schema(_PAGES)))
+        staged = self._write(identified_texts(docs).drop("text_hash").mapInArrow(sort_texts, _PAGE_COLUMNS))
         sizes = self._read(staged).where(F.col("part") != _MATCHES).groupBy("part").sum("size").collect()
         levels, written = self._state.levels, [staged]
         for batch, size in sorted(sizes):
@@ -171,6 +199,6 @@ class SuffixIndex:
 
     def matches(self) -> DataFrame:
         """``doc_id``, ``offset`` and hashed head (``key``): at least one row for each document and repeated head."""
-        none = no_rows(self.spark, from_arrow_schema(_PAGES))
+        none = no_rows(self.spark, _PAGE_COLUMNS)
         pages = union_all([none, *[self._part(table, _MATCHES, _MATCHES) for table in self._state.matches]])
         return pages.mapInArrow(partial(_match_rows, sampling=self.sampling), "doc_id long, offset int, key long")

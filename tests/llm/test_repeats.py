@@ -103,6 +103,22 @@ def test_levels_merge_geometrically_and_later_runs_find_earlier_texts(spark, tmp
         SuffixIndex(spark, str(tmp_path), length=200)
 
 
+def test_a_small_batch_shuffles_little_more_than_itself(spark, tmp_path, monkeypatch):
+    texts = [*[prose(seed, 200) for seed in range(100)], prose(200, 100) + prose(7, 200)[300:700]]
+    index, worth_scanning, n_sent = SuffixIndex(spark, str(tmp_path)), SuffixIndex._worth_scanning, []
+
+    def counting(*arguments):
+        pages = worth_scanning(*arguments)
+        n_sent.extend(row.size for table in pages for row in table.collect())
+        return pages
+
+    index.add(documents(spark, texts[:100]))
+    monkeypatch.setattr(SuffixIndex, "_worth_scanning", counting)
+    index.add(documents(spark, texts[100:], [100]))
+    assert 0 < sum(n_sent) < 2 * index.level_sizes[1] < index.level_sizes[0] / 20
+    assert_exact(cut_repeats(documents(spark, texts), index), texts, 200)
+
+
 def test_a_crowded_passage_is_spread_over_keys():
     sampling = Sampling(200)
     texts = pa.array([prose(seed, 40) + prose(0, 60) + edited(prose(1, 40), seed, 9) for seed in range(2, 202)])
