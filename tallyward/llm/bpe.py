@@ -27,7 +27,7 @@ from tallyward.llm.words import slices
 LEAF_BYTES = 32_768
 _IDS = pa.list_(pa.int32())
 _LEAVES = pa.schema({"doc_id": pa.int64(), "text_key": pa.binary(), "leaf_no": pa.int32(), "text": pa.string()})
-_ENCODED_LEAVES = "doc_id long, text_key binary, leaf_no int, token_ids array<int>"
+_ENCODED_LEAVES = "doc_id long, text_key binary, leaf_no int, n_rows long, token_ids array<int>"
 
 
 def _halve(batches: Iterator[pa.RecordBatch], leaf_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -55,12 +55,10 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast, round_trip
 
 
 def _concatenate(leaves: pa.Table, definition: Broadcast, round_trip: bool) -> pa.Table:
-    """Join the leaves of one text, and return it once for every row that it came from."""
-    numbers, firsts = np.unique(leaves["leaf_no"].to_numpy(), return_index=True)
-    codec, n_rows = codec_for(definition.value), len(leaves) // len(numbers)
-    keys = pa.record_batch({"doc_id": leaves["doc_id"].combine_chunks()[:n_rows]})
-    whole = codec.concatenate(leaves["token_ids"].to_numpy()[firsts])
-    return pa.table(_with_ids(keys, [whole] * n_rows, codec, round_trip))
+    """Join the leaves of one text, which ``n_rows`` equal rows have."""
+    codec, leaves = codec_for(definition.value), leaves.sort_by("leaf_no")
+    keys = leaves.select(["doc_id", "n_rows"]).slice(0, 1).to_batches()[0]
+    return pa.table(_with_ids(keys, [codec.concatenate(leaves["token_ids"].to_numpy())], codec, round_trip))
 
 
 class BytePairTokenizer:
@@ -95,18 +93,21 @@ class BytePairTokenizer:
     ) -> tuple[DataFrame, DataFrame]:
         """:meth:`encode` as two tables: the long texts, which hold shuffle space until written, and the rest."""
         definition = self._definition
-        columns = "doc_id long, token_ids array<int>" + ", decoded_text string" * round_trip
+        results = "token_ids array<int>" + ", decoded_text string" * round_trip
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
         is_long, encode = F.octet_length("text") > leaf_bytes, partial(_encode, definition=definition)
         long = (
             texts.where(is_long)
             .mapInArrow(partial(_halve, leaf_bytes=leaf_bytes), from_arrow_schema(_LEAVES))
-            .repartition("doc_id", "text_key", "leaf_no")
+            .groupBy(*_LEAVES.names)
+            .agg(F.count("*").alias("n_rows"))
             .mapInArrow(partial(encode, round_trip=False), _ENCODED_LEAVES)
             .groupBy("doc_id", "text_key")
-            .applyInArrow(lambda leaves: _concatenate(leaves, definition, round_trip), columns)
+            .applyInArrow(lambda one: _concatenate(one, definition, round_trip), f"doc_id long, n_rows long, {results}")
+            .withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows")))
+            .drop("n_rows")
         )
-        return long, texts.where(~is_long).mapInArrow(partial(encode, round_trip=round_trip), columns)
+        return long, texts.where(~is_long).mapInArrow(partial(encode, round_trip=round_trip), f"doc_id long, {results}")
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of a column of ids, special tokens included.
