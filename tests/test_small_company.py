@@ -126,8 +126,8 @@ EXPECTED = {
         ],
     ),
     "facility_query_context": (
-        "facility query_rate mean_severity reading",
-        [("North", 1, 4, "queries"), ("South", 0, 3, "covered_by_cdi"), ("West", 0, 2, "rarely_queries")],
+        "facility query_rate combined_rate mean_severity reading",
+        [("North", 1, 1, 4, "queries"), ("South", 0, 0.5, 3, "rarely_queries"), ("West", 0, 0, 2, "rarely_queries")],
     ),
     "facility_query_correlations": (
         "rate versus n_facilities mean_x correlation",
@@ -173,3 +173,16 @@ def results(request, spark, tmp_path_factory):
 def test_figures_worked_out_by_hand(name, results):
     columns, rows = EXPECTED[name]
     assert rows_of(results[name].result(), *columns.split()) == [pytest.approx(row) for row in rows]
+
+
+def test_a_team_covers_a_facility_once_they_reach_the_companys_combined_rate(spark, tmp_path):
+    # A second query by South's team lifts it to 2 in 2 accounts, and the company to 5 in 6. West's doesn't stand.
+    tables, answers = _tables(), {"South": "Agreed", "West": "Withdrawn/Not Applicable"}
+    asked = [{"qtr": "2018.1", "visit_id": "v", "facility": at, "provider_response": answers[at]} for at in answers]
+    tables["team_queries"] += asked
+    context = jobs.facility_query_context(spark, write_tables(tmp_path, tables))
+    assert rows_of(context, "facility", "combined_rate", "reading") == [
+        ("North", 1, "queries"),
+        ("South", 1, "covered_by_cdi"),
+        ("West", 0, "rarely_queries"),
+    ]
