@@ -124,6 +124,12 @@ def test_an_imported_history_is_continued_with_typed_rows(spark, tmp_path):
         History(spark, path).merge(frame(spark, "qtr string, wgt string", [("2018.11", "2")]))
 
 
+def test_the_lines_of_a_cell_are_not_taken_for_rows(spark, tmp_path):
+    write_csv(tmp_path / "old.csv", [["note", "n"], ["one\r\ntwo,three,four\nfive", 1], ["six", 2]])
+    rows = read_untyped_csv(spark, f"{tmp_path}/old.csv")
+    assert rows_of(rows.dropna().where("n < 2")) == [("one\r\ntwo,three,four\nfive", 1)]
+
+
 @pytest.mark.parametrize(
     ("content", "error", "reason"),
     [
