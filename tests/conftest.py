@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 def _samples(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -45,6 +45,12 @@ def small_dir() -> str:
     return _samples("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Ten times the sample, for models that need many labelled rows."""
+    return _samples("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
