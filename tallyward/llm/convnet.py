@@ -149,11 +149,13 @@ def train(texts: pa.Array, labels: np.ndarray, recipe: Recipe = Recipe()) -> Con
 
     Pooling passes a gradient only to the words that win it, so a rare insult in long texts would take long to be found.
     The first dimension of each embedding therefore starts at the word's evidence, and every filter starts out heeding
-    it.
+    it. In the end the odds of the labels are taken out of the bias, so that a score means the same however rare the
+    ones were among the texts.
     """
     random = np.random.default_rng(recipe.seed)
     net = _untrained(recipe, random)
-    net.output_bias += np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    log_odds = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    net.output_bias += log_odds
     if labels.all() or not labels.any():
         return net
 
@@ -164,6 +166,7 @@ def train(texts: pa.Array, labels: np.ndarray, recipe: Recipe = Recipe()) -> Con
     net.embeddings[buckets] = random.normal(0, 0.01, (len(buckets), recipe.dimensions))
     net.embeddings[buckets, 0] = evidence[chosen]
     _descend(net, [net.rows_of(text).astype(np.int32) for text in hashed], labels, recipe, random)
+    net.output_bias -= log_odds
     return net
 
 

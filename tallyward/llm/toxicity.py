@@ -54,7 +54,10 @@ def fit_network(sample: DataFrame, recipe: Recipe = Recipe()) -> ConvNet:
 
 
 def score_toxicity(docs: DataFrame, network: ConvNet, toxic_at: float = TOXIC_AT) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic, and ``predicted``, 1 if that is ``toxic_at`` or more."""
+    """Add ``score`` and ``predicted``, which is 1 if the score is ``toxic_at`` or more.
+
+    The score is the probability that the whole text is toxic, were toxic and clean texts equally common.
+    """
     score = per_text(lambda texts: pa.array(network.probabilities(texts)), "double")
     return docs.withColumns({"score": score, "predicted": (score >= toxic_at).cast("int")})
 

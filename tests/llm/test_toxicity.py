@@ -131,3 +131,10 @@ def test_the_job_is_right_on_held_out_labels(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     held_out = [row for row in rows if row.held_out]
     assert np.mean([row.predicted == row.toxic for row in held_out]) > np.mean([not row.toxic for row in held_out])
+
+
+def test_nine_in_ten_held_out_toxic_texts_are_found(spark, large_dir):
+    scores = jobs.toxicity_scores(spark, large_dir).where("held_out")
+    judged = scores.join(jobs.read_table(spark, large_dir, "labels"), "doc_id")
+    shares = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert shares[1] >= 0.9 and shares[0] <= 0.025, shares
