@@ -34,19 +34,20 @@ from tallyward.storage.files import Folder
 from tallyward.storage.history import History
 from tallyward.storage.plain_table import WORK_FOLDER, PlainTable
 from tallyward.storage.table import StoredTable
-from tallyward.streaming import LIVE_TABLES
+from tallyward.streaming import FILE_STREAMS, LIVE_TABLES
 
 JOBS = {
     name: job
     for name, job in inspect.getmembers(jobs, inspect.isfunction)
     if job.__module__ == jobs.__name__ and not name.startswith("_")
 }
+_STREAMS = LIVE_TABLES | FILE_STREAMS
 _SHOWN_ROWS = 200
 _ARGUMENTS = {
     "qtr": {"help": "the quarter, such as 2018.2, or month, such as 2018.05"},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name from the list command"},
     "history": {"choices": HISTORY_NAMES, "metavar": "history", "help": "one of: %(choices)s"},
-    "table": {"choices": LIVE_TABLES},
+    "table": {"choices": _STREAMS},
     "files": {"help": "the folder with the hubs' report files and any new lookup tables"},
     "folder": {"help": "a data or output folder"},
     "feeds": {"nargs": "+", "help": "the billing system's CSV files, or folders of them"},
@@ -57,7 +58,7 @@ _ARGUMENTS = {
     "--catalog": {"required": True, "help": "the folder of published tables"},
     "--histories": {"help": "also publish the sixteen histories that are stored in this folder"},
     "--data": {"required": True, "help": "the folder of extract and lookup tables"},
-    "--inbox": {"required": True, "help": "the folder with a subfolder of Parquet files per extract table"},
+    "--inbox": {"required": True, "help": "the folder of raw report files, or of a Parquet subfolder per extract table"},
     "--output": {"required": True, "help": "the folder of stored tables"},
     "--store": {"help": "where a job that stores a history or an export puts it"},
     "--qtr": {"help": "the one quarter that a job with a history runs; by default it runs all"},
@@ -222,9 +223,9 @@ def _billing(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Bring a live table up to date with its inbox, once or continually."""
     retention = {"keep_thru": args.keep_thru} if args.keep_thru else {}
-    if retention and args.table != "precision_history":
-        sys.exit(f"{args.table} keeps all quarters; --keep-thru applies to precision_history")
-    table = LIVE_TABLES[args.table](build_session(args.master), args.inbox, f"{args.output}/{args.table}", **retention)
+    if retention and args.table not in ("precision_history", "quarter_files"):
+        sys.exit(f"{args.table} keeps all quarters; --keep-thru applies to precision_history and quarter_files")
+    table = _STREAMS[args.table](build_session(args.master), args.inbox, f"{args.output}/{args.table}", **retention)
     if args.every:
         table.start(processingTime=args.every).awaitTermination()
     else:

@@ -17,7 +17,7 @@ _scope: ContextVar[ScratchScope | None] = ContextVar("scope", default=None)
 
 
 class ScratchScope:
-    """Notes the scratch folders and tables that this thread makes within a ``with`` block, to free them together."""
+    """Notes the scratch folders and tables that a ``with`` block and its concurrent steps make, to free them together."""
 
     def __init__(self):
         self._made: list[tuple[Folder, str]] = []

@@ -6,12 +6,15 @@ from tallyward.streaming.extract_arrivals import ExtractArrivals
 from tallyward.streaming.listing_files import ListingFiles
 from tallyward.streaming.monthly_queries import MonthlyQueries
 from tallyward.streaming.precision_history import PrecisionHistory
+from tallyward.streaming.quarter_files import QuarterFiles
 
+# These follow Parquet files of the extract tables.
 LIVE_TABLES = {
     "code_rejections": CodeRejections,
     "current_visits": CurrentVisits,
     "extract_arrivals": ExtractArrivals,
-    "listing_files": ListingFiles,
     "monthly_queries": MonthlyQueries,
     "precision_history": PrecisionHistory,
 }
+# These follow the raw report files instead.
+FILE_STREAMS = {"listing_files": ListingFiles, "quarter_files": QuarterFiles}
