@@ -29,7 +29,7 @@ from tallyward.sources.extracts import Extracts
 from tallyward.sources.printed_tables import UnreadableFileError, naming_unreadable_files, refuse
 from tallyward.sources.typed_csv import CSV_WRITE_OPTIONS
 from tallyward.storage.catalog import Catalog
-from tallyward.storage.evolution import TypeClashError
+from tallyward.storage.evolution import RenameError, TypeClashError
 from tallyward.storage.files import Folder
 from tallyward.storage.history import History
 from tallyward.storage.plain_table import WORK_FOLDER, PlainTable
@@ -53,6 +53,7 @@ _ARGUMENTS = {
     "feeds": {"nargs": "+", "help": "the billing system's CSV files, or folders of them"},
     "csv": {"help": "a CSV file with a heading line, or a folder of such files"},
     "name": {"help": "the history's name, which is its subfolder of the output folder"},
+    "renamings": {"nargs": "+", "metavar": "old=new", "help": "a column's stored name and its new one"},
     "query": {"help": "a SQL query over the published names"},
     "--period": {"default": "qtr", "help": "the column that holds the quarter or month"},
     "--catalog": {"required": True, "help": "the folder of published tables"},
@@ -72,6 +73,7 @@ _ARGUMENTS = {
     "--to": {"help": "write the result to this new folder instead of showing its first rows"},
     "--format": {"choices": ("csv", "parquet"), "default": "csv"},
 }
+_INPUT_ERRORS = IncompleteQuarterError, PeriodError, RenameError, TypeClashError, UnreadableFileError, FileNotFoundError
 _DELIVERY = ("--where", "--largest-first", "--to", "--format")
 
 
@@ -134,6 +136,16 @@ def _import(args: argparse.Namespace) -> None:
     control_figures(History(spark, path).read()).orderBy("qtr", "column_name").show(_SHOWN_ROWS, truncate=False)
 
 
+def _rename(args: argparse.Namespace) -> None:
+    """Rename columns of a stored history. One that takes the name of another is joined with it."""
+    names = {old: new for old, _, new in (pair.rpartition("=") for pair in args.renamings) if old and new}
+    if len(names) < len(args.renamings):
+        raise RenameError("name each column once, as old=new")
+    history = History(build_session(args.master), f"{args.output}/{args.name}")
+    history.rename_columns(names)
+    print("the columns are now", ", ".join(history.schema().names))
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Publish the visit-level tables, and any stored histories, under names that SQL can read."""
     spark = build_session(args.master)
@@ -241,6 +253,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     _backfill: ("--data", "--output", "--keep-thru", "--resume"),
     _history: ("history", "--output", *_DELIVERY),
     _import: ("csv", "name", "--output", "--period"),
+    _rename: ("name", "renamings", "--output"),
     _publish: ("--data", "--catalog", "--histories", "--qtr", "--keep-thru"),
     _sql: ("query", "--catalog", *_DELIVERY),
     _expire: ("keep_thru", "--output"),
@@ -276,7 +289,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with naming_unreadable_files():
             args.run(args)
-    except (IncompleteQuarterError, PeriodError, TypeClashError, UnreadableFileError, FileNotFoundError) as error:
+    except _INPUT_ERRORS as error:
         print(error, file=sys.stderr)
         return 1
     except ReportFailedError as error:

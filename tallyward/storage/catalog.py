@@ -34,6 +34,9 @@ class PublishedHistory(History):
         super().__init__(spark, path, keep_thru)
         self.name, self._match_on, self._n_buckets = name, list(match_on), n_buckets
 
+    def _layout_columns(self) -> list[str]:
+        return [*super()._layout_columns(), *self._match_on]
+
     def _write(self, rows: DataFrame, path: str) -> None:
         if not self._match_on:
             return super()._write(rows, path)

@@ -2,7 +2,7 @@
 
 Columns match by name, whatever their order and case. The table keeps every column that it was ever given; rows that
 never had one hold null. Numbers widen to the type that holds both sides. A type that was only inferred from text gives
-way to the first that is delivered. Any other difference is a clash.
+way to the first that is delivered. Any other difference is a clash. A renaming is never guessed, but can be declared.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ class TypeClashError(TypeError):
         self.column = column
 
 
+class RenameError(ValueError):
+    """A column can't be given the name that was asked for."""
+
+
 def _common_type(stored: T.DataType, delivered: T.DataType) -> T.DataType | None:
     if stored == delivered:
         return stored
@@ -114,6 +118,31 @@ def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(columns)
 
 
+def renamed(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """The rows with the column ``old`` called ``new``. If they have that name already, the two columns become one.
+
+    Its type is the one that a delivery would have led to, or :class:`TypeClashError` is raised. A row with different
+    values in the two raises :class:`RenameError`, since one of them would be lost.
+    """
+    fields = _by_name(rows.schema)
+    source, target = fields.get(old.lower()), fields.get(new.lower())
+    if source is None:
+        raise RenameError(f"there is no column {old!r} among {rows.columns}")
+    if target in (None, source):
+        return rows.withColumnRenamed(source.name, new)
+
+    as_stored = T.StructField(new, source.dataType, metadata=source.metadata)
+    joint = evolved(T.StructType([as_stored]), T.StructType([target]))[0]
+    pair = T.StructType([T.StructField(field.name, joint.dataType) for field in (source, target)])
+    check_lossless(rows.select(*map(quoted, pair.names)), pair)
+    one, other = (_converted(field, joint.dataType) for field in (source, target))
+    if n_conflicts := rows.where(one != other).count():
+        raise RenameError(f"{source.name!r} and {target.name!r} differ in {n_conflicts} of the rows that have both")
+    both = F.coalesce(one, other).alias(new, metadata=joint.metadata)
+    remaining = [field for field in fields.values() if field is not target]
+    return rows.select([both if field is source else quoted(field.name) for field in remaining])
+
+
 def fused(old: DataFrame, old_names: Sequence[str], new: DataFrame, new_names: Sequence[str]) -> DataFrame:
     """All rows of two :func:`conformed` tables, of which each really has only the named columns.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyward.functions.periods import check_periods
 from tallyward.operators.joins import attach
 from tallyward.operators.reshape import union_all
-from tallyward.storage.evolution import check_lossless, conformed, evolved, fused
+from tallyward.storage.evolution import RenameError, check_lossless, conformed, evolved, fused, renamed
 from tallyward.storage.plain_table import Change, PlainTable, ValueTest
 
 
@@ -72,6 +72,10 @@ class History(PlainTable):
             others = self._retained(lambda qtr: qtr not in replaced, schema)
         self.commit(self._stage_as(schema, [rows, *others]), self._expired_or(quarters))
 
+    def _layout_columns(self) -> list[str]:
+        """The columns by which rows are divided into files."""
+        return self._partition_by
+
     def read_quarters(self, quarters: Sequence[str]) -> DataFrame:
         """The stored rows of some quarters."""
         return self.read(lambda qtr: qtr in quarters)
@@ -111,3 +115,17 @@ class History(PlainTable):
         schema, hubs, quarters = self._schema_with(rows), files.select("qtr", "hub").distinct(), quarters_of(files)
         other_hubs = [attach(old, hubs, how="anti") for old in self._retained(lambda qtr: qtr in quarters, schema)]
         self._store(union_all([*other_hubs, conformed(rows, schema)]), schema, quarters)
+
+    def rename_columns(self, names: Mapping[str, str]) -> None:
+        """Give columns new names in all quarters, in the order listed and as one change; see ``evolution.renamed``.
+
+        Use it when a report renames a column, before or after the first delivery under the new name. Rows are neither
+        dropped nor fused, and a refusal comes before anything is written.
+        """
+        involved = {name.lower() for pair in names.items() for name in pair}
+        if fixed := [name for name in self._layout_columns() if name.lower() in involved]:
+            raise RenameError(f"the history is stored by {fixed}, which can't take part in a renaming")
+        rows = self.read(lambda qtr: not self._is_expired(qtr))
+        for old, new in names.items():
+            rows = renamed(rows, old, new)
+        self.commit(self.stage(rows), self._is_expired, self.last_tag())
