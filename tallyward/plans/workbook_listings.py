@@ -42,14 +42,14 @@ class WorkbookLoad(NamedTuple):
 
 
 def _column_names(headings: DataFrame) -> DataFrame:
-    """The ``name`` of each ``file`` and ``column`` with a known heading. Repeated headings are told apart by order."""
+    """The ``name`` of each ``file`` and ``place`` with a known heading. Repeated headings are told apart by order."""
     namesakes: dict[str, list[str]] = {}
     for name, heading in _LAYOUT.headings.items():
         namesakes.setdefault(heading, []).append(name)
     names = F.create_map(*[F.lit(part) for entry in namesakes.items() for part in entry])
-    occurrence = F.row_number().over(Window.partitionBy("file", "text").orderBy(F.length("column"), "column"))
+    occurrence = F.row_number().over(Window.partitionBy("file", "text").orderBy("place"))
     name = F.try_element_at(F.try_element_at(names, "text"), occurrence)
-    return headings.select("file", "column", name.alias("name")).where("name is not null")
+    return headings.select("file", "place", name.alias("name")).where("name is not null")
 
 
 def _value(text: Column, is_number: Column, kind: str) -> Column:
@@ -59,7 +59,7 @@ def _value(text: Column, is_number: Column, kind: str) -> Column:
         digits = F.when(is_number & (figure % 1 == 0), text.try_cast("decimal(38, 0)").cast("string"))
         return F.coalesce(digits, text)
     if kind == "date":
-        return F.when(is_number, sheet_date(figure))
+        return F.when(is_number, sheet_date(figure, F.col("from_1904")))
     return figure if kind == "double" else F.when(figure % 1 == 0, figure.try_cast(kind))
 
 
@@ -67,7 +67,7 @@ def _lines(cells: DataFrame, names: DataFrame) -> DataFrame:
     """Per ``file`` and sheet ``row``, the typed columns and any ``fault``. Patients' names and numbers stay behind."""
     values = {kind: _value(F.col("text"), F.col("is_number"), kind) for kind in set(_TYPES.values())}
     columns = [F.max(F.when(F.col("name") == name, values[kind])).alias(name) for name, kind in _TYPES.items()]
-    return attach(cells, names, ["file", "column"]).groupBy("file", "row").agg(*columns, F.max("fault").alias("fault"))
+    return attach(cells, names, ["file", "place"]).groupBy("file", "row").agg(*columns, F.max("fault").alias("fault"))
 
 
 def _unreadable(files: list[str], names: DataFrame, lines: DataFrame) -> dict[str, str]:

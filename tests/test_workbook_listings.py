@@ -74,9 +74,9 @@ def test_unreadable_files_are_named_and_the_others_load(spark, files, caplog):
         2: (sheet, "</sheetData></worksheet>", ""),
         3: (sheet, "<v>6</v>", "<v>6</x>"),
         4: (sheet, "<v>6</v>", "<v>60</v>"),
-        5: (sheet, 'r="A19"', ""),
+        5: (sheet, 'r="A19"', 'r="19A"'),
         6: (sheet, '13"', '12"'),
-        7: ("xl/workbook.xml", "<workbookPr", '<workbookPr date1904="1"'),
+        7: (sheet, "<v>6</v>", "<v>6</v><row/>"),
     }
     for hub, (part, old, new) in damage.items():
         write_workbook(files / f"2017.1_{hub}_IP004.xlsx", {**sound, part: sound[part].replace(old, new)})
@@ -92,9 +92,9 @@ def test_unreadable_files_are_named_and_the_others_load(spark, files, caplog):
         "2017.1_2_IP004.xlsx": "its sheet breaks off",
         "2017.1_3_IP004.xlsx": "its XML is malformed",
         "2017.1_4_IP004.xlsx": "a shared string is missing",
-        "2017.1_5_IP004.xlsx": "a cell has no address",
+        "2017.1_5_IP004.xlsx": "a cell's address is garbled",
         "2017.1_6_IP004.xlsx": "row 13 has no known heading",
-        "2017.1_7_IP004.xlsx": "its dates count from 1904",
+        "2017.1_7_IP004.xlsx": "its XML is malformed",
         "2017.1_8_IP004.xlsx": "File is not a zip file",
         "copy of it_IP004.xlsx": "not named {qtr}_{hub}_IP004.xlsx",
     }
