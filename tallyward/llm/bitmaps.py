@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.frames import releasing_shuffles
+from tallyward.storage.scratch import releasing_shuffles
 
 # A bitmap has at most 2**27 bits, which is 16 MB.
 MAX_BITMAP_BITS = 27

@@ -28,10 +28,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.llm.arrays import flat_bytes, mix, pack, records_of, runs, unpack
 from tallyward.llm.bitmaps import bit_numbers, cells_for, collect_bitmap, is_marked
-from tallyward.llm.frames import identified_texts, releasing_shuffles, shard_count
+from tallyward.llm.frames import identified_texts, shard_count
 from tallyward.llm.suffix_arrays import Sampling, head_keys, scan_against, scan_within
 from tallyward.operators.reshape import no_rows, union_all
 from tallyward.storage.files import Folder
+from tallyward.storage.scratch import releasing_shuffles
 
 REPEAT_BYTES = 200
 SUFFIXES_PER_SHARD = 250_000
