@@ -39,9 +39,18 @@ def plain_decimal(value: Column | str) -> Column:
     value = as_column(value)
     spelt = [F.format_string(f"%.{digits - 1}e", value) for digits in _DOUBLE_DIGITS]
     shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in spelt])
+
+    def plain(text: Column) -> Column:
+        is_short = F.length(text) <= _DOUBLE_DIGITS[0]
+        is_plain = is_short & ~text.contains("E")
+        return (
+            F.when(is_plain & ~text.endswith("0"), text)
+            .when(is_plain & text.endswith(".0"), F.substring_index(text, ".", 1))
+            .otherwise(_let(F.when(is_short, text).otherwise(shortest), without_exponent))
+        )
+
     # The JVM's own text is much faster, but where it is long it sometimes has a digit too many.
-    usual = value.cast("string")
-    return _let(F.when(F.length(usual) <= _DOUBLE_DIGITS[0], usual).otherwise(shortest), without_exponent)
+    return _let(value.cast("string"), plain)
 
 
 def printed(value: Column | str, data_type: T.DataType) -> Column:

@@ -11,7 +11,7 @@ from tallyward.functions.periods import PeriodError, check_periods
 from tallyward.operators.reshape import stack
 from tallyward.sources.untyped_csv import read_untyped_csv
 from tallyward.storage.history import History
-from tallyward.storage.scratch import materialise, release
+from tallyward.storage.scratch import ScratchScope
 
 
 def import_history(spark: SparkSession, csv_path: str, period_column: str, history_path: str) -> dict[str, str]:
@@ -21,17 +21,18 @@ def import_history(spark: SparkSession, csv_path: str, period_column: str, histo
     way to that of the first typed delivery. All rows are kept, repeated ones too, and replace any stored ones of their
     quarters. The CSV is only read. A missing or mistyped period raises ``PeriodError``, and nothing is stored.
     """
-    read = read_untyped_csv(spark, csv_path, [period_column]).withColumnRenamed(period_column, "qtr")
-    rows = materialise(read)
+    scratch = ScratchScope()
     try:
+        with scratch:
+            rows = read_untyped_csv(spark, csv_path, [period_column]).withColumnRenamed(period_column, "qtr")
         periods = [row.qtr for row in rows.select("qtr").distinct().collect()]
         if None in periods:
             raise PeriodError(f"some rows of {csv_path} have no {period_column}")
         check_periods(*periods)
         History(spark, history_path).replace_quarters(rows)
     finally:
-        release(rows)
-    return dict(read.dtypes)
+        scratch.release()
+    return dict(rows.dtypes)
 
 
 def control_figures(rows: DataFrame) -> DataFrame:

@@ -143,3 +143,15 @@ def test_a_faulty_csv_history_is_not_stored(spark, tmp_path, content, error, rea
     with pytest.raises(error, match=reason):
         import_history(spark, f"{tmp_path}/old.csv", "qtr", f"{tmp_path}/history")
     assert files_under(tmp_path) == {tmp_path / "old.csv"}
+
+
+def test_an_untyped_csv_is_parsed_once_and_its_import_leaves_no_scratch_table(spark, tmp_path):
+    write_csv(tmp_path / "old.csv", [["qtr", "id", "share"], *[["2018.1", "7", "0.5"]] * 50, ["2018.1", "007", "NA"]])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.rglob("*.parquet"))
+    types = import_history(spark, f"{tmp_path}/old.csv", "qtr", f"{tmp_path}/history")
+    assert types == {"qtr": "string", "id": "string", "share": "double"}
+    assert set(scratch.rglob("*.parquet")) == earlier
+
+    rows = read_untyped_csv(spark, f"{tmp_path}/old.csv")
+    assert rows.count() == 51 and not any(file.endswith(".csv") for file in rows.inputFiles())
