@@ -71,3 +71,17 @@ def test_the_job_puts_bounds_around_the_stated_estimates(spark, data_dir):
     for n_coders, estimate, low, high in rows_of(intervals, "n_coders", "estimate", "ci_low", "ci_high"):
         assert (low is None) == (high is None) == (estimate is None or n_coders < 2)
         assert low is None or low - 1e-9 <= estimate <= high + 1e-9
+
+
+def test_a_group_in_many_parts_gets_its_exact_bounds_without_a_row_per_resample(spark):
+    session, x = spark.newSession(), np.arange(2500) % 17 / 7
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    units = session.range(len(x)).selectExpr("id", f"'{SPREAD}' as kind", "id % 17 / 7 as x", "1d as y")
+    intervals = bootstrap_intervals(units, ["kind"], ["id"], 40)
+    assert "Generate" not in intervals._jdf.queryExecution().executedPlan().toString()
+
+    weights, drawn = np.zeros((41, len(x)), int), with_resamples(spark.range(len(x)), ["id"], 40, 0).toArrow()
+    weights[drawn["resample"].to_numpy(), drawn["id"].to_numpy()] = drawn["weight"].to_numpy()
+    estimate, *values = (np.repeat(x, repeats).std(ddof=1) for repeats in weights)
+    ((_, *found),) = intervals.collect()
+    assert found == pytest.approx([len(x), estimate, *np.percentile(values, [2.5, 97.5])], abs=1e-12)
