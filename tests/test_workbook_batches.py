@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from functools import partial
 
+import pytest
+
+from tallyward.plans.steps import side_by_side
 from tallyward.sources import workbook_rows
+from tallyward.sources.printed_tables import UnreadableFileError
 from tallyward.sources.report_files import load_report_files
 from tallyward.sources.sheet_cells import shared_strings
-from tallyward.storage.scratch import releasing_shuffles
+from tallyward.storage.scratch import release, releasing_shuffles
+from tallyward.storage.table import StoredTable
 from tests.support.compare import rows_of
 from tests.support.disk import shuffle_files
 from tests.support.workbooks import workbook_parts, write_workbook
@@ -31,6 +37,53 @@ def test_each_batch_of_workbooks_frees_its_shuffles_before_the_next(spark, tmp_p
     assert rows_of(loaded.dropna(subset="received_at"), "hub", "line_no", "visit_id", "los") == expected
 
 
+def _write_listings(folder, n_hubs: int) -> None:
+    for hub in range(n_hubs):
+        rows = dict(enumerate([["Visit ID", "LOS"], [f"a{hub}", 1], [f"b{hub}", 2]], 13))
+        write_workbook(folder / f"2018.1_{hub}_IP004.xlsx", workbook_parts(rows))
+
+
+def test_workbooks_reach_the_table_batch_by_batch_but_count_only_together(spark, tmp_path, monkeypatch):
+    _write_listings(tmp_path, 2)
+    stage, staged = StoredTable.stage, []
+
+    def watched(table, rows):
+        staged.append((rows.count(), table.exists()))
+        return stage(table, rows)
+
+    monkeypatch.setattr(workbook_rows, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(StoredTable, "stage", watched)
+    load = partial(load_report_files, spark, str(tmp_path), "visit_listing", f"{tmp_path}/data")
+    assert rows_of(load(), "hub", "visit_id") == [(0, "a0"), (0, "b0"), (1, "a1"), (1, "b1")]
+    assert staged == [(2, False), (2, False)]
+
+    stored = set((tmp_path / "data").rglob("*"))
+    (tmp_path / "2018.1_1_IP004.xlsx").write_bytes(b"made-up damage")
+    with pytest.raises(UnreadableFileError, match="2018.1_1_IP004.xlsx"):
+        load()
+    assert len(staged) == 3 and set((tmp_path / "data").rglob("*")) == stored
+
+
+def test_loads_side_by_side_share_their_working_space(spark, tmp_path, monkeypatch):
+    _write_listings(tmp_path, 1)
+    changes, at_once = [], []
+
+    def begun(files):
+        changes.append(1)
+        at_once.append(sum(changes))
+        return shared_strings(files)
+
+    def ended(strings):
+        changes.append(-1)
+        release(strings)
+
+    monkeypatch.setattr(workbook_rows, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(workbook_rows, "shared_strings", begun)
+    monkeypatch.setattr(workbook_rows, "release", ended)
+    side_by_side(spark, [partial(workbook_rows.WorkbookFiles, spark, [f"{tmp_path}/2018.1_0_IP004.xlsx"])] * 4)
+    assert len(at_once) == 4 and max(at_once) <= 2
+
+
 def test_overlapping_steps_release_shuffles_until_the_last_has_ended(spark):
     session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with ExitStack() as later:
