@@ -8,6 +8,7 @@ are worked out afresh from the runs of the files that a batch touches.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -21,16 +22,27 @@ from tallyward.storage.table import PartitionTest, StoredTable
 from tallyward.streaming.live_table import LiveTable, publish_once
 
 _COUNTS = ("n_suggestions", "n_accepted", "n_refused")
+_CODE = ("qtr", "hub", "dx_px", "code")
+
+# A task sorts or groups about this many lines or runs in memory.
+ROWS_PER_TASK = 200_000
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    """How many tasks share ``rows``. The session's fixed number would give each one more as the listing grows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
 
 
 def _counts_per_code(runs: DataFrame) -> DataFrame:
+    n_tasks = _n_tasks(runs)
     return (
-        under_code_headings(runs)
+        under_code_headings(runs.repartition(n_tasks, "qtr", "hub", line_block("line_no")))
         .where(F.col("n_suggestions") > 0)
-        .groupBy("qtr", "hub", "dx_px", "code")
+        .repartition(n_tasks, *_CODE)
+        .groupBy(*_CODE)
         .agg(*sums(*_COUNTS))
         .withColumn("accept_rate", F.col("n_accepted") / F.col("n_suggestions"))
-        .hint("rebalance", "qtr", "hub")
+        .hint("rebalance", n_tasks, "qtr", "hub")
     )
 
 
@@ -58,18 +70,19 @@ class CodeRejections(LiveTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         # Runs end with their block of lines, so that no task has to sort a whole file.
-        block = ["qtr", "hub", "block"]
+        block, n_tasks = ["qtr", "hub", "block"], _n_tasks(rows)
         in_order = Window.partitionBy(*block).orderBy("line_no")
         continues = F.col("heading").isNull() & (F.lag("last_line_no").over(in_order) + 1).eqNullSafe(F.col("line_no"))
         return (
             rows.withColumn("block", line_block("line_no"))
+            .repartition(n_tasks, *block)
             .withColumn("start", F.when(~continues, F.col("line_no")))
             .withColumn("line_no", F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*block, "line_no")
             .agg(F.max("last_line_no").alias("last_line_no"), F.max("heading").alias("heading"), *sums(*_COUNTS))
             .drop("block")
             # Otherwise every task would write a small file for every hub.
-            .hint("rebalance", "qtr", "hub")
+            .hint("rebalance", n_tasks, "qtr", "hub")
         )
 
     def update(self, batch: DataFrame, touched: PartitionTest, tag: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import partial
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyward.sources.schemas import REPORTS
+from tallyward.storage.table import StoredTable
 from tallyward.streaming import LIVE_TABLES, CodeRejections, CurrentVisits, MonthlyQueries, PrecisionHistory
 from tests.support.ahead import started_ahead
 from tests.support.awkward import awkward_tables
@@ -61,6 +63,27 @@ def test_shuffled_batches_and_a_crash_give_the_stated_table(name, replayed, awkw
     assert_same_table(replayed[name].result(), stated(name, awkward_dir))
 
 
+def test_a_longer_listing_is_sorted_and_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    session, stage, n_tasks = spark.newSession(), StoredTable.stage, []
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    n_codes = 2 * spark.sparkContext.defaultParallelism
+    headings = [{"line_no": 50_000 * n, "dx_proc": f"Dx: C{n:04d}-c"} for n in range(n_codes)]
+    lines = [{"line_no": 50_000 * n + 40_000, "visit_id": "v", "code_action": "Accepted"} for n in range(n_codes)]
+
+    def watched(table, rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        n_tasks.append(set(re.findall(r"hashpartitioning\(.*(?:block|line_no|code)#.*, (\d+)\), [A-Z]", plan)))
+        return stage(table, rows)
+
+    monkeypatch.setattr("tallyward.streaming.code_rejections.ROWS_PER_TASK", 2, raising=False)
+    monkeypatch.setattr(StoredTable, "stage", watched)
+    _deliver(tmp_path, "all", suggestion_listing=headings + lines)
+    live = CodeRejections(session, str(tmp_path / "inbox"), str(tmp_path / "table"))
+    live.catch_up()
+    assert rows_of(live.read(), "code", "n_accepted") == [(f"C{n:04d}", 1) for n in range(n_codes)]
+    assert n_tasks == [{str(n_codes)}] * 2
+
+
 def test_a_late_heading_takes_over_lines_that_were_counted_under_another(spark, tmp_path):
     live = CodeRejections(spark, str(tmp_path / "inbox"), str(tmp_path / "table"))
     lines = [{"line_no": line_no, "visit_id": "v", "code_action": "Rejected"} for line_no in (2, 3, 5, 6, 7)]
